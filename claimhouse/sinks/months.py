@@ -1,0 +1,61 @@
+"""A Parquet layer with one folder per month of sale, so that a month can be read or rewritten alone."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimhouse.functions.dates import month_label, readable_date
+from claimhouse.schema import BRONZE, NUMBER, TEXT, struct_of
+
+STORED = StructType([*BRONZE, *struct_of(written_by_run=NUMBER, sale_month=TEXT)])
+
+
+class MonthlyBronze:
+    """Bronze rows under ``sale_month=yyyy-MM`` or ``sale_month=unknown``, stamped with the run that wrote them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def read(self) -> DataFrame:
+        """The stored rows. A filter on ``sale_month`` skips the other months' files."""
+        return self.spark.read.schema(STORED).parquet(self.folder)
+
+    def store(self, bronze: DataFrame, run: int) -> None:
+        """Replace the whole layer. Tasks write their own rows, so a busy month is not funnelled through one."""
+        _stamped(bronze, run).write.parquet(self.folder, mode="overwrite", partitionBy="sale_month")
+
+    def rebuild_month(self, bronze: DataFrame, month: str, run: int) -> None:
+        """Replace one month, given as ``yyyy-MM``, by its rows in ``bronze``."""
+        self.replace_months(_stamped(bronze, run), [month])
+
+    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
+        """Replace ``months`` by their share of ``rows``, which may derive from this layer. No other file is touched.
+
+        Spark writes all new files aside and swaps the months' folders in when the job commits. It leaves a month
+        alone if there is no row for it, so such a month is emptied afterwards.
+        """
+        rows = rows.where(F.col("sale_month").isin(*months)).select(*STORED.names)
+        filled = {row.sale_month for row in rows.select("sale_month").distinct().collect()}
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="sale_month")
+        for month in set(months) - filled:
+            nothing = self.spark.createDataFrame([], STORED).drop("sale_month")
+            nothing.write.parquet(f"{self.folder}/sale_month={month}", mode="overwrite")
+
+    def summary(self) -> DataFrame:
+        """Per stored month, its rows, their claim total and the run that wrote them."""
+        return (
+            self.read()
+            .groupBy("sale_month")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.zeroifnull(F.sum("claim_amount")).alias("claim_total"),
+                F.max("written_by_run").alias("written_by_run"),
+            )
+        )
+
+
+def _stamped(bronze: DataFrame, run: int) -> DataFrame:
+    return bronze.withColumns({"written_by_run": F.lit(run), "sale_month": month_label(readable_date("sale_date"))})
