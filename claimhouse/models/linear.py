@@ -1,51 +1,57 @@
-"""Linear and logistic models over rating features, fitted with MLlib.
-
-Sales that are alike in all features are merged into one weighted row before fitting. That gives the same model,
-and the solver's passes run over those rows instead of the records.
-"""
+"""Linear and logistic models over numeric and text features, fitted with MLlib."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.storage import materialise
-
-# Text features are hashed, so no list of values is gathered and an unseen or null value simply has no effect.
-FEATURE_SLOTS = 1 << 13
+# Features are hashed into slots, so no list of values is gathered and unseen or null values need no special care.
+FEATURE_SLOTS = 512
 
-# The ridge penalty acts like this many sales that show no effect, which keeps rare spellings from being fitted.
-PRIOR_WEIGHT = 10.0
+# Just enough of a penalty to settle features that always occur together.
+RIDGE = 1e-3
 
 
 def predict_probability(training: DataFrame, scored: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
-    """``scored`` with ``probability``, the chance of the boolean ``outcome``; 0.5 if there is nothing to learn from."""
-    cells = training.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    predicted = _fit_and_apply(LogisticRegression(family="binomial"), cells, scored, features)
-    if predicted is None:
+    """``scored`` with ``probability``, the chance of the boolean ``outcome``; 0.5 if there is nothing to learn from.
+
+    The solver makes many passes, so training rows that are alike are first merged into one weighted row.
+    """
+    if training.isEmpty():
         return scored.withColumn("probability", F.lit(0.5))
-    return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))
+    merged = training.groupBy(*features, F.col(outcome).cast("double").alias("label")).count()
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=RIDGE, tol=1e-4)
+    model = learner.fit(_hashed(merged, features))
+    return _hashed(scored, features).withColumn("probability", 1 / (1 + F.exp(-_margin(model)))).drop("features")
 
 
 def predict_value(training: DataFrame, scored: DataFrame, features: Sequence[str], target: Column) -> DataFrame:
-    """``scored`` with ``prediction``, the expected ``target``; 0 if there is nothing to learn from."""
-    cells = training.groupBy(*features).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    predicted = _fit_and_apply(LinearRegression(solver="l-bfgs"), cells, scored, features)
-    if predicted is None:
+    """``scored`` with ``prediction``, the expected ``target``; 0 if there is nothing to learn from.
+
+    Least squares are solved from the normal equations, which take one pass and no shuffle of the rows.
+    """
+    if training.isEmpty():
         return scored.withColumn("prediction", F.lit(0.0))
-    return predicted.select(*scored.columns, "prediction")
+    model = GeneralizedLinearRegression(regParam=RIDGE).fit(_hashed(training.withColumn("label", target), features))
+    return _hashed(scored, features).withColumn("prediction", _margin(model)).drop("features")
+
+
+def _margin(model: Model) -> Column:
+    """The model's intercept plus its coefficients times ``features``.
+
+    Unlike ``model.transform``, this sends only the coefficients to the tasks and not the model's training summary,
+    which refers to the session and cannot always be serialised.
+    """
+    coefficients = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    sparse = F.unwrap_udt("features")
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda slot, value: coefficients[slot] * value)
+    return F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
 
 
-def _fit_and_apply(learner: Estimator, cells: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame | None:
-    cells = materialise(cells)
-    weight = cells.agg(F.sum("weight")).first()[0]
-    if not weight:
-        return None
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    learner.setParams(weightCol="weight", regParam=PRIOR_WEIGHT / weight, standardization=False, tol=1e-5)
-    return learner.fit(hasher.transform(cells)).transform(hasher.transform(rows))
+def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS).transform(rows)

@@ -1,4 +1,4 @@
-"""Joining many rows to one row per key when a single key may hold a large share of the rows."""
+"""Keeping work evenly spread over tasks, even when a single key holds a large share of the rows."""
 
 import operator
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     each hot key spread over many tasks and its lookup row copied to all of them.
     """
     matched = list(keys)
-    if not _fits_broadcast(lookup):
+    if not is_small(lookup):
         rows, lookup = _salted(rows, lookup, keys)
         matched.append("_salt")
     theirs = {name: f"_lookup_{name}" for name in matched}
@@ -29,11 +29,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.select(*keys, *[name for name in joined.columns if name not in (*matched, *theirs.values())])
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimiser puts ``rows`` within the session's broadcast threshold. Nothing is read to find out."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly work on each row. A large one is spread as it is read."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key) if is_small(rows) else rows
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` column, which is 0 for all but the hot keys.
 

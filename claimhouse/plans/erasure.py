@@ -7,7 +7,7 @@ from claimhouse.functions.text import real_identifier
 from claimhouse.operators.bronze import protect_identifiers
 from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import IDENTIFIERS
-from claimhouse.sinks.months import MonthlyBronze
+from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.storage import materialise
 
 HASHES = [f"{name}_encrypted" for name in IDENTIFIERS]
@@ -31,7 +31,7 @@ def erase(layer: MonthlyBronze, requests: DataFrame, salt: str = "") -> DataFram
 
     matched = materialise(flagged.where(is_asked).groupBy(*HASHES, "customer_code", "sale_month").count())
     if months := [row.sale_month for row in matched.select("sale_month").distinct().collect()]:
-        layer.replace_months(flagged.where(~is_asked), months)
+        layer.replace_months(join_lookup(layer.read(), matched.select(*HASHES).distinct(), HASHES, "anti"), months)
 
     receipts = join_lookup(asked, _count_matches(asked.select(*HASHES).distinct(), matched), HASHES, "left")
     rows_left = F.lit(layer.read().count()).cast("long").alias("rows_left")

@@ -1,14 +1,12 @@
 """Incremental bronze: each run adds only the files that have landed since the last one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimhouse.functions.amounts import total
 from claimhouse.functions.json_text import objects_in_document
 from claimhouse.operators.bronze import build_bronze
-from claimhouse.operators.skew import join_lookup
-from claimhouse.quality.inbound import name_originals
 from claimhouse.schema import BRONZE, ID, TEXT, struct_of
 from claimhouse.sinks.batches import BatchTable
 from claimhouse.sources.json_records import parse_files
@@ -34,13 +32,14 @@ class IncrementalBronze:
     def ingest(self, files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Take in the files, as listed by ``read_inbound``, that are not in the ledger; no other file is opened.
 
-        They are taken in order of landing and in batches, because the paths of a batch are held in memory.
+        They are taken in order of landing, in as many batches as it takes. ``files_per_batch`` bounds the list of
+        names that a batch holds in memory, broadcasts and compares.
         """
         while True:
             waiting = files.join(self.entries.read(), "file_name", "anti").orderBy("landed_at", "file_name")
             paths = [row.path for row in waiting.select("path").take(files_per_batch)]
             if paths:
-                self._add(files.where(F.col("path").isin(paths)))
+                self._add(files.where(_path_among(paths)))
             if len(paths) < files_per_batch:
                 return
 
@@ -57,7 +56,7 @@ class IncrementalBronze:
         files.persist()
         try:
             verdicts = materialise(self._verdicts(files))
-            fresh = files.join(verdicts.where(F.col("status") == "loaded"), "file_name", "semi")
+            fresh = files.join(F.broadcast(verdicts.where(F.col("status") == "loaded")), "file_name", "semi")
             self.claims.replace(batch, build_bronze(parse_files(fresh), salt=self.salt))
         finally:
             files.unpersist()
@@ -69,7 +68,11 @@ class IncrementalBronze:
         readable = objects_in_document(F.col("content")).isNotNull()
         checked = files.select("file_name", "landed_at", F.sha2("content", 256).alias("digest"), readable.alias("ok"))
         loaded = self.entries.read().where(F.col("status") == "loaded").select("digest", F.lit(True).alias("known"))
-        repeated = F.col("known") | F.col("copy_of").isNotNull()
-        status = F.when(~F.col("ok"), "unreadable").when(repeated, "copy").otherwise("loaded")
-        compared = join_lookup(name_originals(checked), loaded, ["digest"], "left")
-        return compared.select("file_name", "digest", status.alias("status"))
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("landed_at", "file_name"))
+        status = F.when(~F.col("ok"), "unreadable").when(F.col("known") | (place > 1), "copy").otherwise("loaded")
+        return checked.join(loaded, "digest", "left").select("file_name", "digest", status.alias("status"))
+
+
+def _path_among(paths: list[str]) -> Column:
+    """Like ``isin``, without a call to the JVM for each path. URIs hold no backslashes or double quotes."""
+    return F.expr(f"path IN ({', '.join(map(repr, paths))})")

@@ -18,7 +18,7 @@ from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore
 from claimhouse.schema import RECORD
 from claimhouse.settings import Settings, query_settings
 from claimhouse.sinks.database import Database
-from claimhouse.sinks.months import MonthlyBronze
+from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.sources.inbound import read_restored, restore_inbound
 from claimhouse.sources.tables import monthly_batches, read_feed, read_records, read_table
 

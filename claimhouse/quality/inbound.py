@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
 from claimhouse.functions.json_text import (
     STRICT,
@@ -15,10 +15,12 @@ from claimhouse.functions.json_text import (
 from claimhouse.operators.bronze import flatten, protect_identifiers
 from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import RECORD, field_paths, struct_of
+from claimhouse.sinks.partitioned import store_partitioned
 from claimhouse.sources.json_records import parse_lines
 from claimhouse.storage import materialise
 
 STRUCTS = [field.name for field in RECORD if isinstance(field.dataType, StructType)]
+ANY_OBJECT = MapType(StringType(), StringType())
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -34,21 +36,18 @@ def audit_files(files: DataFrame) -> DataFrame:
         .when(F.col("record_count").isNotNull(), "lines")
         .otherwise("broken")
     )
-    summaries = (
+    summaries = materialise(
         files.withColumn("in_document", objects_in_document(content))
         .withColumn("record_count", F.coalesce(in_document, objects_in_lines(content)).cast("long"))
         .withColumns({"layout": layout, "size_bytes": F.octet_length(content).cast("long")})
         .withColumn("digest", F.sha2(content, 256))
         .drop("content", "in_document")
     )
-    return name_originals(materialise(summaries)).select("file_name", "layout", "record_count", "size_bytes", "copy_of")
-
-
-def name_originals(files: DataFrame) -> DataFrame:
-    """Add ``copy_of``: the first file to land with the same ``digest``, or null for that file itself."""
-    first = F.min(F.struct("landed_at", "file_name"))["file_name"]
-    originals = files.groupBy("digest").agg(first.alias("copy_of"))
-    return join_lookup(files, originals, ["digest"]).withColumn("copy_of", F.nullif("copy_of", "file_name"))
+    originals = summaries.groupBy("digest").agg(F.min(F.struct("landed_at", "file_name")).alias("original"))
+    copy_of = F.nullif("original.file_name", "file_name").alias("copy_of")
+    return join_lookup(summaries, originals, ["digest"]).select(
+        "file_name", "layout", "record_count", "size_bytes", copy_of
+    )
 
 
 def ingest_lines(lines: DataFrame, folder: str, salt: str = "") -> DataFrame:
@@ -57,9 +56,7 @@ def ingest_lines(lines: DataFrame, folder: str, salt: str = "") -> DataFrame:
     ``status=clean`` and ``status=partial`` hold flat records with hashed identifiers. ``status=rejected`` is the
     quarantine; its lines keep their text and need the same protection as the inbound data.
     """
-    rows = protect_identifiers(flatten(parse_lines(lines)), salt=salt)
-    rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="status")
-    return lines.sparkSession.read.schema(rows.schema).parquet(folder)
+    return store_partitioned(protect_identifiers(flatten(parse_lines(lines)), salt=salt), folder, "status")
 
 
 def audit_fields(lines: DataFrame) -> DataFrame:
@@ -67,12 +64,7 @@ def audit_fields(lines: DataFrame) -> DataFrame:
 
     A lenient read shows the first three alike. Each line is therefore also read without types, to see what was sent.
     """
-    body = F.col("body")
-    readings = lines.where(is_one_object(body)).select(
-        F.from_json(body, RECORD, STRICT).alias("typed"),
-        F.from_json(body, _untyped(RECORD), STRICT).alias("sent"),
-        F.from_json(body, "map<string,string>", STRICT).alias("top"),
-    )
+    readings = _read_objects(lines, typed=RECORD, sent=_untyped(RECORD), top=ANY_OBJECT)
     paths = field_paths(RECORD)
     # Lines fall into few patterns of verdicts, so they are counted per pattern before being split up by field.
     patterns = readings.groupBy(F.array(*map(_verdict, paths, paths.values())).alias("verdicts")).count()
@@ -92,10 +84,8 @@ def audit_fields(lines: DataFrame) -> DataFrame:
 
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """The keys that senders deliver but the schema drops, with how many lines had each and over what time."""
-    body = F.col("body")
-    inner = F.from_json(body, ", ".join(f"{name} map<string,string>" for name in STRUCTS), STRICT)
-    objects = lines.where(is_one_object(body)).withColumn("nested", inner)
-    undeclared = [_undeclared(F.json_object_keys(body), RECORD, "")]
+    objects = _read_objects(lines, top=ANY_OBJECT, nested=struct_of(**dict.fromkeys(STRUCTS, ANY_OBJECT)))
+    undeclared = [_undeclared(F.map_keys("top"), RECORD, "")]
     undeclared += [_undeclared(F.map_keys(f"nested.{name}"), RECORD[name].dataType, f"{name}.") for name in STRUCTS]
     return (
         objects.select(F.explode(F.array_distinct(F.concat(*undeclared))).alias("field_path"), "received_at")
@@ -108,6 +98,16 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _read_objects(lines: DataFrame, **schemas: DataType) -> DataFrame:
+    """The lines that are one JSON object, each with one column per schema that it is read by.
+
+    The readings come out of a generator: from a plain projection, Spark would parse again for every use.
+    """
+    body = F.col("body")
+    readings = F.struct(*[F.from_json(body, schema, STRICT).alias(name) for name, schema in schemas.items()])
+    return lines.select("received_at", F.inline(F.when(is_one_object(body), F.array(readings))))
+
+
 def _untyped(kind: DataType) -> DataType:
     """The same nesting with a variant, which takes any JSON value, in place of each leaf."""
     if isinstance(kind, StructType):

@@ -6,13 +6,13 @@ from claimhouse.quality.inbound import audit_fields, audit_files, ingest_lines,
 from claimhouse.quality.layers import anonymity_profile, reconcile_layers
 from claimhouse.quality.records import merge_spellings, normalise_dates, profile_columns, repeated_sales, validate
 from claimhouse.settings import query_settings
-from claimhouse.sources.tables import read_records, read_table
+from claimhouse.sources.tables import read_files, read_lines, read_records
 
 
 def json_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the JSON lines as records or in quarantine, and return each line's status and main fields."""
     settings = query_settings(spark)
-    return ingest_lines(read_table(spark, data_dir, "policy_lines"), f"{settings.root}/lines", settings.salt).select(
+    return ingest_lines(read_lines(spark, data_dir), f"{settings.root}/lines", settings.salt).select(
         "line_id",
         "status",
         "customer_code",
@@ -29,17 +29,17 @@ def json_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbound_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout, record count and size of each inbound file, and whether it was sent before."""
-    return audit_files(read_table(spark, data_dir, "policy_files"))
+    return audit_files(read_files(spark, data_dir))
 
 
 def json_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared field, how often the JSON lines omit it, send null or send a wrong type."""
-    return audit_fields(read_table(spark, data_dir, "policy_lines"))
+    return audit_fields(read_lines(spark, data_dir))
 
 
 def json_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the keys in the JSON lines that are not declared."""
-    return unknown_fields(read_table(spark, data_dir, "policy_lines"))
+    return unknown_fields(read_lines(spark, data_dir))
 
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:

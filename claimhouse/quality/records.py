@@ -10,6 +10,7 @@ from claimhouse.functions.text import has_text, spelling_key
 from claimhouse.operators.bronze import flatten, protect_identifiers
 from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import RECORD, field_paths
+from claimhouse.sinks.partitioned import store_partitioned
 
 MAX_AGE = 120
 
@@ -44,9 +45,7 @@ def validate(records: DataFrame, folder: str, salt: str = "") -> DataFrame:
     reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in validation_rules().items()])
     rows = protect_identifiers(flatten(records.withColumn("reasons", reasons)), salt=salt)
     rows = rows.withColumn("outcome", F.when(has_text("reasons"), "quarantined").otherwise("passed"))
-    rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="outcome")
-    stored = records.sparkSession.read.schema(rows.schema).parquet(folder)
-    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
+    return store_partitioned(rows, folder, "outcome").where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def profile_columns(records: DataFrame) -> DataFrame:

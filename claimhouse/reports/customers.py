@@ -78,16 +78,19 @@ def monthly_retention(records: DataFrame) -> DataFrame:
     stayed = F.lag(month).over(Window.partitionBy("customer_code").orderBy(month)) == F.add_months(month, -1)
     months = _active_months(records).withColumn("stayed", stayed).groupBy(month)
     months = months.agg(F.count("*").alias("active"), F.count_if("stayed").alias("retained"))
-    # One row per calendar month is left, so one window can hold them all.
-    in_order = Window.orderBy(month)
-    previous = F.when(F.lag(month).over(in_order) == F.add_months(month, -1), F.lag("active").over(in_order))
-    return months.withColumn("previous", previous.otherwise(0)).select(
-        month_label(month).alias("sale_month"),
-        F.col("active").alias("active_customers"),
-        F.col("previous").alias("previous_customers"),
-        F.col("retained").alias("retained_customers"),
-        ratio(100 * F.col("retained"), F.col("previous")).alias("retention_pct"),
-        ratio(100 * F.col("active"), F.col("previous")).alias("volume_pct"),
+    # Each month's counts go both to that month and, as the base for its rates, to the next one.
+    own, active, previous = F.col("ahead") == 0, F.col("active_customers"), F.col("previous_customers")
+    return (
+        months.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(month_label(F.add_months(month, "ahead")).alias("sale_month"))
+        .agg(
+            total(F.when(own, F.col("active"))).alias("active_customers"),
+            total(F.when(~own, F.col("active"))).alias("previous_customers"),
+            total(F.when(own, F.col("retained"))).alias("retained_customers"),
+        )
+        .where(active > 0)
+        .withColumn("retention_pct", ratio(100 * F.col("retained_customers"), previous))
+        .withColumn("volume_pct", ratio(100 * active, previous))
     )
 
 

@@ -6,14 +6,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DEFAULT_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session on a UTC clock. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("claimhouse")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:

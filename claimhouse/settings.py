@@ -22,6 +22,7 @@ class Settings:
         root: Folder or URI that holds ``inbound``, ``outbound``, ``checkpoint`` and ``reports``.
         run_date: The day stamped on silver.
         database: Where tables are loaded; without one, only folders are written.
+        json_lines: The inbound files hold one record per line rather than one JSON document each.
         single_file: Publish bronze, silver and the claim rows of gold as one named file each.
         salt: Secret that is hashed in front of every identifier.
         gold_source: The layer that gold is computed from, 'bronze' or 'silver'.
@@ -31,6 +32,7 @@ class Settings:
     root: str
     run_date: date = field(default_factory=date.today)
     database: Database | None = None
+    json_lines: bool = False
     single_file: bool = False
     salt: str = field(default="", repr=False)
     gold_source: str = "bronze"
@@ -80,6 +82,7 @@ def _flag(text: str) -> bool:
 _OPTIONS = {
     "root": ("root", str),
     "runDate": ("run_date", date.fromisoformat),
+    "jsonLines": ("json_lines", _flag),
     "singleFile": ("single_file", _flag),
     "secretSalt": ("salt", str),
     "goldSource": ("gold_source", str),

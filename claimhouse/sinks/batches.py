@@ -7,12 +7,12 @@ large, not the table. Each table has one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimhouse.operators.records import newest
-from claimhouse.operators.skew import join_lookup
+from claimhouse.operators.skew import is_small, join_lookup
 from claimhouse.schema import ID, struct_of
 from claimhouse.storage import complete_numbers, mark_complete, materialise
 
@@ -73,19 +73,23 @@ class KeyedTable(BatchTable):
         """Like :meth:`upsert` for rows that are known to hold each key once, which saves a shuffle."""
         super().append(batch, rows)
         if len(self._live_folders(before=batch + 1)) > BATCHES_PER_SNAPSHOT:
-            self._write(f"snapshot-{batch}", self.current(before=batch + 1))
+            self._write(f"snapshot-{batch}", newest(self.versions(before=batch + 1), self.keys, self.order))
 
-    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; optionally as they were ``before`` a batch, and ``only`` for some different keys."""
-        versions = self._read(self._live_folders(before))
-        if only is not None:
-            versions = join_lookup(versions, only.select(*self.keys), self.keys, "semi")
-        return newest(versions, self.keys, self.order).select(*self.schema.names)
+    def current(self) -> DataFrame:
+        """The current row of every key."""
+        return newest(self.versions(), self.keys, self.order)
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The stored versions that may still be current, optionally as they were ``before`` a batch."""
+        return self._read(self._live_folders(before))
 
     def changes(self, batch: int) -> DataFrame:
-        """What a stored batch did: the rows it made current with ``sign`` 1, and those they replaced with -1."""
+        """What a stored batch did: the rows it made current with ``sign`` 1, and those they replaced with -1.
+
+        ``is_new_key`` marks the rows that replaced nothing.
+        """
         arrived = self.read([batch])
-        earlier = join_lookup(self._read(self._live_folders(batch)), arrived.select(*self.keys), self.keys, "semi")
+        earlier = join_lookup(self.versions(before=batch), arrived.select(*self.keys), self.keys, "semi")
         version = F.struct(*self.order, *[name for name in self.schema.names if name not in (*self.keys, *self.order)])
         was, now = F.col("was"), F.col("now")
         return (
@@ -120,18 +124,24 @@ class RunningTotals:
 
     def add(self, batch: int, amounts: DataFrame) -> None:
         """Add rows of positive or negative ``amounts`` to their keys' totals, unless ``batch`` is in already."""
-        stored = self.table.batches()
-        if batch in stored:
+        if batch in self.table.batches():
             return
-        totals = self._summed(amounts)
-        if stored:
-            moves = materialise(totals)
-            totals = self._summed(moves.unionByName(self.table.current(only=moves).drop("batch")))
-        self.table.append(batch, totals.withColumn("batch", F.lit(batch).cast(ID)))
+        moves, stored = amounts.select(*self.keys, *self.measures), self.table.versions()
+        if not is_small(stored):
+            moves = materialise(moves.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.measures]))
+            stored = join_lookup(stored, moves.select(*self.keys), self.keys, "semi")
+        is_move = F.col("batch").isNull()
+
+        def new_total(name: str) -> Column:
+            return (F.zeroifnull(F.max_by(name, "batch")) + F.sum(F.when(is_move, F.col(name)))).alias(name)
+
+        totals = (
+            moves.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*map(new_total, self.measures), F.bool_or(is_move).alias("touched"))
+        )
+        self.table.append(batch, totals.where("touched").withColumn("batch", F.lit(batch).cast(ID)))
 
     def current(self) -> DataFrame:
         """The totals after the last complete batch."""
         return self.table.current().drop("batch")
-
-    def _summed(self, amounts: DataFrame) -> DataFrame:
-        return amounts.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.measures])

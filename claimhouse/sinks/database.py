@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,7 @@ class Database:
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
         try:
             self._stage(rows, staging)
-            self._write(rows.limit(0), table, "append")
-            columns = ", ".join(map(self._quoted, rows.columns))
-            with self._transaction() as connection:
-                if load_id is not None:
-                    _execute(connection, f"INSERT INTO {LOAD_LEDGER} VALUES (?, ?)", table, load_id)
-                _execute(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            self._commit(rows, staging, table, load_id)
         finally:
             if self.has_table(staging):
                 with self._transaction() as connection:
@@ -64,7 +60,7 @@ class Database:
         """The rows of ``table``. Ranges of the integer column ``split_on`` are read side by side."""
         reader = self.spark.read.format("jdbc").options(**self._options_for(table))
         if split_on:
-            column = self._quoted(split_on)
+            column = self._dialect.quoteIdentifier(split_on)
             with self._transaction() as connection:
                 low, high = _first_row(connection, f"SELECT MIN({column}), MAX({column}) FROM {table}")
             if low is not None:
@@ -82,10 +78,23 @@ class Database:
         for _ in range(STAGING_ATTEMPTS):
             self._write(rows, staging, "overwrite")
             with self._transaction() as connection:
-                (stored,) = _first_row(connection, f"SELECT COUNT(*) FROM {staging}")
-            if stored == expected:
-                return
-        raise RuntimeError(f"{staging} holds {stored} rows instead of {expected} after {STAGING_ATTEMPTS} attempts")
+                if _first_row(connection, f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                    return
+        raise RuntimeError(f"{staging} did not hold the rows sent to it in any of {STAGING_ATTEMPTS} attempts.")
+
+    def _commit(self, rows: DataFrame, staging: str, table: str, load_id: str | None) -> None:
+        """Move the staged rows over. A first load is renamed instead, if the database can do so in a transaction."""
+        with self._transaction() as connection:
+            abilities = connection.getMetaData()
+            if not self.has_table(table) and abilities.supportsDataDefinitionAndDataManipulationTransactions():
+                move = self._dialect.renameTable(*[self._identifier(name, abilities) for name in (staging, table)])
+            else:
+                self._write(rows.limit(0), table, "ignore")
+                columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
+                move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+            if load_id is not None:
+                _execute(connection, f"INSERT INTO {LOAD_LEDGER} VALUES (?, ?)", table, load_id)
+            _execute(connection, move)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.save(format="jdbc", mode=mode, **self._options_for(table))
@@ -120,14 +129,23 @@ class Database:
     def _java_options(self, table: str) -> JavaObject:
         return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(self._options_for(table)))
 
-    def _quoted(self, column: str) -> str:
-        return self._dialect.quoteIdentifier(column)
-
-    @property
+    def _identifier(self, table: str, abilities: JavaObject) -> JavaObject:
+        """An unquoted table name, as the database stores it."""
+        if abilities.storesUpperCaseIdentifiers():
+            table = table.upper()
+        elif abilities.storesLowerCaseIdentifiers():
+            table = table.lower()
+        schema, _, name = table.rpartition(".")
+        jvm = self.spark._jvm
+        namespace = self.spark.sparkContext._gateway.new_array(jvm.String, 1)
+        namespace[0] = schema or abilities.getConnection().getSchema()
+        return jvm.org.apache.spark.sql.connector.catalog.Identifier.of(namespace, name)
+
+    @cached_property
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
-    @property
+    @cached_property
     def _jdbc(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 

@@ -1,4 +1,4 @@
-"""A Parquet layer with one folder per month of sale, so that a month can be read or rewritten alone."""
+"""Parquet tables with one folder per value of a column, so that each part can be read or rewritten alone."""
 
 from collections.abc import Collection
 
@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimhouse.functions.amounts import total
 from claimhouse.functions.dates import month_label, readable_date
 from claimhouse.schema import BRONZE, NUMBER, TEXT, struct_of
+from claimhouse.storage import input_files
 
-STORED = StructType([*BRONZE, *struct_of(written_by_run=NUMBER, sale_month=TEXT)])
+
+def store_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
+    """Replace ``folder`` by ``rows``, split by ``column``, and return what was stored.
+
+    Tasks write their own rows, so a frequent value is not funnelled through one of them.
+    """
+    rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class MonthlyBronze:
     """Bronze rows under ``sale_month=yyyy-MM`` or ``sale_month=unknown``, stamped with the run that wrote them."""
 
+    SCHEMA = StructType([*BRONZE, *struct_of(written_by_run=NUMBER, sale_month=TEXT)])
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on ``sale_month`` skips the other months' files."""
-        return self.spark.read.schema(STORED).parquet(self.folder)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.folder)
 
     def store(self, bronze: DataFrame, run: int) -> None:
-        """Replace the whole layer. Tasks write their own rows, so a busy month is not funnelled through one."""
-        _stamped(bronze, run).write.parquet(self.folder, mode="overwrite", partitionBy="sale_month")
+        """Replace the whole layer."""
+        store_partitioned(_stamped(bronze, run), self.folder, "sale_month")
 
     def rebuild_month(self, bronze: DataFrame, month: str, run: int) -> None:
         """Replace one month, given as ``yyyy-MM``, by its rows in ``bronze``."""
@@ -36,13 +47,13 @@ class MonthlyBronze:
         Spark writes all new files aside and swaps the months' folders in when the job commits. It leaves a month
         alone if there is no row for it, so such a month is emptied afterwards.
         """
-        rows = rows.where(F.col("sale_month").isin(*months)).select(*STORED.names)
-        filled = {row.sale_month for row in rows.select("sale_month").distinct().collect()}
+        old_files = set(input_files(self.read()))
+        rows = rows.where(F.col("sale_month").isin(*months)).select(*self.SCHEMA.names)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy="sale_month")
-        for month in set(months) - filled:
-            nothing = self.spark.createDataFrame([], STORED).drop("sale_month")
-            nothing.write.parquet(f"{self.folder}/sale_month={month}", mode="overwrite")
+        left_alone = {path.split("/")[-2] for path in old_files.intersection(input_files(self.read()))}
+        for part in left_alone.intersection(f"sale_month={month}" for month in months):
+            rows.limit(0).drop("sale_month").write.parquet(f"{self.folder}/{part}", mode="overwrite")
 
     def summary(self) -> DataFrame:
         """Per stored month, its rows, their claim total and the run that wrote them."""
@@ -51,7 +62,7 @@ class MonthlyBronze:
             .groupBy("sale_month")
             .agg(
                 F.count("*").alias("row_count"),
-                F.zeroifnull(F.sum("claim_amount")).alias("claim_total"),
+                total("claim_amount").alias("claim_total"),
                 F.max("written_by_run").alias("written_by_run"),
             )
         )

@@ -1,4 +1,4 @@
-"""The inbound folder, in which senders land whole JSON files."""
+"""The inbound folder, in which senders land JSON files."""
 
 from collections.abc import Iterator
 
@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimhouse.storage import arrow_location
+from claimhouse.functions.json_text import is_blank
+from claimhouse.storage import arrow_location, input_files
 
 
 def read_inbound(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,12 +22,18 @@ def read_inbound(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string"),
     ).withColumn("file_name", _name_in("path"))
-    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
+    listing = pa.table({"path": pa.array(input_files(scan), pa.string())})
     listed = spark.createDataFrame(listing).withColumn("file_name", _name_in("path"))
     empty = listed.join(filled, "file_name", "anti").withColumn("content", F.lit(""))
     return filled.unionByName(empty, allowMissingColumns=True).select("path", "file_name", "landed_at", "content")
 
 
+def read_inbound_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-blank line: ``file_name`` and ``content``. Many tasks can share one large file."""
+    lines = spark.read.text(folder).select(_name_in("_metadata.file_path").alias("file_name"), "value")
+    return lines.where(~is_blank(F.col("value"))).withColumnRenamed("value", "content")
+
+
 def restore_inbound(archive: DataFrame, folder: str) -> None:
     """Write each row of an archive table (``file_name``, ``content``) back into ``folder`` as a file."""
     files, path = arrow_location(archive.sparkSession, folder)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.sources.tables import read_table, table_path
-from claimhouse.storage import scratch_folder
+from claimhouse.storage import input_files, scratch_folder
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -17,9 +17,9 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     one with too few is first copied to scratch space in smaller files.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if len(input_files(table)) < batches:
         folder = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(len(input_files(table)) / batches), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

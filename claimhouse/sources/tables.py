@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimhouse.operators.skew import spread_if_small
 from claimhouse.schema import DELIVERY, ID, MOMENT, RECORD, TEXT, struct_of
 
 TABLES = {
@@ -37,6 +38,16 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "policy_feed")
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of JSON text, ready to be parsed by all cores."""
+    return spread_if_small(read_table(spark, data_dir, "policy_lines"), "line_id")
+
+
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of inbound JSON files, ready to be parsed by all cores."""
+    return spread_if_small(read_table(spark, data_dir, "policy_files"), "file_name")
+
+
 def monthly_batches(feed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The deliveries of each calendar month of arrival, oldest first, numbered like 202401."""
     month = F.year("received_at") * 100 + F.month("received_at")

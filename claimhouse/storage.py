@@ -45,6 +45,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+    return rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles()).splitlines()
+
+
 def hadoop_location(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``uri``, with the session's credentials."""
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
