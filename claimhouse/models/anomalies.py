@@ -68,6 +68,6 @@ def customer_signals(records: DataFrame) -> DataFrame:
     )
     holders = identifier_holders(records)
     shared = holders.groupBy(*IDENTIFIER).count().where(F.col("count") > 1)
-    links = join_lookup(holders, shared, IDENTIFIER).groupBy("customer_code")
+    links = join_lookup(holders, shared, IDENTIFIER, rows_per_key="count").groupBy("customer_code")
     signals = behaviour.join(links.agg((F.max("count") - 1).alias("linked_codes")), "customer_code", "left")
     return signals.withColumns({name: F.greatest(name, F.lit(0)) for name in SIGNALS})

@@ -10,6 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.storage import checkpointed
+
 # Features are hashed into slots, so no list of values is gathered and unseen or null values need no special care.
 FEATURE_SLOTS = 512
 
@@ -22,9 +24,9 @@ def predict_probability(training: DataFrame, scored: DataFrame, features: Sequen
 
     The solver makes many passes, so training rows that are alike are first merged into one weighted row.
     """
-    if training.isEmpty():
+    merged = checkpointed(training.groupBy(*features, F.col(outcome).cast("double").alias("label")).count())
+    if merged.isEmpty():
         return scored.withColumn("probability", F.lit(0.5))
-    merged = training.groupBy(*features, F.col(outcome).cast("double").alias("label")).count()
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=RIDGE, tol=1e-4)
     model = learner.fit(_hashed(merged, features))
     return _hashed(scored, features).withColumn("probability", 1 / (1 + F.exp(-_margin(model)))).drop("features")

@@ -1,4 +1,4 @@
-"""The layer operators and their variants as named queries over a folder of tables. Nothing is written."""
+"""The layer operators and their variants as named queries over a folder of tables. Nothing is exported."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,6 +13,7 @@ from claimhouse.schema import IDENTIFIERS
 from claimhouse.settings import QUERY_RUN_DATE
 from claimhouse.sources.json_records import parse_files
 from claimhouse.sources.tables import read_feed, read_files, read_records
+from claimhouse.storage import checkpointed
 
 
 def json_files_to_flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def claim_kpis_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_claim_policy_from_silver(spark: SparkSession, data_dir: str, run_date: date = QUERY_RUN_DATE) -> DataFrame:
     """Silver rows with their policy's claim figures, computed after cleaning rather than on bronze."""
-    return attach_claim_kpis(build_silver(build_bronze(read_records(spark, data_dir)), run_date))
+    return attach_claim_kpis(checkpointed(build_silver(build_bronze(read_records(spark, data_dir)), run_date)))
 
 
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping work evenly spread over tasks, even when a single key holds a large share of the rows."""
+"""A join that stays evenly spread over tasks, even when a single key holds a large share of the rows."""
 
 import operator
 from collections.abc import Sequence
@@ -7,21 +7,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.sizes import is_small
+
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_key: str | None = None
+) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one or a few rows per key. Null keys match each other.
 
-    ``how`` is 'inner', 'left', 'semi' or 'anti'; the keys come first in the result. A lookup within the
-    session's broadcast threshold is left for Spark to broadcast. Any other is joined by shuffle, with the rows of
-    each hot key spread over many tasks and its lookup row copied to all of them.
+    ``how`` is 'inner', 'left', 'semi' or 'anti'; the keys come first in the result. If either side is within the
+    session's broadcast threshold, the join is left to Spark. Otherwise the rows of each hot key are spread over
+    many tasks and its lookup row is copied to all of them. Finding the hot keys takes a pass over ``rows``, unless
+    ``rows_per_key`` names a column of the lookup that has counted them already.
     """
     matched = list(keys)
-    if not is_small(lookup):
-        rows, lookup = _salted(rows, lookup, keys)
+    if not (is_small(lookup) or is_small(rows)):
+        counts = lookup if rows_per_key else rows.groupBy(*keys).count()
+        rows, lookup = _salted(rows, lookup, keys, _hot_keys(counts, keys, rows_per_key or "count"))
         matched.append("_salt")
     theirs = {name: f"_lookup_{name}" for name in matched}
     same_key = reduce(operator.and_, [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()])
@@ -29,37 +35,34 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.select(*keys, *[name for name in joined.columns if name not in (*matched, *theirs.values())])
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimiser puts ``rows`` within the session's broadcast threshold. Nothing is read to find out."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
+def _hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """The hashes of the most frequent keys, each with the number of salts to spread its rows over.
 
-def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly work on each row. A large one is spread as it is read."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key) if is_small(rows) else rows
+    There are at most MAX_HOT_KEYS rows of two numbers, so the list is always small enough to broadcast. A key
+    that misses it holds less than that fraction of the rows and is joined unsalted.
+    """
+    salts = F.least(F.ceil(F.max(count) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    return (
+        counts.where(F.col(count) > ROWS_PER_SALT)
+        # Sorting on every column settles ties, and lets Spark reuse the shuffle that builds the lookup.
+        .orderBy(F.desc(count), *counts.columns)
+        .limit(MAX_HOT_KEYS)
+        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        .agg(salts.alias("_salts"))
+    )
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> list[DataFrame]:
     """Both sides with a ``_salt`` column, which is 0 for all but the hot keys.
 
-    The list of hot keys is broadcast as at most MAX_HOT_KEYS hashes. A key that misses the list holds less than
-    that fraction of the rows and is joined unsalted. A row's salt comes from its input partition: unlike a hash
-    of the row this spreads exact copies, and unlike a random number it is the same when a task is run again.
+    A row's salt comes from its input partition: unlike a hash of the row this spreads exact copies, and unlike a
+    random number it is the same when a task is run again.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = (
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
-    )
-    salts = F.coalesce(F.col("_salts").cast("int"), F.lit(1))
+    is_hot = F.xxhash64(*keys) == F.col("_hot_key")
+    salts = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.spark_partition_id(), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return tuple(
-        side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
+    return [
+        side.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
         for side, salt in ((rows, one_salt), (lookup, every_salt))
-    )
+    ]

@@ -8,7 +8,9 @@ from claimhouse.functions.amounts import total
 from claimhouse.functions.json_text import objects_in_document
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.schema import BRONZE, ID, TEXT, struct_of
+from claimhouse.session import unless_configured
 from claimhouse.sinks.batches import BatchTable
+from claimhouse.sources.inbound import SMALL_FILE_OPTIONS
 from claimhouse.sources.json_records import parse_files
 from claimhouse.storage import materialise
 
@@ -35,13 +37,14 @@ class IncrementalBronze:
         They are taken in order of landing, in as many batches as it takes. ``files_per_batch`` bounds the list of
         names that a batch holds in memory, broadcasts and compares.
         """
-        while True:
-            waiting = files.join(self.entries.read(), "file_name", "anti").orderBy("landed_at", "file_name")
-            paths = [row.path for row in waiting.select("path").take(files_per_batch)]
-            if paths:
-                self._add(files.where(_path_among(paths)))
-            if len(paths) < files_per_batch:
-                return
+        with unless_configured(files.sparkSession, SMALL_FILE_OPTIONS):
+            while True:
+                waiting = files.join(self.entries.read(), "file_name", "anti").orderBy("landed_at", "file_name")
+                paths = [row.path for row in waiting.select("path").take(files_per_batch)]
+                if paths:
+                    self._add(files.where(_path_among(paths)))
+                if len(paths) < files_per_batch:
+                    return
 
     def rows(self) -> DataFrame:
         """The bronze rows of all loaded files."""

@@ -43,9 +43,10 @@ def audit_files(files: DataFrame) -> DataFrame:
         .withColumn("digest", F.sha2(content, 256))
         .drop("content", "in_document")
     )
-    originals = summaries.groupBy("digest").agg(F.min(F.struct("landed_at", "file_name")).alias("original"))
+    original = F.min(F.struct("landed_at", "file_name")).alias("original")
+    originals = summaries.groupBy("digest").agg(original, F.count("*").alias("sent"))
     copy_of = F.nullif("original.file_name", "file_name").alias("copy_of")
-    return join_lookup(summaries, originals, ["digest"]).select(
+    return join_lookup(summaries, originals, ["digest"], rows_per_key="sent").select(
         "file_name", "layout", "record_count", "size_bytes", copy_of
     )
 

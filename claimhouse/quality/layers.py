@@ -46,7 +46,7 @@ def anonymity_profile(records: DataFrame) -> DataFrame:
     exported = records.where(has_claim() & F.col("customer_code").isNotNull())
     members = exported.select(*QUASI_IDENTIFIERS, "customer_code").distinct()
     groups = members.groupBy(*QUASI_IDENTIFIERS).agg(F.count("*").alias("group_size"))
-    exposure = join_lookup(members, groups, QUASI_IDENTIFIERS).groupBy("customer_code")
+    exposure = join_lookup(members, groups, QUASI_IDENTIFIERS, rows_per_key="group_size").groupBy("customer_code")
     exposure = exposure.agg(F.min("group_size").alias("group_size"))
     sizes = (
         exposure.unionByName(groups.select("group_size"), allowMissingColumns=True)

@@ -11,6 +11,7 @@ from claimhouse.operators.bronze import flatten, protect_identifiers
 from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import RECORD, field_paths
 from claimhouse.sinks.partitioned import store_partitioned
+from claimhouse.sizes import measured
 
 MAX_AGE = 120
 
@@ -93,7 +94,7 @@ def repeated_sales(records: DataFrame) -> DataFrame:
     """
     keyed = records.select("sale.sale_id", *RECORD.names).dropna(subset="sale_id")
     repeated = keyed.groupBy("sale_id").agg(F.count("*").alias("record_count")).where(F.col("record_count") > 1)
-    versions = join_lookup(keyed, repeated, ["sale_id"]).distinct()
+    versions = join_lookup(keyed, measured(repeated), ["sale_id"], rows_per_key="record_count").distinct()
     # Inside a struct a null takes part in min and max instead of being skipped.
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in RECORD.names]
     return versions.groupBy("sale_id", "record_count").agg(
@@ -106,5 +107,6 @@ def merge_spellings(records: DataFrame, column: str) -> DataFrame:
     spellings = records.dropna(subset=column).groupBy(column).agg(F.count("*").alias("record_count"))
     spellings = spellings.withColumn("match_key", spelling_key(column))
     favourite = F.min(F.struct(-F.col("record_count"), column))[column].alias(f"canonical_{column}")
-    merged = join_lookup(spellings, spellings.groupBy("match_key").agg(favourite), ["match_key"])
+    favourites = spellings.groupBy("match_key").agg(favourite, F.count("*").alias("spellings"))
+    merged = join_lookup(spellings, favourites, ["match_key"], rows_per_key="spellings")
     return merged.select(column, "record_count", "match_key", f"canonical_{column}")

@@ -91,8 +91,9 @@ def outlying_claims(records: DataFrame, min_claims: int = 8, spreads: int = 3) -
     claims = explode_claims(sales).where(F.col("claim_amount") > 0)
     quartiles = exact_percentiles(claims, "policy_id", "claim_amount", {"q1": 25, "q3": 75})
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1")).cast("long")
-    fences = quartiles.where(F.col("value_count") >= min_claims).drop("value_count").withColumn("fence", fence)
-    return join_lookup(claims, fences, ["policy_id"]).where(F.col("claim_amount") > F.col("fence"))
+    fences = quartiles.where(F.col("value_count") >= min_claims).withColumn("fence", fence)
+    judged = join_lookup(claims, fences, ["policy_id"], rows_per_key="value_count").drop("value_count")
+    return judged.where(F.col("claim_amount") > F.col("fence"))
 
 
 def audit_sample(records: DataFrame, size: int = 50, seed: int = 1) -> DataFrame:

@@ -123,11 +123,11 @@ def link_customers(records: DataFrame) -> DataFrame:
     """
     holders = identifier_holders(records)
     shared = holders.groupBy(*IDENTIFIER).agg(F.min("customer_code").alias("least"), F.count("*").alias("holders"))
-    pairs = join_lookup(holders, shared.where(F.col("holders") > 1), IDENTIFIER).select("customer_code", "least")
-    linked = connected_components(pairs).toDF("customer_code", "cluster_id")
+    pairs = join_lookup(holders, shared.where(F.col("holders") > 1), IDENTIFIER, rows_per_key="holders")
+    linked = connected_components(pairs.select("customer_code", "least")).toDF("customer_code", "cluster_id")
 
     sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = join_lookup(linked, sizes, ["cluster_id"])
+    members = join_lookup(linked, sizes, ["cluster_id"], rows_per_key="cluster_size")
     members = members.unionByName(sizes.withColumn("customer_code", F.col("cluster_id")))
     customers = records.select("customer_code").dropna().distinct()
     return customers.join(members, "customer_code", "left").select(

@@ -23,11 +23,14 @@ def monthly_bookings(records: DataFrame) -> DataFrame:
         .agg(F.min("sale_day").alias("sale_day"), F.max("revenue_amt").alias("revenue_amt"))
     )
     bookings = parties.groupBy("revenue_id").agg(
-        F.min("sale_day").alias("booked"), F.max("revenue_amt").alias("amount"), F.min("customer_code").alias("first")
+        F.min("sale_day").alias("booked"),
+        F.max("revenue_amt").alias("amount"),
+        F.min("customer_code").alias("first"),
+        F.count("*").alias("parties"),
     )
     once = F.col("customer_code").eqNullSafe(F.col("first"))
     return (
-        join_lookup(parties, bookings, ["revenue_id"])
+        join_lookup(parties, bookings, ["revenue_id"], rows_per_key="parties")
         .groupBy(F.year("booked").alias("year"), F.month("booked").alias("month"))
         .agg(
             F.count_if(once).alias("bookings"),

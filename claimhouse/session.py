@@ -1,7 +1,8 @@
-"""Starting a Spark session, and keeping it busy with several jobs at once."""
+"""Starting a Spark session, tuning it for one job, and keeping it busy with several jobs at once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,6 +24,19 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, lend the session those options that it does not set itself."""
+    lent = [key for key in options if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that a slow sink does not leave the cluster idle.
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimhouse.operators.records import newest
-from claimhouse.operators.skew import is_small, join_lookup
+from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import ID, struct_of
+from claimhouse.sizes import is_small
 from claimhouse.storage import complete_numbers, mark_complete, materialise
 
 BATCHES_PER_SNAPSHOT = 24

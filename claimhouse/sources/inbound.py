@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from claimhouse.functions.json_text import is_blank
 from claimhouse.storage import arrow_location, input_files
 
+# By default Spark counts each file as at least 4 MB, so 32 small files would make a task and an output file.
+SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k"}
+
 
 def read_inbound(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: ``path``, ``file_name``, ``landed_at`` and ``content``.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimhouse.operators.skew import spread_if_small
 from claimhouse.schema import DELIVERY, ID, MOMENT, RECORD, TEXT, struct_of
+from claimhouse.sizes import spread_if_small
 
 TABLES = {
     "policy_records": RECORD,
@@ -50,6 +50,7 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_batches(feed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The deliveries of each calendar month of arrival, oldest first, numbered like 202401."""
-    month = F.year("received_at") * 100 + F.month("received_at")
-    for (number,) in sorted(feed.select(month).distinct().collect()):
-        yield number, feed.where(month == number)
+    received = F.col("received_at")
+    for (start,) in sorted(feed.select(F.trunc(received.cast("date"), "month")).distinct().collect()):
+        in_month = (received >= start) & (received < F.add_months(F.lit(start), 1))
+        yield start.year * 100 + start.month, feed.where(in_month)

@@ -19,30 +19,28 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
-    Only a local session may leave that setting out; it gets a temporary folder that lasts until Python exits.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        temporary = tempfile.mkdtemp(prefix="claimhouse-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint: the cheapest way to read all their columns several times."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them from there.
+    """Compute ``rows`` once into a scratch Parquet table, which lasts until the application ends.
 
-    This cuts the lineage, survives the loss of executors and tells the optimiser the true size.
+    Like a checkpoint it survives the loss of executors. It is slower to write, but later steps read only the
+    columns they need and the optimiser knows its true size.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    files, written = hadoop_location(spark, folder)
+    files.deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def input_files(rows: DataFrame) -> list[str]:
@@ -83,3 +81,20 @@ def complete_numbers(spark: SparkSession, prefix: str) -> list[int]:
     stem = prefix.rsplit("/", 1)[-1]
     folders = (marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
     return sorted(int(folder.removeprefix(stem)) for folder in folders)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a local session may leave that setting out; it gets a temporary folder that lasts until Python exits.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not runs_in_one_process(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        shared = temporary = tempfile.mkdtemp(prefix="claimhouse-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return shared

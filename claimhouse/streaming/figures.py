@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, StructType
 
 from claimhouse.functions.dates import sale_day
 from claimhouse.operators.bronze import explode_claims
@@ -11,60 +10,38 @@ from claimhouse.operators.gold import claim_kpis
 from claimhouse.operators.records import DELIVERY_ORDER, by_dimension
 from claimhouse.schema import DIMENSIONS, ID, TEXT, struct_of
 from claimhouse.sinks.batches import KeyedTable, RunningTotals
-from claimhouse.streaming.job import StreamJob
+from claimhouse.streaming.job import AggregateStream, StreamJob
 
 
-class ClaimKpiStream(StreamJob):
+class ClaimKpiStream(AggregateStream):
     """Keeps each policy's claim count, total and average. As in bronze, every delivery counts."""
 
     def __init__(self, feed: DataFrame, folder: str):
-        super().__init__(claim_kpis(explode_claims(feed), F.max("received_at").alias("last_received_at")), folder)
-        stored = StructType([*self.stream.schema, *struct_of(batch=ID)])
-        self.figures = KeyedTable(self.spark, f"{folder}/figures", stored, ["policy_id"], ["batch"])
+        figures = claim_kpis(explode_claims(feed), F.max("received_at").alias("last_received_at"))
+        super().__init__(figures, ["policy_id"], folder)
 
-    def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
-
-    def result(self) -> DataFrame:
-        return self.figures.current().drop("batch")
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        if batch in self.figures.batches():
-            # Spark saves its state only as the rows are consumed, also when a batch is replayed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.figures.append(batch, changed.withColumn("batch", F.lit(batch).cast(ID)))
-
-
-class DailyRevenueStream(StreamJob):
+class DailyRevenueStream(AggregateStream):
     """Keeps revenue per day of sale, with what arrived more than ``grace_days`` after that day shown apart.
 
-    Deliveries equal in sale, day and amount are one entry, which is on time if any of them was. An entry can thus
-    turn from late to on time, and is then taken back from the late figures.
+    Deliveries equal in sale, day and amount are one entry, which is on time if any of them was. So that their
+    order does not matter, an entry is counted as late when it is first seen, and moved over when it is first seen
+    on time. Each of these two events passes only once.
     """
 
-    ENTRY = ("sale_id", "sale_day", "revenue_amt")
-    MEASURES = ("on_time_count", "on_time_revenue", "late_count", "late_revenue")
-
     def __init__(self, feed: DataFrame, folder: str, grace_days: int = 3):
         dated = feed.select("sale.sale_id", sale_day(), "revenue.revenue_amt", "received_at").dropna()
-        on_time = F.datediff(F.col("received_at").cast("date"), "sale_day") <= grace_days
-        super().__init__(dated.select(*self.ENTRY, on_time.alias("on_time")), folder)
-        self.entries = KeyedTable(self.spark, f"{folder}/entries", self.stream.schema, self.ENTRY, ["on_time"])
-        self.days = RunningTotals(self.spark, f"{folder}/days", struct_of(sale_day=DateType()), self.MEASURES)
-
-    def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._store)
-
-    def result(self) -> DataFrame:
-        return self.days.current()
-
-    def _store(self, entries: DataFrame, batch: int) -> None:
-        self.entries.upsert(batch, entries)
-        on_time = F.when(F.col("on_time"), F.col("sign")).otherwise(0).cast(ID)
-        late, amount = F.col("sign") - on_time, F.col("revenue_amt")
-        moves = dict(zip(self.MEASURES, (on_time, on_time * amount, late, late * amount)))
-        self.days.add(batch, self.entries.changes(batch).withColumns(moves))
+        in_time = F.datediff(F.col("received_at").cast("date"), "sale_day") <= grace_days
+        moved = F.explode(F.when(in_time, F.lit([False, True])).otherwise(F.lit([False])))
+        events = dated.withColumn("moved", moved).drop("received_at").dropDuplicates()
+        on_time, late = F.col("moved").cast(ID), F.when(F.col("moved"), -1).otherwise(1).cast(ID)
+        days = events.groupBy("sale_day").agg(
+            F.sum(on_time).alias("on_time_count"),
+            F.sum(on_time * F.col("revenue_amt")).alias("on_time_revenue"),
+            F.sum(late).alias("late_count"),
+            F.sum(late * F.col("revenue_amt")).alias("late_revenue"),
+        )
+        super().__init__(days, ["sale_day"], folder)
 
 
 class CustomerDistributionStream(StreamJob):

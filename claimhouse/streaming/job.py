@@ -1,11 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint, and a sink that can be replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from claimhouse.schema import ID, struct_of
+from claimhouse.session import unless_configured
+from claimhouse.sinks.batches import KeyedTable
 
 # Late data is never dropped, so state is never evicted. RocksDB keeps it off the heap and saves only its changes.
 STATE_OPTIONS = {
@@ -36,7 +41,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job, to run at an interval such as '1 minute', or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_configured(self.spark, STATE_OPTIONS):
+        with unless_configured(self.spark, STATE_OPTIONS):
             return self.writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -45,14 +50,23 @@ class StreamJob(ABC):
         return self.result()
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Lend the session those options that it does not set itself. A query copies them when it starts."""
-    lent = [key for key in options if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+class AggregateStream(StreamJob):
+    """A job whose stream is an aggregate by ``keys``. Each micro-batch stores the rows that it changed."""
+
+    def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
+        super().__init__(aggregate, folder)
+        stored = StructType([*aggregate.schema, *struct_of(batch=ID)])
+        self.figures = KeyedTable(self.spark, f"{folder}/figures", stored, keys, ["batch"])
+
+    def writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return self.figures.current().drop("batch")
+
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        if batch in self.figures.batches():
+            # Spark saves its state only as the rows are consumed, also when a batch is replayed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self.figures.append(batch, changed.withColumn("batch", F.lit(batch).cast(ID)))
