@@ -1,18 +1,19 @@
 """Incremental bronze: each run adds only the files that have landed since the last one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimhouse.functions.amounts import total
+from claimhouse.functions.hashes import FINGERPRINT, fingerprint
 from claimhouse.functions.json_text import objects_in_document
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.schema import BRONZE, ID, TEXT, struct_of
 from claimhouse.session import unless_configured
 from claimhouse.sinks.batches import BatchTable
-from claimhouse.sources.inbound import SMALL_FILE_OPTIONS
+from claimhouse.sources.inbound import SMALL_FILE_OPTIONS, InboundFolder
 from claimhouse.sources.json_records import parse_files
-from claimhouse.storage import materialise
+from claimhouse.storage import checkpointed
 
 FILES_PER_BATCH = 50_000
 
@@ -27,23 +28,25 @@ class IncrementalBronze:
     """
 
     def __init__(self, spark: SparkSession, folder: str, salt: str = ""):
-        self.salt = salt
+        self.spark, self.salt = spark, salt
         self.claims = BatchTable(spark, f"{folder}/bronze", StructType([*struct_of(file_name=TEXT), *BRONZE]))
         self.entries = BatchTable(spark, f"{folder}/ledger", LEDGER)
 
-    def ingest(self, files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Take in the files, as listed by ``read_inbound``, that are not in the ledger; no other file is opened.
+    def ingest(self, inbound: InboundFolder, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Take in the files that are not in the ledger; no other file is opened.
 
         They are taken in order of landing, in as many batches as it takes. ``files_per_batch`` bounds the list of
         names that a batch holds in memory, broadcasts and compares.
         """
-        with unless_configured(files.sparkSession, SMALL_FILE_OPTIONS):
+        listing = inbound.listing()
+        with unless_configured(self.spark, SMALL_FILE_OPTIONS):
             while True:
-                waiting = files.join(self.entries.read(), "file_name", "anti").orderBy("landed_at", "file_name")
-                paths = [row.path for row in waiting.select("path").take(files_per_batch)]
-                if paths:
-                    self._add(files.where(_path_among(paths)))
-                if len(paths) < files_per_batch:
+                waiting = listing.join(self.entries.read(), "file_name", "anti").orderBy("landed_at", "file_name")
+                taken = waiting.limit(files_per_batch).toArrow()
+                if taken.num_rows:
+                    documents = inbound.documents(taken["path"].to_pylist()).drop("file_name")
+                    self._add(self.spark.createDataFrame(taken, waiting.schema), documents)
+                if taken.num_rows < files_per_batch:
                     return
 
     def rows(self) -> DataFrame:
@@ -54,28 +57,30 @@ class IncrementalBronze:
         """Per file, whether it was 'loaded', a 'copy' of an earlier file or 'unreadable', and what it added."""
         return self.entries.read().drop("digest")
 
-    def _add(self, files: DataFrame) -> None:
+    def _add(self, files: DataFrame, documents: DataFrame) -> None:
         batch = len(self.entries.batches())
-        files.persist()
-        try:
-            verdicts = materialise(self._verdicts(files))
-            fresh = files.join(F.broadcast(verdicts.where(F.col("status") == "loaded")), "file_name", "semi")
-            self.claims.replace(batch, build_bronze(parse_files(fresh), salt=self.salt))
-        finally:
-            files.unpersist()
+        verdicts = checkpointed(self._verdicts(files, documents))
+        fresh = documents.join(F.broadcast(verdicts.where(F.col("status") == "loaded")), "path")
+        self.claims.replace(batch, build_bronze(parse_files(fresh.select("file_name", "content")), salt=self.salt))
         added = self.claims.read([batch]).groupBy("file_name")
         added = added.agg(F.count("*").alias("bronze_rows"), total("claim_amount").alias("claim_total"))
-        self.entries.append(batch, verdicts.join(added, "file_name", "left").na.fill(0))
+        self.entries.append(batch, verdicts.join(F.broadcast(added), "file_name", "left").na.fill(0))
 
-    def _verdicts(self, files: DataFrame) -> DataFrame:
-        readable = objects_in_document(F.col("content")).isNotNull()
-        checked = files.select("file_name", "landed_at", F.sha2("content", 256).alias("digest"), readable.alias("ok"))
+    def _verdicts(self, files: DataFrame, documents: DataFrame) -> DataFrame:
         loaded = self.entries.read().where(F.col("status") == "loaded").select("digest", F.lit(True).alias("known"))
         place = F.row_number().over(Window.partitionBy("digest").orderBy("landed_at", "file_name"))
-        status = F.when(~F.col("ok"), "unreadable").when(F.col("known") | (place > 1), "copy").otherwise("loaded")
-        return checked.join(loaded, "digest", "left").select("file_name", "digest", status.alias("status"))
-
-
-def _path_among(paths: list[str]) -> Column:
-    """Like ``isin``, without a call to the JVM for each path. URIs hold no backslashes or double quotes."""
-    return F.expr(f"path IN ({', '.join(map(repr, paths))})")
+        sent_before = F.col("known") | (place > 1)
+        status = F.when(F.col("readable"), F.when(sent_before, "copy").otherwise("loaded")).otherwise("unreadable")
+        checked = files.join(F.broadcast(_checked(documents)), "path", "left").join(loaded, "digest", "left")
+        return checked.select("path", "file_name", "digest", status.alias("status"))
+
+
+def _checked(documents: DataFrame) -> DataFrame:
+    """Per ``path``, whether the file is ``readable`` and a ``digest`` of its content, folded from its pieces' hashes."""
+    readable = objects_in_document(F.col("content")).isNotNull().alias("readable")
+    pieces = documents.select("path", "start", readable, F.sha2("content", 256).alias("hash"))
+    return (
+        pieces.select("path", "readable", *fingerprint(struct_of(start=ID, hash=TEXT)))
+        .groupBy("path")
+        .agg(F.bool_and("readable").alias("readable"), F.concat_ws(":", *map(F.bit_xor, FINGERPRINT)).alias("digest"))
+    )

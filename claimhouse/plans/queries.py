@@ -13,14 +13,15 @@ from claimhouse.plans.erasure import erase
 from claimhouse.plans.etl import run_etl
 from claimhouse.plans.file_ledger import IncrementalBronze
 from claimhouse.plans.layers import SavedBronze, run_bronze, run_claim_policy, run_distribution, run_silver
+from claimhouse.plans.loads import FEED_TABLE, load_feed, load_summary, monthly_loads
 from claimhouse.plans.outputs import BRONZE_ROWS, CLAIM_POLICY
 from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore
 from claimhouse.schema import RECORD
 from claimhouse.settings import Settings, query_settings
 from claimhouse.sinks.database import Database
 from claimhouse.sinks.partitioned import MonthlyBronze
-from claimhouse.sources.inbound import read_restored, restore_inbound
-from claimhouse.sources.tables import monthly_batches, read_feed, read_records, read_table
+from claimhouse.sources.inbound import RestoredFolder, restore_inbound
+from claimhouse.sources.tables import monthly_batches, read_feed, read_records, read_records_and_feed, read_table
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +79,37 @@ def transactions_db_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(BRONZE_ROWS.table, split_on="sale_id")
 
 
+def transactions_db_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed by month, leave the last load half done, submit every load again, and sum up the table."""
+    settings, feed = query_settings(spark), read_feed(spark, data_dir)
+    database = settings.database or Database.embedded(spark)
+    loads = list(monthly_loads(feed, settings.salt))
+    for load_id, rows in loads[:-1]:
+        database.append(rows, FEED_TABLE, load_id)
+    for load_id, rows in loads[-1:]:
+        database.stage(rows, FEED_TABLE, load_id)
+    load_feed(database, feed, settings.salt)
+    return load_summary(database)
+
+
 def inbound_files_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived files in two waves, ingest after each, and return the ledger."""
     settings = query_settings(spark)
     archive = read_table(spark, data_dir, "policy_files")
     midway = archive.select(F.percentile_approx("landed_at", 0.5)).scalar()
-    store = IncrementalBronze(spark, f"{settings.root}/incremental", settings.salt)
+    store = IncrementalBronze(spark, settings.incremental_bronze, settings.salt)
     for wave in (F.col("landed_at") <= midway, F.col("landed_at") > midway):
         restore_inbound(archive.where(wave), settings.inbound)
-        store.ingest(read_restored(archive, settings.inbound))
+        store.ingest(RestoredFolder(archive, settings.inbound))
     return store.ledger()
 
 
 def bronze_month_backfill(spark: SparkSession, data_dir: str, month: str = "2023-03") -> DataFrame:
     """Store bronze by month of sale, rebuild ``month`` with the feed's late deliveries, and sum up each month."""
     settings = query_settings(spark)
-    layer = MonthlyBronze(spark, f"{settings.root}/bronze_by_month")
+    layer = MonthlyBronze(spark, settings.monthly_bronze)
     layer.store(_bronze(spark, data_dir, settings), run=1)
-    delivered = read_records(spark, data_dir).union(read_feed(spark, data_dir).select(*RECORD.names))
-    layer.rebuild_month(build_bronze(delivered, salt=settings.salt), month, run=2)
+    layer.rebuild_month(build_bronze(read_records_and_feed(spark, data_dir), salt=settings.salt), month, run=2)
     return layer.summary()
 
 
@@ -125,7 +138,7 @@ def claim_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, erase everybody who asked for it, and return the receipts."""
     settings = query_settings(spark)
-    layer = MonthlyBronze(spark, f"{settings.root}/bronze_by_month")
+    layer = MonthlyBronze(spark, settings.monthly_bronze)
     layer.store(_bronze(spark, data_dir, settings), run=1)
     return erase(layer, read_table(spark, data_dir, "erasure_requests"), settings.salt)
 

@@ -1,18 +1,14 @@
-"""What the layers lose, and what they still give away."""
+"""What is lost on the way from the records through bronze to silver."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.functions.amounts import has_claim
 from claimhouse.functions.dates import month_label, readable_date
 from claimhouse.functions.hashes import fingerprint
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.operators.silver import fill_nulls
-from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import BRONZE
 
-QUASI_IDENTIFIERS = ("age", "city", "acquisition_channel")
-
 
 def reconcile_layers(records: DataFrame) -> DataFrame:
     """Per month of sale, the records at the source and the rows and claim money that reach bronze and silver.
@@ -36,24 +32,3 @@ def reconcile_layers(records: DataFrame) -> DataFrame:
         F.sum(claims * amount).alias("bronze_claim_total"),
         F.sum(amount).alias("silver_claim_total"),
     )
-
-
-def anonymity_profile(records: DataFrame) -> DataFrame:
-    """How many exported customers hide in a group of each size, when age, city and channel are known.
-
-    A customer is as exposed as the smallest group they appear in. This is the distribution of k in k-anonymity.
-    """
-    exported = records.where(has_claim() & F.col("customer_code").isNotNull())
-    members = exported.select(*QUASI_IDENTIFIERS, "customer_code").distinct()
-    groups = members.groupBy(*QUASI_IDENTIFIERS).agg(F.count("*").alias("group_size"))
-    exposure = join_lookup(members, groups, QUASI_IDENTIFIERS, rows_per_key="group_size").groupBy("customer_code")
-    exposure = exposure.agg(F.min("group_size").alias("group_size"))
-    sizes = (
-        exposure.unionByName(groups.select("group_size"), allowMissingColumns=True)
-        .groupBy("group_size")
-        .agg(F.count_if(F.isnull("customer_code")).alias("group_count"), F.count("customer_code").alias("customers"))
-    )
-    # N members make fewer than sqrt(2N) different sizes, so one window can hold them all.
-    up_to = Window.orderBy("group_size")
-    everyone = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sizes.withColumn("cumulative_share", F.sum("customers").over(up_to) / F.sum("customers").over(everyone))

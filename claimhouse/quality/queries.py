@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimhouse.quality.feed import delivery_health, restatements
 from claimhouse.quality.inbound import audit_fields, audit_files, ingest_lines, unknown_fields
-from claimhouse.quality.layers import anonymity_profile, reconcile_layers
+from claimhouse.quality.layers import reconcile_layers
+from claimhouse.quality.privacy import anonymise_claims, anonymity_profile
 from claimhouse.quality.records import merge_spellings, normalise_dates, profile_columns, repeated_sales, validate
 from claimhouse.settings import query_settings
-from claimhouse.sources.tables import read_files, read_lines, read_records
+from claimhouse.sources.tables import read_feed, read_files, read_lines, read_records
 
 
 def json_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +79,18 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far age, city and channel single out the customers in the exported layers."""
     return anonymity_profile(read_records(spark, data_dir))
+
+
+def anonymised_claims(spark: SparkSession, data_dir: str, min_customers: int = 5) -> DataFrame:
+    """All claims for outside analysts, with details coarse enough that several customers share them."""
+    return anonymise_claims(read_records(spark, data_dir), min_customers)
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, the feed's resent, late and out-of-order deliveries."""
+    return delivery_health(read_feed(spark, data_dir))
+
+
+def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of sale, how merging the feed would change the reported sales, premiums and claims."""
+    return restatements(read_records(spark, data_dir), read_feed(spark, data_dir))

@@ -133,3 +133,50 @@ sizes AS (
         count(DISTINCT customer_code) FILTER (smallest = group_size) AS customers
     FROM exposed GROUP BY group_size)
 SELECT *, sum(customers) OVER (ORDER BY group_size) / sum(customers) OVER () AS cumulative_share FROM sizes"""
+
+CLAIMS_WITH_COARSE_DETAILS = f"""
+WITH claims AS (
+    SELECT customer_code, age::BIGINT AS age, floor(age / 10)::BIGINT * 10 AS decade, city, acquisition_channel,
+        year({sql.SALE_DAY})::INTEGER AS sale_year, unnest(claims) AS claim_amount
+    FROM policy_records),
+exact AS (
+    SELECT *, count(DISTINCT customer_code) OVER (PARTITION BY age, city, acquisition_channel) < 5 AS no_age
+    FROM claims),
+decades AS (
+    SELECT *, count(DISTINCT customer_code) OVER (PARTITION BY no_age, decade, city, acquisition_channel) < 5 AS no_city
+    FROM exact),
+channels AS (
+    SELECT *, count(DISTINCT customer_code) OVER (PARTITION BY no_city, decade, acquisition_channel) < 5 AS no_details
+    FROM decades)
+SELECT CASE WHEN NOT no_age THEN age WHEN NOT no_details THEN decade END AS age, if(no_city, NULL, city) AS city,
+    if(no_details, NULL, acquisition_channel) AS acquisition_channel,
+    no_age::INTEGER + no_city::INTEGER + no_details::INTEGER AS coarsening, sale_year, claim_amount
+FROM channels"""
+
+DELIVERIES_PER_DAY = f"""
+WITH judged AS (
+    SELECT received_at::DATE AS received_day, (received_day - changed_at::DATE)::INTEGER AS delay,
+        row_number() OVER (PARTITION BY changed_at, {", ".join(RECORD.names)} ORDER BY received_at) = 1 AS is_first,
+        sale.sale_id IS NOT NULL AND changed_at < first(changed_at) OVER newest_first
+            AND received_at > first(received_at) OVER newest_first AS overtaken
+    FROM policy_feed
+    WINDOW newest_first AS (PARTITION BY sale.sale_id ORDER BY changed_at DESC NULLS LAST, received_at))
+SELECT received_day, count(*) AS deliveries, count(*) FILTER (NOT is_first) AS resends,
+    count(*) FILTER (is_first AND delay > 3) AS late_versions,
+    count(*) FILTER (is_first AND overtaken) AS overtaken_versions, max(delay) FILTER (is_first) AS longest_delay_days
+FROM judged GROUP BY received_day"""
+
+CHANGES_PER_MONTH = f"""
+WITH newest AS (
+    FROM policy_feed WHERE sale.sale_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sale.sale_id ORDER BY {sql.NEWEST_FIRST}) = 1),
+moves AS (
+    SELECT sale, claims, -1 AS sign, true AS known FROM policy_records
+    WHERE sale.sale_id IN (SELECT n.sale.sale_id FROM newest n)
+    UNION ALL
+    SELECT sale, claims, 1, coalesce(sale.sale_id IN (SELECT r.sale.sale_id FROM policy_records r), false) FROM newest)
+SELECT {sql.month_of(sql.SALE_DAY)} AS sale_month, count(*) FILTER (sign < 0) AS withdrawn_records,
+    count(*) FILTER (sign > 0 AND known) AS corrected_sales, count(*) FILTER (NOT known) AS new_sales,
+    {sql.total("sign * sale.final_premium_amt::BIGINT")} AS premium_change,
+    {sql.total("sign * list_sum(claims)")} AS claim_change
+FROM moves GROUP BY 1"""

@@ -57,6 +57,11 @@ def revenue_booking_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.booking_lag(read_records(spark, data_dir))
 
 
+def earned_premium_by_month(spark: SparkSession, data_dir: str, term_days: int = 365) -> DataFrame:
+    """Premiums written and earned in each month, and the reserve for cover that is yet to come."""
+    return revenue.earned_premiums(read_records(spark, data_dir), term_days)
+
+
 def policy_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's claims compared with the premiums it earned."""
     return claims.loss_ratios(read_records(spark, data_dir))

@@ -1,6 +1,6 @@
 """Revenue and premiums over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.amounts import ratio, total
@@ -104,3 +104,31 @@ def booking_lag(records: DataFrame) -> DataFrame:
         F.sum("unbooked").alias("open_premium"),
     )
     return months.drop("month_start")
+
+
+def earned_premiums(records: DataFrame, term_days: int = 365) -> DataFrame:
+    """Per month: the premiums written, the premiums earned, and the reserve at its end for cover that is yet to come.
+
+    A premium is written on the day of sale and earned evenly over the ``term_days`` that begin with it. Premiums are
+    summed per day of sale first, so only those sums are spread over the months.
+    """
+    sales = once_per_record(records, sale_day(), "sale.final_premium_amt").dropna()
+    start, month, written = F.col("sale_day"), F.col("month_start"), F.col("written")
+    expiry = start + term_days
+    months = F.sequence(F.trunc(start, "month"), expiry - 1, F.expr("INTERVAL 1 MONTH"))
+    covered_until = F.least(expiry, F.add_months(month, 1))
+
+    def premium_for(days: Column) -> Column:
+        return F.sum(written.cast("decimal(20)") * days).cast("double") / term_days
+
+    return (
+        sales.groupBy(start)
+        .agg(F.sum("final_premium_amt").alias("written"))
+        .withColumn("month_start", F.explode(months))
+        .groupBy(month_label(month).alias("cover_month"))
+        .agg(
+            total(F.when(start >= month, written)).alias("written_premium"),
+            premium_for(F.datediff(covered_until, F.greatest(start, month))).alias("earned_premium"),
+            premium_for(F.datediff(expiry, covered_until)).alias("unearned_reserve"),
+        )
+    )

@@ -107,6 +107,16 @@ SELECT {sql.month_of("sale_day")} AS sale_month, count(*) AS record_count, count
 FROM (SELECT *, ({_REVENUE_DAY} - sale_day)::INTEGER AS days FROM {_SALES} WHERE sale_day IS NOT NULL)
 GROUP BY 1"""
 
+EARNED_PREMIUMS = f"""
+WITH days_of_cover AS (
+    SELECT written, elapsed, sale_day + elapsed::INTEGER AS day
+    FROM (SELECT sale_day, sum(sale.final_premium_amt) AS written, unnest(range(365)) AS elapsed
+        FROM {_SALES} WHERE sale_day IS NOT NULL AND sale.final_premium_amt IS NOT NULL GROUP BY sale_day))
+SELECT {sql.month_of("day")} AS cover_month, {sql.total("if(elapsed = 0, written, 0)")} AS written_premium,
+    sum(written) / 365 AS earned_premium,
+    sum(if(day = last_day(day), written * (364 - elapsed), 0)) / 365 AS unearned_reserve
+FROM days_of_cover GROUP BY 1"""
+
 LOSS_RATIOS = f"""
 SELECT policy_id, count(*) AS record_count, {_PREMIUMS}, {_CLAIM_SUMS}, claim_count / record_count AS claims_per_record,
     if(premium_total > 0, claim_total / premium_total, NULL) AS loss_ratio

@@ -47,6 +47,16 @@ class Settings:
         """The folder in which the JSON files land."""
         return f"{self.root}/inbound"
 
+    @property
+    def incremental_bronze(self) -> str:
+        """The folder of the bronze that grows file by file, and of its ledger."""
+        return f"{self.root}/incremental"
+
+    @property
+    def monthly_bronze(self) -> str:
+        """The folder of the bronze that is stored by month of sale."""
+        return f"{self.root}/bronze_by_month"
+
     @property
     def retention_months(self) -> tuple[date, date]:
         """A day of the month before the reported one, and a day of the reported one."""

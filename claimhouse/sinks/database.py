@@ -1,5 +1,7 @@
 """Relational tables over JDBC, loaded in parallel and yet all or nothing."""
 
+import hashlib
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -20,11 +22,12 @@ STAGING_ATTEMPTS = 3
 class Database:
     """A database, given by Spark's JDBC options: ``url``, ``user``, ``password`` and so on.
 
-    ``numPartitions`` limits the connections that are open at once. The options are never printed.
+    Loads take turns, so ``numPartitions`` limits the connections that are open at once. The options are never printed.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
+    _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -41,20 +44,35 @@ class Database:
         """Add ``rows`` to ``table``, creating it if it is absent, and return whether they were added.
 
         Tasks fill a staging table, and one transaction inside the database then moves the rows over, so a load
-        that stops leaves nothing behind. The same transaction enters ``load_id``, if there is one, in a ledger;
-        a load that is already in the ledger is skipped.
+        that stops adds nothing. The same transaction enters ``load_id``, if there is one, in a ledger; a load that
+        is already in the ledger is skipped. Two applications must not submit the same load at the same time.
         """
-        if load_id is not None and self._is_loaded(table, load_id):
-            return False
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        try:
-            self._stage(rows, staging)
-            self._commit(rows, staging, table, load_id)
-        finally:
-            if self.has_table(staging):
-                with self._transaction() as connection:
-                    _execute(connection, f"DROP TABLE {staging}")
-        return True
+        attempt = load_id or uuid.uuid4().hex
+        staging = _staging_name(table, attempt)
+        with self._turn:
+            try:
+                if load_id is not None and self._is_loaded(table, load_id):
+                    return False
+                self.stage(rows, table, attempt)
+                self._commit(rows, staging, table, load_id)
+                return True
+            finally:
+                if self.has_table(staging):
+                    with self._transaction() as connection:
+                        _execute(connection, f"DROP TABLE {staging}")
+
+    def stage(self, rows: DataFrame, table: str, load_id: str) -> None:
+        """The first half of :meth:`append`: fill the load's staging table, in place of what an earlier attempt left.
+
+        A task that is lost after its commit is run again and sends its rows twice, so the count is checked.
+        """
+        staging, expected = _staging_name(table, load_id), rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            self._write(rows, staging, "overwrite")
+            with self._transaction() as connection:
+                if _first_row(connection, f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                    return
+        raise RuntimeError(f"{staging} did not hold the rows sent to it in any of {STAGING_ATTEMPTS} attempts.")
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """The rows of ``table``. Ranges of the integer column ``split_on`` are read side by side."""
@@ -72,16 +90,6 @@ class Database:
         with self._transaction() as connection:
             return self._jdbc.JdbcUtils.tableExists(connection, self._java_options(table))
 
-    def _stage(self, rows: DataFrame, staging: str) -> None:
-        """Fill the staging table. A task that is lost after its commit is run again, so the count is checked."""
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            self._write(rows, staging, "overwrite")
-            with self._transaction() as connection:
-                if _first_row(connection, f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                    return
-        raise RuntimeError(f"{staging} did not hold the rows sent to it in any of {STAGING_ATTEMPTS} attempts.")
-
     def _commit(self, rows: DataFrame, staging: str, table: str, load_id: str | None) -> None:
         """Move the staged rows over. A first load is renamed instead, if the database can do so in a transaction."""
         with self._transaction() as connection:
@@ -150,6 +158,10 @@ class Database:
         return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
 
+def _staging_name(table: str, load_id: str) -> str:
+    return f"{table}_{hashlib.sha256(load_id.encode()).hexdigest()[:12]}"
+
+
 def _prepare(connection: JavaObject, sql: str, values: tuple[str, ...]) -> JavaObject:
     statement = connection.prepareStatement(sql)
     for place, value in enumerate(values, start=1):

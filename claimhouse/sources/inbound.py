@@ -1,40 +1,81 @@
 """The inbound folder, in which senders land JSON files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimhouse.functions.json_text import is_blank
-from claimhouse.storage import arrow_location, input_files
+from claimhouse.sources.json_arrays import read_in_pieces
+from claimhouse.sources.splits import task_count
+from claimhouse.storage import arrow_location, input_files, qualified_uri
 
 # By default Spark counts each file as at least 4 MB, so 32 small files would make a task and an output file.
 SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k"}
 
+# A file beyond this size is shared among tasks.
+LARGE_FILE_BYTES = 16 << 20
 
-def read_inbound(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``path``, ``file_name``, ``landed_at`` and ``content``.
 
-    A file is opened only if ``content`` is used and its ``path`` passes the filters. Spark's scan passes over
-    files of zero bytes; they are added from its listing, without a time, so that they can be reported.
-    """
-    scan = spark.read.format("binaryFile").load(folder)
-    filled = scan.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string"),
-    ).withColumn("file_name", _name_in("path"))
-    listing = pa.table({"path": pa.array(input_files(scan), pa.string())})
-    listed = spark.createDataFrame(listing).withColumn("file_name", _name_in("path"))
-    empty = listed.join(filled, "file_name", "anti").withColumn("content", F.lit(""))
-    return filled.unionByName(empty, allowMissingColumns=True).select("path", "file_name", "landed_at", "content")
+class InboundFolder:
+    """The files in ``folder``. It is listed once, when first used."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-def read_inbound_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-blank line: ``file_name`` and ``content``. Many tasks can share one large file."""
-    lines = spark.read.text(folder).select(_name_in("_metadata.file_path").alias("file_name"), "value")
-    return lines.where(~is_blank(F.col("value"))).withColumnRenamed("value", "content")
+    def listing(self) -> DataFrame:
+        """One row per file: ``path``, ``file_name`` and ``landed_at``. No file is opened."""
+        landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")
+        filled = self._scan.select(_path().alias("path"), _name_in(_path()), landed_at)
+        return filled.unionByName(self.empty_files(), allowMissingColumns=True)
+
+    def empty_files(self) -> DataFrame:
+        """The ``path`` and ``file_name`` of the files of zero bytes, which Spark lists but passes over when it reads."""
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(input_files(self._scan), pa.string())}))
+        return listed.select("path", _name_in("path")).join(self._scan.select(_name_in(_path())), "file_name", "anti")
+
+    def documents(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The text of the files, or of those in ``paths`` alone: ``path``, ``file_name``, ``start`` and ``content``.
+
+        A file is one row, unless it is empty or large. A large array comes as many smaller arrays, each with the byte
+        offset that it starts at.
+        """
+        scan = self._scan if paths is None else self._scan.where(_path_among(paths))
+        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+        texts = scan.where(~is_large).select(
+            _path().alias("path"), F.lit(0).cast("long").alias("start"), F.col("content").cast("string")
+        )
+        if large_bytes := scan.where(is_large).agg(F.sum("length")).first()[0]:
+            store, root = arrow_location(self.spark, self.folder)
+            below_root = F.substr("path", F.lit(len(qualified_uri(self.spark, self.folder)) + 1))
+            location = F.concat(F.lit(root), below_root).alias("location")
+            large = scan.where(is_large).select(_path().alias("path"), location, "length")
+            texts = texts.union(read_in_pieces(large, store, task_count(self.spark, large_bytes)).select(texts.columns))
+        return texts.select("path", _name_in("path"), "start", "content")
+
+    def lines(self) -> DataFrame:
+        """One row per non-blank line: ``file_name`` and ``content``. Spark itself shares large files among tasks."""
+        lines = self.spark.read.text(self.folder).select(_name_in(_path()), F.col("value").alias("content"))
+        return lines.where(~is_blank(F.col("content")))
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.folder)
+
+
+class RestoredFolder(InboundFolder):
+    """A folder filled by :func:`restore_inbound`, listed with the names and landing times that the archive has."""
+
+    def __init__(self, archive: DataFrame, folder: str):
+        super().__init__(archive.sparkSession, folder)
+        self.archive = archive
+
+    def listing(self) -> DataFrame:
+        restored = super().listing().select("path", F.col("file_name").alias("name"))
+        arrivals = self.archive.select(_restored_name().alias("name"), "file_name", "landed_at")
+        return restored.join(arrivals, "name").drop("name")
 
 
 def restore_inbound(archive: DataFrame, folder: str) -> None:
@@ -53,15 +94,18 @@ def restore_inbound(archive: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def read_restored(archive: DataFrame, folder: str) -> DataFrame:
-    """Like :func:`read_inbound` for a restored folder, with names and landing times as the archive has them."""
-    restored = read_inbound(archive.sparkSession, folder).select("path", F.col("file_name").alias("name"), "content")
-    arrivals = archive.select(_restored_name().alias("name"), "file_name", "landed_at")
-    return restored.join(arrivals, "name").select("path", "file_name", "landed_at", "content")
+def _path() -> Column:
+    """A file's URI. Spark applies filters on it to the listing, before any file is opened."""
+    return F.col("_metadata.file_path")
+
+
+def _path_among(paths: Sequence[str]) -> Column:
+    """Like ``isin``, without a call to the JVM for each path. URIs hold no backslashes or double quotes."""
+    return F.expr(f"_metadata.file_path IN ({', '.join(map(repr, paths))})") if paths else F.lit(False)
 
 
-def _name_in(uri: str) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _name_in(uri: Column | str) -> Column:
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _restored_name() -> Column:

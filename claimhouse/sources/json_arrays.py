@@ -1,0 +1,54 @@
+"""JSON files that are too large for one task, read as many smaller arrays."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
+
+from claimhouse.functions.json_text import objects_in_document
+from claimhouse.schema import struct_of
+from claimhouse.sources.splits import JSON_ARRAY, cut_files
+from claimhouse.storage import checkpointed
+
+# A stretch of this length without a boundary between records does not fit in a Spark row, so its file is unreadable.
+MAX_PIECE_BYTES = 1 << 30
+
+
+def read_in_pieces(files: DataFrame, store: pyarrow.fs.FileSystem, tasks: int) -> DataFrame:
+    """For files with a ``location`` in ``store`` and a ``length``: one row per piece, with ``start`` and ``content``.
+
+    Each content is a well-formed array, and together they hold the file's records. A file is accepted or refused as
+    a whole, like a small one: if any piece is malformed, the file gives a single row whose content is ''.
+    """
+    pieces = cut_files(files, store, JSON_ARRAY, tasks).repartition(tasks)
+    # An empty array between two cuts stands for a comma too many.
+    least_objects = F.when(F.col("end") - F.col("start") == F.col("length"), 0).otherwise(1)
+    sound = (objects_in_document(F.col("content")) >= least_objects).eqNullSafe(True)
+    checked = _with_content(pieces, store).select(*pieces.columns, sound.alias("sound"))
+    checked = checkpointed(checked.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("location"))))
+
+    accepted = _with_content(checked.where("sound").repartition(tasks), store)
+    refused = checked.where(~F.col("sound") & (F.col("start") == 0)).withColumn("content", F.lit(""))
+    return accepted.unionByName(refused).select(*files.columns, "start", "content")
+
+
+def _with_content(pieces: DataFrame, store: pyarrow.fs.FileSystem) -> DataFrame:
+    """Each piece with its text, in which brackets take the place of the commas that it was cut at."""
+
+    def as_array(location: str, length: int, start: int, end: int) -> bytes:
+        if end - start > MAX_PIECE_BYTES:
+            return b""
+        with store.open_input_file(location) as source:
+            text = source.read_at(end - start, start)
+        return (b"[" + text[1:] if start else text) + (b"]" if end < length else b"")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, piece in enumerate(batch.select(["location", "length", "start", "end"]).to_pylist()):
+                yield batch.slice(place, 1).append_column("content", pa.array([as_array(**piece)], pa.binary()))
+
+    filled = pieces.mapInArrow(read, StructType([*pieces.schema, *struct_of(content=BinaryType())]))
+    return filled.withColumn("content", F.col("content").cast("string"))

@@ -1,0 +1,105 @@
+"""Cutting large text files between their records, so that many tasks can read one file.
+
+Spark gives a JSON array, or a CSV file whose values may hold line breaks, to a single task: from the middle of the
+file it cannot tell whether a separator stands inside a quoted value. Here tasks sum up each byte range under both
+assumptions, and a window over those summaries, one row per range, settles which of them holds.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from claimhouse.schema import ID, struct_of
+
+RANGE_BYTES = 8 << 20
+RANGES_PER_TASK = 16
+
+# What a range holds if it starts outside quotes, and if it starts inside them: its change in bracket depth, and the
+# depth and offset of its first separator at the lowest depth.
+SUMMARY = struct_of(quotes=ID, readings=ArrayType(struct_of(rise=ID, depth=ID, cut=ID)))
+
+
+class Syntax(NamedTuple):
+    """Where a format may be cut: at a ``separator`` outside double quotes, where the ``brackets`` sum to ``depth``."""
+
+    separator: str
+    brackets: Mapping[str, int]
+    depth: int
+    backslash_escapes: bool
+
+
+CSV_ROWS = Syntax("\n", {}, depth=0, backslash_escapes=False)
+
+# Braces count double, so that depth 1 is only ever reached directly inside an outermost array.
+JSON_ARRAY = Syntax(",", {"[": 1, "]": -1, "{": 2, "}": -2}, depth=1, backslash_escapes=True)
+
+
+def task_count(spark: SparkSession, total_bytes: int) -> int:
+    """How many tasks should share files of this size."""
+    ranges = max(math.ceil(total_bytes / RANGE_BYTES), 1)
+    return max(min(ranges, spark.sparkContext.defaultParallelism), ranges // RANGES_PER_TASK)
+
+
+def cut_files(files: DataFrame, store: pyarrow.fs.FileSystem, syntax: Syntax, tasks: int) -> DataFrame:
+    """For files with a ``location`` in ``store`` and a ``length``: one row per piece, with ``start`` and ``end``.
+
+    The pieces cover each file without gaps, and all but the first begin with a separator. They depend on nothing but
+    the file's content.
+    """
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(RANGE_BYTES))
+    ranges = files.where(F.col("length") > 0).withColumn("range", F.explode(starts)).repartition(tasks)
+    in_file = Window.partitionBy("location").orderBy("range")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    depth = F.sum("reading.rise").over(before) + F.col("reading.depth")
+    return (
+        _summarise(ranges, store, syntax)
+        .withColumn("reading", F.col("readings")[F.zeroifnull(F.sum("quotes").over(before)) % 2])
+        .withColumn("start", F.when(F.col("range") == 0, 0).when(depth == syntax.depth, F.col("reading.cut")))
+        .dropna(subset="start")
+        .select(*files.columns, "start", F.coalesce(F.lead("start").over(in_file), "length").alias("end"))
+    )
+
+
+def _summarise(ranges: DataFrame, store: pyarrow.fs.FileSystem, syntax: Syntax) -> DataFrame:
+    separator, brackets, _, backslash_escapes = syntax
+    matters = bytes(chr(code) in ('"', separator, *brackets) for code in range(256))
+    steps = np.array([brackets.get(chr(code), 0) for code in range(256)], np.int8)
+    schema = StructType([*ranges.schema, *SUMMARY])
+    columns = to_arrow_schema(schema)
+
+    def read(source: pa.NativeFile, start: int) -> bytes:
+        """The range, with dots in place of escaped quotes and backslashes."""
+        if not backslash_escapes:
+            return source.read_at(RANGE_BYTES, start)
+        lead = 0
+        while lead < start and source.read_at(1, start - lead - 1) == b"\\":
+            lead += 1
+        return source.read_at(lead + RANGE_BYTES, start - lead).replace(b"\\\\", b"..").replace(b'\\"', b"..")[lead:]
+
+    def reading(marks: np.ndarray, offsets: np.ndarray) -> dict[str, int]:
+        depths, separators = np.cumsum(steps[marks]), np.flatnonzero(marks == ord(separator))
+        if not separators.size:
+            return {"rise": steps[marks].sum()}
+        lowest = separators[depths[separators].argmin()]
+        return {"rise": depths[-1], "depth": depths[lowest], "cut": offsets[lowest]}
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with store.open_input_file(row["location"]) as source:
+                text = read(source, row["range"])
+            places = np.flatnonzero(np.frombuffer(text.translate(matters), bool))
+            marks = np.frombuffer(text, np.uint8)[places]
+            quotes = marks == ord('"')
+            odd = np.logical_xor.accumulate(quotes)
+            readings = [reading(marks[outside], row["range"] + places[outside]) for outside in (~odd, odd)]
+            yield pa.RecordBatch.from_pylist([row | {"quotes": quotes.sum(), "readings": readings}], columns)
+
+    return ranges.mapInArrow(summarise, schema)

@@ -38,6 +38,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "policy_feed")
 
 
+def read_records_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records together with every delivered version, resends included."""
+    return read_records(spark, data_dir).union(read_feed(spark, data_dir).select(*RECORD.names))
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of JSON text, ready to be parsed by all cores."""
     return spread_if_small(read_table(spark, data_dir, "policy_lines"), "line_id")

@@ -54,6 +54,12 @@ def hadoop_location(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObje
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified_uri(spark: SparkSession, uri: str) -> str:
+    """``uri`` in full and with its scheme, as it begins the paths in Spark's listings."""
+    files, path = hadoop_location(spark, uri)
+    return files.makeQualified(path).toString()
+
+
 def arrow_location(spark: SparkSession, uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path of ``uri`` in a form that Python tasks can use."""
     files, path = hadoop_location(spark, uri)

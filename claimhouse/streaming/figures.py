@@ -8,6 +8,7 @@ from claimhouse.functions.dates import sale_day
 from claimhouse.operators.bronze import explode_claims
 from claimhouse.operators.gold import claim_kpis
 from claimhouse.operators.records import DELIVERY_ORDER, by_dimension
+from claimhouse.operators.silver import drop_repeats
 from claimhouse.schema import DIMENSIONS, ID, TEXT, struct_of
 from claimhouse.sinks.batches import KeyedTable, RunningTotals
 from claimhouse.streaming.job import AggregateStream, StreamJob
@@ -33,7 +34,7 @@ class DailyRevenueStream(AggregateStream):
         dated = feed.select("sale.sale_id", sale_day(), "revenue.revenue_amt", "received_at").dropna()
         in_time = F.datediff(F.col("received_at").cast("date"), "sale_day") <= grace_days
         moved = F.explode(F.when(in_time, F.lit([False, True])).otherwise(F.lit([False])))
-        events = dated.withColumn("moved", moved).drop("received_at").dropDuplicates()
+        events = drop_repeats(dated.withColumn("moved", moved).drop("received_at"))
         on_time, late = F.col("moved").cast(ID), F.when(F.col("moved"), -1).otherwise(1).cast(ID)
         days = events.groupBy("sale_day").agg(
             F.sum(on_time).alias("on_time_count"),

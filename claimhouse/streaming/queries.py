@@ -1,10 +1,14 @@
-"""The streaming jobs as named queries: each replays a stored table as a stream and returns the final result."""
+"""The streaming jobs as named queries.
+
+Each replays a stored table as a stream into a new scratch folder, and returns what the job has stored at the end.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.settings import query_settings
-from claimhouse.sources.replay import replay_table
+from claimhouse.sources.streams import replay_table
 from claimhouse.sources.tables import read_records
+from claimhouse.storage import scratch_folder
 from claimhouse.streaming.alerts import ClaimAlertStream
 from claimhouse.streaming.figures import ClaimKpiStream, CustomerDistributionStream, DailyRevenueStream
 from claimhouse.streaming.layers import BronzeStream, SilverStream
@@ -12,35 +16,35 @@ from claimhouse.streaming.layers import BronzeStream, SilverStream
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze built from arriving JSON lines, each line exactly once."""
-    settings, lines = query_settings(spark), replay_table(spark, data_dir, "policy_lines")
-    return BronzeStream(lines, f"{settings.root}/streams/bronze", settings.salt).catch_up()
+    lines = replay_table(spark, data_dir, "policy_lines")
+    return BronzeStream(lines, scratch_folder(spark, "stream"), query_settings(spark).salt).catch_up()
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from the feed, without resent rows."""
     settings, feed = query_settings(spark), replay_table(spark, data_dir, "policy_feed")
-    return SilverStream(feed, f"{settings.root}/streams/silver", settings.run_date, settings.salt).catch_up()
+    return SilverStream(feed, scratch_folder(spark, "stream"), settings.run_date, settings.salt).catch_up()
 
 
 def stream_claim_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's claim count, total and average over all deliveries."""
-    settings, feed = query_settings(spark), replay_table(spark, data_dir, "policy_feed")
-    return ClaimKpiStream(feed, f"{settings.root}/streams/claim_kpis").catch_up()
+    feed = replay_table(spark, data_dir, "policy_feed")
+    return ClaimKpiStream(feed, scratch_folder(spark, "stream")).catch_up()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late revenue per day of sale, with resends counted once."""
-    settings, feed = query_settings(spark), replay_table(spark, data_dir, "policy_feed")
-    return DailyRevenueStream(feed, f"{settings.root}/streams/daily_revenue").catch_up()
+    feed = replay_table(spark, data_dir, "policy_feed")
+    return DailyRevenueStream(feed, scratch_folder(spark, "stream")).catch_up()
 
 
 def stream_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered claims that are more than five times their policy's historical average."""
-    settings, feed = query_settings(spark), replay_table(spark, data_dir, "policy_feed")
-    return ClaimAlertStream(feed, read_records(spark, data_dir), f"{settings.root}/streams/claim_alerts").catch_up()
+    feed = replay_table(spark, data_dir, "policy_feed")
+    return ClaimAlertStream(feed, read_records(spark, data_dir), scratch_folder(spark, "stream")).catch_up()
 
 
 def stream_customer_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per age group, channel and city, by their newest delivered details."""
-    settings, feed = query_settings(spark), replay_table(spark, data_dir, "policy_feed")
-    return CustomerDistributionStream(feed, f"{settings.root}/streams/customer_distributions").catch_up()
+    feed = replay_table(spark, data_dir, "policy_feed")
+    return CustomerDistributionStream(feed, scratch_folder(spark, "stream")).catch_up()
