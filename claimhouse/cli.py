@@ -16,7 +16,7 @@ from claimhouse.models import queries as models
 from claimhouse.operators import queries as layers
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.plans import queries as jobs
-from claimhouse.plans.erasure import erase
+from claimhouse.plans.erasure import erase, without_erased
 from claimhouse.plans.etl import run_etl
 from claimhouse.plans.file_ledger import IncrementalBronze
 from claimhouse.plans.layers import run_bronze
@@ -28,7 +28,7 @@ from claimhouse.settings import PREFIX, Settings
 from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.sources.inbound import InboundFolder
 from claimhouse.sources.streams import follow_table
-from claimhouse.sources.tables import read_feed, read_records, read_records_and_feed, read_table
+from claimhouse.sources.tables import read_feed, read_records, read_records_and_feed, read_requests
 from claimhouse.streaming import queries as streams
 from claimhouse.streaming.alerts import ClaimAlertStream
 from claimhouse.streaming.figures import ClaimKpiStream, CustomerDistributionStream, DailyRevenueStream
@@ -80,10 +80,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the bronze that is stored by month of sale, or one month of it, from the records and the feed."""
+    """Rebuild the bronze that is stored by month, or one month of it, from records and feed, less erased people."""
     settings = Settings.from_session(spark)
     layer = MonthlyBronze(spark, settings.monthly_bronze)
     bronze = build_bronze(read_records_and_feed(spark, args.data_dir), salt=settings.salt)
+    bronze = without_erased(bronze, read_requests(spark, args.data_dir), settings.salt)
     if args.month:
         layer.rebuild_month(bronze, args.month, args.run_number)
     else:
@@ -94,8 +95,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase the people who asked for it from the bronze that is stored by month, and store the receipts."""
     settings = Settings.from_session(spark)
-    requests = read_table(spark, args.data_dir, "erasure_requests")
-    receipts = erase(MonthlyBronze(spark, settings.monthly_bronze), requests, settings.salt)
+    receipts = erase(MonthlyBronze(spark, settings.monthly_bronze), read_requests(spark, args.data_dir), settings.salt)
     receipts.write.parquet(f"{settings.root}/reports/erasure_receipts/run_date={settings.run_date}", mode="append")
 
 
@@ -166,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--data-dir", required=True, help="folder that holds the Parquet tables")
         added.add_argument("--root", help="folder that holds inbound, outbound and the stored layers")
         added.add_argument("--master", help="Spark master, if spark-submit does not give one")
-        added.add_argument("--conf", action="append", default=[], type=_option, metavar="KEY=VALUE", help="Spark option")
+        added.add_argument("--conf", action="append", default=[], type=_option, metavar="KEY=VALUE", help="a setting")
         return added
 
     run = command("run", _run, reads_tables=False)

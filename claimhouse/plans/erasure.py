@@ -20,16 +20,9 @@ def erase(layer: MonthlyBronze, requests: DataFrame, salt: str = "") -> DataFram
     A receipt gives the rows and customer codes that its request matched and the rows left in the layer. ``salt``
     is the one the layer was hashed with. Only the months that hold a matching row are rewritten.
     """
-    asked = requests.select("request_id", *[real_identifier(name).alias(name) for name in IDENTIFIERS])
-    asked = protect_identifiers(asked, salt=salt)
-
-    flagged = layer.read()
-    for name in HASHES:
-        wanted = asked.select(name).dropna().distinct().withColumn(f"{name}_asked", F.lit(True))
-        flagged = join_lookup(flagged, wanted, [name], "left")
-    is_asked = F.coalesce(*[f"{name}_asked" for name in HASHES], F.lit(False))
-
-    matched = materialise(flagged.where(is_asked).groupBy(*HASHES, "customer_code", "sale_month").count())
+    asked = _hashed(requests, salt)
+    found = _flagged(layer.read(), asked).where("is_asked")
+    matched = materialise(found.groupBy(*HASHES, "customer_code", "sale_month").count())
     if months := [row.sale_month for row in matched.select("sale_month").distinct().collect()]:
         layer.replace_months(join_lookup(layer.read(), matched.select(*HASHES).distinct(), HASHES, "anti"), months)
 
@@ -38,6 +31,24 @@ def erase(layer: MonthlyBronze, requests: DataFrame, salt: str = "") -> DataFram
     return receipts.select("request_id", "matched_rows", "matched_customers", rows_left).na.fill(0)
 
 
+def without_erased(bronze: DataFrame, requests: DataFrame, salt: str = "") -> DataFrame:
+    """The bronze rows that match no request, so that rebuilding a layer from its source brings nobody back."""
+    return _flagged(bronze, _hashed(requests, salt)).where(~F.col("is_asked")).select(bronze.columns)
+
+
+def _hashed(requests: DataFrame, salt: str) -> DataFrame:
+    real = requests.select("request_id", *[real_identifier(name).alias(name) for name in IDENTIFIERS])
+    return protect_identifiers(real, salt=salt)
+
+
+def _flagged(bronze: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows with ``is_asked``, which tells whether either of their hashes is in a request."""
+    for name in HASHES:
+        wanted = asked.select(name).dropna().distinct().withColumn(f"{name}_asked", F.lit(True))
+        bronze = join_lookup(bronze, wanted, [name], "left")
+    return bronze.withColumn("is_asked", F.coalesce(*[f"{name}_asked" for name in HASHES], F.lit(False)))
+
+
 def _count_matches(people: DataFrame, matched: DataFrame) -> DataFrame:
     """Per requested pair of hashes, the rows and different customers that have either one.
 

@@ -76,7 +76,7 @@ class IncrementalBronze:
 
 
 def _checked(documents: DataFrame) -> DataFrame:
-    """Per ``path``, whether the file is ``readable`` and a ``digest`` of its content, folded from its pieces' hashes."""
+    """Per ``path``, whether the file is ``readable`` and a ``digest`` folded from the hashes of its pieces."""
     readable = objects_in_document(F.col("content")).isNotNull().alias("readable")
     pieces = documents.select("path", "start", readable, F.sha2("content", 256).alias("hash"))
     return (

@@ -21,7 +21,14 @@ from claimhouse.settings import Settings, query_settings
 from claimhouse.sinks.database import Database
 from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.sources.inbound import RestoredFolder, restore_inbound
-from claimhouse.sources.tables import monthly_batches, read_feed, read_records, read_records_and_feed, read_table
+from claimhouse.sources.tables import (
+    monthly_batches,
+    read_feed,
+    read_records,
+    read_records_and_feed,
+    read_requests,
+    read_table,
+)
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def identity_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = query_settings(spark)
     layer = MonthlyBronze(spark, settings.monthly_bronze)
     layer.store(_bronze(spark, data_dir, settings), run=1)
-    return erase(layer, read_table(spark, data_dir, "erasure_requests"), settings.salt)
+    return erase(layer, read_requests(spark, data_dir), settings.salt)
 
 
 def _with_inbound(spark: SparkSession, data_dir: str) -> Settings:

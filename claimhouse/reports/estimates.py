@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.amounts import total
 from claimhouse.functions.dates import month_label, sale_month_start
 from claimhouse.operators.bronze import explode_claims
+from claimhouse.storage import checkpointed
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent in at most 16 KB; small sets take a few bytes.
 REGISTER_BITS = 14
@@ -13,10 +14,14 @@ REGISTER_BITS = 14
 # A quantile is off by at most one place in this many.
 QUANTILE_ACCURACY = 4_000
 
-# With this many counters, a policy's count is off by less than 0.1 percent of all claims.
+# With this many counters, and this many leaders kept of each group, a count is off by under 0.1 percent of all claims.
 FREQUENCY_COUNTERS = 4_096
+LEADERS_PER_GROUP = 2_048
 MERGE_GROUPS = 512
 
+# Halfway between the share of claims from which a policy must be reported and the one below which it must not be.
+HEAVY_SHARE = 0.0075
+
 
 def estimate_customers(records: DataFrame) -> DataFrame:
     """Records and estimated different customers per policy (scope 'policy') and overall (scope 'all')."""
@@ -75,16 +80,17 @@ def claim_quantiles(records: DataFrame) -> DataFrame:
 def heavy_policies(records: DataFrame) -> DataFrame:
     """Every policy with 1 percent of all claims or more, none with under half a percent, and estimated counts.
 
-    Each task sends on one frequent-items sketch instead of a count per policy. The sketches are merged in two
-    steps, so that the last one meets at most MERGE_GROUPS of them.
+    Each task sends on one frequent-items sketch instead of a count per policy. The sketches are merged in groups,
+    so that no task meets them all, and the groups' leaders are added up.
     """
     claims = explode_claims(records.select("policy_id", "claims").dropna())
+    leaders = F.expr(f"approx_top_k(policy_id, {LEADERS_PER_GROUP}, {FREQUENCY_COUNTERS})").alias("leaders")
     groups = claims.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
-    sketches = groups.agg(
-        F.expr(f"approx_top_k_accumulate(policy_id, {FREQUENCY_COUNTERS})").alias("sketch"), F.count("*").alias("rows")
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {FREQUENCY_COUNTERS})").alias("sketch"), F.sum("rows").alias("all_claims")
+    groups = checkpointed(groups.agg(leaders, F.count("*").alias("claims")))
+    return (
+        groups.select(F.inline("leaders").alias("policy_id", "claims"))
+        .groupBy("policy_id")
+        .agg(F.sum("claims").alias("approx_claims"))
+        .withColumn("all_claims", groups.agg(F.sum("claims")).scalar())
+        .where(F.col("approx_claims") >= HEAVY_SHARE * F.col("all_claims"))
     )
-    leaders = F.inline(F.expr("approx_top_k_estimate(sketch, 200)")).alias("policy_id", "approx_claims")
-    return merged.select(leaders, "all_claims").where(F.col("approx_claims") >= 0.0075 * F.col("all_claims"))

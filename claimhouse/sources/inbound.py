@@ -32,7 +32,7 @@ class InboundFolder:
         return filled.unionByName(self.empty_files(), allowMissingColumns=True)
 
     def empty_files(self) -> DataFrame:
-        """The ``path`` and ``file_name`` of the files of zero bytes, which Spark lists but passes over when it reads."""
+        """The ``path`` and ``file_name`` of the files of zero bytes, which Spark lists but never reads."""
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(input_files(self._scan), pa.string())}))
         return listed.select("path", _name_in("path")).join(self._scan.select(_name_in(_path())), "file_name", "anti")
 

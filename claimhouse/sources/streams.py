@@ -10,9 +10,9 @@ from claimhouse.storage import input_files, scratch_folder
 MAX_FILES_PER_BATCH = 10_000
 
 
-def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def follow_table(spark: SparkSession, data_dir: str, name: str, batch_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The rows of a table's folder as a stream, including those in files that are added later."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", batch_files)
     return reader.parquet(table_path(data_dir, name))
 
 

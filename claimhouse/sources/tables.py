@@ -53,6 +53,11 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "policy_files"), "file_name")
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to erase a person, with identifiers in clear."""
+    return read_table(spark, data_dir, "erasure_requests")
+
+
 def monthly_batches(feed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The deliveries of each calendar month of arrival, oldest first, numbered like 202401."""
     received = F.col("received_at")

@@ -72,8 +72,8 @@ def with_claim_figures(claims: str) -> str:
     """A statement for claim rows with their policy's figures."""
     return f"""
     WITH claim_rows AS (FROM {claims})
-    SELECT policy_id, * EXCLUDE (policy_id)
-    FROM claim_rows LEFT JOIN (SELECT policy_id, {CLAIM_FIGURES} FROM claim_rows GROUP BY policy_id) USING (policy_id)"""
+    SELECT policy_id, * EXCLUDE (policy_id) FROM claim_rows
+    LEFT JOIN (SELECT policy_id, {CLAIM_FIGURES} FROM claim_rows GROUP BY policy_id) USING (policy_id)"""
 
 
 def json_kind(text: str) -> str:
@@ -86,12 +86,13 @@ def json_kind(text: str) -> str:
 def typed(value: str, kind: DataType) -> str:
     """A JSON value as ``kind``, or null if it is ill-typed."""
     if isinstance(kind, StructType):
-        fields = ", ".join(f"'{field.name}': " + typed(f"({value} -> '{field.name}')", field.dataType) for field in kind)
+        fields = ", ".join(f"'{name}': " + typed(f"({value} -> '{name}')", kind[name].dataType) for name in kind.names)
         return f"CASE WHEN json_type({value}) = 'OBJECT' THEN {{{fields}}} END"
     if isinstance(kind, ArrayType):
         elements, element = f"json_extract({value}, '$[*]')", typed("e", kind.elementType)
         ill_typed = f"[e FOR e IN {elements} IF json_type(e) <> 'NULL' AND {element} IS NULL]"
-        return f"CASE WHEN json_type({value}) = 'ARRAY' AND len({ill_typed}) = 0 THEN [{element} FOR e IN {elements}] END"
+        well_typed = f"json_type({value}) = 'ARRAY' AND len({ill_typed}) = 0"
+        return f"CASE WHEN {well_typed} THEN [{element} FOR e IN {elements}] END"
     if isinstance(kind, StringType):
         return f"({value} ->> '$')"
     return f"CASE WHEN json_type({value}) LIKE '%BIGINT' THEN try_cast({value}::VARCHAR AS {kind.simpleString()}) END"
