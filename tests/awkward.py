@@ -162,7 +162,8 @@ def _record(random):
         "final_premium_amt": amount(),
         "sales_mode": pick([None, "", "  ", "Online", " ONLINE ", "Phone", "Phone\t", "Unknown", "Auto Renewal"]),
     }
-    revenue = {"revenue_id": sometimes_null(random.randrange(120)), "revenue_date": pick(DATES), "revenue_amt": amount()}
+    revenue_id = sometimes_null(random.randrange(120))
+    revenue = {"revenue_id": revenue_id, "revenue_date": pick(DATES), "revenue_amt": amount()}
     return {
         "customer_code": pick([None, 0, -1, 2**62, 7, 7, 7, *[random.randrange(200) for _ in range(6)]]),
         "age": pick([None, -5, 0, 30, 31, 120, 121, -INT_MAX - 1]),

@@ -1,17 +1,36 @@
 """Helpers to build small tables and compare results. All people and identifiers in the tests are made up."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimhouse.sources.tables import TABLES, table_path
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*args):
+    raise Stopped
+
+
+@contextmanager
+def stopped_at(owner, step):
+    """Expect the block to crash when it reaches a function or method."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def record(**changes):
     """An ordinary nested record. Keywords replace fields at any depth, by their own name."""
     fields = {
@@ -45,6 +64,11 @@ def delivery(delivery_id, received="2024-01-10", changed="2024-01-09", **changes
     return {"delivery_id": delivery_id, **times, **record(**changes)}
 
 
+def lines_of(bodies):
+    """Rows for the table of JSON lines, numbered from 0."""
+    return [{"line_id": place, "received_at": datetime(2024, 1, 1), "body": body} for place, body in enumerate(bodies)]
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
@@ -61,6 +85,40 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def arrive(folder, table, rows):
+    """Add an Arrow table of rows to a growing table, as one more file."""
+    files = Path(table_path(folder, table))
+    files.mkdir(exist_ok=True)
+    pq.write_table(rows, files / f"{len(list(files.iterdir()))}.parquet")
+
+
+def land(folder, texts):
+    """Write each text into ``folder`` under its name, and return the folder's path."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        Path(folder, name).write_bytes(text.encode())
+    return str(folder)
+
+
+def stored_text(folder):
+    """Everything that the files under ``folder`` hold, with Parquet decoded."""
+    files = sorted(path for path in Path(folder).rglob("*") if path.is_file())
+    return "".join(
+        str(pq.ParquetFile(path).read().to_pylist()) if path.suffix == ".parquet" else path.read_text(errors="replace")
+        for path in files
+    )
+
+
+def records_in(text):
+    """By Python's own parser, the objects in a text that is one JSON object or array of objects; otherwise None."""
+    try:
+        value = json.loads(text, parse_constant=int)
+    except ValueError:
+        return None
+    objects = value if isinstance(value, list) else [value]
+    return objects if all(isinstance(element, dict) for element in objects) else None
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame, or some of its columns, as a multiset of tuples."""
     return _bag((rows.select(*columns) if columns else rows).toArrow())
@@ -77,7 +135,7 @@ def run_sql(statement, data_dir):
 def assert_matches_sql(rows, statement, data_dir):
     """Names, types and rows agree, in any row order and with fractions compared to twelve digits."""
     actual, expected = rows.toArrow(), run_sql(statement, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     surplus, missing = _bag(actual) - _bag(expected), _bag(expected) - _bag(actual)
     assert (surplus.most_common(3), missing.most_common(3)) == ([], [])
 
