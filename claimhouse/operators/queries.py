@@ -11,14 +11,14 @@ from claimhouse.operators.history import change_history
 from claimhouse.operators.silver import build_silver, scrub
 from claimhouse.schema import IDENTIFIERS
 from claimhouse.settings import QUERY_RUN_DATE
-from claimhouse.sources.json_records import parse_files
+from claimhouse.sources.json_records import check_files, parse_files
 from claimhouse.sources.tables import read_feed, read_files, read_records
 from claimhouse.storage import checkpointed
 
 
 def json_files_to_flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, typed row per record of the JSON files, with its claims list and file but no identifiers."""
-    records = parse_files(read_files(spark, data_dir).select("file_name", "content"))
+    records = parse_files(check_files(read_files(spark, data_dir).select("file_name", "content")))
     return flatten(records.where("readable").drop("readable", "pii_fields"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from claimhouse.functions.amounts import total
 from claimhouse.functions.hashes import FINGERPRINT, fingerprint
-from claimhouse.functions.json_text import objects_in_document
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.schema import BRONZE, ID, TEXT, struct_of
 from claimhouse.session import unless_configured
@@ -61,7 +60,8 @@ class IncrementalBronze:
         batch = len(self.entries.batches())
         verdicts = checkpointed(self._verdicts(files, documents))
         fresh = documents.join(F.broadcast(verdicts.where(F.col("status") == "loaded")), "path")
-        self.claims.replace(batch, build_bronze(parse_files(fresh.select("file_name", "content")), salt=self.salt))
+        records = parse_files(fresh.select("file_name", "content", F.lit(True).alias("readable")))
+        self.claims.replace(batch, build_bronze(records, salt=self.salt))
         added = self.claims.read([batch]).groupBy("file_name")
         added = added.agg(F.count("*").alias("bronze_rows"), total("claim_amount").alias("claim_total"))
         self.entries.append(batch, verdicts.join(F.broadcast(added), "file_name", "left").na.fill(0))
@@ -77,8 +77,7 @@ class IncrementalBronze:
 
 def _checked(documents: DataFrame) -> DataFrame:
     """Per ``path``, whether the file is ``readable`` and a ``digest`` folded from the hashes of its pieces."""
-    readable = objects_in_document(F.col("content")).isNotNull().alias("readable")
-    pieces = documents.select("path", "start", readable, F.sha2("content", 256).alias("hash"))
+    pieces = documents.select("path", "start", "readable", F.sha2("content", 256).alias("hash"))
     return (
         pieces.select("path", "readable", *fingerprint(struct_of(start=ID, hash=TEXT)))
         .groupBy("path")

@@ -10,6 +10,9 @@ from claimhouse.operators.bronze import explode_claims
 from claimhouse.operators.ordering import exact_percentiles
 from claimhouse.operators.records import once_per_record
 from claimhouse.operators.skew import join_lookup
+from claimhouse.sizes import measured
+
+LOTS_PER_PLACE = 4
 
 
 def loss_ratios(records: DataFrame) -> DataFrame:
@@ -97,13 +100,25 @@ def outlying_claims(records: DataFrame, min_claims: int = 8, spreads: int = 3) -
 
 
 def audit_sample(records: DataFrame, size: int = 50, seed: int = 1) -> DataFrame:
-    """A repeatable sample of ``size`` claims per acquisition channel: those with the smallest seeded hashes."""
-    claim = ["sale_id", "claim_no", "claim_amount"]
-    candidates = explode_claims(records.select("acquisition_channel", "sale.sale_id", "claims")).dropna(subset=claim)
+    """A repeatable sample of ``size`` claims per acquisition channel: those with the smallest seeded hashes.
+
+    Copies of a claim count once, which would take a shuffle of all claims. A first pass therefore deals each
+    channel's draws into lots and keeps each lot's least. That gives ``size`` different draws, so no draw beyond them
+    can be in the sample, and only the few others are shuffled.
+    """
+    claim, channel = ["sale_id", "claim_no", "claim_amount"], "acquisition_channel"
+    candidates = explode_claims(records.select(channel, "sale.sale_id", "claims")).dropna(subset=claim)
+    drawn = candidates.withColumn("draw", F.sha2(F.concat_ws(":", F.lit(seed), *claim), 256))
+    of_channel = Window.partitionBy(channel)
+
+    height = F.conv(F.substring("draw", 1, 15), 16, 10).cast("long")
+    lots = drawn.groupBy(channel, F.pmod(F.hash("draw"), LOTS_PER_PLACE * size)).agg(F.min(height).alias("bound"))
+    bounds = lots.withColumn("place", F.row_number().over(of_channel.orderBy("bound"))).where(F.col("place") == size)
     return (
-        candidates.distinct()
-        .withColumn("draw", F.sha2(F.concat_ws(":", F.lit(seed), *claim), 256))
-        .withColumn("place", F.row_number().over(Window.partitionBy("acquisition_channel").orderBy("draw")))
+        join_lookup(drawn, measured(bounds.select(channel, "bound")), [channel], "left")
+        .where(F.col("bound").isNull() | (height <= F.col("bound")))
+        .distinct()
+        .withColumn("place", F.row_number().over(of_channel.orderBy("draw")))
         .where(F.col("place") <= size)
-        .select("acquisition_channel", "place", *claim, "draw")
+        .select(channel, "place", *claim, "draw")
     )

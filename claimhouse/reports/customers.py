@@ -111,8 +111,8 @@ def cohorts(records: DataFrame) -> DataFrame:
 
 def identifier_holders(records: DataFrame) -> DataFrame:
     """The different pairs of a customer code and a real tax or resident number. It is in clear: do not store it."""
-    numbers = [real_identifier(f"pii_fields.{name}").alias(name) for name in IDENTIFIERS]
-    return records.unpivot("customer_code", numbers, *IDENTIFIER).dropna().distinct()
+    numbers = [F.struct(F.lit(name), real_identifier(f"pii_fields.{name}")) for name in IDENTIFIERS]
+    return records.select("customer_code", F.inline(F.array(*numbers)).alias(*IDENTIFIER)).dropna().distinct()
 
 
 def link_customers(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.json_text import is_blank
 from claimhouse.sources.json_arrays import read_in_pieces
+from claimhouse.sources.json_records import check_files
 from claimhouse.sources.splits import task_count
 from claimhouse.storage import arrow_location, input_files, qualified_uri
 
@@ -37,28 +38,27 @@ class InboundFolder:
         return listed.select("path", _name_in("path")).join(self._scan.select(_name_in(_path())), "file_name", "anti")
 
     def documents(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The text of the files, or of those in ``paths`` alone: ``path``, ``file_name``, ``start`` and ``content``.
+        """The ``content`` of the files, or of those in ``paths``, with ``path``, ``file_name`` and ``readable``.
 
         A file is one row, unless it is empty or large. A large array comes as many smaller arrays, each with the byte
-        offset that it starts at.
+        offset of its ``start``.
         """
         scan = self._scan if paths is None else self._scan.where(_path_among(paths))
         is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-        texts = scan.where(~is_large).select(
-            _path().alias("path"), F.lit(0).cast("long").alias("start"), F.col("content").cast("string")
-        )
+        whole = [_path().alias("path"), F.lit(0).cast("long").alias("start"), F.col("content").cast("string")]
+        texts = check_files(scan.where(~is_large).select(*whole))
         if large_bytes := scan.where(is_large).agg(F.sum("length")).first()[0]:
             store, root = arrow_location(self.spark, self.folder)
             below_root = F.substr("path", F.lit(len(qualified_uri(self.spark, self.folder)) + 1))
             location = F.concat(F.lit(root), below_root).alias("location")
             large = scan.where(is_large).select(_path().alias("path"), location, "length")
             texts = texts.union(read_in_pieces(large, store, task_count(self.spark, large_bytes)).select(texts.columns))
-        return texts.select("path", _name_in("path"), "start", "content")
+        return texts.select(_name_in("path"), "*")
 
     def lines(self) -> DataFrame:
-        """One row per non-blank line: ``file_name`` and ``content``. Spark itself shares large files among tasks."""
+        """One row per non-blank line: ``file_name``, ``content`` and ``readable``. Tasks share large files."""
         lines = self.spark.read.text(self.folder).select(_name_in(_path()), F.col("value").alias("content"))
-        return lines.where(~is_blank(F.col("content")))
+        return check_files(lines.where(~is_blank(F.col("content"))))
 
     @cached_property
     def _scan(self) -> DataFrame:

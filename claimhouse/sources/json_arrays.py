@@ -18,21 +18,22 @@ MAX_PIECE_BYTES = 1 << 30
 
 
 def read_in_pieces(files: DataFrame, store: pyarrow.fs.FileSystem, tasks: int) -> DataFrame:
-    """For files with a ``location`` in ``store`` and a ``length``: one row per piece, with ``start`` and ``content``.
+    """For files with a ``location`` in ``store`` and a ``length``: per piece, ``start``, ``content`` and ``readable``.
 
     Each content is a well-formed array, and together they hold the file's records. A file is accepted or refused as
-    a whole, like a small one: if any piece is malformed, the file gives a single row whose content is ''.
+    a whole, like a small one: if any piece is malformed, the file gives a single row that is not readable.
     """
     pieces = cut_files(files, store, JSON_ARRAY, tasks).repartition(tasks)
     # An empty array between two cuts stands for a comma too many.
     least_objects = F.when(F.col("end") - F.col("start") == F.col("length"), 0).otherwise(1)
     sound = (objects_in_document(F.col("content")) >= least_objects).eqNullSafe(True)
     checked = _with_content(pieces, store).select(*pieces.columns, sound.alias("sound"))
-    checked = checkpointed(checked.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("location"))))
+    checked = checkpointed(checked.withColumn("readable", F.bool_and("sound").over(Window.partitionBy("location"))))
 
-    accepted = _with_content(checked.where("sound").repartition(tasks), store)
-    refused = checked.where(~F.col("sound") & (F.col("start") == 0)).withColumn("content", F.lit(""))
-    return accepted.unionByName(refused).select(*files.columns, "start", "content")
+    accepted = _with_content(checked.where("readable").repartition(tasks), store)
+    refused = checked.where(~F.col("readable") & (F.col("start") == 0))
+    texts = accepted.unionByName(refused, allowMissingColumns=True)
+    return texts.select(*files.columns, "start", "content", "readable")
 
 
 def _with_content(pieces: DataFrame, store: pyarrow.fs.FileSystem) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from claimhouse.sinks.csv_export import publish_csv
 from claimhouse.sources import inbound, json_arrays, splits
 from claimhouse.sources.inbound import InboundFolder
-from claimhouse.sources.json_records import parse_files, parse_lines
+from claimhouse.sources.json_records import check_files, parse_files, parse_lines
 from claimhouse.sources.published import read_csv_file
 from tests.awkward import CITIES, ODD_JSON
 from tests.support import bag, land, record, records_in
@@ -20,13 +20,13 @@ TRICKY_TEXTS = ['"},{"', "\\", '\\"', "\\\\\\\\\\", "],[", "{{{", ",", '""', "é
 def pieces_by_file(spark, folder):
     pieces = defaultdict(list)
     for row in InboundFolder(spark, folder).documents().orderBy("start").collect():
-        pieces[row.file_name].append(records_in(row.content))
+        pieces[row.file_name].append(records_in(row.content) if row.readable else None)
     return pieces
 
 
 def test_an_ill_typed_field_is_null_and_its_record_survives(spark):
     sent = [record(age="12", claims=[1, 2.5]), record(sale="text", aadhaar_number=7) | {"City": "Ignored"}]
-    records = parse_files(spark.createDataFrame([(json.dumps(sent, indent=2),)], "content string"))
+    records = parse_files(check_files(spark.createDataFrame([(json.dumps(sent, indent=2),)], "content string")))
     found = bag(records, "age", "claims", "sale.sale_id", "city", "pii_fields.aadhaar_number")
     assert found == Counter([(None, None, 1, "Avon", "RESIDENT-ONE"), (30, (10,), None, "Avon", "7")])
 
