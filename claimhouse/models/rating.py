@@ -49,20 +49,29 @@ def _fitted() -> Column:
 
 
 def _balance_with_joins(cells: DataFrame) -> DataFrame:
-    columns = cells.columns
+    """The cells stay as they are; each step stores only one dimension's table of factors."""
     real, fitted = F.sum("claim_count"), F.sum(_fitted())
     off_balance = F.abs(fitted - real) > F.greatest(RELATIVE_TOLERANCE * real, F.lit(ABSOLUTE_TOLERANCE))
+    tables: dict[str, DataFrame] = {}
     for _ in range(MAX_SWEEPS):
         for dimension, factor in FACTORS.items():
-            steps = cells.groupBy(dimension).agg(F.zeroifnull(F.try_divide(real, fitted)).alias("step"))
-            scaled = join_lookup(cells, steps, [dimension]).withColumn(factor, F.col(factor) * F.col("step"))
-            cells = materialise(scaled.select(*columns))
-        values = by_dimension(cells, "record_count", "claim_count", *FACTORS.values())
+            tables.pop(dimension, None)
+            figures = [F.zeroifnull(F.try_divide(real, fitted)).alias(factor), F.count("*").alias("cells")]
+            tables[dimension] = materialise(_with_factors(cells, tables).groupBy(dimension).agg(*figures))
+        rated = _with_factors(cells, tables)
+        values = by_dimension(rated, "record_count", "claim_count", *FACTORS.values())
         if values.groupBy("dimension", "dimension_value").agg(off_balance.alias("off")).where("off").isEmpty():
-            return cells
+            return rated
     raise RuntimeError(f"The rate factors did not balance in {MAX_SWEEPS} sweeps.")
 
 
+def _with_factors(cells: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    for dimension, table in tables.items():
+        joined = join_lookup(cells.drop(FACTORS[dimension]), table, [dimension], "left", rows_per_key="cells")
+        cells = joined.select(cells.columns)
+    return cells
+
+
 def _balance_in_one_task(cells: DataFrame) -> DataFrame:
     def balance(table: pd.DataFrame) -> pd.DataFrame:
         values = {factor: pd.factorize(table[dimension])[0] for dimension, factor in FACTORS.items()}
