@@ -1,7 +1,6 @@
 """A ranking of customers for fraud review."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.amounts import claim_count, claim_total, ratio, total
@@ -9,12 +8,12 @@ from claimhouse.operators.ordering import number_rows
 from claimhouse.operators.records import once_per_record
 from claimhouse.operators.skew import join_lookup
 from claimhouse.reports.customers import IDENTIFIER, identifier_holders
-from claimhouse.storage import materialise
+from claimhouse.storage import checkpointed, materialise
 
 SIGNALS = ("claims_per_record", "loss_ratio", "coverage_used", "repeated_amounts", "unpaid_claims", "linked_codes")
 
-# Added to the diagonal of the correlation matrix, so that it can be inverted even if two signals always agree.
-RIDGE = 0.1
+# Signals are compared in levels about 5 percent apart, so that all 64-bit values fall on fewer than 900 of them.
+LEVELS_PER_LOG_UNIT = 20
 
 
 def rank_customers(records: DataFrame) -> DataFrame:
@@ -22,28 +21,22 @@ def rank_customers(records: DataFrame) -> DataFrame:
 
     The signals are claims per record; claims over premiums; the largest claim over its sum insured; claims that
     repeat an amount within a sale; claims on sales for which nothing was charged; and the most other customer
-    codes that share one identifier. Each is standardised on a log scale and counts only where it is above
-    average. The score is the Mahalanobis length of those excesses, so signals that usually rise together do not
-    count twice. A high rank is a reason to look, not evidence of fraud.
+    codes that share one identifier. Each adds its rarity to the score: 1 if a tenth of all customers reach the same
+    level, 2 if a hundredth do, and so on (Li et al., "ECOD", 2022). Being unusual in several ways thus outweighs one
+    odd value, which is often just a slip. A high rank is a reason to look, not evidence of fraud.
     """
     customers = materialise(customer_signals(records))
-    logs = [F.log1p(name) for name in SIGNALS]
-    moments = customers.agg(
-        F.array(*map(F.avg, logs)), F.array(*[F.array(*[F.covar_pop(one, other) for other in logs]) for one in logs])
-    )
-    means, covariance = (np.nan_to_num(np.array(moment, float)) for moment in moments.first())
-    deviations = np.sqrt(np.diag(covariance)).clip(min=1e-6)
-    correlation = covariance / np.outer(deviations, deviations) + RIDGE * np.eye(len(SIGNALS))
-    whitening = np.linalg.inv(np.linalg.cholesky(correlation)).tolist()
+    rarities = checkpointed(_rarities(customers))
+    for name in SIGNALS:
+        of_signal = rarities.where(F.col("signal") == name).select("level", F.col("rarity").alias(f"{name}_rarity"))
+        customers = customers.withColumn("level", _level(name)).join(F.broadcast(of_signal), "level")
 
-    scaled = zip(logs, means.tolist(), deviations.tolist())
-    excess = F.array(*[F.greatest((log - mean) / deviation, F.lit(0.0)) for log, mean, deviation in scaled])
-    squares = sum(sum(weight * F.col("excess")[place] for place, weight in enumerate(row)) ** 2 for row in whitening)
-    strongest = F.lit(list(SIGNALS))[F.array_position("excess", F.array_max("excess")) - 1]
-    scored = customers.withColumn("excess", excess).withColumn("anomaly_score", F.bround(F.sqrt(squares), 6))
-    scored = scored.withColumn("main_signal", F.when(F.col("anomaly_score") > 0, strongest)).drop("excess")
+    score = sum(F.col(f"{name}_rarity") for name in SIGNALS)
+    named = [F.struct(F.col(f"{name}_rarity").alias("rarity"), F.lit(name).alias("signal")) for name in SIGNALS]
+    main_signal = F.when(score > 0, F.greatest(*named)["signal"]).alias("main_signal")
+    scored = customers.select("customer_code", score.alias("anomaly_score"), main_signal, *SIGNALS)
     ranked = number_rows(scored, "review_rank", F.desc("anomaly_score"), "customer_code")
-    return ranked.select("review_rank", "customer_code", "anomaly_score", "main_signal", *SIGNALS)
+    return ranked.select("review_rank", *scored.columns)
 
 
 def customer_signals(records: DataFrame) -> DataFrame:
@@ -71,3 +64,16 @@ def customer_signals(records: DataFrame) -> DataFrame:
     links = join_lookup(holders, shared, IDENTIFIER, rows_per_key="count").groupBy("customer_code")
     signals = behaviour.join(links.agg((F.max("count") - 1).alias("linked_codes")), "customer_code", "left")
     return signals.withColumns({name: F.greatest(name, F.lit(0)) for name in SIGNALS})
+
+
+def _level(signal: str) -> Column:
+    return F.ceil(F.log1p(signal) * LEVELS_PER_LOG_UNIT)
+
+
+def _rarities(customers: DataFrame) -> DataFrame:
+    """Per signal and level, the negative decimal logarithm of the share of customers at that level or above."""
+    values = customers.unpivot([], list(SIGNALS), "signal", "value")
+    counts = values.groupBy("signal", _level("value").alias("level")).count()
+    of_signal = Window.partitionBy("signal")
+    at_or_above = F.sum("count").over(of_signal.orderBy(F.desc("level")))
+    return counts.select("signal", "level", F.log10(F.sum("count").over(of_signal) / at_or_above).alias("rarity"))

@@ -2,14 +2,13 @@
 
 from claimhouse import sql
 
-_SALES = f"(SELECT *, {sql.SALE_DAY} AS sale_day FROM {sql.DIFFERENT_RECORDS})"
 _CLAIM_SUMS = f"{sql.total('len(claims)')} AS claim_count, {sql.total('list_sum(claims)')} AS claim_total"
 _PREMIUMS = f"{sql.total('sale.final_premium_amt')} AS premium_total"
 _REVENUE_DAY = sql.date_from("revenue.revenue_date")
 
 _ACTIVE_MONTHS = f"""(
     SELECT DISTINCT customer_code, date_trunc('month', sale_day)::DATE AS active
-    FROM {_SALES} WHERE customer_code IS NOT NULL AND sale_day IS NOT NULL)"""
+    FROM {sql.DATED_SALES} WHERE customer_code IS NOT NULL AND sale_day IS NOT NULL)"""
 
 CUSTOMERS_PER_DIMENSION = """
 SELECT dimension, dimension_value, count(DISTINCT customer_code) AS customers,
@@ -23,7 +22,7 @@ CUSTOMER_SUMMARIES = f"""
 SELECT customer_code, count(*) AS record_count, count(DISTINCT nullif(policy_id, '')) AS policy_count, {_PREMIUMS},
     {_CLAIM_SUMS}, min(sale_day) AS first_sale, max(sale_day) AS last_sale,
     first(city ORDER BY sale_day DESC, city DESC) FILTER (city <> '' AND sale_day IS NOT NULL) AS latest_city
-FROM {_SALES} WHERE customer_code IS NOT NULL GROUP BY customer_code"""
+FROM {sql.DATED_SALES} WHERE customer_code IS NOT NULL GROUP BY customer_code"""
 
 SEGMENT_CUBE = f"""
 SELECT coalesce(nullif(concat_ws(',', if(grouping(age_group) = 0, 'age_group', NULL),
@@ -68,7 +67,7 @@ SELECT customer_code, min(reached) AS cluster_id, count(*) AS cluster_size FROM
 MONTHLY_BOOKINGS = f"""
 WITH bookings AS (
     SELECT min(sale_day) AS booked, max(revenue.revenue_amt) AS amount, list(customer_code) AS codes
-    FROM {_SALES} WHERE revenue.revenue_id IS NOT NULL GROUP BY revenue.revenue_id)
+    FROM {sql.DATED_SALES} WHERE revenue.revenue_id IS NOT NULL GROUP BY revenue.revenue_id)
 SELECT year(booked)::INTEGER AS year, month(booked)::INTEGER AS month, count(*) AS bookings,
     {sql.total("amount")} AS total_revenue, list_unique(flatten(list(codes)))::BIGINT AS customers
 FROM bookings GROUP BY ALL"""
@@ -78,7 +77,7 @@ WITH mix AS (
     SELECT date_trunc('month', sale_day)::DATE AS sold,
         coalesce(nullif(lower(trim(sale.sales_mode, ' ')), ''), 'unknown') AS sales_mode,
         count(*) AS record_count, {_PREMIUMS}
-    FROM {_SALES} WHERE sale_day IS NOT NULL GROUP BY 1, 2),
+    FROM {sql.DATED_SALES} WHERE sale_day IS NOT NULL GROUP BY 1, 2),
 shares AS (SELECT *, record_count / sum(record_count) OVER (PARTITION BY sold) AS record_share FROM mix)
 SELECT {sql.month_of("this.sold")} AS sale_month, this.* EXCLUDE (sold), earlier.record_share AS previous_share
 FROM shares this
@@ -104,14 +103,14 @@ SELECT {sql.month_of("sale_day")} AS sale_month, count(*) AS record_count, count
     avg(days) AS mean_lag, list(days ORDER BY days NULLS LAST)[(count(days) + 1) // 2] AS median_lag,
     list(days ORDER BY days NULLS LAST)[(95 * count(days) + 99) // 100] AS p95_lag,
     {sql.total("sale.final_premium_amt")} - {sql.total("if(days IS NULL, 0, revenue.revenue_amt)")} AS open_premium
-FROM (SELECT *, ({_REVENUE_DAY} - sale_day)::INTEGER AS days FROM {_SALES} WHERE sale_day IS NOT NULL)
+FROM (SELECT *, ({_REVENUE_DAY} - sale_day)::INTEGER AS days FROM {sql.DATED_SALES} WHERE sale_day IS NOT NULL)
 GROUP BY 1"""
 
 EARNED_PREMIUMS = f"""
 WITH days_of_cover AS (
     SELECT written, elapsed, sale_day + elapsed::INTEGER AS day
     FROM (SELECT sale_day, sum(sale.final_premium_amt) AS written, unnest(range(365)) AS elapsed
-        FROM {_SALES} WHERE sale_day IS NOT NULL AND sale.final_premium_amt IS NOT NULL GROUP BY sale_day))
+        FROM {sql.DATED_SALES} WHERE sale_day IS NOT NULL AND sale.final_premium_amt IS NOT NULL GROUP BY sale_day))
 SELECT {sql.month_of("day")} AS cover_month, {sql.total("if(elapsed = 0, written, 0)")} AS written_premium,
     sum(written) / 365 AS earned_premium,
     sum(if(day = last_day(day), written * (364 - elapsed), 0)) / 365 AS unearned_reserve
@@ -138,7 +137,7 @@ WITH running AS (
         max(base_coverage_amt) OVER in_year AS coverage, sale_day AS exhausted_on,
         (sum(list_sum(claims)) OVER (in_year ORDER BY sale_day))::BIGINT AS total_then,
         (sum(list_sum(claims)) OVER in_year)::BIGINT AS year_total
-    FROM {_SALES} WHERE customer_code IS NOT NULL AND policy_id <> '' AND sale_day IS NOT NULL
+    FROM {sql.DATED_SALES} WHERE customer_code IS NOT NULL AND policy_id <> '' AND sale_day IS NOT NULL
     WINDOW in_year AS (PARTITION BY customer_code, policy_id, year(sale_day)))
 SELECT * FROM running WHERE coverage > 0 AND total_then > coverage
 QUALIFY row_number() OVER (PARTITION BY customer_code, policy_id, sale_year ORDER BY exhausted_on) = 1"""

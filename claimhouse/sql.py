@@ -34,6 +34,7 @@ def month_of(day: str) -> str:
 
 
 SALE_DAY = date_from("sale.sale_date")
+DATED_SALES = f"(SELECT *, {SALE_DAY} AS sale_day FROM {DIFFERENT_RECORDS})"
 
 
 def bronze_of(records: str, extra: str = "") -> str:

@@ -8,9 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from claimhouse import sql
 from claimhouse.functions.dates import sale_day
-from claimhouse.models import queries
+from claimhouse.models import queries, sql
 from claimhouse.models.anomalies import rank_customers
 from claimhouse.models.forecast import forecast_month
 from claimhouse.models.rating import FACTORS, fit_rate_factors
@@ -20,41 +19,16 @@ from claimhouse.models.segments import FIGURES, segment_customers
 from claimhouse.sources.tables import read_records
 from tests.support import assert_matches_sql, bag, frame, record, run_sql
 
-SALES = f"(SELECT *, {sql.SALE_DAY} AS sale_day FROM {sql.DIFFERENT_RECORDS})"
-
 # For each model, the columns that do not depend on what it has learned.
 SCORED_ROWS = {
-    queries.claim_rate_factors: f"""
-        SELECT age_group, acquisition_channel, city, count(*) AS record_count, {sql.total("len(claims)")} AS claim_count
-        FROM {SALES} WHERE age_group <> '' AND acquisition_channel <> '' AND city <> '' GROUP BY ALL""",
-    queries.claim_propensity_model: f"""
-        SELECT sale.sale_id, customer_code, {sql.CLAIM_COUNT} > 0 AS has_claim
-        FROM {SALES} WHERE sale_day >= '2023-07-01'""",
-    queries.claim_severity_model: f"""
-        FROM (SELECT sale.sale_id, {sql.CLAIM_NO}, unnest(claims) AS claim_amount
-            FROM {SALES} WHERE sale_day >= '2023-07-01')
-        WHERE claim_amount > 0""",
-    queries.premium_imputation: f"""
-        SELECT sale.sale_id, if(sale.final_premium_amt IS NULL, 'missing', 'held_out') AS row_kind, base_premium_amt,
-            sale.final_premium_amt
-        FROM {SALES} WHERE sale.sale_id IS NOT NULL AND base_premium_amt > 0
-            AND (row_kind = 'missing' OR sale.final_premium_amt > 0 AND sale.sale_id % 5 = 0)""",
-    queries.customer_return_model: f"""
-        SELECT customer_code, max(sale_day) FILTER (sale_day < '2023-10-01') AS last_sale,
-            bool_or(sale_day BETWEEN '2023-10-01' AND '2023-12-31') AS bought_again
-        FROM {SALES} WHERE customer_code IS NOT NULL GROUP BY 1 HAVING last_sale IS NOT NULL""",
-    queries.customer_segments: f"""
-        SELECT customer_code, count(*) AS record_count, {sql.total("len(claims)")} AS claim_count,
-            {sql.total("greatest(sale.final_premium_amt, 0)")} AS premium_total
-        FROM {SALES} WHERE customer_code IS NOT NULL GROUP BY 1""",
-    queries.revenue_forecast: f"""
-        WITH sales AS (FROM {SALES} WHERE acquisition_channel IS NOT NULL AND revenue.revenue_amt IS NOT NULL),
-        days AS (
-            SELECT acquisition_channel, DATE '2023-12-01' + unnest(range(31))::INTEGER AS sale_day
-            FROM (SELECT DISTINCT acquisition_channel FROM sales WHERE sale_day < '2023-12-01'))
-        SELECT acquisition_channel, sale_day, {sql.total("revenue.revenue_amt")} AS actual_revenue
-        FROM days LEFT JOIN sales USING (acquisition_channel, sale_day) GROUP BY ALL""",
-    queries.claim_anomaly_ranking: "SELECT DISTINCT customer_code FROM policy_records WHERE customer_code IS NOT NULL",
+    queries.claim_rate_factors: sql.RATED_CELLS,
+    queries.claim_propensity_model: sql.LATER_SALES,
+    queries.claim_severity_model: sql.LATER_CLAIMS,
+    queries.premium_imputation: sql.MISSING_AND_HELD_OUT_PREMIUMS,
+    queries.customer_return_model: sql.CUSTOMERS_AT_CUTOFF,
+    queries.customer_segments: sql.CUSTOMER_FIGURES,
+    queries.revenue_forecast: sql.DECEMBER_REVENUE,
+    queries.claim_anomaly_ranking: sql.CUSTOMER_CODES,
 }
 
 
@@ -108,8 +82,7 @@ def test_claim_propensity_ranks_later_sales_and_is_calibrated(spark, large_dir):
 
 def test_claim_severity_beats_the_median(spark, large_dir):
     scored = queries.claim_severity_model(spark, large_dir).toPandas()
-    earlier = f"SELECT unnest(claims) AS amount FROM {SALES} WHERE sale_day < '2023-07-01'"
-    median = run_sql(f"SELECT median(amount) FROM ({earlier}) WHERE amount > 0", large_dir)[0][0].as_py()
+    median = run_sql(sql.MEDIAN_EARLIER_CLAIM, large_dir)[0][0].as_py()
     errors = [np.log(guess / scored["claim_amount"]).abs().mean() for guess in (scored["predicted_amount"], median)]
     assert errors[0] <= 0.9 * errors[1]
 
@@ -126,10 +99,7 @@ def test_returning_customers_rank_above_the_others(spark, large_dir):
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_dir):
     forecast = queries.revenue_forecast(spark, large_dir).toPandas()
-    recent = f"""
-        SELECT acquisition_channel, sum(revenue.revenue_amt) / 28 AS level
-        FROM {SALES} WHERE sale_day BETWEEN '2023-11-03' AND '2023-11-30' GROUP BY 1"""
-    days = forecast.merge(run_sql(recent, large_dir).to_pandas(), how="left").fillna(0)
+    days = forecast.merge(run_sql(sql.MEAN_REVENUE_OF_LAST_WEEKS, large_dir).to_pandas(), how="left").fillna(0)
     errors = days[["forecast_revenue", "level"]].sub(days["actual_revenue"], axis=0).abs().sum()
     assert errors["forecast_revenue"] <= 0.85 * errors["level"]
 
@@ -184,14 +154,14 @@ def test_the_forecast_follows_a_weekly_pattern(spark):
     assert np.allclose(forecast["forecast_revenue"], forecast["actual_revenue"], rtol=0.05)
 
 
-def test_planted_frauds_lead_the_anomaly_ranking(spark):
+def test_planted_frauds_lead_the_anomaly_ranking_and_a_miskeyed_premium_does_not(spark):
     random = Random(5)
 
     def sale(code, **changes):
         usual = {"pan_number": f"TAX{code}", "claims": [random.randint(20, 200) for _ in range(random.randrange(3))]}
         return record(customer_code=code, aadhaar_number="NA", **(usual | changes))
 
-    honest = [sale(code) for code in range(300)]
+    honest = [sale(code) for code in range(299)] + [sale(299, final_premium_amt=0, claims=[50])]
     ring = [sale(code, pan_number="SHARED", claims=[190, 195]) for code in range(1000, 1004)]
     frauds = [*ring, sale(2000, claims=[90_000]), sale(3000, claims=12 * [150])]
     ranking = rank_customers(frame(spark, honest + frauds)).orderBy("review_rank").collect()
