@@ -1,5 +1,7 @@
 """The current records and their per-policy claim figures, kept up to date from the feed batch by batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from claimhouse.operators.bronze import flatten, protect_identifiers
 from claimhouse.operators.records import DELIVERY_ORDER
 from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import DELIVERY, FLAT_RECORD, ID, MOMENT, TEXT, struct_of
+from claimhouse.session import run_together
 from claimhouse.sinks.batches import BatchTable, KeyedTable, RunningTotals
 
 OPENING_BATCH = 0
@@ -35,8 +38,9 @@ class RecordStore:
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Insert new sales and replace changed ones. Deliveries without a sale id are set aside."""
         rows = protect_identifiers(flatten(deliveries), salt=self.salt)
-        self.set_aside.append(batch, rows.where(F.col("sale_id").isNull()))
-        self.deliveries.upsert(batch, rows.where(F.col("sale_id").isNotNull()))
+        set_aside = partial(self.set_aside.append, batch, rows.where(F.col("sale_id").isNull()))
+        upsert = partial(self.deliveries.upsert, batch, rows.where(F.col("sale_id").isNotNull()))
+        run_together(deliveries.sparkSession, [set_aside, upsert])
 
     def current(self) -> DataFrame:
         """The records after the last complete batch. The delivery columns are null on opening records."""

@@ -19,6 +19,9 @@ SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k"}
 # A file beyond this size is shared among tasks.
 LARGE_FILE_BYTES = 16 << 20
 
+# File systems allow 255 bytes, of which Hadoop needs a few for the name of the checksum file.
+MAX_NAME_LENGTH = 240
+
 
 class InboundFolder:
     """The files in ``folder``. It is listed once, when first used."""
@@ -109,5 +112,6 @@ def _name_in(uri: Column | str) -> Column:
 
 
 def _restored_name() -> Column:
-    """``file_name`` escaped so that it stays inside the folder and Spark does not take the file for hidden."""
-    return F.regexp_replace(F.url_encode("file_name"), r"^(?=[._]|$)|(?<=_)$", "%")
+    """``file_name`` escaped so that it stays inside the folder and is not taken for hidden, or hashed if too long."""
+    escaped = F.regexp_replace(F.url_encode("file_name"), r"^(?=[._]|$)|(?<=_)$", "%")
+    return F.when(F.length(escaped) <= MAX_NAME_LENGTH, escaped).otherwise(F.concat(F.lit("%%"), F.sha2(escaped, 256)))

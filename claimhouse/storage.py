@@ -19,8 +19,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder under ``spark.checkpoint.dir``, where all executors reach it. It goes when the application ends."""
+    folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    files, made = hadoop_location(spark, folder)
+    files.mkdirs(made)
+    files.deleteOnExit(made)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -37,9 +41,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    files, written = hadoop_location(spark, folder)
-    files.deleteOnExit(written)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -116,7 +116,7 @@ def awkward_tables(seed=7):
         for _ in range(12)
     ]
     contents += random.choices(contents, k=10) + 8 * [contents[-1]]
-    names = ["_hidden.json", ".dot.json", "a b+c%20.json", "up/../x:y*[1].json", "é.json", "z.json.gz"]
+    names = ["_hidden.json", ".dot.json", "a b+c%20.json", "up/../x:y*[1].json", "é.json", "z.json.gz", 60 * "é"]
     names += [f"extract_{number}.json" for number in range(len(contents) - len(names))]
 
     return {

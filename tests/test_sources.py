@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -38,11 +39,12 @@ def test_only_rejected_lines_keep_their_text(spark):
     assert bag(lines, "status", "body") == Counter(expected)
 
 
-def test_the_listing_has_empty_files_and_undamaged_names(spark, tmp_path):
+def test_all_files_are_listed_and_only_the_chosen_ones_opened(spark, tmp_path):
     folder = land(tmp_path / "in box", {"a b+%20.json": "{}", "it's é.json": "[]", "nothing.json": ""})
     files = InboundFolder(spark, folder)
     paths = {row.file_name: row.path for row in files.listing().collect()}
     assert sorted(paths) == ["a b+%20.json", "it's é.json", "nothing.json"]
+    Path(folder, "a b+%20.json").unlink()
     assert bag(files.documents([paths["it's é.json"]]), "file_name", "content") == {("it's é.json", "[]"): 1}
 
 
