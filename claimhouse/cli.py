@@ -21,11 +21,12 @@ from claimhouse.plans.etl import run_etl
 from claimhouse.plans.file_ledger import IncrementalBronze
 from claimhouse.plans.layers import run_bronze
 from claimhouse.plans.loads import load_feed, load_summary
+from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore, merge_feed
 from claimhouse.quality import queries as quality
 from claimhouse.reports import queries as reports
 from claimhouse.session import start_session
 from claimhouse.settings import PREFIX, Settings
-from claimhouse.sinks.partitioned import MonthlyBronze
+from claimhouse.sinks.partitioned import MonthlyBronze, sale_month
 from claimhouse.sources.inbound import InboundFolder
 from claimhouse.sources.streams import follow_table
 from claimhouse.sources.tables import read_feed, read_records, read_records_and_feed, read_requests
@@ -84,11 +85,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = Settings.from_session(spark)
     layer = MonthlyBronze(spark, settings.monthly_bronze)
     bronze = build_bronze(read_records_and_feed(spark, args.data_dir), salt=settings.salt)
-    bronze = without_erased(bronze, read_requests(spark, args.data_dir), settings.salt)
+    requests = read_requests(spark, args.data_dir)
     if args.month:
-        layer.rebuild_month(bronze, args.month, args.run_number)
+        in_month = bronze.where(sale_month() == args.month)
+        layer.rebuild_month(without_erased(in_month, requests, settings.salt), args.month, args.run_number)
     else:
-        layer.store(bronze, args.run_number)
+        layer.store(without_erased(bronze, requests, settings.salt), args.run_number)
     _show(layer.summary().orderBy("sale_month"))
 
 
@@ -99,13 +101,20 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     receipts.write.parquet(f"{settings.root}/reports/erasure_receipts/run_date={settings.run_date}", mode="append")
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each finished month of the feed into the stored records and their per-policy claim figures."""
+    settings = Settings.from_session(spark)
+    records, feed = read_records(spark, args.data_dir), _finished_months(read_feed(spark, args.data_dir), settings)
+    merge_feed(RecordStore(spark, settings.record_store, settings.salt), records, feed)
+    merge_feed(IncrementalClaimKpis(spark, settings.claim_figures), records, feed)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each finished month of the feed into the database, unless it has been loaded before."""
     settings = Settings.from_session(spark)
     if not settings.database:
         raise ValueError(f"Set {PREFIX}jdbc.url to the database that is to be loaded.")
-    feed = read_feed(spark, args.data_dir)
-    load_feed(settings.database, feed.where(feed["received_at"] < settings.run_date.replace(day=1)), settings.salt)
+    load_feed(settings.database, _finished_months(read_feed(spark, args.data_dir), settings), settings.salt)
     _show(load_summary(settings.database).orderBy("load_id"))
 
 
@@ -142,6 +151,10 @@ def _stream_job(spark: SparkSession, name: str, data_dir: str) -> StreamJob:
             return CustomerDistributionStream(source, folder)
 
 
+def _finished_months(feed: DataFrame, settings: Settings) -> DataFrame:
+    return feed.where(feed["received_at"] < settings.run_date.replace(day=1))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
@@ -179,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--month", type=_month, metavar="YYYY-MM", help="the month to replace (default: all)")
     backfill.add_argument("--run-number", type=int, default=1, help="stamped on the rows that are written")
     command("erase", _erase)
+    command("merge", _merge)
     command("load", _load)
 
     stream = command("stream", _stream)

@@ -1,6 +1,7 @@
 """The batch jobs as named queries over a folder of tables.
 
 Each call runs its job, in a new scratch folder unless a root is configured, and returns what the job produced.
+The tables are taken to be complete; :mod:`claimhouse.cli` has the commands for tables that still grow.
 """
 
 from dataclasses import replace
@@ -15,20 +16,13 @@ from claimhouse.plans.file_ledger import IncrementalBronze
 from claimhouse.plans.layers import SavedBronze, run_bronze, run_claim_policy, run_distribution, run_silver
 from claimhouse.plans.loads import FEED_TABLE, load_feed, load_summary, monthly_loads
 from claimhouse.plans.outputs import BRONZE_ROWS, CLAIM_POLICY
-from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore
+from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore, merge_feed
 from claimhouse.schema import RECORD
 from claimhouse.settings import Settings, query_settings
 from claimhouse.sinks.database import Database
 from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.sources.inbound import RestoredFolder, restore_inbound
-from claimhouse.sources.tables import (
-    monthly_batches,
-    read_feed,
-    read_records,
-    read_records_and_feed,
-    read_requests,
-    read_table,
-)
+from claimhouse.sources.tables import read_feed, read_records, read_records_and_feed, read_requests, read_table
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +117,8 @@ def bronze_month_backfill(spark: SparkSession, data_dir: str, month: str = "2023
 def records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the records month by month, and return the main fields of the resulting store."""
     settings = query_settings(spark)
-    store = RecordStore(spark, f"{settings.root}/records", settings.salt)
-    return _after_feed(store, spark, data_dir).select(
+    store = RecordStore(spark, settings.record_store, settings.salt)
+    return merge_feed(store, read_records(spark, data_dir), read_feed(spark, data_dir)).select(
         "sale_id",
         "delivery_id",
         "customer_code",
@@ -139,7 +133,8 @@ def records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the records' per-policy claim figures through the feed month by month."""
-    return _after_feed(IncrementalClaimKpis(spark, f"{query_settings(spark).root}/claim_kpis"), spark, data_dir)
+    figures = IncrementalClaimKpis(spark, query_settings(spark).claim_figures)
+    return merge_feed(figures, read_records(spark, data_dir), read_feed(spark, data_dir))
 
 
 def identity_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +158,3 @@ def _bronze(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 def _distribution(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
     settings = query_settings(spark)
     return run_distribution(_bronze(spark, data_dir, settings), dimension, settings)
-
-
-def _after_feed(store: RecordStore | IncrementalClaimKpis, spark: SparkSession, data_dir: str) -> DataFrame:
-    store.open_with(read_records(spark, data_dir))
-    for batch, deliveries in monthly_batches(read_feed(spark, data_dir)):
-        store.merge(batch, deliveries)
-    return store.current()

@@ -13,6 +13,7 @@ from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import DELIVERY, FLAT_RECORD, ID, MOMENT, TEXT, struct_of
 from claimhouse.session import run_together
 from claimhouse.sinks.batches import BatchTable, KeyedTable, RunningTotals
+from claimhouse.sources.tables import monthly_batches
 
 OPENING_BATCH = 0
 
@@ -92,6 +93,17 @@ class IncrementalClaimKpis:
         )
 
 
+def merge_feed(store: RecordStore | IncrementalClaimKpis, records: DataFrame, feed: DataFrame) -> DataFrame:
+    """Open ``store`` with the records, merge the feed into it month by month, and return its current rows.
+
+    Steps that have completed before are skipped, so ``feed`` must hold only months that are over.
+    """
+    store.open_with(records)
+    for batch, deliveries in monthly_batches(feed):
+        store.merge(batch, deliveries)
+    return store.current()
+
+
 def _shares(records: DataFrame, *kept: str) -> DataFrame:
     return records.select(
         "sale.sale_id",

@@ -54,23 +54,24 @@ def profile_columns(records: DataFrame) -> DataFrame:
 
     One scan turns the fields into rows and counts each value; all figures follow from those counts.
     """
+    scalars = (IntegralType, StringType)
+    kinds = {path: kind for path, kind in field_paths(records.schema).items() if isinstance(kind, scalars)}
     cells = [
         F.struct(
-            F.lit(path).alias("field_path"),
             (F.col(path) if isinstance(kind, IntegralType) else F.lit(None)).cast("long").alias("number"),
             (F.col(path) if isinstance(kind, StringType) else F.lit(None)).cast("string").alias("text"),
         )
-        for path, kind in field_paths(records.schema).items()
-        if isinstance(kind, (IntegralType, StringType))
+        for path, kind in kinds.items()
     ]
-    counted = records.select(F.inline(F.array(*cells))).groupBy("field_path", "number", "text").count()
-    # A record of nulls that counts for nothing gives every field its row even if the table is empty.
-    nothing = records.sparkSession.range(0, 1, 1, 1).drop("id").to(records.schema.toNullable())
-    counted = counted.union(nothing.select(F.inline(F.array(*cells)), F.lit(0)))
+    values = records.select(F.posexplode(F.array(*cells)).alias("place", "cell"))
+    counted = values.groupBy("place", "cell.number", "cell.text").count()
+    # Every field gets its row, even if the table is empty.
+    declared = records.sparkSession.range(0, len(kinds), 1, 1).select(F.col("id").cast("int").alias("place"))
+    counted = counted.unionByName(declared, allowMissingColumns=True)
 
     number, text, count = F.col("number"), F.col("text"), F.col("count")
     is_null = number.isNull() & text.isNull()
-    return counted.groupBy("field_path").agg(
+    return counted.groupBy(F.lit(list(kinds))[F.col("place")].alias("field_path")).agg(
         total(F.when(is_null, count)).alias("null_count"),
         total(F.when((number == 0) | (text == ""), count)).alias("filler_count"),
         F.count_if(~is_null).alias("distinct_count"),

@@ -57,6 +57,16 @@ class Settings:
         """The folder of the bronze that is stored by month of sale."""
         return f"{self.root}/bronze_by_month"
 
+    @property
+    def record_store(self) -> str:
+        """The folder of the current records, into which the feed is merged."""
+        return f"{self.root}/records"
+
+    @property
+    def claim_figures(self) -> str:
+        """The folder of the current records' per-policy claim figures."""
+        return f"{self.root}/claim_kpis"
+
     @property
     def retention_months(self) -> tuple[date, date]:
         """A day of the month before the reported one, and a day of the reported one."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,5 +68,10 @@ class MonthlyBronze:
         )
 
 
+def sale_month() -> Column:
+    """The month under which a bronze row is stored."""
+    return month_label(readable_date("sale_date"))
+
+
 def _stamped(bronze: DataFrame, run: int) -> DataFrame:
-    return bronze.withColumns({"written_by_run": F.lit(run), "sale_month": month_label(readable_date("sale_date"))})
+    return bronze.withColumns({"written_by_run": F.lit(run), "sale_month": sale_month()})

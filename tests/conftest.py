@@ -3,12 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from claimhouse.operators import skew
 from claimhouse.session import start_session
-from claimhouse.sinks import batches, single_file
-from claimhouse.sources import inbound, splits
 from tests.awkward import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import plans_for_large_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,13 +50,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small data take the paths meant for large data: salted joins, snapshots, and files shared by tasks."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 1)
-    monkeypatch.setattr(single_file, "SMALL_FILE_BYTES", 0)
-    monkeypatch.setattr(inbound, "LARGE_FILE_BYTES", 20)
-    monkeypatch.setattr(splits, "RANGE_BYTES", 4001)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with plans_for_large_data(spark):
         yield

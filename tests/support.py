@@ -12,6 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimhouse.operators import skew
+from claimhouse.sinks import batches, single_file
+from claimhouse.sources import inbound, splits
 from claimhouse.sources.tables import TABLES, table_path
 
 
@@ -165,6 +168,19 @@ def configured(spark, options):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def plans_for_large_data(spark):
+    """Make small data take the paths meant for large data: salted joins, snapshots, and files shared by tasks."""
+    with pytest.MonkeyPatch.context() as patch, configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(skew, "ROWS_PER_SALT", 5)
+        patch.setattr(skew, "MAX_HOT_KEYS", 3)
+        patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 1)
+        patch.setattr(single_file, "SMALL_FILE_BYTES", 0)
+        patch.setattr(inbound, "LARGE_FILE_BYTES", 20)
+        patch.setattr(splits, "RANGE_BYTES", 4001)
+        yield
+
+
 def _bag(table):
     return Counter(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
 

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from claimhouse.cli import main, named_queries
+from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore
 from claimhouse.settings import PREFIX
 from claimhouse.sinks.database import Database
 from claimhouse.sinks.partitioned import MonthlyBronze
@@ -62,6 +63,14 @@ def test_load_leaves_the_running_month_for_later(spark, claimhouse, tmp_path):
         assert bag(database.read("FeedTransactions"), "load_id") == Counter(zip(months))
 
 
+def test_merge_leaves_the_running_month_for_later(spark, claimhouse, tmp_path):
+    feed = [delivery(1, "2024-01-31", claims=[20]), delivery(2, "2024-02-01", claims=[30])]
+    tables = write_tables(tmp_path, policy_records=[record()], policy_feed=feed)
+    claimhouse("merge", "--data-dir", tables, f"--conf={PREFIX}runDate=2024-02-15")
+    assert bag(RecordStore(spark, str(tmp_path / "root" / "records")).current(), "delivery_id") == {(1,): 1}
+    assert bag(IncrementalClaimKpis(spark, str(tmp_path / "root" / "claim_kpis")).current()) == {("P1", 1, 20, 20.0): 1}
+
+
 def test_a_stream_goes_on_where_the_last_call_stopped(spark, claimhouse, tmp_path):
     for claims in ([1], [1, 2]):
         arrive(tmp_path, "policy_feed", arrow_table("policy_feed", [delivery(len(claims), claims=claims)]))
