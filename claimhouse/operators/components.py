@@ -2,7 +2,8 @@
 
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn every
 component into a star around its least id, in a number of passes that grows with the logarithm of its size. Between
-them each task merges the links it happens to hold, which settles a small graph without any such pass.
+them each task merges the links it happens to hold, and ids that hang on a single link are set aside until their
+parent is settled, so every pass works on fewer links than the one before.
 """
 
 from collections.abc import Iterator
@@ -26,12 +27,17 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     The least id of a component has no row of its own.
     """
     links = pairs.select(F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("parent"))
-    links = links.where(F.col("node") != F.col("parent"))
-    while True:
-        links = materialise(_merge_within_tasks(links.distinct()))
-        if _all_stars(links):
-            return links
-        links = _small_star(materialise(_large_star(links).distinct()))
+    return _stars(links.where(F.col("node") != F.col("parent")))
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    links = materialise(_merge_within_tasks(links.distinct()))
+    junctions = materialise(_junctions(links))
+    if junctions.isEmpty():
+        return links
+    core, leaves = (join_lookup(links, junctions, ["node"], how, rows_per_key="links") for how in ("semi", "anti"))
+    settled = _stars(_small_star(materialise(_large_star(core).distinct())))
+    return materialise(settled.union(_moved_up(leaves, settled.toDF("node", "least"))))
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -40,7 +46,11 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent on to that parent's own least parent."""
-    above = _least_parents(links).withColumnRenamed("node", "parent")
+    return _moved_up(links, _least_parents(links))
+
+
+def _moved_up(links: DataFrame, least_parents: DataFrame) -> DataFrame:
+    above = least_parents.withColumnRenamed("node", "parent")
     return join_lookup(links, above, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
@@ -51,11 +61,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return with_least.select(moved.alias("node"), F.col("least").alias("parent"))
 
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every id that has a parent occurs in that one link only."""
+def _junctions(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has a parent and occurs in other ``links`` too. A graph without any is made of stars."""
     ends = links.unpivot([], ["node", "parent"], "role", "id")
     roles = ends.groupBy("id").agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "node").alias("has_parent"))
-    return roles.where(F.col("has_parent") & (F.col("links") > 1)).isEmpty()
+    return roles.where(F.col("has_parent") & (F.col("links") > 1)).select(F.col("id").alias("node"), "links")
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def join_lookup(
     ``how`` is 'inner', 'left', 'semi' or 'anti'; the keys come first in the result. If either side is within the
     session's broadcast threshold, the join is left to Spark. Otherwise the rows of each hot key are spread over
     many tasks and its lookup row is copied to all of them. Finding the hot keys takes a pass over ``rows``, unless
-    ``rows_per_key`` names a column of the lookup that has counted them already.
+    ``rows_per_key`` names a column of the lookup that has counted them already; no hot key may be missing from it.
     """
     matched = list(keys)
     if not (is_small(lookup) or is_small(rows)):

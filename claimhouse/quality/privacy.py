@@ -1,5 +1,7 @@
 """What age, city and channel still give away once the identifiers are hashed, and an export that hides it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from claimhouse.functions.amounts import has_claim
 from claimhouse.functions.dates import sale_day
 from claimhouse.operators.bronze import explode_claims
 from claimhouse.operators.skew import join_lookup
+from claimhouse.sizes import measured
 from claimhouse.storage import materialise
 
 QUASI_IDENTIFIERS = ("age", "city", "acquisition_channel")
@@ -44,18 +47,18 @@ def anonymise_claims(records: DataFrame, min_customers: int = 5) -> DataFrame:
     is k-anonymity on those details; it does not hide a person whose claim amounts are known.
     """
     claiming = records.where(has_claim())
-    members = claiming.select(*QUASI_IDENTIFIERS, "customer_code").distinct().withColumn("coarsening", F.lit(EXACT))
-    too_few = (F.col("customers") < min_customers).cast("int")
-    for _ in range(WITHOUT_DETAILS):
-        shown = members.withColumn("shown", F.struct(*_shown_details()))
-        groups = shown.groupBy("shown").agg(
-            F.count_distinct("customer_code").alias("customers"), F.count("*").alias("members")
-        )
-        sized = join_lookup(shown, groups, ["shown"], rows_per_key="members")
-        members = materialise(sized.withColumn("coarsening", F.col("coarsening") + too_few).select(members.columns))
+    exposed, attempts = claiming.select(*QUASI_IDENTIFIERS, "customer_code"), []
+    for step in (EXACT, AGE_IN_DECADES, WITHOUT_CITY):
+        shown = exposed.withColumn("coarsening", F.lit(step)).withColumn("shown", F.struct(*_shown_details()))
+        groups = shown.groupBy("shown").agg(F.count_distinct("customer_code").alias("customers"))
+        too_small = measured(groups.where(F.col("customers") < min_customers))
+        exposed = materialise(join_lookup(shown, too_small, ["shown"], "semi").drop("shown").distinct())
+        attempts.append(exposed)
+    failed = reduce(DataFrame.union, attempts).groupBy(*QUASI_IDENTIFIERS)
+    needed = failed.agg((F.max("coarsening") + 1).alias("coarsening"))
 
     sales = claiming.select(*QUASI_IDENTIFIERS, F.year(sale_day()).alias("sale_year"), "claims")
-    judged = join_lookup(sales, members.drop("customer_code").distinct(), QUASI_IDENTIFIERS)
+    judged = join_lookup(sales, needed, QUASI_IDENTIFIERS, "left").fillna({"coarsening": EXACT})
     return explode_claims(judged).select(*_shown_details(), "sale_year", "claim_amount")
 
 
