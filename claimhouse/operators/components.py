@@ -3,7 +3,7 @@
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn every
 component into a star around its least id, in a number of passes that grows with the logarithm of its size. Between
 them each task merges the links it happens to hold, and ids that hang on a single link are set aside until their
-parent is settled, so every pass works on fewer links than the one before.
+parent is settled, so later passes work on a shrinking core of the graph.
 """
 
 from collections.abc import Iterator
@@ -31,6 +31,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _stars(links: DataFrame) -> DataFrame:
+    """Settle the core of the graph first, then hand each leaf the result of its parent."""
     links = materialise(_merge_within_tasks(links.distinct()))
     junctions = materialise(_junctions(links))
     if junctions.isEmpty():

@@ -78,12 +78,19 @@ def test_rows_are_numbered_across_tasks(spark):
 
 def test_components_are_found_when_no_task_sees_a_whole_chain(spark, monkeypatch):
     monkeypatch.setattr(components, "BATCHES_PER_MERGE", 1)
-    ids = Random(2).sample(range(-(2**61), 2**61), 60)
-    chain, star, pair = ids[:30], ids[30:58], ids[58:]
-    links = [*zip(chain, chain[1:]), *[(max(star), leaf) for leaf in star], pair, pair[::-1], (7, 7)]
+    random = Random(2)
+    ids = random.sample(range(-(2**61), 2**61), 400)
+    chain, rising, star, tangle = ids[:40], sorted(ids[40:80]), ids[80:120], ids[120:]
+    links = [*zip(chain, chain[1:]), *zip(rising, rising[1:]), *[(max(star), leaf) for leaf in star]]
+    links += [random.choices(tangle, k=2) for _ in range(170)] + [(7, 7), (8, 9), (9, 8)]
+    reachable = {node: {node} for link in links for node in link}
+    for one, other in links:
+        joined = reachable[one] | reachable[other]
+        reachable |= dict.fromkeys(joined, joined)
+
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = connected_components(spark.createDataFrame(links, "one long, other long"))
-    assert bag(found) == Counter((node, min(part)) for part in (chain, star, pair) for node in sorted(part)[1:])
+    assert bag(found) == Counter((node, min(part)) for node, part in reachable.items() if node != min(part))
 
 
 def test_history_carries_periods_across_hours_and_starts_anew_on_a_return(spark):
