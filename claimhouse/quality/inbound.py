@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
+from claimhouse.functions.amounts import total
 from claimhouse.functions.json_text import (
     STRICT,
     is_blank,
@@ -67,19 +68,17 @@ def audit_fields(lines: DataFrame) -> DataFrame:
     """
     readings = _read_objects(lines, typed=RECORD, sent=_untyped(RECORD), top=ANY_OBJECT)
     paths = field_paths(RECORD)
-    # Lines fall into few patterns of verdicts, so they are counted per pattern before being split up by field.
-    patterns = readings.groupBy(F.array(*map(_verdict, paths, paths.values())).alias("verdicts")).count()
-    found = patterns.select(F.posexplode("verdicts").alias("place", "verdict"), "count")
+    nulls, fits = (F.array(*map(check, paths, paths.values())) for check in (_sent_as_null, _has_declared_type))
+    # Lines fall into few patterns, so they are counted per pattern before being split up by field.
+    patterns = readings.select(nulls.alias("is_null"), fits.alias("fits")).groupBy("is_null", "fits").count()
+    found = patterns.select(F.posexplode(F.arrays_zip("is_null", "fits")).alias("place", "field"), "count")
     declared = lines.sparkSession.range(0, len(paths), 1, 1).select(F.col("id").cast("int").alias("place"))
+    is_null, is_valid = F.col("field.is_null"), F.col("field.fits")
+    verdicts = {"missing": is_null.isNull(), "null": is_null, "wrong_type": ~is_null & ~is_valid, "valid": is_valid}
     return (
         found.unionByName(declared, allowMissingColumns=True)
         .groupBy(F.lit(list(paths))[F.col("place")].alias("field_path"))
-        .agg(
-            *[
-                F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0)).alias(f"{verdict}_count")
-                for verdict in ("missing", "null", "wrong_type", "valid")
-            ]
-        )
+        .agg(*[total(F.when(holds, F.col("count"))).alias(f"{name}_count") for name, holds in verdicts.items()])
     )
 
 
@@ -116,16 +115,17 @@ def _untyped(kind: DataType) -> DataType:
     return VariantType()
 
 
-def _verdict(path: str, kind: DataType) -> Column:
+def _sent_as_null(path: str, kind: DataType) -> Column:
+    """Whether the field's value is JSON null; null if the field is missing."""
     if isinstance(kind, StructType):
-        missing, null = ~F.map_contains_key("top", path), F.col("top")[path].isNull()
-    else:
-        missing, null = F.col(f"sent.{path}").isNull(), F.is_variant_null(f"sent.{path}")
+        return F.when(F.map_contains_key("top", path), F.col("top")[path].isNull())
+    return F.when(F.isnotnull(f"sent.{path}"), F.is_variant_null(f"sent.{path}"))
+
+
+def _has_declared_type(path: str, kind: DataType) -> Column:
     if isinstance(kind, StringType):
-        valid = F.schema_of_variant(f"sent.{path}") == "STRING"
-    else:
-        valid = F.col(f"typed.{path}").isNotNull()
-    return F.when(missing, "missing").when(null, "null").when(valid, "valid").otherwise("wrong_type")
+        return F.schema_of_variant(f"sent.{path}") == "STRING"
+    return F.isnotnull(f"typed.{path}")
 
 
 def _undeclared(keys: Column, declared: StructType, prefix: str) -> Column:
