@@ -6,6 +6,7 @@ them each task merges the links it happens to hold, and ids that hang on a singl
 parent is settled, so later passes work on a shrinking core of the graph.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.operators.skew import join_lookup
-from claimhouse.storage import materialise
+from claimhouse.storage import materialise, release
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds two million links at a time.
 BATCHES_PER_MERGE = 200
+# The more links meet in a task, the fewer passes follow, so thinly filled partitions are read together.
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -32,13 +35,20 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 def _stars(links: DataFrame) -> DataFrame:
     """Settle the core of the graph first, then hand each leaf the result of its parent."""
-    links = materialise(_merge_within_tasks(links.distinct()))
+    distinct = materialise(links.distinct())
+    tasks = max(math.ceil(distinct.count() / LINKS_PER_TASK), 1)
+    links = materialise(_merge_within_tasks(distinct.coalesce(tasks)))
     junctions = materialise(_junctions(links))
+    release(distinct)
     if junctions.isEmpty():
+        release(junctions)
         return links
     core, leaves = (join_lookup(links, junctions, ["node"], how, rows_per_key="links") for how in ("semi", "anti"))
-    settled = _stars(_small_star(materialise(_large_star(core).distinct())))
-    return materialise(settled.union(_moved_up(leaves, settled.toDF("node", "least"))))
+    raised = materialise(_large_star(core).distinct())
+    settled = _stars(_small_star(raised))
+    stars = materialise(settled.union(_moved_up(leaves, settled.toDF("node", "least"))))
+    release(links, junctions, raised, settled)
+    return stars
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

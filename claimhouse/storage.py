@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 import pyarrow.fs
 from py4j.java_gateway import JavaObject
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own JVM rather than on a cluster."""
@@ -34,7 +37,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table, which lasts until the application ends.
+    """Compute ``rows`` once into a scratch Parquet table, which lasts until it is released or the application ends.
 
     Like a checkpoint it survives the loss of executors. It is slower to write, but later steps read only the
     columns they need and the optimiser knows its true size.
@@ -42,7 +45,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables that :func:`materialise` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            files, made = hadoop_location(table.sparkSession, folder)
+            files.delete(made, True)
+            files.cancelDeleteOnExit(made)
 
 
 def input_files(rows: DataFrame) -> list[str]:

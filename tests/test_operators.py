@@ -78,6 +78,7 @@ def test_rows_are_numbered_across_tasks(spark):
 
 def test_components_are_found_when_no_task_sees_a_whole_chain(spark, monkeypatch):
     monkeypatch.setattr(components, "BATCHES_PER_MERGE", 1)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     random = Random(2)
     ids = random.sample(range(-(2**61), 2**61), 400)
     chain, rising, star, tangle = ids[:40], sorted(ids[40:80]), ids[80:120], ids[120:]
