@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import gram_hashes, mix, records_of, runs
 from claimhouse.llm.exchange import Batches, bucket_count, exchange, in_fixed_order, pack, settle, text_bytes, unpack
+from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.spans import SPAN, merged_spans, pack_spans
 from claimhouse.llm.suffix_trees import repeats_in
 from claimhouse.llm.words import Words, chunks
@@ -47,12 +48,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 400_0
     an existing ``n_removed`` is replaced. An empty table gives an empty result.
     """
     found = repeated_spans(docs, min_words, group_size)
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.hash("text").alias("version"))
+    rows = wrapped(docs, doc_id=F.col("doc_id"), version=F.hash("text")).join(found, ["doc_id", "version"], "left")
     text, has_repeats = F.col("row.text"), F.col("spans").isNotNull()
     shortened = F.arrow_udf(_without_spans, "string")(F.when(has_repeats, text), "spans")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    row = F.col("row").withField("text", F.coalesce(shortened, text)).withField("n_removed", F.zeroifnull(removed))
-    return rows.join(found, ["doc_id", "version"], "left").select(row.alias("row")).select("row.*")
+    return unwrapped(rows, text=F.coalesce(shortened, text), n_removed=F.zeroifnull(removed))
 
 
 def _sieve(docs: DataFrame, window: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Words of texts, as Spark columns and, inside tasks, as arrays. A word is whatever lies between ASCII white space."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,15 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
             yield batch[part]
 
 
+def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """A Spark function of one text, from a function that gives a value for each text of a chunk."""
+
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
+
+    return F.arrow_udf(in_chunks, result_type)
+
+
 class Words:
     """All words of some texts, numbered through from the first text to the last. A null text has none.
 
