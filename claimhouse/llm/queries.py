@@ -1,12 +1,23 @@
 """Each corpus operator applied to its whole table. Texts are reported as digests, so that runs are easy to compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimhouse.llm.decontamination import contamination
 from claimhouse.llm.jaccard import similarity_components
+from claimhouse.llm.language import fit_languages, identify_languages
+from claimhouse.llm.mixing import mix_corpus
+from claimhouse.llm.quality_rules import apply_rules
+from claimhouse.llm.recipes import TRAINING_MIX
+from claimhouse.llm.site_quality import Site, score_quality
 from claimhouse.llm.substrings import remove_repeats
 from claimhouse.llm.tables import read_corpus
+from claimhouse.llm.toxicity import fit_toxicity, score_toxicity
+from claimhouse.llm.warc import read_archive, resolve_payloads, write_archive
 from claimhouse.llm.words import words_of
+from claimhouse.storage import scratch_folder
+
+REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +31,67 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its text and by how its source fares in its language, and say whether it is kept."""
+    scores = score_quality(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"), Site.of_source())
+    return scores.drop("version").withColumn("kept", F.col("score") >= 0.5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten consecutive words of a benchmark item, and name those items."""
+    found = contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked, directly or not, by sharing 75 percent of their five-word shingles."""
     return similarity_components(read_corpus(spark, data_dir))
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict each document's main one."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang", _in_fold(2, of=4).alias("held_out"))
+    predicted = identify_languages(docs.drop("lang"), fit_languages(docs.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", F.size("languages").alias("n_languages"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archive back, and report each page's payload and the page that it revisits."""
+    folder = scratch_folder(spark, "archive")
+    write_archive(read_corpus(spark, data_dir, "pages"), folder)
+    return resolve_payloads(read_archive(spark, folder))
+
+
+def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and judge it by the standard rules. ``base_failed`` marks the short and repetitive."""
+    judged = apply_rules(read_corpus(spark, data_dir).select("doc_id", "text"), reported=REPORTED_MEASURES)
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-weight the corpus by domain, language and source at its own size, with a row per reading of a document."""
+    mixed = mix_corpus(read_corpus(spark, data_dir), TRAINING_MIX)
+    domain = TRAINING_MIX.levels[0].node().alias("domain")
+    return mixed.select("doc_id", domain, "lang", "source", "epoch", "n_tokens", "shuffle_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    held_out = _in_fold(0, of=5)
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row belongs to one of ``of`` folds, by a checksum of its id. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
