@@ -19,7 +19,7 @@ from claimhouse.storage import checkpointed
 def json_files_to_flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, typed row per record of the JSON files, with its claims list and file but no identifiers."""
     records = parse_files(check_files(read_files(spark, data_dir).select("file_name", "content")))
-    return flatten(records.where("readable").drop("readable", "pii_fields"))
+    return flatten(records.drop("pii_fields"))
 
 
 def bronze_keep_claimless(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from claimhouse.functions.amounts import total
 from claimhouse.functions.json_text import (
     STRICT,
+    blank_strings,
     is_blank,
     is_one_object,
     objects_in_document,
@@ -22,6 +23,7 @@ from claimhouse.storage import materialise
 
 STRUCTS = [field.name for field in RECORD if isinstance(field.dataType, StructType)]
 ANY_OBJECT = MapType(StringType(), StringType())
+NESTED_OBJECTS = struct_of(**dict.fromkeys(STRUCTS, ANY_OBJECT))
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def audit_fields(lines: DataFrame) -> DataFrame:
 
     A lenient read shows the first three alike. Each line is therefore also read without types, to see what was sent.
     """
-    readings = _read_objects(lines, typed=RECORD, sent=_untyped(RECORD), top=ANY_OBJECT)
+    sent = F.from_json(blank_strings(F.col("body")), _untyped(RECORD), STRICT)
+    readings = _read_objects(lines, sent.alias("sent"), typed=RECORD, top=ANY_OBJECT, nested=NESTED_OBJECTS)
     paths = field_paths(RECORD)
     nulls, fits = (F.array(*map(check, paths, paths.values())) for check in (_sent_as_null, _has_declared_type))
     # Lines fall into few patterns, so they are counted per pattern before being split up by field.
@@ -84,7 +87,7 @@ def audit_fields(lines: DataFrame) -> DataFrame:
 
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """The keys that senders deliver but the schema drops, with how many lines had each and over what time."""
-    objects = _read_objects(lines, top=ANY_OBJECT, nested=struct_of(**dict.fromkeys(STRUCTS, ANY_OBJECT)))
+    objects = _read_objects(lines, top=ANY_OBJECT, nested=NESTED_OBJECTS)
     undeclared = [_undeclared(F.map_keys("top"), RECORD, "")]
     undeclared += [_undeclared(F.map_keys(f"nested.{name}"), RECORD[name].dataType, f"{name}.") for name in STRUCTS]
     return (
@@ -98,33 +101,34 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_objects(lines: DataFrame, **schemas: DataType) -> DataFrame:
-    """The lines that are one JSON object, each with one column per schema that it is read by.
+def _read_objects(lines: DataFrame, *others: Column, **schemas: DataType) -> DataFrame:
+    """The lines that are one JSON object, each with a column per schema that it is read by, and with ``others``.
 
     The readings come out of a generator: from a plain projection, Spark would parse again for every use.
     """
     body = F.col("body")
-    readings = F.struct(*[F.from_json(body, schema, STRICT).alias(name) for name, schema in schemas.items()])
+    readings = F.struct(*others, *[F.from_json(body, schema, STRICT).alias(name) for name, schema in schemas.items()])
     return lines.select("received_at", F.inline(F.when(is_one_object(body), F.array(readings))))
 
 
 def _untyped(kind: DataType) -> DataType:
-    """The same nesting with a variant, which takes any JSON value, in place of each leaf."""
+    """The same nesting with a string, which takes any JSON value, in place of each leaf."""
     if isinstance(kind, StructType):
         return struct_of(**{field.name: _untyped(field.dataType) for field in kind})
-    return VariantType()
+    return StringType()
 
 
 def _sent_as_null(path: str, kind: DataType) -> Column:
     """Whether the field's value is JSON null; null if the field is missing."""
-    if isinstance(kind, StructType):
-        return F.when(F.map_contains_key("top", path), F.col("top")[path].isNull())
-    return F.when(F.isnotnull(f"sent.{path}"), F.is_variant_null(f"sent.{path}"))
+    parent, _, key = path.rpartition(".")
+    value = F.col("top")[key] if isinstance(kind, StructType) else F.col(f"sent.{path}")
+    return F.when(F.map_contains_key(f"nested.{parent}" if parent else "top", key), value.isNull())
 
 
 def _has_declared_type(path: str, kind: DataType) -> Column:
     if isinstance(kind, StringType):
-        return F.schema_of_variant(f"sent.{path}") == "STRING"
+        # Strings were blanked, and the text of any other value is not empty.
+        return F.col(f"sent.{path}").eqNullSafe("")
     return F.isnotnull(f"typed.{path}")
 
 
