@@ -1,20 +1,17 @@
 """Incremental bronze: each run adds only the files that have landed since the last one."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimhouse.functions.amounts import total
-from claimhouse.functions.hashes import FINGERPRINT, fingerprint
-from claimhouse.operators.bronze import build_bronze
+from claimhouse.operators.skew import join_lookup
+from claimhouse.plans.layers import claims_and_receipts
 from claimhouse.schema import BRONZE, ID, TEXT, struct_of
 from claimhouse.session import unless_configured
 from claimhouse.sinks.batches import BatchTable
-from claimhouse.sources.inbound import SMALL_FILE_OPTIONS, InboundFolder
-from claimhouse.sources.json_records import parse_files
-from claimhouse.storage import checkpointed
-
-FILES_PER_BATCH = 50_000
+from claimhouse.sources.inbound import SMALL_FILE_OPTIONS, InboundFolder, file_status
+from claimhouse.storage import materialise, release
 
 LEDGER = struct_of(file_name=TEXT, status=TEXT, bronze_rows=ID, claim_total=ID, digest=TEXT)
 
@@ -22,7 +19,7 @@ LEDGER = struct_of(file_name=TEXT, status=TEXT, bronze_rows=ID, claim_total=ID,
 class IncrementalBronze:
     """Bronze rows with their ``file_name``, and a ledger of every file seen.
 
-    A batch writes its rows first and its ledger entries last, and rows count only when their ledger entries exist.
+    A run writes its rows first and its ledger entries last, and rows count only when their ledger entries exist.
     A run that stops between the two is simply repeated.
     """
 
@@ -31,55 +28,42 @@ class IncrementalBronze:
         self.claims = BatchTable(spark, f"{folder}/bronze", StructType([*struct_of(file_name=TEXT), *BRONZE]))
         self.entries = BatchTable(spark, f"{folder}/ledger", LEDGER)
 
-    def ingest(self, inbound: InboundFolder, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Take in the files that are not in the ledger; no other file is opened.
-
-        They are taken in order of landing, in as many batches as it takes. ``files_per_batch`` bounds the list of
-        names that a batch holds in memory, broadcasts and compares.
-        """
-        listing = inbound.listing()
-        with unless_configured(self.spark, SMALL_FILE_OPTIONS):
-            while True:
-                waiting = listing.join(self.entries.read(), "file_name", "anti").orderBy("landed_at", "file_name")
-                taken = waiting.limit(files_per_batch).toArrow()
-                if taken.num_rows:
-                    documents = inbound.documents(taken["path"].to_pylist()).drop("file_name")
-                    self._add(self.spark.createDataFrame(taken, waiting.schema), documents)
-                if taken.num_rows < files_per_batch:
-                    return
+    def ingest(self, inbound: InboundFolder) -> None:
+        """Take in the files that are not in the ledger. Each is read once, and no other file is opened."""
+        seen = self.entries.read().select(F.col("file_name").alias("sent_as"))
+        waiting = materialise(inbound.arrivals().join(seen, "sent_as", "anti"))
+        if not waiting.isEmpty():
+            documents = inbound.documents(waiting).withColumn("digest", F.sha2("content", 256))
+            with unless_configured(self.spark, SMALL_FILE_OPTIONS):
+                parsed = materialise(claims_and_receipts(documents, self.salt))
+            verdicts = materialise(self._verdicts(waiting, parsed.where("is_receipt")))
+            self._add(parsed.where(~F.col("is_receipt")), verdicts)
+            release(parsed, verdicts)
+        release(waiting)
 
     def rows(self) -> DataFrame:
         """The bronze rows of all loaded files."""
         return self.claims.read(self.entries.batches())
 
     def ledger(self) -> DataFrame:
-        """Per file, whether it was 'loaded', a 'copy' of an earlier file or 'unreadable', and what it added."""
+        """Per file: whether it was 'loaded', a 'copy' of an earlier one, 'unreadable' or 'skipped'; what it added."""
         return self.entries.read().drop("digest")
 
-    def _add(self, files: DataFrame, documents: DataFrame) -> None:
+    def _verdicts(self, waiting: DataFrame, receipts: DataFrame) -> DataFrame:
+        files = waiting.join(receipts.select("file_name", "readable", "digest"), "file_name", "left")
+        arrival = F.struct("landed_at", "sent_as")
+        contents = files.groupBy("digest").agg(F.min(arrival).alias("first"), F.count("*").alias("sent"))
+        loaded = self.entries.read().where(F.col("status") == "loaded").select("digest", F.lit(True).alias("known"))
+        judged = join_lookup(files, contents.join(loaded, "digest", "left"), ["digest"], rows_per_key="sent")
+        is_copy = F.col("readable") & (F.col("known") | (arrival != F.col("first")))
+        status = F.when(is_copy, "copy").otherwise(file_status())
+        return judged.select("file_name", "sent_as", "digest", status.alias("status"))
+
+    def _add(self, claims: DataFrame, verdicts: DataFrame) -> None:
         batch = len(self.entries.batches())
-        verdicts = checkpointed(self._verdicts(files, documents))
-        fresh = documents.join(F.broadcast(verdicts.where(F.col("status") == "loaded")), "path")
-        records = parse_files(fresh.select("file_name", "content", F.lit(True).alias("readable")))
-        self.claims.replace(batch, build_bronze(records, salt=self.salt))
+        loaded = verdicts.where(F.col("status") == "loaded").select("file_name", "sent_as")
+        self.claims.replace(batch, claims.join(loaded, "file_name").withColumn("file_name", F.col("sent_as")))
         added = self.claims.read([batch]).groupBy("file_name")
         added = added.agg(F.count("*").alias("bronze_rows"), total("claim_amount").alias("claim_total"))
-        self.entries.append(batch, verdicts.join(F.broadcast(added), "file_name", "left").na.fill(0))
-
-    def _verdicts(self, files: DataFrame, documents: DataFrame) -> DataFrame:
-        loaded = self.entries.read().where(F.col("status") == "loaded").select("digest", F.lit(True).alias("known"))
-        place = F.row_number().over(Window.partitionBy("digest").orderBy("landed_at", "file_name"))
-        sent_before = F.col("known") | (place > 1)
-        status = F.when(F.col("readable"), F.when(sent_before, "copy").otherwise("loaded")).otherwise("unreadable")
-        checked = files.join(F.broadcast(_checked(documents)), "path", "left").join(loaded, "digest", "left")
-        return checked.select("path", "file_name", "digest", status.alias("status"))
-
-
-def _checked(documents: DataFrame) -> DataFrame:
-    """Per ``path``, whether the file is ``readable`` and a ``digest`` folded from the hashes of its pieces."""
-    pieces = documents.select("path", "start", "readable", F.sha2("content", 256).alias("hash"))
-    return (
-        pieces.select("path", "readable", *fingerprint(struct_of(start=ID, hash=TEXT)))
-        .groupBy("path")
-        .agg(F.bool_and("readable").alias("readable"), F.concat_ws(":", *map(F.bit_xor, FINGERPRINT)).alias("digest"))
-    )
+        entries = verdicts.withColumn("file_name", F.col("sent_as")).join(added, "file_name", "left")
+        self.entries.append(batch, entries.na.fill(0))

@@ -1,117 +1,124 @@
-"""The inbound folder, in which senders land JSON files."""
+"""The inbound folder, in which senders land JSON files. All of them are read by Spark's own file sources."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from claimhouse.functions.encodings import decoded, gunzipped
 from claimhouse.functions.json_text import is_blank
-from claimhouse.sources.json_arrays import read_in_pieces
+from claimhouse.session import unless_configured
 from claimhouse.sources.json_records import check_files
-from claimhouse.sources.splits import task_count
-from claimhouse.storage import arrow_location, input_files, qualified_uri
+from claimhouse.sources.listing import list_files, name_below
+from claimhouse.storage import arrow_location, glob_pattern
 
 # By default Spark counts each file as at least 4 MB, so 32 small files would make a task and an output file.
 SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k"}
 
-# A file beyond this size is shared among tasks.
-LARGE_FILE_BYTES = 16 << 20
-
-# File systems allow 255 bytes, of which Hadoop needs a few for the name of the checksum file.
-MAX_NAME_LENGTH = 240
+# The names that mark markers and unfinished uploads, and those of compressed files.
+HIDDEN = r"(^|/)[._]|\._COPYING_$"
+COMPRESSED = r"\.gz$"
 
 
 class InboundFolder:
-    """The files in ``folder``. It is listed once, when first used."""
+    """The files in ``folder`` and its subfolders, each known by ``file_name``, its path below the folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def listing(self) -> DataFrame:
-        """One row per file: ``path``, ``file_name`` and ``landed_at``. No file is opened."""
-        landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")
-        filled = self._scan.select(_path().alias("path"), _name_in(_path()), landed_at)
-        return filled.unionByName(self.empty_files(), allowMissingColumns=True)
+    @cached_property
+    def files(self) -> DataFrame:
+        """Every file, as :func:`list_files` gives it. The folder is listed when this is first used."""
+        return list_files(self.spark, self.folder)
 
-    def empty_files(self) -> DataFrame:
-        """The ``path`` and ``file_name`` of the files of zero bytes, which Spark lists but never reads."""
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(input_files(self._scan), pa.string())}))
-        return listed.select("path", _name_in("path")).join(self._scan.select(_name_in(_path())), "file_name", "anti")
+    def arrivals(self) -> DataFrame:
+        """The files with ``sent_as``, the name by which their sender knows them."""
+        return self.files.withColumn("sent_as", F.col("file_name"))
 
-    def documents(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The ``content`` of the files, or of those in ``paths``, with ``path``, ``file_name`` and ``readable``.
+    def documents(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The ``file_name``, ``content`` and ``readable`` of all files, or only of some ``chosen`` rows of ``files``.
 
-        A file is one row, unless it is empty or large. A large array comes as many smaller arrays, each with the byte
-        offset of its ``start``.
+        A file is one row and is read once, by one task; beyond the 2 GiB that a row can hold, Spark raises an error.
+        Hidden and empty files give no row.
         """
-        scan = self._scan if paths is None else self._scan.where(_path_among(paths))
-        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-        whole = [_path().alias("path"), F.lit(0).cast("long").alias("start"), F.col("content").cast("string")]
-        texts = check_files(scan.where(~is_large).select(*whole))
-        if large_bytes := scan.where(is_large).agg(F.sum("length")).first()[0]:
-            store, root = arrow_location(self.spark, self.folder)
-            below_root = F.substr("path", F.lit(len(qualified_uri(self.spark, self.folder)) + 1))
-            location = F.concat(F.lit(root), below_root).alias("location")
-            large = scan.where(is_large).select(_path().alias("path"), location, "length")
-            texts = texts.union(read_in_pieces(large, store, task_count(self.spark, large_bytes)).select(texts.columns))
-        return texts.select(_name_in("path"), "*")
+        visible = (self.files if chosen is None else chosen).where(~F.col("file_name").rlike(HIDDEN))
+        reader = self.spark.read.format("binaryFile")
+        scan = self._whole_folder(reader) if chosen is None else self._only(visible, reader)
+        # Spark applies a filter on the name to its listing, so each of the two branches opens only its own files.
+        is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED)
+        contents = scan.where(~is_compressed).select(self._file_name(), "content")
+        if not visible.where(F.col("file_name").rlike(COMPRESSED)).isEmpty():
+            contents = contents.union(scan.where(is_compressed).select(self._file_name(), gunzipped(F.col("content"))))
+        return check_files(contents.withColumn("content", decoded(F.col("content"))))
 
     def lines(self) -> DataFrame:
-        """One row per non-blank line: ``file_name``, ``content`` and ``readable``. Tasks share large files."""
-        lines = self.spark.read.text(self.folder).select(_name_in(_path()), F.col("value").alias("content"))
-        return check_files(lines.where(~is_blank(F.col("content"))))
+        """One row per non-blank line of UTF-8: ``file_name``, ``content`` and ``readable``. Tasks share large files."""
+        lines = self._whole_folder(self.spark.read.format("text")).where(~is_blank(F.col("value")))
+        return check_files(lines.select(self._file_name(), F.col("value").alias("content")))
 
-    @cached_property
-    def _scan(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.folder)
+    def _whole_folder(self, reader: DataFrameReader) -> DataFrame:
+        scan = reader.load(glob_pattern(self.folder), recursiveFileLookup=True)
+        # Spark itself lets some names with a leading underscore through.
+        return scan.where(~self._file_name().rlike(HIDDEN))
+
+    def _only(self, files: DataFrame, reader: DataFrameReader) -> DataFrame:
+        """A scan of just these files. Their paths go from one query to the next inside the JVM."""
+        paths = getattr(files.select("path")._jdf, "as")(self.spark._jvm.Encoders.STRING()).collect()
+        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        with unless_configured(self.spark, tasks):
+            return DataFrame(reader.option("__globPaths__", False)._jreader.load(paths), self.spark)
+
+    def _file_name(self) -> Column:
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return name_below(self.spark, self.folder, path)
 
 
 class RestoredFolder(InboundFolder):
-    """A folder filled by :func:`restore_inbound`, listed with the names and landing times that the archive has."""
+    """A folder filled by :func:`restore_inbound`, whose files arrive with the names and times that the archive has."""
 
     def __init__(self, archive: DataFrame, folder: str):
         super().__init__(archive.sparkSession, folder)
         self.archive = archive
 
-    def listing(self) -> DataFrame:
-        restored = super().listing().select("path", F.col("file_name").alias("name"))
-        arrivals = self.archive.select(_restored_name().alias("name"), "file_name", "landed_at")
-        return restored.join(arrivals, "name").drop("name")
+    def arrivals(self) -> DataFrame:
+        sent = self.archive.select(_restored_name().alias("restored"), "file_name", "landed_at")
+        return self.files.drop("landed_at").join(sent.toDF("file_name", "sent_as", "landed_at"), "file_name")
+
+
+def file_status() -> Column:
+    """'skipped' for a hidden ``file_name``, 'loaded' if the file proved ``readable``, and otherwise 'unreadable'."""
+    return F.when(F.col("file_name").rlike(HIDDEN), "skipped").when(F.col("readable"), "loaded").otherwise("unreadable")
 
 
 def restore_inbound(archive: DataFrame, folder: str) -> None:
     """Write each row of an archive table (``file_name``, ``content``) back into ``folder`` as a file."""
-    files, path = arrow_location(archive.sparkSession, folder)
-    files.create_dir(path)
+    write_files(archive.select(_restored_name(), "content"), folder)
+
+
+def write_files(named_contents: DataFrame, folder: str) -> None:
+    """Let tasks write each row, a path below ``folder`` and a text or bytes, as a file."""
+    files, root = arrow_location(named_contents.sparkSession, folder)
+    files.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with files.open_output_stream(f"{path}/{name}", compression=None) as file:
+                if ".." in name.split("/"):
+                    raise ValueError(f"{name} would lie outside the folder.")
+                if "/" in name:
+                    files.create_dir(f"{root}/{name.rpartition('/')[0]}")
+                with files.open_output_stream(f"{root}/{name}", compression=None) as file:
                     file.write(content.as_buffer())
             yield batch.select(["name"])
 
-    named = archive.select(_restored_name().alias("name"), "content")
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _path() -> Column:
-    """A file's URI. Spark applies filters on it to the listing, before any file is opened."""
-    return F.col("_metadata.file_path")
-
-
-def _path_among(paths: Sequence[str]) -> Column:
-    """Like ``isin``, without a call to the JVM for each path. URIs hold no backslashes or double quotes."""
-    return F.expr(f"_metadata.file_path IN ({', '.join(map(repr, paths))})") if paths else F.lit(False)
-
-
-def _name_in(uri: Column | str) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    named_contents.toDF("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def _restored_name() -> Column:
-    """``file_name`` escaped so that it stays inside the folder and is not taken for hidden, or hashed if too long."""
+    """``file_name`` escaped, so as not to leave the folder or pass for hidden or compressed; hashed if too long."""
     escaped = F.regexp_replace(F.url_encode("file_name"), r"^(?=[._]|$)|(?<=_)$", "%")
-    return F.when(F.length(escaped) <= MAX_NAME_LENGTH, escaped).otherwise(F.concat(F.lit("%%"), F.sha2(escaped, 256)))
+    escaped = F.regexp_replace(escaped, COMPRESSED, "%2Egz")
+    # File systems allow 255 bytes, of which Hadoop needs a few for the name of the checksum file.
+    return F.when(F.length(escaped) <= 240, escaped).otherwise(F.concat(F.lit("%%"), F.sha2(escaped, 256)))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.sources.tables import TABLES, read_table, table_path
-from claimhouse.storage import input_files, scratch_folder
+from claimhouse.storage import scratch_folder
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -24,8 +24,13 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     new data, so each replay needs a new job folder.
     """
     table = read_table(spark, data_dir, name)
-    if len(input_files(table)) < batches:
+    if _file_count(table) < batches:
         data_dir = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(data_dir, name))
         table = read_table(spark, data_dir, name)
-    return follow_table(spark, data_dir, name, min(math.ceil(len(input_files(table)) / batches), MAX_FILES_PER_BATCH))
+    return follow_table(spark, data_dir, name, min(math.ceil(_file_count(table) / batches), MAX_FILES_PER_BATCH))
+
+
+def _file_count(table: DataFrame) -> int:
+    """Counted in the JVM, without fetching the names."""
+    return len(table._jdf.inputFiles())

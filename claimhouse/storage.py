@@ -1,6 +1,7 @@
 """Folders on the cluster's shared storage: scratch space, completion markers and listings."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -59,21 +60,20 @@ def release(*tables: DataFrame) -> None:
             files.cancelDeleteOnExit(made)
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
-    return rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles()).splitlines()
-
-
 def hadoop_location(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``uri``, with the session's credentials."""
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def qualified_uri(spark: SparkSession, uri: str) -> str:
-    """``uri`` in full and with its scheme, as it begins the paths in Spark's listings."""
-    files, path = hadoop_location(spark, uri)
-    return files.makeQualified(path).toString()
+def as_java_list(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array as a Java list, without a call for each element."""
+    return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(spark._jvm.scala.Predef.genericWrapArray(array))
+
+
+def glob_pattern(path: str) -> str:
+    """The glob that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def arrow_location(spark: SparkSession, uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -99,10 +99,22 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
 
 def complete_numbers(spark: SparkSession, prefix: str) -> list[int]:
     """In ascending order, every N for which the folder ``<prefix>N`` is marked complete."""
-    files, pattern = hadoop_location(spark, f"{prefix}*/{COMPLETE_MARKER}")
-    stem = prefix.rsplit("/", 1)[-1]
-    folders = (marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
-    return sorted(int(folder.removeprefix(stem)) for folder in folders)
+    return _numbers_between(spark, prefix, f"/{COMPLETE_MARKER}")
+
+
+def newest_complete_number(spark: SparkSession, prefix: str) -> int | None:
+    """The last of :func:`complete_numbers`, found without looking into the older folders."""
+    descending = reversed(_numbers_between(spark, prefix, ""))
+    return next((number for number in descending if completed_at(spark, f"{prefix}{number}") is not None), None)
+
+
+def _numbers_between(spark: SparkSession, prefix: str, suffix: str) -> list[int]:
+    files, pattern = hadoop_location(spark, f"{glob_pattern(prefix)}*{suffix}")
+    if not (found := files.globStatus(pattern)):
+        return []
+    names = as_java_list(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)).toString()
+    stem = prefix.rpartition("/")[2]
+    return sorted(map(int, re.findall(rf"/{re.escape(stem)}(\d+){re.escape(suffix)}(?=, |]$)", names)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,6 +1,7 @@
 """Helpers to build small tables and compare results. All people and identifiers in the tests are made up."""
 
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -13,8 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimhouse.operators import skew
-from claimhouse.sinks import batches, single_file
-from claimhouse.sources import inbound, splits
+from claimhouse.sinks import batches
 from claimhouse.sources.tables import TABLES, table_path
 
 
@@ -96,13 +96,21 @@ def arrive(folder, table, rows):
 
 
 def land(folder, texts):
-    """Write each text into ``folder`` under its name, and return the folder's path."""
+    """Write each text, or bytes, into ``folder`` under its name, and return the folder's path."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, text in texts.items():
-        Path(folder, name).write_bytes(text.encode())
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(folder)
 
 
+def mounted(spark, folder):
+    """A URI of a local folder that only Hadoop can open, on a file system that cannot concatenate."""
+    table = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", Path(folder).as_uri())
+    return f"viewfs://{table}/data"
+
+
 def stored_text(folder):
     """Everything that the files under ``folder`` hold, with Parquet decoded."""
     files = sorted(path for path in Path(folder).rglob("*") if path.is_file())
@@ -152,6 +160,14 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """How many rows Spark takes out of files to compute a DataFrame."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
 @contextmanager
 def configured(spark, options):
     """Set session options for the length of a block."""
@@ -170,14 +186,11 @@ def configured(spark, options):
 
 @contextmanager
 def plans_for_large_data(spark):
-    """Make small data take the paths meant for large data: salted joins, snapshots, and files shared by tasks."""
+    """Make small data take the paths meant for large data: salted joins, snapshots and pruned lookups."""
     with pytest.MonkeyPatch.context() as patch, configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(skew, "ROWS_PER_SALT", 5)
         patch.setattr(skew, "MAX_HOT_KEYS", 3)
         patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 1)
-        patch.setattr(single_file, "SMALL_FILE_BYTES", 0)
-        patch.setattr(inbound, "LARGE_FILE_BYTES", 20)
-        patch.setattr(splits, "RANGE_BYTES", 4001)
         yield
 
 

@@ -63,7 +63,7 @@ def test_a_full_run_delivers_every_output_and_leaks_nothing(spark, settings, cap
     assert bag(run.control_totals(), "row_count", "control_total") == {(5, 120): 4, (4, 110): 1, (1, 5): 4, (2, 5): 2}
     assert bag(run.key_figures) == {(2, 2, 3, 150.0, "ok"): 1}
     unreadable = spark.read.csv(f"{settings.root}/reports/unreadable_files", header=True)
-    assert bag(unreadable) == Counter([("cut.json",), ("empty.json",)])
+    assert bag(unreadable) == Counter([("cut.json", "unreadable"), ("empty.json", "unreadable")])
 
     folders = [f"{settings.root}/{part}" for part in ("outbound", "checkpoint", "reports")]
     written = caplog.text + "".join(map(stored_text, folders))
@@ -122,7 +122,7 @@ def test_a_gold_job_replaces_its_file_and_appends_to_its_table(spark, tmp_path):
     assert bag(settings.database.read("age_group_distribution")) == {("25-34", 5): 2}
 
 
-def test_incremental_bronze_takes_each_content_once_across_stops_and_batches(spark, tmp_path):
+def test_incremental_bronze_takes_each_content_once_across_stops_and_runs(spark, tmp_path):
     first, second = json.dumps(RECORDS), json.dumps(record(claims=[7]))
     inbound = land(tmp_path / "inbound", {"b.json": first, "a.json": first, "empty.json": ""})
     os.utime(f"{inbound}/b.json", (1, 1))
@@ -132,12 +132,13 @@ def test_incremental_bronze_takes_each_content_once_across_stops_and_batches(spa
     assert store.rows().count() == 0
     store.ingest(InboundFolder(spark, inbound))
 
-    land(inbound, {"b.json": "changed after it was loaded", "c.json": first, "d.json": second})
+    land(inbound, {"b.json": "changed after it was loaded", "c.json": first, "d.json": second, "_e.json": "{}"})
     for _ in range(2):
-        store.ingest(InboundFolder(spark, inbound), files_per_batch=1)
-    assert store.entries.batches() == [0, 1, 2]
+        store.ingest(InboundFolder(spark, inbound))
+    assert store.entries.batches() == [0, 1]
     assert bag(store.rows(), "file_name") == {("b.json",): 5, ("d.json",): 1}
     assert sorted(bag(store.ledger()).elements()) == [
+        ("_e.json", "skipped", 0, 0),
         ("a.json", "copy", 0, 0),
         ("b.json", "loaded", 5, 120),
         ("c.json", "copy", 0, 0),

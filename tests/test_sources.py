@@ -1,30 +1,29 @@
-"""Reading inbound JSON and published CSV, whole and in pieces."""
+"""Reading inbound JSON in all its forms, and published CSV wherever it is split."""
 
+import gzip
+import hashlib
 import json
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from claimhouse.plans.layers import SavedBronze, run_bronze
+from claimhouse.quality.inbound import audit_fields
+from claimhouse.settings import Settings
 from claimhouse.sinks.csv_export import publish_csv
-from claimhouse.sources import inbound, json_arrays, splits
 from claimhouse.sources.inbound import InboundFolder
 from claimhouse.sources.json_records import check_files, parse_files, parse_lines
 from claimhouse.sources.published import read_csv_file
-from tests.awkward import CITIES, ODD_JSON
-from tests.support import bag, land, record, records_in
+from claimhouse.sources.streams import follow_table
+from claimhouse.streaming.layers import BronzeStream
+from tests.awkward import CITIES
+from tests.support import arrive, arrow_table, bag, configured, frame, land, lines_of, mounted, record
 
 # Made-up values full of the characters at which a careless cut would go wrong.
 TRICKY_TEXTS = ['"},{"', "\\", '\\"', "\\\\\\\\\\", "],[", "{{{", ",", '""', "é\U0001f3e0", "\n", "\ufeffx"]
 
 
-def pieces_by_file(spark, folder):
-    pieces = defaultdict(list)
-    for row in InboundFolder(spark, folder).documents().orderBy("start").collect():
-        pieces[row.file_name].append(records_in(row.content) if row.readable else None)
-    return pieces
-
-
 def test_an_ill_typed_field_is_null_and_its_record_survives(spark):
     sent = [record(age="12", claims=[1, 2.5]), record(sale="text", aadhaar_number=7) | {"City": "Ignored"}]
     records = parse_files(check_files(spark.createDataFrame([(json.dumps(sent, indent=2),)], "content string")))
@@ -39,44 +38,89 @@ def test_only_rejected_lines_keep_their_text(spark):
     assert bag(lines, "status", "body") == Counter(expected)
 
 
+def test_numbers_in_string_fields_keep_their_text_in_files_and_in_the_stream(spark, tmp_path):
+    text = (
+        '{"policy_id":12.10, "c\\u0069ty" : 1e3, "date":{"date":[-0.50,7]}, "day_type":"a\\":1.50,", "age":2.0,'
+        ' "claims":[1], "pii_fields":{"aadhaar_number":123456789012.0}}'
+    )
+    digest = hashlib.sha256(b"123456789012.0").hexdigest()
+    land(tmp_path / "inbound", {"one.json": text})
+    arrive(tmp_path, "policy_lines", arrow_table("policy_lines", lines_of([text])))
+    streamed = BronzeStream(follow_table(spark, str(tmp_path), "policy_lines"), str(tmp_path / "stream")).catch_up()
+    for bronze in (run_bronze(spark, Settings(str(tmp_path))), streamed):
+        found = bag(bronze, "policy_id", "city", "date", "day_type", "age", "aadhaar_number_encrypted")
+        assert found == {("12.10", "1e3", '{"date":[-0.50,7]}', 'a":1.50,', None, digest): 1}
+
+
+def test_a_text_cannot_forge_its_own_end(spark):
+    # Deliberately crafted to close the brackets that the check puts around a text.
+    forged = '{"claims":[7]}],[{"__end_of_text__":1}]] junk'
+    assert bag(parse_lines(frame(spark, lines_of([forged]), "policy_lines")), "status") == {("rejected",): 1}
+
+
+def test_a_very_long_string_does_not_empty_its_record(spark):
+    lines = spark.range(1).selectExpr("""concat('{"city":"', repeat('x', 21000000 + id::INT), '","age":3}') AS body""")
+    assert bag(parse_lines(lines).selectExpr("status", "length(city)", "age")) == {("clean", 21_000_000, 3): 1}
+
+
+def test_a_key_whose_value_repeats_a_key_is_present(spark):
+    lines = frame(spark, lines_of(['{"city":{"a":1,"a":2},"date":"","age":null}']), "policy_lines")
+    counts = {row[0]: row[1:] for row in audit_fields(lines).collect()}
+    assert [counts[path].index(1) for path in ("day", "age", "city", "date")] == [0, 1, 2, 3]
+
+
+def test_every_file_of_a_real_folder_is_loaded_or_reported(spark, tmp_path):
+    text = json.dumps([record(city="é\U0001f3e0")])
+    marked, packed = "\ufeff" + text, gzip.compress(text.encode())
+    good = {f"{codec}.json": marked.encode(codec) for codec in ("utf-8", "utf-16-le", "utf-16-be")}
+    good |= {"a [1].json.gz": packed, "wide.json.gz": gzip.compress(good["utf-16-le.json"]), "2024-01/x=1/a.json": text}
+    good["misnamed.json.gz"] = text
+    # Deliberately damaged: cut off, half a character short, with half a surrogate pair, and in Latin-1.
+    bad = {"cut.json.gz": packed[:-12], "no_trailer.json.gz": packed[:-4], "odd.json": good["utf-16-le.json"][:-1]}
+    bad |= {"half.json": '\ufeff{"a":"\ud800"}'.encode("utf-16-be", "surrogatepass"), "latin.json": b'{"a":"\xe9"}'}
+    bad |= {"empty.json": "", "late/empty.json.gz": ""}
+    hidden = dict.fromkeys(["_batch.json", ".a.json", "_a=1.json", "_tmp/a.json", "a.json._COPYING_"], text)
+    land(tmp_path / "inbound", good | bad | hidden)
+
+    settings = Settings(str(tmp_path))
+    run_bronze(spark, settings)
+    loaded = bag(SavedBronze(spark, settings).rows("file_name"), "file_name", "city")
+    assert loaded == {(name, "é\U0001f3e0"): 1 for name in good}
+    report = spark.read.csv(str(tmp_path / "reports/unreadable_files"), header=True)
+    assert dict(report.collect()) == dict.fromkeys(bad, "unreadable") | dict.fromkeys(hidden, "skipped")
+
+
+def test_small_and_large_files_load_alike_from_any_hadoop_file_system_and_are_read_once(spark, tmp_path):
+    large = json.dumps([record() | {"padding": 21_000 * "x"}] * 1000)
+    land(tmp_path / "inbound", {"small.json": json.dumps(record()), "large.json": large})
+    saved = SavedBronze(spark, Settings(mounted(spark, tmp_path)))
+
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    too_small_rows = {"spark.sql.sources.binaryFile.maxLength": "999"}
+    with configured(spark, too_small_rows), pytest.raises(Exception, match="large.json"):
+        saved.save()
+    before = bytes_read()
+    saved.save()
+    assert len(large) < bytes_read() - before < 1.5 * len(large)
+    assert bag(saved.rows("file_name"), "file_name") == {("small.json",): 1, ("large.json",): 1000}
+
+
 def test_all_files_are_listed_and_only_the_chosen_ones_opened(spark, tmp_path):
-    folder = land(tmp_path / "in box", {"a b+%20.json": "{}", "it's é.json": "[]", "nothing.json": ""})
-    files = InboundFolder(spark, folder)
-    paths = {row.file_name: row.path for row in files.listing().collect()}
-    assert sorted(paths) == ["a b+%20.json", "it's é.json", "nothing.json"]
+    folder = land(tmp_path / "in [box]", {"a b+%20.json": "{}", "it's *é.json": "[]", "nothing.json": ""})
+    inbound = InboundFolder(spark, folder)
+    assert sorted(row.file_name for row in inbound.files.collect()) == ["a b+%20.json", "it's *é.json", "nothing.json"]
+    assert bag(inbound.documents(), "file_name") == {("a b+%20.json",): 1, ("it's *é.json",): 1}
     Path(folder, "a b+%20.json").unlink()
-    assert bag(files.documents([paths["it's é.json"]]), "file_name", "content") == {("it's é.json", "[]"): 1}
-
-
-@pytest.mark.parametrize("range_bytes", [1, 7, 150])
-def test_pieces_hold_exactly_the_records_of_their_file(spark, tmp_path, monkeypatch, range_bytes):
-    monkeypatch.setattr(inbound, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(splits, "RANGE_BYTES", range_bytes)
-    tricky = [{"city": text, "claims": [1, 2], "extra": [{text: []}, {}]} for text in TRICKY_TEXTS]
-    whole = json.dumps(tricky, ensure_ascii=False)
-    # Deliberately corrupted, in ways that only show at a cut or in the file as a whole.
-    broken = [whole[:-1], whole[:200] + '"' + whole[200:], 2 * whole, "[,{}]", "[{},,{}]", "[{},{}}", "[{}],[{},{}]"]
-    texts = [whole, json.dumps(tricky, indent=1), json.dumps(record()), *broken, *filter(None, ODD_JSON)]
-    files = {f"{number} %.json": text for number, text in enumerate(texts)}
-
-    pieces = pieces_by_file(spark, land(tmp_path / "in box", files))
-    assert len(pieces["0 %.json"]) > 3
-    found = {name: None if parts == [None] else sum(parts, []) for name, parts in pieces.items()}
-    assert found == {name: records_in(text) for name, text in files.items()}
-
-
-def test_a_file_with_a_record_too_large_for_a_row_is_unreadable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inbound, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(splits, "RANGE_BYTES", 20)
-    monkeypatch.setattr(json_arrays, "MAX_PIECE_BYTES", 100)
-    folder = land(tmp_path, {"large.json": json.dumps([{}, {"city": 200 * "x"}, {}])})
-    assert pieces_by_file(spark, folder) == {"large.json": [None]}
-
-
-@pytest.mark.parametrize("range_bytes", [1, 50, splits.RANGE_BYTES])
-def test_a_published_file_reads_back_wherever_it_is_cut(spark, tmp_path, monkeypatch, range_bytes):
-    monkeypatch.setattr(splits, "RANGE_BYTES", range_bytes)
-    rows = [(text, number) for number, text in enumerate(TRICKY_TEXTS + CITIES[:-1])]
+    chosen = inbound.files.where("file_name LIKE 'it%'")
+    assert bag(inbound.documents(chosen), "file_name", "content") == {("it's *é.json", "[]"): 1}
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "50", "128m"])
+def test_a_published_file_reads_back_wherever_it_is_split(spark, tmp_path, split_bytes):
+    rows = [(text, number) for number, text in enumerate([*TRICKY_TEXTS, *CITIES[:-1], 'a\n\n"b"\n' * 9])]
     table = spark.createDataFrame(rows, "`odd,\nname` string, number long")
     file = publish_csv(table, str(tmp_path / "export"), "rows.csv")
-    assert bag(read_csv_file(spark, file, table.schema)) == Counter((text or None, number) for text, number in rows)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert bag(read_csv_file(spark, file, table.schema)) == Counter((text or None, number) for text, number in rows)
