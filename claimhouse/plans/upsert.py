@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from claimhouse.functions.amounts import claim_count, claim_total
 from claimhouse.operators.bronze import flatten, protect_identifiers
+from claimhouse.operators.key_ranges import with_keys_of
 from claimhouse.operators.records import DELIVERY_ORDER
 from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import DELIVERY, FLAT_RECORD, ID, MOMENT, TEXT, struct_of
 from claimhouse.session import run_together
 from claimhouse.sinks.batches import BatchTable, KeyedTable, RunningTotals
 from claimhouse.sources.tables import monthly_batches
+from claimhouse.storage import materialise, release
 
 OPENING_BATCH = 0
 
@@ -61,7 +63,7 @@ class IncrementalClaimKpis:
 
     def __init__(self, spark: SparkSession, folder: str):
         versions = StructType([*self.SHARE, *struct_of(changed_at=MOMENT, delivery_id=ID)])
-        self.opening = BatchTable(spark, f"{folder}/opening", self.SHARE)
+        self.opening = BatchTable(spark, f"{folder}/opening", self.SHARE, sorted_by=["sale_id"])
         self.sales = KeyedTable(spark, f"{folder}/sales", versions, ["sale_id"], DELIVERY_ORDER)
         self.totals = RunningTotals(spark, f"{folder}/figures", struct_of(policy_id=TEXT), self.MEASURES)
 
@@ -71,13 +73,18 @@ class IncrementalClaimKpis:
         self.totals.add(OPENING_BATCH, self.opening.read())
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
-        """Add the batch's winning versions, and take back the deliveries and opening records they replace."""
+        """Add the batch's winning versions, and take back the deliveries and opening records they replace.
+
+        All three stores are sorted by their keys, and only the parts around the batch's sales and policies are read.
+        """
+        if self.totals.table.has(batch):
+            return
         self.sales.upsert(batch, _shares(deliveries, *DELIVERY_ORDER).where(F.col("sale_id").isNotNull()))
-        changes = self.sales.changes(batch)
-        first_delivered = changes.where("is_new_key").select("sale_id")
-        superseded = join_lookup(self.opening.read(), first_delivered, ["sale_id"], "semi")
+        changes = materialise(self.sales.changes(batch))
+        superseded = with_keys_of(self.opening.read(), changes.where("is_new_key"), ["sale_id"])
         moves = changes.unionByName(superseded.withColumn("sign", F.lit(-1)), allowMissingColumns=True)
         self.totals.add(batch, moves.withColumns({name: F.col("sign") * F.col(name) for name in self.MEASURES}))
+        release(changes)
 
     def current(self) -> DataFrame:
         """Count, total and average for every policy that has a claim now."""

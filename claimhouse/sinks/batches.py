@@ -11,60 +11,76 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimhouse.operators.key_ranges import with_keys_of
 from claimhouse.operators.records import newest
-from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import ID, struct_of
 from claimhouse.sizes import is_small
-from claimhouse.storage import complete_numbers, mark_complete, materialise
+from claimhouse.storage import (
+    complete_numbers,
+    completed_at,
+    hadoop_location,
+    mark_complete,
+    materialise,
+    newest_complete_number,
+    release,
+)
 
 BATCHES_PER_SNAPSHOT = 24
 
 
 class BatchTable:
-    """Rows that are appended in batches with rising numbers."""
+    """Rows that are appended in batches with rising numbers. Within each file they are sorted by ``sorted_by``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, folder, schema
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, sorted_by: Sequence[str] = ()):
+        self.spark, self.folder, self.schema, self.sorted_by = spark, folder, schema, sorted_by
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
         return complete_numbers(self.spark, f"{self.folder}/batch-")
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is complete. Only its own marker is looked at."""
+        return completed_at(self.spark, f"{self.folder}/batch-{batch}") is not None
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``batch``, unless that batch is complete already."""
-        stored = self.batches()
-        if batch in stored:
+        if self.has(batch):
             return
-        if stored and batch < stored[-1]:
-            raise ValueError(f"Batch {batch} comes after batch {stored[-1]}; numbers must rise.")
+        last = newest_complete_number(self.spark, f"{self.folder}/batch-")
+        if last is not None and batch < last:
+            raise ValueError(f"Batch {batch} comes after batch {last}; numbers must rise.")
         self.replace(batch, rows)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``batch`` in place of whatever an earlier attempt left."""
-        self._write(f"batch-{batch}", rows)
+        rows = rows.select(*self.schema.names)
+        ordered = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+        ordered.write.parquet(f"{self.folder}/batch-{batch}", mode="overwrite")
+        mark_complete(self.spark, f"{self.folder}/batch-{batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        return self._read([f"batch-{batch}" for batch in (self.batches() if batches is None else batches)])
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).write.parquet(f"{self.folder}/{name}", mode="overwrite")
-        mark_complete(self.spark, f"{self.folder}/{name}")
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in names])
+        folders = [f"{self.folder}/batch-{batch}" for batch in (self.batches() if batches is None else batches)]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-class KeyedTable(BatchTable):
+class KeyedTable:
     """One current row per key: of all versions delivered, the greatest in the ``order`` columns.
 
-    Versions are merged when the table is read. A snapshot every BATCHES_PER_SNAPSHOT batches keeps that work from
-    growing; the data files of earlier snapshots and batches may then be expired.
+    Versions are merged when the table is read. So that this work does not grow, every BATCHES_PER_SNAPSHOT batches a
+    new generation begins, in a folder ``from-N`` whose first batch is a snapshot of everything through batch N. Only
+    the newest generation is ever listed or read. A writer deletes the outdated generations that it began itself; those
+    of earlier runs can be expired at any time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, folder, schema)
-        self.keys, self.order = keys, order
+        self.spark, self.folder, self.schema, self.keys, self.order = spark, folder, schema, keys, order
+        self._begun_here: set[str] = set()
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is stored, by itself or in a snapshot."""
+        start = self._snapshot_number()
+        return (start is not None and batch <= start) or self._generation(start).has(batch)
 
     def upsert(self, batch: int, versions: DataFrame) -> None:
         """Merge in a batch of versions. A version that is older than the stored one never shows."""
@@ -72,25 +88,31 @@ class KeyedTable(BatchTable):
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Like :meth:`upsert` for rows that are known to hold each key once, which saves a shuffle."""
-        super().append(batch, rows)
-        if len(self._live_folders(before=batch + 1)) > BATCHES_PER_SNAPSHOT:
-            self._write(f"snapshot-{batch}", newest(self.versions(before=batch + 1), self.keys, self.order))
+        if self.has(batch):
+            return
+        live = self._live()
+        stored = live.batches()
+        if len(stored) > BATCHES_PER_SNAPSHOT:
+            live = self._succeed(live, stored[-1])
+        self._note_if_new(live)
+        live.append(batch, rows)
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The stored versions that may still be current, or those of some batches since the last snapshot."""
+        return self._live().read(batches)
 
     def current(self) -> DataFrame:
         """The current row of every key."""
-        return newest(self.versions(), self.keys, self.order)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The stored versions that may still be current, optionally as they were ``before`` a batch."""
-        return self._read(self._live_folders(before))
+        return newest(self.read(), self.keys, self.order)
 
     def changes(self, batch: int) -> DataFrame:
-        """What a stored batch did: the rows it made current with ``sign`` 1, and those they replaced with -1.
+        """What the latest batch did: the rows it made current with ``sign`` 1, and those they replaced with -1.
 
-        ``is_new_key`` marks the rows that replaced nothing.
+        ``is_new_key`` marks the rows that replaced nothing. Only the stored pages near the batch's keys are read.
         """
-        arrived = self.read([batch])
-        earlier = join_lookup(self.versions(before=batch), arrived.select(*self.keys), self.keys, "semi")
+        live = self._live()
+        arrived = live.read([batch])
+        earlier = with_keys_of(live.read([number for number in live.batches() if number < batch]), arrived, self.keys)
         version = F.struct(*self.order, *[name for name in self.schema.names if name not in (*self.keys, *self.order)])
         was, now = F.col("was"), F.col("now")
         return (
@@ -104,19 +126,35 @@ class KeyedTable(BatchTable):
             .select(*self.keys, "version.*", "sign", was.isNull().alias("is_new_key"))
         )
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The newest snapshot and the batches after it."""
+    def _snapshot_number(self) -> int | None:
+        return newest_complete_number(self.spark, f"{self.folder}/from-")
+
+    def _generation(self, start: int | None) -> BatchTable:
+        name = "first" if start is None else f"from-{start}"
+        return BatchTable(self.spark, f"{self.folder}/{name}", self.schema, self.keys)
+
+    def _live(self) -> BatchTable:
+        return self._generation(self._snapshot_number())
 
-        def in_time(numbers: list[int]) -> list[int]:
-            return [number for number in numbers if before is None or number < before]
+    def _note_if_new(self, generation: BatchTable) -> None:
+        files, folder = hadoop_location(self.spark, generation.folder)
+        if not files.exists(folder):
+            self._begun_here.add(generation.folder)
 
-        snapshot = in_time(complete_numbers(self.spark, f"{self.folder}/snapshot-"))[-1:]
-        later = [batch for batch in in_time(self.batches()) if not snapshot or batch > snapshot[0]]
-        return [f"snapshot-{number}" for number in snapshot] + [f"batch-{batch}" for batch in later]
+    def _succeed(self, outdated: BatchTable, last_batch: int) -> BatchTable:
+        successor = self._generation(last_batch)
+        self._note_if_new(successor)
+        successor.replace(last_batch, newest(outdated.read().repartitionByRange(*self.keys), self.keys, self.order))
+        mark_complete(self.spark, successor.folder)
+        if outdated.folder in self._begun_here:
+            files, folder = hadoop_location(self.spark, outdated.folder)
+            files.delete(folder, True)
+            self._begun_here.remove(outdated.folder)
+        return successor
 
 
 class RunningTotals:
-    """Whole-number totals per key. A batch rewrites only the keys that it touches."""
+    """Whole-number totals per key. A batch reads and rewrites only the keys that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: StructType, measures: Sequence[str]):
         self.keys, self.measures = keys.names, measures
@@ -125,12 +163,12 @@ class RunningTotals:
 
     def add(self, batch: int, amounts: DataFrame) -> None:
         """Add rows of positive or negative ``amounts`` to their keys' totals, unless ``batch`` is in already."""
-        if batch in self.table.batches():
+        if self.table.has(batch):
             return
-        moves, stored = amounts.select(*self.keys, *self.measures), self.table.versions()
+        moves, stored = amounts.select(*self.keys, *self.measures), self.table.read()
         if not is_small(stored):
             moves = materialise(moves.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.measures]))
-            stored = join_lookup(stored, moves.select(*self.keys), self.keys, "semi")
+            stored = with_keys_of(stored, moves, self.keys)
         is_move = F.col("batch").isNull()
 
         def new_total(name: str) -> Column:
@@ -142,6 +180,7 @@ class RunningTotals:
             .agg(*map(new_total, self.measures), F.bool_or(is_move).alias("touched"))
         )
         self.table.append(batch, totals.where("touched").withColumn("batch", F.lit(batch).cast(ID)))
+        release(moves)
 
     def current(self) -> DataFrame:
         """The totals after the last complete batch."""

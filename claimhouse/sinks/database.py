@@ -93,8 +93,8 @@ class Database:
     def _commit(self, rows: DataFrame, staging: str, table: str, load_id: str | None) -> None:
         """Move the staged rows over. A first load is renamed instead, if the database can do so in a transaction."""
         with self._transaction() as connection:
-            abilities = connection.getMetaData()
-            if not self.has_table(table) and abilities.supportsDataDefinitionAndDataManipulationTransactions():
+            if not self.has_table(table) and self._has_transactional_ddl:
+                abilities = connection.getMetaData()
                 move = self._dialect.renameTable(*[self._identifier(name, abilities) for name in (staging, table)])
             else:
                 self._write(rows.limit(0), table, "ignore")
@@ -149,6 +149,11 @@ class Database:
         namespace[0] = schema or abilities.getConnection().getSchema()
         return jvm.org.apache.spark.sql.connector.catalog.Identifier.of(namespace, name)
 
+    @cached_property
+    def _has_transactional_ddl(self) -> bool:
+        with self._transaction() as connection:
+            return connection.getMetaData().supportsDataDefinitionAndDataManipulationTransactions()
+
     @cached_property
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from claimhouse.functions.amounts import total
 from claimhouse.functions.dates import month_label, readable_date
 from claimhouse.schema import BRONZE, NUMBER, TEXT, struct_of
-from claimhouse.storage import input_files
+from claimhouse.storage import glob_pattern, hadoop_location
 
 
 def store_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
@@ -45,15 +45,19 @@ class MonthlyBronze:
         """Replace ``months`` by their share of ``rows``, which may derive from this layer. No other file is touched.
 
         Spark writes all new files aside and swaps the months' folders in when the job commits. It leaves a month
-        alone if there is no row for it, so such a month is emptied afterwards.
+        alone if there is no row for it, so such a month is emptied afterwards; it shows by one old file surviving.
         """
-        old_files = set(input_files(self.read()))
+        witnesses = {}
+        for part in (f"{self.folder}/sale_month={month}" for month in months):
+            files, pattern = hadoop_location(self.spark, f"{glob_pattern(part)}/part-*")
+            if old_files := files.globStatus(pattern):
+                witnesses[part] = old_files[0].getPath()
         rows = rows.where(F.col("sale_month").isin(*months)).select(*self.SCHEMA.names)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy="sale_month")
-        left_alone = {path.split("/")[-2] for path in old_files.intersection(input_files(self.read()))}
-        for part in left_alone.intersection(f"sale_month={month}" for month in months):
-            rows.limit(0).drop("sale_month").write.parquet(f"{self.folder}/{part}", mode="overwrite")
+        for part, witness in witnesses.items():
+            if files.exists(witness):
+                rows.limit(0).drop("sale_month").write.parquet(part, mode="overwrite")
 
     def summary(self) -> DataFrame:
         """Per stored month, its rows, their claim total and the run that wrote them."""

@@ -65,7 +65,7 @@ class AggregateStream(StreamJob):
         return self.figures.current().drop("batch")
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        if batch in self.figures.batches():
+        if self.figures.has(batch):
             # Spark saves its state only as the rows are consumed, also when a batch is replayed.
             changed.write.format("noop").mode("append").save()
         else:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.schema import ID, TEXT, struct_of
-from claimhouse.sinks import batches, single_file
+from claimhouse.sinks import batches
 from claimhouse.sinks.batches import BatchTable, KeyedTable, RunningTotals
 from claimhouse.sinks.csv_export import publish_csv, write_csv
 from claimhouse.sinks.database import Database
 from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.sources.published import read_csv_file, read_csv_folder
 from tests.awkward import CITIES
-from tests.support import bag, frame, record
+from tests.support import bag, configured, frame, mounted, record, rows_scanned
 
 VERSION = struct_of(key=TEXT, version=ID)
 
@@ -38,9 +38,7 @@ def table_names(database):
     return sorted(name for (name,) in listing.collect())
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, single_file.SMALL_FILE_BYTES])
-def test_publishing_leaves_one_file_that_any_csv_reader_understands(spark, tmp_path, monkeypatch, small_file_bytes):
-    monkeypatch.setattr(single_file, "SMALL_FILE_BYTES", small_file_bytes)
+def test_publishing_leaves_one_file_that_any_csv_reader_understands(spark, tmp_path):
     folder = tmp_path / "export"
     write_csv(spark.range(5), str(folder))
     rows = spark.createDataFrame(enumerate(CITIES), "number long, city string")
@@ -52,6 +50,21 @@ def test_publishing_leaves_one_file_that_any_csv_reader_understands(spark, tmp_p
         assert list(csv.reader(file)) == [["number", "city"], *expected]
 
 
+def test_a_store_without_concat_gets_the_same_rows(spark, tmp_path):
+    for count in (3, 40):
+        file = publish_csv(spark.range(0, count, 1, 4), f"{mounted(spark, tmp_path)}/export", "numbers.csv")
+    assert [path.name for path in tmp_path.glob("*/[!.]*")] == ["numbers.csv"]
+    assert bag(read_csv_file(spark, file, struct_of(id=ID))) == bag(spark.range(40))
+
+
+def test_a_failed_publish_leaves_the_earlier_file_and_no_draft(spark, tmp_path):
+    publish_csv(spark.range(1), str(tmp_path / "export"), "numbers.csv")
+    with pytest.raises(Exception, match="stop"):
+        publish_csv(failing_midway(spark).coalesce(1), str(tmp_path / "export"), "numbers.csv")
+    assert [path.name for path in tmp_path.rglob("*")] == ["export", "numbers.csv"]
+    assert (tmp_path / "export" / "numbers.csv").read_text() == "id\n0\n"
+
+
 def test_no_rows_publish_as_a_header(spark, tmp_path):
     nothing = spark.range(5).where("id < 0")
     file = publish_csv(nothing, str(tmp_path / "export"), "empty.csv")
@@ -85,6 +98,14 @@ def test_a_load_is_added_once_wherever_it_stopped(spark, database):
     assert table_names(database) == ["CLAIMHOUSE_LOADS", "NUMBERS"]
 
 
+def test_a_first_load_into_a_database_that_cannot_roll_back_a_rename(spark, database, monkeypatch):
+    monkeypatch.setattr(Database, "_has_transactional_ddl", False)
+    monkeypatch.delattr(Database, "_identifier")
+    assert [database.append(spark.range(7), "Numbers", "first") for _ in range(2)] == [True, False]
+    assert bag(database.read("Numbers")) == bag(spark.range(7))
+    assert table_names(database) == ["CLAIMHOUSE_LOADS", "NUMBERS"]
+
+
 def test_rows_that_a_repeated_task_sent_twice_are_not_committed(spark, database, monkeypatch):
     write, doubled = Database._write, []
 
@@ -136,6 +157,27 @@ def test_a_keyed_table_shows_the_greatest_version_and_what_changed(spark, tmp_pa
     assert bag(table.changes(2)) == Counter([(None, 1, -1, False), (None, 2, 1, False), ("c", 1, 1, True)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_of_few_keys_reads_only_part_of_the_store(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), struct_of(key=ID, version=ID), ["key"], ["version"])
+    with configured(spark, {"parquet.page.row.count.limit": "500"}):
+        table.upsert(0, spark.range(100_000).selectExpr("id * 7919 % 100000 AS key", "0L AS version"))
+    table.upsert(1, spark.createDataFrame([(17, 1), (90_000, 1)], table.schema))
+    assert bag(table.changes(1), "key", "sign") == Counter([(17, -1), (17, 1), (90_000, -1), (90_000, 1)])
+    assert rows_scanned(table.changes(1)) < 10_000
+
+
+def test_the_folders_of_a_keyed_table_stay_few_and_another_runs_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), VERSION, ["key"], ["version"]) for _ in range(2))
+    earlier_run.append(0, spark.sql("SELECT 'first' AS key, 0L AS version"))
+    for batch in [*range(1, 10), 3]:
+        table.append(batch, spark.sql(f"SELECT '{batch % 2}' AS key, {batch}L AS version"))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "from-8"]
+    assert len(table.read().inputFiles()) == 2
+    assert bag(table.current()) == Counter([("first", 0), ("0", 8), ("1", 9)])
+
+
 def test_running_totals_rewrite_only_the_keys_of_a_batch(spark, tmp_path):
     totals = RunningTotals(spark, str(tmp_path), struct_of(key=TEXT), ["amount"])
     for batch, rows in [(0, [("a", 5), ("b", 1), (None, 2)]), (1, [("a", -2), (None, 1), (None, 1)]), (1, [("a", 9)])]:
