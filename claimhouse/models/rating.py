@@ -1,18 +1,16 @@
 """Multiplicative claim-frequency factors by the method of marginal totals (Bailey's minimum bias)."""
 
 import math
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.amounts import claim_count
 from claimhouse.functions.text import has_text
 from claimhouse.operators.records import by_dimension, once_per_record
-from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import DIMENSIONS
-from claimhouse.storage import materialise
+from claimhouse.storage import materialise, release
 
 FACTORS = dict(zip(DIMENSIONS, ("age_factor", "channel_factor", "city_factor")))
 
@@ -21,16 +19,13 @@ RELATIVE_TOLERANCE = 0.0005
 ABSOLUTE_TOLERANCE = 0.025
 MAX_SWEEPS = 10_000
 
-# A table of up to this many cells is balanced inside one task.
-SMALL_TABLE_CELLS = 100_000
 
-
-def fit_rate_factors(records: DataFrame, small_table_cells: int = SMALL_TABLE_CELLS) -> DataFrame:
+def fit_rate_factors(records: DataFrame) -> DataFrame:
     """Per combination of age group, channel and city: its records, claims, three factors and fitted claims.
 
     The factors are such that, for each single value, fitted and real claims agree. They are found by scaling one
-    dimension after another, on the table of combinations rather than on the records. Cities are free text, so
-    that table can be large; it is then balanced with joins.
+    dimension after another, on the table of combinations rather than on the records. Cities are free text, so that
+    table can be large; it stays on the cluster and is stored once per sweep over the three dimensions.
     """
     for dimension in DIMENSIONS:
         records = records.where(has_text(dimension))
@@ -40,51 +35,31 @@ def fit_rate_factors(records: DataFrame, small_table_cells: int = SMALL_TABLE_CE
         .agg(F.count("*").alias("record_count"), F.sum("claim_count").alias("claim_count"))
         .withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0)))
     )
-    balance = _balance_in_one_task if cells.count() <= small_table_cells else _balance_with_joins
-    return balance(cells).withColumn("fitted_claims", _fitted())
+    for _ in range(MAX_SWEEPS):
+        swept = materialise(reduce(_scaled, DIMENSIONS, cells))
+        release(cells)
+        cells = swept
+        if _is_balanced(cells):
+            return cells.withColumn("fitted_claims", _fitted())
+    raise RuntimeError(f"The rate factors did not balance in {MAX_SWEEPS} sweeps.")
 
 
 def _fitted() -> Column:
     return math.prod(map(F.col, FACTORS.values()), start=F.col("record_count"))
 
 
-def _balance_with_joins(cells: DataFrame) -> DataFrame:
-    """The cells stay as they are; each step stores only one dimension's table of factors."""
-    real, fitted = F.sum("claim_count"), F.sum(_fitted())
-    off_balance = F.abs(fitted - real) > F.greatest(RELATIVE_TOLERANCE * real, F.lit(ABSOLUTE_TOLERANCE))
-    tables: dict[str, DataFrame] = {}
-    for _ in range(MAX_SWEEPS):
-        for dimension, factor in FACTORS.items():
-            tables.pop(dimension, None)
-            figures = [F.zeroifnull(F.try_divide(real, fitted)).alias(factor), F.count("*").alias("cells")]
-            tables[dimension] = materialise(_with_factors(cells, tables).groupBy(dimension).agg(*figures))
-        rated = _with_factors(cells, tables)
-        values = by_dimension(rated, "record_count", "claim_count", *FACTORS.values())
-        if values.groupBy("dimension", "dimension_value").agg(off_balance.alias("off")).where("off").isEmpty():
-            return rated
-    raise RuntimeError(f"The rate factors did not balance in {MAX_SWEEPS} sweeps.")
-
-
-def _with_factors(cells: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    for dimension, table in tables.items():
-        joined = join_lookup(cells.drop(FACTORS[dimension]), table, [dimension], "left", rows_per_key="cells")
-        cells = joined.select(cells.columns)
-    return cells
+def _scaled(cells: DataFrame, dimension: str) -> DataFrame:
+    """The cells with one dimension's factors brought into balance.
 
+    Adaptive execution broadcasts the steps if they turn out to be few, and else splits the cells of a hot value.
+    """
+    step = F.zeroifnull(F.try_divide(F.sum("claim_count"), F.sum(_fitted()))).alias("step")
+    stepped = cells.join(cells.groupBy(dimension).agg(step), dimension, "left")
+    return stepped.withColumn(FACTORS[dimension], F.col(FACTORS[dimension]) * F.col("step")).select(cells.columns)
 
-def _balance_in_one_task(cells: DataFrame) -> DataFrame:
-    def balance(table: pd.DataFrame) -> pd.DataFrame:
-        values = {factor: pd.factorize(table[dimension])[0] for dimension, factor in FACTORS.items()}
-        real = {factor: np.bincount(value, table["claim_count"]) for factor, value in values.items()}
-        allowed = {factor: np.maximum(RELATIVE_TOLERANCE * sums, ABSOLUTE_TOLERANCE) for factor, sums in real.items()}
-        fitted = table["record_count"].to_numpy(float)
-        for _ in range(MAX_SWEEPS):
-            for factor, value in values.items():
-                sums = np.bincount(value, fitted)
-                step = np.divide(real[factor], sums, out=np.zeros_like(sums), where=sums > 0)[value]
-                table[factor], fitted = table[factor] * step, fitted * step
-            if all((abs(np.bincount(values[name], fitted) - real[name]) <= allowed[name]).all() for name in values):
-                return table
-        raise RuntimeError(f"The rate factors did not balance in {MAX_SWEEPS} sweeps.")
 
-    return cells.groupBy().applyInPandas(balance, cells.schema)
+def _is_balanced(cells: DataFrame) -> bool:
+    real, fitted = F.sum("claim_count"), F.sum(_fitted())
+    off_balance = F.abs(fitted - real) > F.greatest(RELATIVE_TOLERANCE * real, F.lit(ABSOLUTE_TOLERANCE))
+    values = by_dimension(cells, "record_count", "claim_count", *FACTORS.values())
+    return values.groupBy("dimension", "dimension_value").agg(off_balance.alias("off")).where("off").isEmpty()

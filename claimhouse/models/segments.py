@@ -1,97 +1,54 @@
 """Segments of customers who buy and claim alike, by k-means."""
 
-import numpy as np
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.amounts import claim_count, total
 from claimhouse.operators.records import once_per_record
-from claimhouse.storage import materialise
+from claimhouse.session import run_together
+from claimhouse.storage import materialise, release
 
 FIGURES = ("record_count", "premium_total", "claim_count")
-AXES = [f"{name}_axis" for name in FIGURES]
-
-# Start centres are chosen on a grid with this many steps per axis, so among at most 42^3 cells.
-GRID_STEPS = 40
-STARTS = 10
-
-# Passes over all customers end once fewer than this share of them changes segment.
-SETTLED_SHARE = 0.01
+STARTS = 4
 
 
 def segment_customers(records: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's number of records, premiums and claims, and a ``segment``, numbered from light to heavy buyers.
 
-    Distances are measured between the standardised logarithms of the three figures. K-means needs several starts
-    to find good centres; those are tried on a coarse grid of customer counts, and only the best is refined over
-    all customers.
+    Distances are measured between the standardised logarithms of the three figures. Customers with equal figures are
+    one weighted point. K-means can settle badly, so it runs from several starts side by side and the best is kept.
     """
     premium = F.col("sale.final_premium_amt")
     sales = once_per_record(records, "customer_code", F.when(premium > 0, premium).alias("premium"), claim_count())
     figures = sales.groupBy("customer_code").agg(F.count("*"), total("premium"), total("claim_count"))
     customers = materialise(figures.toDF("customer_code", *FIGURES).dropna(subset="customer_code"))
-    points, grid = _standardised(customers)
-    cells = _grid_cells(points, grid)
-    if not cells.size:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    centres = _refined(points, _best_start(cells, segments, np.random.default_rng(seed)))
-    return points.select(*customers.columns, _nearest(centres[np.argsort(centres.sum(axis=1))]).alias("segment"))
+    position = _standardised(customers)
+    points = materialise(customers.groupBy(*FIGURES).count().select(position.alias("features"), "count"))
+    means = KMeans(k=segments, weightCol="count", initSteps=4, maxIter=100, tol=0.005)
+    starts = [means.copy({means.seed: seed + start}) for start in range(STARTS)]
+    best = min(run_together(records.sparkSession, [partial(start.fit, points) for start in starts]), key=_shortcomings)
+    release(points)
+
+    weights = [centre.sum() for centre in best.clusterCenters()]
+    by_weight = sorted(range(len(weights)), key=weights.__getitem__)
+    segment = (F.array_position(F.lit(by_weight), F.col("prediction")) - 1).cast("int")
+    assigned = best.transform(customers.withColumn("features", position))
+    return assigned.select(*customers.columns, segment.alias("segment"))
 
 
-def _standardised(customers: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The customers with their coordinates, and per axis the grid step that a customer falls in."""
+def _standardised(customers: DataFrame) -> Column:
     logs = [F.log1p(name) for name in FIGURES]
     summaries = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for log in logs])
-    axes, grid = {}, []
-    for axis, log, (mean, deviation, span) in zip(AXES, logs, summaries.first()):
-        axes[axis] = (log - mean) / deviation if span else F.lit(0.0)
-        grid.append(F.floor(log * GRID_STEPS / (span or 1)))
-    return customers.withColumns(axes), grid
-
-
-def _grid_cells(points: DataFrame, grid: list[Column]) -> np.ndarray:
-    """Per occupied cell, in a fixed order, its mean coordinates followed by its number of customers."""
-    cells = points.groupBy(F.array(*grid)).agg(F.array(*map(F.avg, AXES), F.count("*")))
-    return np.array([summary for _, summary in sorted(cells.collect())])
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*[sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, row)) for row in centres.tolist()])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all customers, until nearly everyone is closest to the mean of their own segment."""
-    while True:
-        assigned = points.withColumn("segment", _nearest(centres))
-        means = centres.copy()
-        for segment, *mean in assigned.groupBy("segment").avg(*AXES).collect():
-            means[segment] = mean
-        if assigned.agg(F.avg((F.col("segment") != _nearest(means)).cast("int"))).first()[0] < SETTLED_SHARE:
-            return centres
-        centres = means
-
-
-def _best_start(cells: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
-    """The best centres that STARTS runs of weighted k-means++ find for the grid cells."""
-    spots, weights = cells[:, :-1], cells[:, -1]
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((spots[:, None] - centres) ** 2).sum(axis=2)
-
-    def cost(centres: np.ndarray) -> float:
-        return weights @ distances(centres).min(axis=1)
+    axes = [(log - mean) / spread if span else F.lit(0.0) for log, (mean, spread, span) in zip(logs, summaries.first())]
+    return array_to_vector(F.array(*axes))
 
-    def one_start() -> np.ndarray:
-        centres, odds = spots[:0], weights
-        while len(centres) < segments and odds.any():
-            centres = np.vstack([centres, spots[random.choice(len(spots), p=odds / odds.sum())]])
-            odds = weights * distances(centres).min(axis=1)
-        before = np.inf
-        while (now := cost(centres)) < before:
-            before, nearest = now, distances(centres).argmin(axis=1)
-            for segment in np.unique(nearest):
-                centres[segment] = np.average(spots[nearest == segment], axis=0, weights=weights[nearest == segment])
-        return centres
 
-    return min((one_start() for _ in range(STARTS)), key=cost)
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """Sorts first the model that uses the most segments, and of those the one with the least squared distances."""
+    return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost

@@ -62,7 +62,8 @@ def test_rate_factors_balance(spark, sample_dir):
     assert_balanced(queries.claim_rate_factors(spark, sample_dir).toPandas())
 
 
-def test_rate_factors_balance_when_their_table_is_too_large_for_one_task(spark):
+@pytest.mark.usefixtures("as_if_large")
+def test_rate_factors_balance_without_broadcasts_and_with_a_claimless_city(spark):
     random = Random(3)
     cells = [(age, channel, city) for age in "ab" for channel in "cd" for city in "efg"] + [("a", "c", "claimless")]
     records = [
@@ -71,7 +72,7 @@ def test_rate_factors_balance_when_their_table_is_too_large_for_one_task(spark):
         for sale in range(random.randint(8, 10))
         for claims in [0 if city == "claimless" else random.randrange(4)]
     ]
-    assert_balanced(fit_rate_factors(frame(spark, records), small_table_cells=0).toPandas())
+    assert_balanced(fit_rate_factors(frame(spark, records)).toPandas())
 
 
 def test_claim_propensity_ranks_later_sales_and_is_calibrated(spark, large_dir):
@@ -115,6 +116,13 @@ def test_segments_are_tight_and_settled(spark, request, tables):
     assert ((points - means[segment]) ** 2).sum() <= 0.42 * (points**2).sum()
 
 
+def test_one_outlier_does_not_squeeze_the_other_customers_into_too_few_segments(spark):
+    premiums = [0, *range(10_000, 10_150)]
+    records = [record(customer_code=code, final_premium_amt=premium) for code, premium in enumerate(premiums)]
+    segments = [row.segment for row in sorted(segment_customers(frame(spark, records)).collect())]
+    assert segments == sorted(segments) and set(segments) == {0, 1, 2, 3, 4} and segments.count(0) == 1
+
+
 def test_equal_customers_share_a_segment_even_if_there_are_too_few_kinds(spark):
     records = [record(customer_code=code, claims=(code % 2) * [1]) for code in range(10)]
     assert bag(segment_customers(frame(spark, records)), "claim_count", "segment") == {(0, 0): 5, (1, 1): 5}
