@@ -1,6 +1,6 @@
 """Checks on the feed: how promptly it delivers, and what its corrections do to figures that were already reported."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.amounts import claim_total, total
@@ -15,8 +15,9 @@ def delivery_health(feed: DataFrame, grace_days: int = 3) -> DataFrame:
     """Per day of arrival: the deliveries, how many were resends, and how many brought a version late or out of order.
 
     A version is a record with its change time, and any delivery of it but the first is a resend. It is late if it
-    first arrives more than ``grace_days`` calendar days after the change, and overtaken if the sale's newest version
-    was there before it. Deliveries are counted per version and day first, so no window spans more than the calendar.
+    first arrives more than ``grace_days`` calendar days after the change, and overtaken if any newer version of the
+    sale was there before it, so later deliveries never change a past day. Deliveries are counted per version and day
+    first, so no window spans more than the calendar.
     """
     day, received, changed = F.col("received_day"), F.col("received_at"), F.col("changed_at")
     deliveries = feed.select("sale.sale_id", changed, received, *fingerprint(RECORD))
@@ -25,24 +26,40 @@ def delivery_health(feed: DataFrame, grace_days: int = 3) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), F.min(received).alias("received_at"))
         .withColumn("is_first", day == F.min(day).over(Window.partitionBy(changed, *FINGERPRINT)))
     )
-    # Of several deliveries of the newest change, the one that took the least time sorts last.
-    latest = F.max(F.struct(changed, changed - received, received)).alias("latest")
-    sales = feed.groupBy("sale.sale_id").agg(latest, F.count("*").alias("rows"))
     is_first, delay = F.col("is_first"), F.datediff(day, changed.cast("date"))
-    overtaken = (changed < F.col("latest.changed_at")) & (received > F.col("latest.received_at"))
+    overtaken = F.col("sale_id").isNotNull() & changed.isNotNull() & (F.col("newer_since") < received)
     return (
-        join_lookup(sent, sales, ["sale_id"], rows_per_key="rows")
+        join_lookup(sent, _arrivals_of_newer(feed), ["sale_id", "changed_at"], rows_per_key="rows")
         .groupBy(day)
         .agg(
             F.sum("deliveries").alias("deliveries"),
             (F.sum("deliveries") - F.count_if(is_first)).alias("resends"),
             F.count_if(is_first & (delay > grace_days)).alias("late_versions"),
-            F.count_if(is_first & overtaken & F.col("sale_id").isNotNull()).alias("overtaken_versions"),
+            F.count_if(is_first & overtaken).alias("overtaken_versions"),
             F.max(F.when(is_first, delay)).alias("longest_delay_days"),
         )
     )
 
 
+def _arrivals_of_newer(feed: DataFrame) -> DataFrame:
+    """Per sale and change time: its ``rows``, and ``newer_since``, when the first later change of that sale arrived.
+
+    The running minimum is taken within each day of change and then across days, so a hot sale is spread over tasks.
+    """
+    changes = feed.groupBy("sale.sale_id", "changed_at", F.col("changed_at").cast("date").alias("day")).agg(
+        F.min("received_at").alias("arrival"), F.count("*").alias("rows")
+    )
+
+    def among_later(order: str, *group: str) -> Column:
+        later = Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min("arrival").over(later)
+
+    days = changes.groupBy("sale_id", "day").agg(F.min("arrival").alias("arrival"))
+    later_days = days.select("sale_id", "day", among_later("day", "sale_id").alias("on_later_days"))
+    newer_since = F.least(among_later("changed_at", "sale_id", "day"), "on_later_days").alias("newer_since")
+    return changes.join(later_days, ["sale_id", "day"], "left").select("sale_id", "changed_at", "rows", newer_since)
+
+
 def restatements(records: DataFrame, feed: DataFrame) -> DataFrame:
     """Per month of sale, what merging the feed into the records would change.
 

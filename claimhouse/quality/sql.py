@@ -157,10 +157,9 @@ DELIVERIES_PER_DAY = f"""
 WITH judged AS (
     SELECT received_at::DATE AS received_day, (received_day - changed_at::DATE)::INTEGER AS delay,
         row_number() OVER (PARTITION BY changed_at, {", ".join(RECORD.names)} ORDER BY received_at) = 1 AS is_first,
-        sale.sale_id IS NOT NULL AND changed_at < first(changed_at) OVER newest_first
-            AND received_at > first(received_at) OVER newest_first AS overtaken
-    FROM policy_feed
-    WINDOW newest_first AS (PARTITION BY sale.sale_id ORDER BY changed_at DESC NULLS LAST, received_at))
+        EXISTS (FROM policy_feed newer WHERE newer.sale.sale_id = own.sale.sale_id
+            AND newer.changed_at > own.changed_at AND newer.received_at < own.received_at) AS overtaken
+    FROM policy_feed own)
 SELECT received_day, count(*) AS deliveries, count(*) FILTER (NOT is_first) AS resends,
     count(*) FILTER (is_first AND delay > 3) AS late_versions,
     count(*) FILTER (is_first AND overtaken) AS overtaken_versions, max(delay) FILTER (is_first) AS longest_delay_days

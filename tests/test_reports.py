@@ -57,6 +57,17 @@ def test_a_resend_is_not_late_but_an_old_version_is(spark):
     assert bag(delivery_health(frame(spark, feed, "policy_feed"))) == Counter(expected)
 
 
+def test_a_later_version_does_not_change_an_earlier_day(spark):
+    feed = [
+        delivery(1, received="2024-01-10", changed="2024-01-09T12:00"),
+        delivery(2, received="2024-01-11", changed="2024-01-09T08:00"),
+        delivery(3, received="2024-01-11", changed="2024-01-08"),
+        delivery(4, received="2024-01-12", changed="2024-01-12"),
+    ]
+    health = delivery_health(frame(spark, feed, "policy_feed"))
+    assert {row.received_day.day: row.overtaken_versions for row in health.collect()} == {10: 0, 11: 2, 12: 0}
+
+
 def test_a_corrected_date_restates_two_months(spark):
     records = frame(spark, [record(), record(), record(sale_id=2, sale_date="2023-01-01")])
     feed = [delivery(1, sale_date="2023-04-01", claims=[10, 5]), delivery(2, sale_id=3, sale_date="2024-01-01")]
