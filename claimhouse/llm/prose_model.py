@@ -21,15 +21,21 @@ NEWTON_STEPS = 25
 
 
 class ProseModel(NamedTuple):
-    """The regression's coefficients, and the log-odds of good documents among those that it was fitted on."""
+    """Each feature's coefficient and range in training, and the log-odds of good documents in that training."""
 
     coefficients: list[float]
+    ranges: list[tuple[float, float]]
     intercept: float
     prior_log_odds: float
 
     def log_odds(self, features: Column) -> Column:
-        """The log-odds that a document with these :func:`shape_features` is good."""
-        return sum((features[place] * value for place, value in enumerate(self.coefficients)), F.lit(self.intercept))
+        """The log-odds that a document with these :func:`shape_features` is good.
+
+        A feature counts only as far as training has seen it go, so that sheer length, say, cannot decide alone.
+        """
+        limits = enumerate(self.ranges)
+        seen = [F.least(F.greatest(features[place], F.lit(low)), F.lit(high)) for place, (low, high) in limits]
+        return sum((value * weight for value, weight in zip(seen, self.coefficients)), F.lit(self.intercept))
 
 
 def shape_features(text: Column) -> Column:
@@ -40,7 +46,7 @@ def shape_features(text: Column) -> Column:
 def fit_prose_model(sample: pa.Table, ridge: float = 1.0) -> ProseModel:
     """Fit a boolean ``label`` on ``features`` by Newton's method. Without examples, every text has even odds."""
     if not len(sample):
-        return ProseModel([0.0] * FEATURES, 0.0, 0.0)
+        return ProseModel([], [], 0.0, 0.0)
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).astype(float)
     labels = sample["label"].to_numpy().astype(float)
     centre, spread = features.mean(axis=0), features.std(axis=0) + 0.01
@@ -52,7 +58,8 @@ def fit_prose_model(sample: pa.Table, ridge: float = 1.0) -> ProseModel:
         weights -= np.linalg.solve(curvature, design.T @ (predicted - labels) + ridge * weights)
     coefficients = weights[:-1] / spread
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    return ProseModel(coefficients.tolist(), float(weights[-1] - coefficients @ centre), float(prior))
+    ranges = list(zip(features.min(axis=0).tolist(), features.max(axis=0).tolist()))
+    return ProseModel(coefficients.tolist(), ranges, float(weights[-1] - coefficients @ centre), float(prior))
 
 
 def _describe(texts: pa.Array) -> pa.ListArray:

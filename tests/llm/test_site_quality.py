@@ -63,7 +63,7 @@ def test_odd_texts_repeated_and_missing_ids_and_clashing_columns(spark):
     good = [" ".join(prose(seed, 80)) for seed in range(20)]
     junk = ["### ".join(prose(seed, 80)) for seed in range(20)]
     labels = [(number, int(number < 20), None) for number in range(40)] + [(0, None, None), (None, 0, 0), (1, 0, 0)]
-    clean = [*enumerate(good), (0, good[0]), (None, good[1]), (50, " ".join(prose(0, 200_000, 10**9)))]
+    clean = [*enumerate(good), (0, good[0]), (None, good[1]), (50, " ".join(prose(0, 200_000)))]
     rows = [*clean, *enumerate(junk, 20), (None, junk[0]), (50, junk[1])]
     schema = "doc_id long, text string, lang string, source string, score string, version string"
     docs = table(spark, [(*row, None, None, "s", "v") for row in rows], schema)
