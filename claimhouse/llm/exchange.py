@@ -2,6 +2,8 @@
 
 Some operators make one record for every word of the corpus. As Spark rows, each would cost more in framing and
 conversion than it holds. So a task packs its records into one row per destination, and Spark shuffles those rows.
+With very many destinations that would leave a record or two in each row, so the records then travel in several hops,
+each of which narrows down their destination by a bounded factor.
 
 Operators that merge records within a task route them by what else that task has seen. Their input must come in a
 fixed order, from files or through :func:`in_fixed_order`, so that a task that is run again sends the same blocks.
@@ -9,10 +11,12 @@ fixed order, from files or through :func:`in_fixed_order`, so that a task that i
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ from claimhouse.storage import materialise
 
 Batches = Iterator[pa.RecordBatch]
 
+# A block on its way has the final bucket of each of its records in ``onward``.
+BLOCKS = "bucket int, block binary, onward binary"
+MAX_FAN_OUT = 4096
+
 
 def in_fixed_order(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of the documents that have an id, sorted within each partition."""
@@ -34,26 +42,28 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of records a task should hold: as many as the session lets a task read from files."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def bucket_count(spark: SparkSession, total: float, per_bucket: int) -> int:
     """Enough buckets to keep each near ``per_bucket``, and no fewer than the session's shuffle partitions."""
     return max(math.ceil(total / per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def exchange(rows: DataFrame, send: Callable[[Batches], Batches], buckets: int) -> DataFrame:
     """Run ``send``, which yields the output of :func:`pack`, and gather each bucket in a partition of its own."""
-    return rows.mapInArrow(send, "bucket int, block binary").repartitionById(buckets, "bucket").select("block")
+    for hop in (send, *[partial(_relay, buckets, width) for width in _hop_widths(buckets)[1:]]):
+        rows = rows.mapInArrow(hop, BLOCKS).repartitionById(buckets, "bucket")
+    return rows.select("block")
 
 
 def pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that gets records. Records with equal 64-bit ``hashes`` share a bucket."""
-    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts, lengths = runs(bucket[order])
-    octets = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
-    compressor = zstandard.ZstdCompressor(level=1)
-    # All first bytes come first, then all second bytes, so that the idle bytes of small numbers compress away.
-    blocks = [compressor.compress(octets[start:end].T.tobytes()) for start, end in zip(starts, starts + lengths)]
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
+    """The records as blocks. Those with equal 64-bit ``hashes`` will arrive in the same bucket."""
+    octets = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize)
+    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.uint32)
+    return _blocks(octets, bucket, buckets, _hop_widths(buckets)[0])
 
 
 def unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype, limit: float = math.inf) -> Iterator[np.ndarray]:
@@ -74,3 +84,36 @@ def settle(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared scratch folder, and free the executors' disks of the shuffles that made them."""
     with unless_configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialise(rows)
+
+
+def _hop_widths(buckets: int) -> list[int]:
+    """To within how many buckets each hop brings a record. The last is exact."""
+    widths = [1]
+    while buckets > widths[0] * MAX_FAN_OUT:
+        widths.insert(0, widths[0] * min(math.ceil(buckets / widths[0] / MAX_FAN_OUT), MAX_FAN_OUT))
+    return widths
+
+
+def _blocks(octets: np.ndarray, bucket: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
+    """One row for each range of ``width`` buckets that gets records. Tasks pick different relays within a range."""
+    ranges = (bucket // width).astype(np.uint16)
+    order = np.argsort(ranges, kind="stable")
+    starts, lengths = runs(ranges[order])
+    octets, bucket = octets.take(order, axis=0), bucket[order]
+    parts = [slice(start, start + length) for start, length in zip(starts, lengths)]
+    compressor = zstandard.ZstdCompressor(level=1)
+    # All first bytes come first, then all second bytes, so that the idle bytes of small numbers compress away.
+    blocks = pa.array([compressor.compress(octets[part].T.tobytes()) for part in parts], pa.binary())
+    onward = pa.array([bucket[part].tobytes() if width > 1 else None for part in parts], pa.binary())
+    first = (bucket[starts] // width * width).astype(np.int32)
+    relay = TaskContext.get().partitionId() % np.minimum(width, buckets - first)
+    return pa.record_batch({"bucket": first + relay, "block": blocks, "onward": onward})
+
+
+def _relay(buckets: int, width: int, batches: Batches) -> Batches:
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in batches:
+        onward = [np.frombuffer(ids, np.uint32) for ids in batch["onward"].to_pylist()]
+        planes = (np.frombuffer(decompressor.decompress(block), np.uint8) for block in batch["block"].to_pylist())
+        octets = np.concatenate([block.reshape(-1, len(ids)).T for block, ids in zip(planes, onward)])
+        yield _blocks(octets, np.concatenate(onward), buckets, width)

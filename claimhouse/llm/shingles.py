@@ -12,7 +12,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from claimhouse.llm.arrays import bounds_of, gram_hashes, mix, portions, records_of, runs
-from claimhouse.llm.exchange import Batches, bucket_count, exchange, in_fixed_order, pack, text_bytes, unpack
+from claimhouse.llm.exchange import (
+    Batches,
+    bucket_count,
+    exchange,
+    in_fixed_order,
+    pack,
+    task_bytes,
+    text_bytes,
+    unpack,
+)
 from claimhouse.llm.signatures import PrefixScheme
 from claimhouse.llm.words import Words, chunks
 
@@ -23,7 +32,7 @@ ROW_BITS = CHUNK_BITS = 20
 ASKS, WAITS, DOCUMENT = range(3)
 
 CHUNK_BYTES = 2 << 20
-BUCKET_BYTES = 6 << 20
+ENTRY_BYTES_PER_TEXT_BYTE = 3
 SHINGLES_SIGNED_AT_ONCE = 100_000
 
 
@@ -33,7 +42,8 @@ def signed_sets(docs: DataFrame, shingle_words: int, scheme: PrefixScheme) -> Da
     The prefix lists signatures, each with its ``reach``. Both arrays are empty for a document with so many shingles
     of its own that it can be similar to no other.
     """
-    buckets = bucket_count(docs.sparkSession, text_bytes(docs), BUCKET_BYTES)
+    spark = docs.sparkSession
+    buckets = bucket_count(spark, text_bytes(docs) * ENTRY_BYTES_PER_TEXT_BYTE, task_bytes(spark))
 
     def ask(batches: Batches) -> Batches:
         partition = TaskContext.get().partitionId()

@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import gram_hashes, mix, records_of, runs
-from claimhouse.llm.exchange import Batches, bucket_count, exchange, in_fixed_order, pack, settle, text_bytes, unpack
+from claimhouse.llm.exchange import (
+    Batches,
+    bucket_count,
+    exchange,
+    in_fixed_order,
+    pack,
+    settle,
+    task_bytes,
+    text_bytes,
+    unpack,
+)
 from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.spans import SPAN, merged_spans, pack_spans
 from claimhouse.llm.suffix_trees import repeats_in
@@ -20,15 +30,16 @@ from claimhouse.storage import release
 
 STRETCH = np.dtype([("anchor", "<u8"), ("span", SPAN), ("shared", "?")], align=True)
 SIEVE_CHUNK_BYTES = 3 << 20
-SIEVE_BUCKET_BYTES = 24 << 20
+STRETCH_BYTES_PER_TEXT_BYTE = 0.7
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = 400_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int | None = None) -> DataFrame:
     """For each document with repeats: ``doc_id``, ``version`` (a hash of its text) and the repeated ``spans``.
 
     A word is repeated if it lies in ``min_words`` consecutive words that also start in a document with a smaller id,
     or earlier in its own. Words compare exactly; the white space between them does not count. Spans are maximal and
-    count words from 0. ``group_size`` is the number of suffixes whose subtrees one task builds; it changes no result.
+    count words from 0. ``group_size``, the number of suffixes whose subtrees one task builds, changes no result; by
+    default they take as much memory as a partition of input files.
     """
     suspects = _sieve(docs, min_words)
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
@@ -39,7 +50,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = 400_0
     return spans
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 400_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int | None = None) -> DataFrame:
     """Every row of ``docs`` with its :func:`repeated_spans` cut out of ``text``, and ``n_removed``, the words cut.
 
     A text without repeats is returned byte for byte, and so is a null or empty one; a text that is all repeats
@@ -62,7 +73,8 @@ def _sieve(docs: DataFrame, window: int) -> DataFrame:
     neighbouring windows mostly share one, so a single record speaks for a stretch of them. If an anchor occurs only
     once, so does every window of its stretch.
     """
-    buckets = bucket_count(docs.sparkSession, text_bytes(docs), SIEVE_BUCKET_BYTES)
+    spark = docs.sparkSession
+    buckets = bucket_count(spark, text_bytes(docs) * STRETCH_BYTES_PER_TEXT_BYTE, task_bytes(spark))
 
     def send_stretches(batches: Batches) -> Batches:
         for chunk in chunks(batches, SIEVE_CHUNK_BYTES):

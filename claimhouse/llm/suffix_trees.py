@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import gram_hashes, is_among, mix, records_of, runs
-from claimhouse.llm.exchange import Batches, bucket_count, exchange, pack, unpack
+from claimhouse.llm.exchange import Batches, bucket_count, exchange, pack, task_bytes, unpack
 from claimhouse.llm.spans import SPAN, merged_spans, pack_spans
 from claimhouse.llm.words import Words, chunks
 
@@ -26,7 +26,7 @@ PREFIXES_PER_GROUP = 4
 MAX_CROWDED_PREFIXES = 1 << 22
 
 
-def repeats_in(passages: DataFrame, depth: int, group_size: int) -> DataFrame:
+def repeats_in(passages: DataFrame, depth: int, group_size: int | None = None) -> DataFrame:
     """The maximal spans of words that lie on a path of ``depth`` words which an earlier suffix also takes.
 
     ``passages`` is a stored table of ``doc_id``, ``version``, ``text`` and that text's ``start`` and ``end`` among
@@ -34,10 +34,11 @@ def repeats_in(passages: DataFrame, depth: int, group_size: int) -> DataFrame:
     """
     spark = passages.sparkSession
     total = passages.select(F.sum(F.col("end") - F.col("start") - depth + 1)).first()[0] or 0
-    groups = bucket_count(spark, total, group_size)
     depths = path_depths(depth)
-    crowded = spark.sparkContext.broadcast(crowded_prefixes(passages, depths, total, group_size / PREFIXES_PER_GROUP))
     layout = np.dtype([("span", SPAN), ("path", "<u4", len(depths) + 1), ("repeats", "?")], align=True)
+    group_size = group_size or task_bytes(spark) // layout.itemsize
+    groups = bucket_count(spark, total, group_size)
+    crowded = spark.sparkContext.broadcast(crowded_prefixes(passages, depths, total, group_size / PREFIXES_PER_GROUP))
 
     def send_suffixes(batches: Batches) -> Batches:
         for chunk in chunks(batches):
