@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimhouse.quality.drift import stability_by_month
 from claimhouse.quality.feed import delivery_health, restatements
 from claimhouse.quality.inbound import audit_fields, audit_files, ingest_lines, unknown_fields
 from claimhouse.quality.layers import reconcile_layers
@@ -94,3 +95,8 @@ def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of sale, how merging the feed would change the reported sales, premiums and claims."""
     return restatements(read_records(spark, data_dir), read_feed(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of arrival, how far customers, premiums and claims have shifted from the records."""
+    return stability_by_month(read_records(spark, data_dir), read_feed(spark, data_dir))

@@ -179,3 +179,28 @@ SELECT {sql.month_of(sql.SALE_DAY)} AS sale_month, count(*) FILTER (sign < 0) AS
     {sql.total("sign * sale.final_premium_amt::BIGINT")} AS premium_change,
     {sql.total("sign * list_sum(claims)")} AS claim_change
 FROM moves GROUP BY 1"""
+
+STABILITY_INDEXES = """
+WITH sides AS (
+    SELECT strftime(received_at, '%Y-%m') AS side, * FROM policy_feed
+    UNION ALL BY NAME SELECT 'history' AS side, * FROM policy_records),
+amounts AS (
+    SELECT side, 'final_premium_amt' AS field, sale.final_premium_amt AS amount FROM sides
+    UNION ALL SELECT side, 'claim_amount', unnest(claims) FROM sides),
+cuts AS (
+    SELECT field, [ascending[(i * len(ascending) + 9) // 10] FOR i IN range(1, 10)] AS cuts
+    FROM (SELECT field, list(amount ORDER BY amount) AS ascending FROM amounts
+        WHERE side = 'history' AND amount IS NOT NULL GROUP BY 1)),
+buckets AS (
+    SELECT side, field, if(amount IS NULL, NULL, coalesce(len([c FOR c IN cuts IF c < amount]), 0)::VARCHAR) AS bucket
+    FROM amounts LEFT JOIN cuts USING (field)
+    UNION ALL SELECT side, unnest(['age_group', 'acquisition_channel', 'city']),
+        unnest([age_group, acquisition_channel, city]) FROM sides),
+sizes AS (SELECT side, field, count(*) AS value_count FROM buckets GROUP BY ALL),
+shares AS (
+    SELECT m.side, field, m.value_count, greatest(count(*) FILTER (b.side = m.side) / m.value_count, 0.0001) AS a,
+        greatest(count(*) FILTER (b.side = 'history') / any_value(h.value_count), 0.0001) AS b
+    FROM sizes m JOIN buckets b USING (field) LEFT JOIN (FROM sizes WHERE side = 'history') h USING (field)
+    WHERE m.side <> 'history' GROUP BY m.side, field, m.value_count, bucket)
+SELECT side AS arrival_month, field, value_count, sum((a - b) * ln(a / b)) AS stability_index
+FROM shares GROUP BY ALL"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimhouse.reports import claims, customers, estimates, revenue
+from claimhouse.reports import claims, cover, customers, estimates, revenue
 from claimhouse.settings import query_settings
-from claimhouse.sources.tables import read_records
+from claimhouse.sources.tables import read_records, read_table
 
 
 def distinct_customer_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,11 @@ def earned_premium_by_month(spark: SparkSession, data_dir: str, term_days: int =
     return revenue.earned_premiums(read_records(spark, data_dir), term_days)
 
 
+def cover_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day: the sales in force, their sum insured, and the customers who are covered, gained and lost."""
+    return cover.book_in_force(read_records(spark, data_dir), read_table(spark, data_dir, "sale_covers"))
+
+
 def policy_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's claims compared with the premiums it earned."""
     return claims.loss_ratios(read_records(spark, data_dir))

@@ -160,3 +160,24 @@ WITH candidates AS (
 SELECT acquisition_channel, (row_number() OVER (PARTITION BY acquisition_channel ORDER BY draw))::INTEGER AS place,
     sale_id, claim_no, claim_amount, draw
 FROM candidates WHERE draw IS NOT NULL QUALIFY place <= 50"""
+
+DAILY_BOOK_IN_FORCE = f"""
+WITH periods AS (
+    SELECT customer_code, base_coverage_amt, sale_day, coalesce(
+        (SELECT min(cover_end) FROM sale_covers c WHERE c.sale_id = s.sale.sale_id AND cover_end >= sale_day),
+        sale_day + 364) AS last_day
+    FROM {sql.DATED_SALES} s WHERE sale_day IS NOT NULL),
+days AS (SELECT *, sale_day + unnest(range(last_day - sale_day + 1))::INTEGER AS cover_day FROM periods),
+book AS (SELECT cover_day, count(*) AS records, sum(base_coverage_amt) AS insured FROM days GROUP BY 1),
+covered AS (SELECT DISTINCT customer_code, cover_day FROM days WHERE customer_code IS NOT NULL),
+people AS (
+    SELECT cover_day, count(today) AS held, count(*) FILTER (yesterday IS NULL) AS gained,
+        count(*) FILTER (today IS NULL) AS lost
+    FROM (SELECT *, true AS today FROM covered)
+    FULL JOIN (SELECT customer_code, cover_day + 1 AS cover_day, true AS yesterday FROM covered)
+        USING (customer_code, cover_day)
+    GROUP BY 1),
+calendar AS (SELECT min(sale_day) + unnest(range(max(last_day) - min(sale_day) + 2))::INTEGER AS cover_day FROM periods)
+SELECT cover_day, coalesce(records, 0) AS records_in_force, coalesce(insured, 0)::BIGINT AS sum_insured,
+    coalesce(held, 0) AS customers, coalesce(gained, 0) AS customers_gained, coalesce(lost, 0) AS customers_lost
+FROM calendar LEFT JOIN book USING (cover_day) LEFT JOIN people USING (cover_day)"""

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from claimhouse.schema import DELIVERY, ID, MOMENT, RECORD, TEXT, struct_of
 from claimhouse.sizes import spread_if_small
@@ -15,6 +15,7 @@ TABLES = {
     "policy_lines": struct_of(line_id=ID, received_at=MOMENT, body=TEXT),
     "policy_files": struct_of(file_name=TEXT, landed_at=MOMENT, content=TEXT),
     "erasure_requests": struct_of(request_id=ID, requested_at=MOMENT, pan_number=TEXT, aadhaar_number=TEXT),
+    "sale_covers": struct_of(sale_id=ID, cover_end=DateType()),
 }
 
 

@@ -1,7 +1,7 @@
 """Small tables that are dense with nulls, ties, extremes and broken JSON. All of it is made up for the tests."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 INT_MAX = 2**31 - 1
@@ -98,7 +98,7 @@ ODD_JSON = [
 
 
 def awkward_tables(seed=7):
-    """Rows for all five tables, by table name."""
+    """Rows for all tables, by table name."""
     random = Random(seed)
     records = [_record(random) for _ in range(260)]
     records += random.choices(records, k=30) + 60 * [records[0] | {"claims": [5, 5]}] + [{}, {}]
@@ -132,6 +132,10 @@ def awkward_tables(seed=7):
         "erasure_requests": [
             {"request_id": number, "requested_at": _moment(random), **_identifiers(random)} for number in range(25)
         ],
+        "sale_covers": [
+            {"sale_id": random.choice([None, 0, -5, *range(2**40, 2**40 + 60)]), "cover_end": end}
+            for end in 20 * [None, date(2013, 3, 5), date(2023, 3, 4), date(2023, 3, 5), date(2024, 2, 29)]
+        ],
     }
 
 
