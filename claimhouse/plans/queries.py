@@ -14,15 +14,18 @@ from claimhouse.plans.erasure import erase
 from claimhouse.plans.etl import run_etl
 from claimhouse.plans.file_ledger import IncrementalBronze
 from claimhouse.plans.layers import SavedBronze, run_bronze, run_claim_policy, run_distribution, run_silver
-from claimhouse.plans.loads import FEED_TABLE, load_feed, load_summary, monthly_loads
+from claimhouse.plans.loads import FEED_TABLE, load_feed, load_summary, monthly_loads, run_tables, run_totals
 from claimhouse.plans.outputs import BRONZE_ROWS, CLAIM_POLICY
+from claimhouse.plans.star import StarSchema
 from claimhouse.plans.upsert import IncrementalClaimKpis, RecordStore, merge_feed
 from claimhouse.schema import RECORD
 from claimhouse.settings import Settings, query_settings
+from claimhouse.sinks.compaction import ArrivalBronze
 from claimhouse.sinks.database import Database
 from claimhouse.sinks.partitioned import MonthlyBronze
 from claimhouse.sources.inbound import RestoredFolder, restore_inbound
 from claimhouse.sources.tables import read_feed, read_records, read_records_and_feed, read_requests, read_table
+from claimhouse.storage import materialise, release
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def transactions_db_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the claim rows of the records, then those of the feed, to the detail table; return its content."""
     settings = query_settings(spark)
     database = settings.database or Database.embedded(spark)
-    for records in (read_records(spark, data_dir), read_feed(spark, data_dir).select(*RECORD.names)):
+    for records in _two_runs(spark, data_dir).values():
         database.append(build_bronze(records, salt=settings.salt), BRONZE_ROWS.table)
     return database.read(BRONZE_ROWS.table, split_on="sale_id")
 
@@ -93,6 +96,41 @@ def transactions_db_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_summary(database)
 
 
+def database_run_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five tables of two runs, each stopped after two tables and then retried; show the tables each time."""
+    settings, seen = query_settings(spark), []
+    database = replace(settings.database or Database.embedded(spark), renames_first_load=False)
+    for run_no, records in _two_runs(spark, data_dir).items():
+        tables, load_id = run_tables(build_bronze(records, salt=settings.salt)), f"run-{run_no}"
+        for table in list(tables)[:2]:
+            database.stage(tables[table], table, load_id)
+        seen += [(run_no, "stopped", *totals) for totals in run_totals(database)]
+        database.append_together(tables, load_id)
+        seen += [(run_no, "finished", *totals) for totals in run_totals(database)]
+        release(*tables.values())
+    columns = "run_no int, moment string, table_name string, row_count long, control_total long"
+    return spark.createDataFrame(seen, columns)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the records and then the feed into a star schema, and return each sale with its dimensions and claims."""
+    star = StarSchema(spark, f"{query_settings(spark).root}/star")
+    for load_no, records in _two_runs(spark, data_dir).items():
+        star.load(load_no, records)
+    return star.sales_report()
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Store the feed's claim rows in daily files, compact them, and sum up each month with its numbers of files."""
+    settings = query_settings(spark)
+    store = ArrivalBronze(spark, f"{settings.root}/bronze_by_arrival")
+    store.append(1, build_bronze(read_feed(spark, data_dir), salt=settings.salt))
+    before = materialise(store.summary().select("arrival_month", F.col("files").alias("files_before")))
+    store.compact(rows_per_file)
+    both = store.summary().join(before, "arrival_month")
+    return both.withColumn("files_after", F.col("files")).drop("files", "largest_file")
+
+
 def inbound_files_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived files in two waves, ingest after each, and return the ledger."""
     settings = query_settings(spark)
@@ -145,6 +183,10 @@ def identity_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase(layer, read_requests(spark, data_dir), settings.salt)
 
 
+def _two_runs(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    return {1: read_records(spark, data_dir), 2: read_feed(spark, data_dir).select(*RECORD.names)}
+
+
 def _with_inbound(spark: SparkSession, data_dir: str) -> Settings:
     settings = query_settings(spark)
     restore_inbound(read_table(spark, data_dir, "policy_files"), settings.inbound)

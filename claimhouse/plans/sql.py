@@ -87,3 +87,45 @@ matches AS (
 SELECT request_id, count(row_id) AS matched_rows, count(DISTINCT customer_code) AS matched_customers,
     (SELECT count(*) FROM layer ANTI JOIN matches USING (row_id)) AS rows_left
 FROM erasure_requests LEFT JOIN matches USING (request_id) GROUP BY request_id"""
+
+_BOTH_RUNS = "(SELECT 1 AS run, * FROM policy_records UNION ALL BY NAME SELECT 2 AS run, * FROM policy_feed)"
+
+TABLES_AT_EACH_MOMENT = f"""
+WITH figures AS (
+    SELECT run, unnest(['InsuranceTransactions', 'transformed_df', 'age_group_distribution',
+            'acquisition_channel_distribution', 'city_distribution']) AS table_name,
+        unnest([count(loaded), count(loaded), count(DISTINCT [age_group]) FILTER (loaded),
+            count(DISTINCT [acquisition_channel]) FILTER (loaded), count(DISTINCT [city]) FILTER (loaded)]) AS added,
+        unnest([sum(claim_amount), sum(claim_amount), count(customer_code), count(customer_code),
+            count(customer_code)]) AS amount
+    FROM (VALUES (1), (2)) runs (run) LEFT JOIN {sql.bronze_of(_BOTH_RUNS, "run, true AS loaded")} USING (run)
+    GROUP BY run),
+moments (run_no, moment, last_finished) AS (
+    VALUES (1, 'stopped', 0), (1, 'finished', 1), (2, 'stopped', 1), (2, 'finished', 2))
+SELECT run_no, moment, table_name, {sql.total("if(run <= last_finished, added, 0)")} AS row_count,
+    {sql.total("if(run <= last_finished, amount, 0)")} AS control_total
+FROM moments, figures GROUP BY ALL"""
+
+
+def _dimension(name: str, values: str) -> str:
+    """Keys count up by load, and within a load in the order of the values, nulls first."""
+    order = ", ".join(f"{value} NULLS FIRST" for value in values.split(", "))
+    return f"dense_rank() OVER (ORDER BY first_{name}_run, {order}) AS {name}_key, {values}"
+
+
+_CUSTOMER = "customer_code, age_group, city, acquisition_channel"
+_POLICY = "policy_id, base_coverage_amt, base_premium_amt"
+
+SALES_WITH_DIMENSIONS = f"""
+SELECT run AS load_no, sale.sale_id, sale.final_premium_amt, {_dimension("customer", _CUSTOMER)},
+    {_dimension("policy", _POLICY)}, {_dimension("day", "sale_day")},
+    {sql.CLAIM_COUNT} AS claim_count, coalesce(list_sum(claims), 0)::BIGINT AS claim_total
+FROM (SELECT *, {sql.SALE_DAY} AS sale_day, min(run) OVER (PARTITION BY {_CUSTOMER}) AS first_customer_run,
+        min(run) OVER (PARTITION BY {_POLICY}) AS first_policy_run,
+        min(run) OVER (PARTITION BY sale_day) AS first_day_run
+    FROM {_BOTH_RUNS})"""
+
+ROWS_PER_ARRIVAL_MONTH = f"""
+SELECT strftime(received_at, '%Y-%m') AS arrival_month, count(*) AS row_count, {sql.total("amount")} AS claim_total,
+    count(DISTINCT received_at::DATE) AS arrival_days
+FROM (SELECT received_at, unnest(claims) AS amount FROM policy_feed) GROUP BY 1"""

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS_AT_ONCE = 16
+
 DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -42,6 +44,6 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> l
 
     Waits for all of them, then returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in started]

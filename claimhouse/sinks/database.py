@@ -23,10 +23,12 @@ class Database:
     """A database, given by Spark's JDBC options: ``url``, ``user``, ``password`` and so on.
 
     Loads take turns, so ``numPartitions`` limits the connections that are open at once. The options are never printed.
+    Without ``renames_first_load``, no transaction holds anything but inserts, even where the database would allow it.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
+    renames_first_load: bool = True
     _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
@@ -47,17 +49,20 @@ class Database:
         that stops adds nothing. The same transaction enters ``load_id``, if there is one, in a ledger; a load that
         is already in the ledger is skipped. Two applications must not submit the same load at the same time.
         """
+        return self.append_together({table: rows}, load_id)
+
+    def append_together(self, tables: Mapping[str, DataFrame], load_id: str | None = None) -> bool:
+        """Like :meth:`append` for several tables, which all get their rows in the same transaction."""
         attempt = load_id or uuid.uuid4().hex
-        staging = _staging_name(table, attempt)
         with self._turn:
             try:
-                if load_id is not None and self._is_loaded(table, load_id):
-                    return False
-                self.stage(rows, table, attempt)
-                self._commit(rows, staging, table, load_id)
-                return True
+                due = {name: rows for name, rows in tables.items() if not self._is_loaded(name, load_id)}
+                for table, rows in due.items():
+                    self.stage(rows, table, attempt)
+                self._commit(due, attempt, load_id)
+                return bool(due)
             finally:
-                if self.has_table(staging):
+                for staging in filter(self.has_table, [_staging_name(table, attempt) for table in tables]):
                     with self._transaction() as connection:
                         _execute(connection, f"DROP TABLE {staging}")
 
@@ -85,29 +90,46 @@ class Database:
                 reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
         return reader.load()
 
+    def count_and_sum(self, table: str, column: str) -> tuple[int, int]:
+        """The rows of ``table`` and the sum of an integer column, computed by the database; 0 if there is nothing."""
+        if not self.has_table(table):
+            return 0, 0
+        wide = f"CAST({self._dialect.quoteIdentifier(column)} AS DECIMAL(31))"
+        with self._transaction() as connection:
+            count, amount = _first_row(connection, f"SELECT COUNT(*), SUM({wide}) FROM {table}")
+        return int(count), int(amount or 0)
+
     def has_table(self, table: str) -> bool:
         """Whether ``table`` exists."""
         with self._transaction() as connection:
             return self._jdbc.JdbcUtils.tableExists(connection, self._java_options(table))
 
-    def _commit(self, rows: DataFrame, staging: str, table: str, load_id: str | None) -> None:
-        """Move the staged rows over. A first load is renamed instead, if the database can do so in a transaction."""
+    def _commit(self, tables: Mapping[str, DataFrame], attempt: str, load_id: str | None) -> None:
         with self._transaction() as connection:
-            if not self.has_table(table) and self._has_transactional_ddl:
-                abilities = connection.getMetaData()
-                move = self._dialect.renameTable(*[self._identifier(name, abilities) for name in (staging, table)])
-            else:
-                self._write(rows.limit(0), table, "ignore")
-                columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
-                move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-            if load_id is not None:
-                _execute(connection, f"INSERT INTO {LOAD_LEDGER} VALUES (?, ?)", table, load_id)
-            _execute(connection, move)
+            moves = [self._move(rows, table, attempt, connection.getMetaData()) for table, rows in tables.items()]
+            for table, move in zip(tables, moves):
+                if load_id is not None:
+                    _execute(connection, f"INSERT INTO {LOAD_LEDGER} VALUES (?, ?)", table, load_id)
+                _execute(connection, move)
+
+    def _move(self, rows: DataFrame, table: str, attempt: str, abilities: JavaObject) -> str:
+        """The statement that moves staged rows over. A first load is renamed if the database can roll that back.
+
+        Otherwise the table is created here, empty and outside the transaction, so that only inserts are rolled back.
+        """
+        staging = _staging_name(table, attempt)
+        if self.renames_first_load and not self.has_table(table) and self._has_transactional_ddl:
+            return self._dialect.renameTable(*[self._identifier(name, abilities) for name in (staging, table)])
+        self._write(rows.limit(0), table, "ignore")
+        columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
+        return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.save(format="jdbc", mode=mode, **self._options_for(table))
 
-    def _is_loaded(self, table: str, load_id: str) -> bool:
+    def _is_loaded(self, table: str, load_id: str | None) -> bool:
+        if load_id is None:
+            return False
         ledger_exists = self.has_table(LOAD_LEDGER)
         with self._transaction() as connection:
             if not ledger_exists:
