@@ -12,7 +12,7 @@ from claimhouse.functions.json_text import is_blank
 from claimhouse.session import unless_configured
 from claimhouse.sources.json_records import check_files
 from claimhouse.sources.listing import list_files, name_below
-from claimhouse.storage import arrow_location, glob_pattern
+from claimhouse.storage import GLOB_CHARACTER, arrow_location, glob_pattern
 
 # By default Spark counts each file as at least 4 MB, so 32 small files would make a task and an output file.
 SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k"}
@@ -65,10 +65,11 @@ class InboundFolder:
 
     def _only(self, files: DataFrame, reader: DataFrameReader) -> DataFrame:
         """A scan of just these files. Their paths go from one query to the next inside the JVM."""
-        paths = getattr(files.select("path")._jdf, "as")(self.spark._jvm.Encoders.STRING()).collect()
+        patterns = files.select(F.regexp_replace("path", GLOB_CHARACTER, r"\\$0"))
+        paths = getattr(patterns._jdf, "as")(self.spark._jvm.Encoders.STRING()).collect()
         tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
         with unless_configured(self.spark, tasks):
-            return DataFrame(reader.option("__globPaths__", False)._jreader.load(paths), self.spark)
+            return DataFrame(reader._jreader.load(paths), self.spark)
 
     def _file_name(self) -> Column:
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -12,6 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -73,7 +74,7 @@ def as_java_list(spark: SparkSession, array: JavaObject) -> JavaObject:
 
 def glob_pattern(path: str) -> str:
     """The glob that matches exactly this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def arrow_location(spark: SparkSession, uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

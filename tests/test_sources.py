@@ -111,7 +111,8 @@ def test_all_files_are_listed_and_only_the_chosen_ones_opened(spark, tmp_path):
     folder = land(tmp_path / "in [box]", {"a b+%20.json": "{}", "it's *é.json": "[]", "nothing.json": ""})
     inbound = InboundFolder(spark, folder)
     assert sorted(row.file_name for row in inbound.files.collect()) == ["a b+%20.json", "it's *é.json", "nothing.json"]
-    assert bag(inbound.documents(), "file_name") == {("a b+%20.json",): 1, ("it's *é.json",): 1}
+    for documents in (inbound.documents(), inbound.documents(inbound.files)):
+        assert bag(documents, "file_name") == {("a b+%20.json",): 1, ("it's *é.json",): 1}
     Path(folder, "a b+%20.json").unlink()
     chosen = inbound.files.where("file_name LIKE 'it%'")
     assert bag(inbound.documents(chosen), "file_name", "content") == {("it's *é.json", "[]"): 1}
