@@ -26,11 +26,11 @@ def segment_customers(records: DataFrame, segments: int = 5, seed: int = 1) -> D
     sales = once_per_record(records, "customer_code", F.when(premium > 0, premium).alias("premium"), claim_count())
     figures = sales.groupBy("customer_code").agg(F.count("*"), total("premium"), total("claim_count"))
     customers = materialise(figures.toDF("customer_code", *FIGURES).dropna(subset="customer_code"))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     position = _standardised(customers)
     points = materialise(customers.groupBy(*FIGURES).count().select(position.alias("features"), "count"))
-    means = KMeans(k=segments, weightCol="count", initSteps=4, maxIter=100, tol=0.005)
+    if (kinds := points.count()) < 2:
+        return customers.withColumn("segment", F.lit(0))
+    means = KMeans(k=min(segments, kinds), weightCol="count", initSteps=4, maxIter=100, tol=0.005)
     starts = [means.copy({means.seed: seed + start}) for start in range(STARTS)]
     best = min(run_together(records.sparkSession, [partial(start.fit, points) for start in starts]), key=_shortcomings)
     release(points)

@@ -92,10 +92,13 @@ class KeyedTable:
             return
         live = self._live()
         stored = live.batches()
-        if len(stored) > BATCHES_PER_SNAPSHOT:
-            live = self._succeed(live, stored[-1])
-        self._note_if_new(live)
-        live.append(batch, rows)
+        if len(stored) <= BATCHES_PER_SNAPSHOT:
+            self._note_if_new(live)
+            live.append(batch, rows)
+        else:
+            # The rows may derive from the outdated generation, so that goes last.
+            self._successor(live, stored[-1]).append(batch, rows)
+            self._delete_if_own(live)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The stored versions that may still be current, or those of some batches since the last snapshot."""
@@ -141,16 +144,18 @@ class KeyedTable:
         if not files.exists(folder):
             self._begun_here.add(generation.folder)
 
-    def _succeed(self, outdated: BatchTable, last_batch: int) -> BatchTable:
+    def _successor(self, outdated: BatchTable, last_batch: int) -> BatchTable:
         successor = self._generation(last_batch)
         self._note_if_new(successor)
         successor.replace(last_batch, newest(outdated.read().repartitionByRange(*self.keys), self.keys, self.order))
         mark_complete(self.spark, successor.folder)
+        return successor
+
+    def _delete_if_own(self, outdated: BatchTable) -> None:
         if outdated.folder in self._begun_here:
             files, folder = hadoop_location(self.spark, outdated.folder)
             files.delete(folder, True)
             self._begun_here.remove(outdated.folder)
-        return successor
 
 
 class RunningTotals:
