@@ -8,6 +8,8 @@ empty texts, null ids, repeated rows and further columns are treated as the stag
 turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.site_quality import Site, drop_low_quality
 from claimhouse.llm.substrings import remove_repeats
 from claimhouse.llm.tables import read_corpus
+from claimhouse.session import start_session
 from claimhouse.storage import release
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = kept
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mixture as Parquet")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir).write.parquet(arguments.output)
