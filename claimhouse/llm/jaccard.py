@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.llm.bitmap import possibly_among
 from claimhouse.llm.exchange import Batches, settle
 from claimhouse.llm.shingles import signed_sets
 from claimhouse.llm.signatures import PrefixScheme
@@ -21,6 +22,8 @@ from claimhouse.operators.components import connected_components
 from claimhouse.operators.skew import join_lookup
 from claimhouse.storage import release
 
+# Any leader gives the same result, so a few of a document's signatures are enough to choose one.
+SIGNATURES_FOR_LEADER = 24
 SHINGLES_PER_BLOCK = 1 << 17
 DOCUMENTS_PER_BLOCK = 256
 SHINGLES_MULTIPLIED_AT_ONCE = 4096
@@ -39,14 +42,15 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, scheme: Prefi
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
     sets = settle(signed_sets(docs, shingle_words, scheme))
     candidates = sets.where(F.size("prefix") > 0)
-    trials = settle(_leader_trials(candidates, scheme.percent))
+    trials = _leader_trials(candidates, scheme.percent)
     to_leaders = trials.where("similar").select("doc_id", "leader")
-    members = settle(_in_blocks(candidates, trials, connected_components(to_leaders)))
-    contested = settle(_contested_signatures(members))
-    links = settle(to_leaders.union(_links_between(members, _block_pairs(members, contested), scheme.percent)))
+    members = _in_blocks(candidates, trials, connected_components(to_leaders))
+    pairs = _block_pairs(candidates, members)
+    blocks = _loaded_blocks(candidates, members, pairs)
+    links = settle(to_leaders.union(_links_between(blocks, pairs, scheme.percent)))
     named = _with_component(sets.select("doc_id", "size"), connected_components(links))
     components = settle(named.toDF("doc_id", "n_shingles", "component_id"))
-    release(sets, trials, members, contested, links)
+    release(sets, trials, members, pairs, blocks, links)
     unnamed = docs.select(F.col("doc_id").cast("long")).where(F.col("doc_id").isNull())
     return components.unionByName(unnamed, allowMissingColumns=True)
 
@@ -70,23 +74,26 @@ def _leader_trials(candidates: DataFrame, percent: int) -> DataFrame:
 
     A signature's most typical holder is the one with the fewest rarer shingles, which shows in a long reach.
     """
-    holders = candidates.select("doc_id", "size", F.inline("prefix"))
+    holders = candidates.select("doc_id", "size", F.inline(F.slice("prefix", 1, SIGNATURES_FOR_LEADER)))
     oddity = F.struct((-F.col("reach") / F.col("size")).alias("shortfall"), "doc_id")
     typical = holders.groupBy("signature").agg(F.min(oddity).alias("best"), F.count("*").alias("holders"))
     offers = join_lookup(holders, typical.where(F.col("holders") > 1), ["signature"], rows_per_key="holders")
     chosen = offers.groupBy("doc_id").agg(F.min("best").doc_id.alias("leader"))
     followers = settle(chosen.where(F.col("doc_id") != F.col("leader")))
 
-    sets = candidates.select("doc_id", "size", "shared")
+    # Followers and leaders both grow with the corpus, and take their sets from the same shuffle.
+    sets = candidates.select("doc_id", "size", "shared").hint("merge")
     leaders = sets.toDF("leader", "leader_size", "leader_shared").join(followers.groupBy("leader").count(), "leader")
     pairs = join_lookup(followers.join(sets, "doc_id"), leaders, ["leader"], rows_per_key="count")
     overlap = F.size(F.array_intersect("shared", "leader_shared")).cast("long")
     similar = overlap * (100 + percent) >= (F.col("size") + F.col("leader_size")) * percent
-    return pairs.select("doc_id", "leader", similar.alias("similar"))
+    trials = settle(pairs.select("doc_id", "leader", similar.alias("similar")))
+    release(followers)
+    return trials
 
 
 def _in_blocks(candidates: DataFrame, trials: DataFrame, parents: DataFrame) -> DataFrame:
-    """The candidates, each with its ``component`` so far, a ``block`` of bounded size, and that block's ``side``.
+    """Each candidate's ``doc_id``, its ``component`` so far, a ``block`` of bounded size, and that block's ``side``.
 
     Blocks of one side are already connected and need no comparing. Strays, which failed their trial and have no link
     yet, share blocks with the other strays of their leader; each such block is a side of its own.
@@ -113,37 +120,53 @@ def _in_blocks(candidates: DataFrame, trials: DataFrame, parents: DataFrame) ->
     blocks = join_lookup(placed, homes, ["home", "stray"], rows_per_key="documents").select(
         "doc_id", "component", F.struct("home", "stray", number.alias("number")).alias("block"), side.alias("side")
     )
-    return candidates.join(blocks, "doc_id")
+    members = settle(blocks)
+    release(parents, placed)
+    return members
 
 
-def _contested_signatures(members: DataFrame) -> DataFrame:
-    """For signatures of several sides: each block's least ``size`` and longest ``reach``, and the ``main_side``."""
-    holders = members.select("block", "side", "size", F.inline("prefix"))
+def _block_pairs(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` blocks that may hold a new link. A signature's main side is not paired with itself."""
+    holdings = _contested_holdings(candidates, members)
+    main_sides = holdings.groupBy("signature").agg(F.max("side").alias("main_side"))
+    lesser = holdings.join(main_sides, "signature").where(F.col("side") != F.col("main_side"))
+    may_link = F.expr("a.signature = b.signature AND a.side < b.side AND a.size <= b.reach AND b.size <= a.reach")
+    across = lesser.alias("a").join(holdings.alias("b"), may_link).select("a.block", "b.block")
+    within = members.where("block.stray").select("block", "block")
+    pairs = settle(across.toDF("left", "right").union(within).distinct())
+    release(holdings)
+    return pairs
+
+
+def _contested_holdings(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``signature`` that several sides hold: every block's least ``size`` and longest ``reach`` there."""
+    prefixes = settle(candidates.hint("merge").join(members, "doc_id").select("block", "side", "size", "prefix"))
+    holders = prefixes.select("block", "side", "size", F.inline("prefix"))
     # The smaller document of a similar pair reaches at least its own size.
     least_partner = F.min(F.when(F.col("reach") >= F.col("size"), F.col("size"))).alias("least_partner")
     disputed = (F.min("side.home") != F.max("side.home")) | (F.min("side.number") != F.max("side.number"))
-    summary = holders.groupBy("signature").agg(least_partner, disputed.alias("disputed"), F.count("*").alias("holders"))
+    summary = holders.groupBy("signature").agg(least_partner, disputed.alias("disputed"))
     contested = settle(summary.where(F.col("disputed") & F.col("least_partner").isNotNull()))
-    in_reach = join_lookup(holders, contested, ["signature"], rows_per_key="holders").where("reach >= least_partner")
     extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
-    blocks = in_reach.groupBy("signature", "block", "side").agg(*extremes)
-    return blocks.join(blocks.groupBy("signature").agg(F.max("side").alias("main_side")), "signature")
+    blocks = possibly_among(holders, contested, F.xxhash64("signature")).groupBy("signature", "block", "side")
+    holdings = settle(blocks.agg(*extremes).join(contested, "signature").where("reach >= least_partner"))
+    release(prefixes, contested)
+    return holdings
 
 
-def _block_pairs(members: DataFrame, contested: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` blocks that may hold a new link. The main side is never paired with itself."""
-    left, right = contested.where(F.col("side") != F.col("main_side")).alias("a"), contested.alias("b")
-    may_link = F.expr("a.signature = b.signature AND a.side < b.side AND a.size <= b.reach AND b.size <= a.reach")
-    across = left.join(right, may_link).select("a.block", "b.block")
-    within = members.where("block.stray").select("block", "block")
-    return across.toDF("left", "right").union(within).distinct()
+def _loaded_blocks(candidates: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``block`` that occurs in a pair, with the component, size and shared shingles of its ``documents``."""
+    paired = pairs.select(F.explode(F.array("left", "right")).alias("block")).distinct()
+    needed = settle(members.join(paired, "block", "semi"))
+    sets = possibly_among(candidates, needed, F.xxhash64("doc_id")).join(needed, "doc_id")
+    documents = F.collect_list(F.struct("component", "size", "shared")).alias("documents")
+    blocks = settle(sets.groupBy("block").agg(documents))
+    release(needed)
+    return blocks
 
 
-def _links_between(members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links_between(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Verify pairs of blocks, and return enough links to connect all components that they show to be similar."""
-    needed = pairs.select(F.explode(F.array("left", "right")).alias("block")).distinct()
-    documents = F.collect_list(F.struct("component", "size", "shared"))
-    blocks = members.join(needed, "block", "semi").groupBy("block").agg(documents)
     loaded = pairs.join(blocks.toDF("left", "ours"), "left").join(blocks.toDF("right", "theirs"), "right")
 
     def verify(batches: Batches) -> Batches:
