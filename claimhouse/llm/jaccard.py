@@ -9,6 +9,9 @@ theirs, and verifying them pair by pair would add nothing once they are connecte
    block of documents at a time. No link that could change a component is left out.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +32,20 @@ DOCUMENTS_PER_BLOCK = 256
 SHINGLES_MULTIPLIED_AT_ONCE = 4096
 
 
-def similarity_components(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that it reaches over links.
+class Similarity(NamedTuple):
+    """The outcome of a similarity join.
+
+    Attributes:
+        components: For every row, ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
+        links: Verified pairs of ``doc_id`` and ``similar_id``, enough to connect every component.
+    """
+
+    components: DataFrame
+    links: DataFrame
+
+
+def similarity_join(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> Similarity:
+    """Join a corpus with itself on the Jaccard similarity of word shingles.
 
     Two documents link if their sets of shingles are as similar as ``scheme`` demands. Shingles ignore the case of A
     to Z and are compared by 64-bit hashes. A text with fewer words than a shingle is one shingle; one without words,
@@ -43,24 +58,24 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, scheme: Prefi
     sets = settle(signed_sets(docs, shingle_words, scheme))
     candidates = sets.where(F.size("prefix") > 0)
     trials = _leader_trials(candidates, scheme.percent)
-    to_leaders = trials.where("similar").select("doc_id", "leader")
+    to_leaders = trials.where("similar").select("doc_id", F.col("leader").alias("similar_id"))
     members = _in_blocks(candidates, trials, connected_components(to_leaders))
     pairs = _block_pairs(candidates, members)
     blocks = _loaded_blocks(candidates, members, pairs)
     links = settle(to_leaders.union(_links_between(blocks, pairs, scheme.percent)))
     named = _with_component(sets.select("doc_id", "size"), connected_components(links))
     components = settle(named.toDF("doc_id", "n_shingles", "component_id"))
-    release(sets, trials, members, pairs, blocks, links)
+    release(sets, trials, members, pairs, blocks)
     unnamed = docs.select(F.col("doc_id").cast("long")).where(F.col("doc_id").isNull())
-    return components.unionByName(unnamed, allowMissingColumns=True)
+    return Similarity(components.unionByName(unnamed, allowMissingColumns=True), links)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
-    """Of each of the :func:`similarity_components`, only the document with the least id, with all its columns.
+    """Of each component of the :func:`similarity_join`, only the document with the least id, with all its columns.
 
     Texts without words and rows without an id all stay. Rows that share an id stay or go together.
     """
-    copies = similarity_components(docs, shingle_words, scheme).where(F.col("doc_id") != F.col("component_id"))
+    copies = similarity_join(docs, shingle_words, scheme).components.where(F.col("doc_id") != F.col("component_id"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
 
 
@@ -155,11 +170,11 @@ def _contested_holdings(candidates: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _loaded_blocks(candidates: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each ``block`` that occurs in a pair, with the component, size and shared shingles of its ``documents``."""
+    """Each ``block`` that occurs in a pair, with the id, component, size and shared shingles of its ``documents``."""
     paired = pairs.select(F.explode(F.array("left", "right")).alias("block")).distinct()
     needed = settle(members.join(paired, "block", "semi"))
     sets = possibly_among(candidates, needed, F.xxhash64("doc_id")).join(needed, "doc_id")
-    documents = F.collect_list(F.struct("component", "size", "shared")).alias("documents")
+    documents = F.collect_list(F.struct("doc_id", "component", "size", "shared")).alias("documents")
     blocks = settle(sets.groupBy("block").agg(documents))
     release(needed)
     return blocks
@@ -172,23 +187,26 @@ def _links_between(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFra
     def verify(batches: Batches) -> Batches:
         for batch in batches:
             found = [_new_links(ours.values, theirs.values, percent) for ours, theirs in zip(*batch.columns)]
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["doc_id", "leader"])
+            ends = np.array([link for links in found for link in links], np.int64).reshape(-1, 2)
+            yield pa.record_batch(list(ends.T.copy()), ["doc_id", "similar_id"])
 
-    return loaded.select("ours", "theirs").mapInArrow(verify, "doc_id long, leader long")
+    return loaded.select("ours", "theirs").mapInArrow(verify, "doc_id long, similar_id long")
 
 
-def _new_links(ours: pa.StructArray, theirs: pa.StructArray, percent: int) -> np.ndarray:
-    """Two rows of component ids, with at most one link per document, that connect whatever is similar in two blocks."""
+def _new_links(ours: pa.StructArray, theirs: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
+    """Of the similar pairs between two blocks, those that connect what no earlier one has."""
     sizes = np.add.outer(ours.field("size").to_numpy(), theirs.field("size").to_numpy())
-    our_rows, their_rows = np.nonzero(_overlaps(ours, theirs) * (100 + percent) >= sizes * percent)
-    ends = [ours.field("component").to_numpy()[our_rows], theirs.field("component").to_numpy()[their_rows]]
-    ids, places = np.unique(np.concatenate(ends), return_inverse=True)
-    left, right = places.reshape(2, -1)
-    least = ids.copy()
-    while (least[left] != least[right]).any():
-        np.minimum.at(least, left, least[right])
-        np.minimum.at(least, right, least[left])
-    return np.stack([ids, least])[:, ids != least]
+    similar = np.nonzero(_overlaps(ours, theirs) * (100 + percent) >= sizes * percent)
+    ids, components = (
+        zip(*[block.field(name).to_numpy()[rows].tolist() for block, rows in zip((ours, theirs), similar)])
+        for name in ("doc_id", "component")
+    )
+    connected: dict[int, set[int]] = {}
+    for link, (one, other) in zip(ids, components):
+        if other not in connected.setdefault(one, {one}):
+            merged = connected[one] | connected.get(other, {other})
+            connected.update(dict.fromkeys(merged, merged))
+            yield link
 
 
 def _overlaps(ours: pa.StructArray, theirs: pa.StructArray) -> np.ndarray:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimhouse.llm.decontamination import contamination
-from claimhouse.llm.jaccard import similarity_components
+from claimhouse.llm.jaccard import similarity_join
 from claimhouse.llm.language import fit_languages, identify_languages
 from claimhouse.llm.mixing import mix_corpus
 from claimhouse.llm.quality_rules import apply_rules
@@ -53,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked, directly or not, by sharing 75 percent of their five-word shingles."""
-    return similarity_components(read_corpus(spark, data_dir))
+    return similarity_join(read_corpus(spark, data_dir)).components
 
 
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from claimhouse.llm import jaccard, queries
 from claimhouse.llm.arrays import mix
-from claimhouse.llm.jaccard import drop_near_copies, similarity_components
+from claimhouse.llm.jaccard import drop_near_copies, similarity_join
 from claimhouse.llm.signatures import PrefixScheme
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, split, stored, table
 from tests.support import bag
@@ -20,12 +20,13 @@ def similar(one, other, percent):
     return overlap > 0 and 100 * overlap >= percent * (len(one) + len(other) - overlap)
 
 
+def shingles_of(text, length):
+    words = split(lower_ascii(text))
+    return {" ".join(words[start : start + length]) for start in range(max(len(words) - length + 1, bool(words)))}
+
+
 def brute_force(rows, length=5, percent=75):
-    sets = {}
-    for doc_id, text in rows:
-        words = split(lower_ascii(text))
-        starts = range(max(len(words) - length + 1, 1)) if words else []
-        sets[doc_id] = {" ".join(words[start : start + length]) for start in starts}
+    sets = {doc_id: shingles_of(text, length) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
         if 100 * len(sets[one]) >= percent * len(sets[other]) and similar(sets[one], sets[other], percent):
@@ -57,15 +58,23 @@ def test_groups_near_the_threshold_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "DOCUMENTS_PER_BLOCK", 8)
     texts = [text for seed, length in enumerate([6, 17, 40, 66, 130]) for text in drifting_copies(seed, 80, length)]
     random.Random(0).shuffle(texts)
-    result = similarity_components(documents(spark, texts), 2, PrefixScheme(80, (3, 20)))
-    assert bag(result) == brute_force(enumerate(texts), 2, 80)
+    components, links = similarity_join(documents(spark, texts), 2, PrefixScheme(80, (3, 20)))
+    assert bag(components) == brute_force(enumerate(texts), 2, 80)
+    assert all(similar(*[shingles_of(texts[doc_id], 2) for doc_id in link], 80) for link in links.collect())
+
+
+def test_a_large_group_of_near_copies_needs_one_link_per_member(spark):
+    words = prose(0, 150)
+    texts = [" ".join([*words[: number % 150], f"edit{number}", *words[number % 150 + 1 :]]) for number in range(3000)]
+    components, links = similarity_join(documents(spark, texts))
+    assert bag(components, "component_id") == {(0,): 3000} and links.count() < 3100
 
 
 def test_odd_short_and_very_long_texts_and_the_exact_threshold(spark):
     long = prose(1, 200_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\nB", "a b c", "É", "é", " ".join(long), " ".join(long[9:])]
     texts += [" ".join(prose(2, 8)[:count]) for count in (7, 8)] + [" ".join(prose(3, 104)[:n]) for n in (78, 104)]
-    assert bag(similarity_components(documents(spark, texts))) == brute_force(enumerate(texts))
+    assert bag(similarity_join(documents(spark, texts)).components) == brute_force(enumerate(texts))
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
@@ -77,7 +86,7 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
 
 
 def test_an_empty_table(spark):
-    assert similarity_components(documents(spark, [])).collect() == []
+    assert similarity_join(documents(spark, [])).components.collect() == []
 
 
 @pytest.mark.parametrize("percent", [49, 75, 90, 100])
