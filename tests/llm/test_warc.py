@@ -9,15 +9,16 @@ import pytest
 import zstandard
 
 from claimhouse.llm.seekable import Bundle, bundles
-from claimhouse.llm.warc import fetch_records, read_archive, read_index, resolve_payloads, write_archive
+from claimhouse.llm.warc import BUNDLE_ENDING, fetch_records, read_archive, read_index, resolve_payloads, write_archive
 from claimhouse.llm.warc_records import decode, encode
 from tests.llm.support import ODD_TEXTS, prose, sha256, table
 from tests.support import bag
 
 # Made-up pages, among them a payload and a URL that imitate the format's own lines.
 FORGED = "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+ODD_HTML = [*ODD_TEXTS, FORGED, BUNDLE_ENDING.decode() * 999_999]
 PAGES = [
-    *[(number, f"http://example.org/{number}", text) for number, text in enumerate([*ODD_TEXTS, FORGED, "ꒁ" * 999_999])],
+    *[(number, f"http://example.org/{number}", text) for number, text in enumerate(ODD_HTML)],
     *[(number, None, " ".join(prose(number, 300))) for number in range(10, 40)],
     *[(number, "http://example.org/a b\r\nWARC-Type: x", "é" * 50) for number in (52, 50, 51, None)],
     *[(number, None, "é" * 49 + "e") for number in (60, 61)],
