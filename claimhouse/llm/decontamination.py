@@ -6,20 +6,21 @@ k-gram hashes in each window of words, the leftmost least one is kept. Equal win
 the fingerprints hits every shared window. Each hit is then extended word by word, which also discards false ones.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.words import lower_ascii, word_count, words_of
+from claimhouse.llm.bitmap import possibly_among
+from claimhouse.llm.words import word_count
 from claimhouse.operators.skew import join_lookup
 from claimhouse.storage import materialise, release
 
-# After lower-casing: runs of digits, a to z and anything beyond ASCII. Punctuation and spacing hide no copy.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-PLAIN_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# The broadcast bitmap has at most 2^22 rows of two numbers, however large the benchmark is.
-BITMAP_ROW_BITS = 22
+# All ASCII characters but letters and digits separate words, so that punctuation and spacing hide no copy.
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# Java matches a list of single characters about twice as fast as the same set in ranges.
+PLAIN_WORD = "[^" + "".join(rf"\x{ord(separator):02X}" for separator in SEPARATORS) + "]+"
 
 
 def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -37,7 +38,8 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     wanted = materialise(_with_context(_winnow(items, window, gram).unionByName(whole), window, gram))
 
     fingerprints = _winnow(docs.select("doc_id", _version(), _plain_words()), window, gram, short_lengths)
-    seeds = materialise(_with_context(_possibly_among(fingerprints, wanted), window, gram).drop("needed"))
+    promising = possibly_among(fingerprints, wanted, F.col("fingerprint"))
+    seeds = materialise(_with_context(promising, window, gram).drop("needed"))
 
     theirs = wanted.drop("position").withColumnsRenamed({"before": "their_before", "after": "their_after"})
     hits = join_lookup(seeds, theirs, ["fingerprint"])
@@ -59,7 +61,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     hit_words = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))
     found = shared_spans(docs, benchmark, window, gram).groupBy("doc_id", "version")
     summary = found.agg(F.size(hit_words).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    counted = docs.select("doc_id", _version(), word_count(F.col("text"), PLAIN_WORD_IN_ANY_CASE).alias("n_words"))
+    counted = docs.select("doc_id", _version(), word_count(F.col("text"), PLAIN_WORD).alias("n_words"))
     return counted.join(summary, _same_text(counted, counted["version"], summary), "left").select(
         counted["doc_id"],
         "n_words",
@@ -83,7 +85,10 @@ def _same_text(docs: DataFrame, version: Column, found: DataFrame) -> Column:
 
 
 def _plain_words() -> Column:
-    return words_of(lower_ascii(F.col("text")), PLAIN_WORD).alias("words")
+    """The words with A to Z in lower case. One translation and a plain split cost half as much as a pattern."""
+    replacements = string.ascii_lowercase + " " * len(SEPARATORS)
+    spaced = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase + SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _word_hashes() -> Column:
@@ -111,14 +116,6 @@ def _winnow(texts: DataFrame, window: int, gram: int, short_lengths: Sequence[in
     return placed.select(*texts.columns, F.inline(kept)).dropna(subset=["position", "fingerprint"])
 
 
-def _possibly_among(fingerprints: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop nearly all fingerprints that no item has where they are made, by a bitmap of those that items have."""
-    row, bit = F.shiftrightunsigned("fingerprint", 64 - BITMAP_ROW_BITS), F.pmod("fingerprint", F.lit(64)).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = wanted.groupBy(row.alias("bitmap_row")).agg(bits.alias("bits"))
-    return fingerprints.join(F.broadcast(bitmap), (row == F.col("bitmap_row")) & (F.bit_get("bits", bit) == 1), "semi")
-
-
 def _with_context(fingerprints: DataFrame, window: int, gram: int) -> DataFrame:
     """Replace ``words`` by as many ``before`` (nearest first) and ``after`` the position as a window can hold."""
     position = F.col("position")

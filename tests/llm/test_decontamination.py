@@ -6,10 +6,12 @@ from collections import Counter
 
 import pytest
 
-from claimhouse.llm.decontamination import PLAIN_WORD, contamination, drop_contaminated
+from claimhouse.llm.decontamination import contamination, drop_contaminated
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, table
 from tests.support import bag
 
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def brute_force(texts, items, window):
     owners = {}
