@@ -18,7 +18,7 @@ from claimhouse.sources.published import read_csv_file
 from claimhouse.sources.streams import follow_table
 from claimhouse.streaming.layers import BronzeStream
 from tests.awkward import CITIES
-from tests.support import arrive, arrow_table, bag, configured, frame, land, lines_of, mounted, record
+from tests.support import arrive, arrow_table, bag, configured, frame, land, lines_of, mounted, physical_plan, record
 
 # Made-up values full of the characters at which a careless cut would go wrong.
 TRICKY_TEXTS = ['"},{"', "\\", '\\"', "\\\\\\\\\\", "],[", "{{{", ",", '""', "é\U0001f3e0", "\n", "\ufeffx"]
@@ -124,4 +124,6 @@ def test_a_published_file_reads_back_wherever_it_is_split(spark, tmp_path, split
     table = spark.createDataFrame(rows, "`odd,\nname` string, number long")
     file = publish_csv(table, str(tmp_path / "export"), "rows.csv")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert bag(read_csv_file(spark, file, table.schema)) == Counter((text or None, number) for text, number in rows)
+        read_back = read_csv_file(spark, file, table.schema)
+    assert bag(read_back) == Counter((text or None, number) for text, number in rows)
+    assert "FileScan" not in physical_plan(read_back)
