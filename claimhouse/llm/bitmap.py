@@ -1,15 +1,38 @@
-"""Thinning out a large table ahead of a selective join, so that rows without a partner are not shuffled."""
+"""Joins in which few rows of a large table have a partner, so that the others need not be shuffled.
+
+The keys that have one are summed up in a bitmap of fixed size, which is broadcast. It lets one in 2^28 of the other
+rows through for each such key, so with hundreds of millions of keys it saves little; the results never change.
+"""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The broadcast bitmap has at most 2^22 rows of two numbers, however many keys are wanted.
+# The bitmap has at most 2^22 rows of two numbers, however many keys there are.
 ROW_BITS = 22
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, key_hash: Column) -> DataFrame:
-    """All rows whose 64-bit ``key_hash`` a wanted row has too, and few others: one per 2^28 for each wanted key."""
+    """All rows whose 64-bit ``key_hash`` a wanted row has too, and few others."""
+    return _against_bitmap(rows, wanted, key_hash, "semi")
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An 'inner', 'left' or 'anti' join with a stored table, on keys of the same types. Null keys match each other."""
+    key_hash, theirs = F.xxhash64(*keys), {key: f"_few_{key}" for key in keys}
+    same_key = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()])
+    suspects = possibly_among(rows, few, key_hash)
+    joined = suspects.join(few.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    if how == "inner":
+        return joined
+    return joined.unionByName(_against_bitmap(rows, few, key_hash, "anti"), allowMissingColumns=True)
+
+
+def _against_bitmap(rows: DataFrame, wanted: DataFrame, key_hash: Column, how: str) -> DataFrame:
     row, bit = F.shiftrightunsigned(key_hash, 64 - ROW_BITS), F.pmod(key_hash, F.lit(64)).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     bitmap = wanted.groupBy(row.alias("bitmap_row")).agg(bits.alias("bits"))
-    return rows.join(F.broadcast(bitmap), (row == F.col("bitmap_row")) & (F.bit_get("bits", bit) == 1), "semi")
+    return rows.join(F.broadcast(bitmap), (row == F.col("bitmap_row")) & (F.bit_get("bits", bit) == 1), how)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.bitmap import possibly_among
+from claimhouse.llm.bitmap import join_few, possibly_among
+from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.words import word_count
 from claimhouse.operators.skew import join_lookup
 from claimhouse.storage import materialise, release
@@ -62,7 +63,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     found = shared_spans(docs, benchmark, window, gram).groupBy("doc_id", "version")
     summary = found.agg(F.size(hit_words).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     counted = docs.select("doc_id", _version(), word_count(F.col("text"), PLAIN_WORD).alias("n_words"))
-    return counted.join(summary, _same_text(counted, counted["version"], summary), "left").select(
+    same_text = counted["doc_id"].eqNullSafe(summary["doc_id"]) & (counted["version"] == summary["version"])
+    return counted.join(summary, same_text, "left").select(
         counted["doc_id"],
         "n_words",
         F.zeroifnull("n_hit").cast("long").alias("n_hit"),
@@ -73,17 +75,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`contamination` finds no hit in."""
     quoting = materialise(shared_spans(docs, benchmark, window, gram).select("doc_id", "version").distinct())
-    return docs.join(quoting, _same_text(docs, F.xxhash64(docs["text"]), quoting), "anti")
+    rows = wrapped(docs, doc_id=F.col("doc_id"), version=_version())
+    return unwrapped(join_few(rows, quoting, quoting.columns, "anti"))
 
 
 def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
 
-def _same_text(docs: DataFrame, version: Column, found: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (version == found["version"])
-
-
 def _plain_words() -> Column:
     """The words with A to Z in lower case. One translation and a plain split cost half as much as a pattern."""
     replacements = string.ascii_lowercase + " " * len(SEPARATORS)

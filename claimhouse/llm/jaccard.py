@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.bitmap import possibly_among
+from claimhouse.llm.bitmap import join_few, possibly_among
 from claimhouse.llm.exchange import Batches, settle
+from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.shingles import signed_sets
 from claimhouse.llm.signatures import PrefixScheme
 from claimhouse.operators.components import connected_components
@@ -76,7 +77,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, scheme: PrefixSche
     Texts without words and rows without an id all stay. Rows that share an id stay or go together.
     """
     copies = similarity_join(docs, shingle_words, scheme).components.where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+    return unwrapped(join_few(wrapped(docs, doc_id=F.col("doc_id").cast("long")), copies, ["doc_id"], "anti"))
 
 
 def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def _loaded_blocks(candidates: DataFrame, members: DataFrame, pairs: DataFrame)
     """Each ``block`` that occurs in a pair, with the id, component, size and shared shingles of its ``documents``."""
     paired = pairs.select(F.explode(F.array("left", "right")).alias("block")).distinct()
     needed = settle(members.join(paired, "block", "semi"))
-    sets = possibly_among(candidates, needed, F.xxhash64("doc_id")).join(needed, "doc_id")
+    sets = join_few(candidates, needed, ["doc_id"], "inner")
     documents = F.collect_list(F.struct("doc_id", "component", "size", "shared")).alias("documents")
     blocks = settle(sets.groupBy("block").agg(documents))
     release(needed)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.llm.bitmap import join_few
 from claimhouse.llm.prose_model import fit_prose_model, shape_features
 from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.sampling import bounded_sample, known_labels
@@ -62,8 +63,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, site: Site, threshold:
     scores = score_quality(docs, labels, site)
     rejected = materialise(scores.where(F.col("score") < threshold).select("doc_id", "version"))
     rows = wrapped(docs, doc_id=F.col("doc_id"), version=_version(site))
-    same_row = rows["doc_id"].eqNullSafe(rejected["doc_id"]) & (rows["version"] == rejected["version"])
-    return unwrapped(rows.join(rejected, same_row, "anti"))
+    return unwrapped(join_few(rows, rejected, rejected.columns, "anti"))
 
 
 def weigh_by_site(judged: DataFrame, prior_log_odds: float) -> DataFrame:

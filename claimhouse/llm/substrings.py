@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import gram_hashes, mix, records_of, runs
+from claimhouse.llm.bitmap import join_few
 from claimhouse.llm.exchange import (
     Batches,
     bucket_count,
@@ -41,12 +42,12 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int | None
     count words from 0. ``group_size``, the number of suffixes whose subtrees one task builds, changes no result; by
     default they take as much memory as a partition of input files.
     """
-    suspects = _sieve(docs, min_words)
-    texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
+    suspects = settle(_sieve(docs, min_words))
+    texts = _with_spans(docs, suspects, "inner").select(*suspects.columns, "row.text")
     layout = "doc_id long, version int, start int, end int, text binary"
-    passages = settle(suspects.join(texts, ["doc_id", "version"]).mapInArrow(_passages, layout))
+    passages = settle(texts.mapInArrow(_passages, layout))
     spans = settle(repeats_in(passages, min_words, group_size))
-    release(passages)
+    release(suspects, passages)
     return spans
 
 
@@ -59,13 +60,18 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int | None
     an existing ``n_removed`` is replaced. An empty table gives an empty result.
     """
     found = repeated_spans(docs, min_words, group_size)
-    rows = wrapped(docs, doc_id=F.col("doc_id"), version=F.hash("text")).join(found, ["doc_id", "version"], "left")
+    rows = _with_spans(docs, found, "left")
     text, has_repeats = F.col("row.text"), F.col("spans").isNotNull()
     shortened = F.arrow_udf(_without_spans, "string")(F.when(has_repeats, text), "spans")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return unwrapped(rows, text=F.coalesce(shortened, text), n_removed=F.zeroifnull(removed))
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"))
+    return join_few(rows, spans, ["doc_id", "version"], how)
+
+
 def _sieve(docs: DataFrame, window: int) -> DataFrame:
     """Per document, the ``spans`` that hold all its windows which might occur twice.
 
