@@ -30,6 +30,12 @@ Batches = Iterator[pa.RecordBatch]
 BLOCKS = "bucket int, block binary, onward binary"
 MAX_FAN_OUT = 4096
 
+# By default a batch of texts may take 64 MB, and several copies of it lie outside the heap on the way to Python.
+STEP_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
+
 
 def in_fixed_order(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of the documents that have an id, sorted within each partition."""
@@ -82,7 +88,7 @@ def unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype, limit: float = m
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared scratch folder, and free the executors' disks of the shuffles that made them."""
-    with unless_configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with unless_configured(rows.sparkSession, STEP_OPTIONS):
         return materialise(rows)
 
 

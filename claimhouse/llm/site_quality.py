@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.bitmap import join_few
+from claimhouse.llm.exchange import settle
 from claimhouse.llm.prose_model import fit_prose_model, shape_features
 from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.sampling import bounded_sample, known_labels
@@ -50,7 +51,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Site, max_examples:
     """
     place = site.host.cast("string").alias("host"), site.path.cast("string").alias("path")
     features = shape_features(F.col("text")).alias("features")
-    described = materialise(docs.select("doc_id", _version(site).alias("version"), *place, features))
+    described = settle(docs.select("doc_id", _version(site).alias("version"), *place, features))
     labelled = materialise(described.select("doc_id", "features").join(known_labels(labels, "quality"), "doc_id"))
     model = fit_prose_model(bounded_sample(labelled, max_examples, "doc_id", "features").toArrow())
     judged = materialise(described.withColumn("log_odds", model.log_odds(F.col("features"))).drop("features"))
