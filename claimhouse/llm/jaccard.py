@@ -63,7 +63,8 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, scheme: PrefixSchem
     members = _in_blocks(candidates, trials, connected_components(to_leaders))
     pairs = _block_pairs(candidates, members)
     blocks = _loaded_blocks(candidates, members, pairs)
-    links = settle(to_leaders.union(_links_between(blocks, pairs, scheme.percent)))
+    to_twins = sets.select("doc_id", "twin").dropna()
+    links = settle(to_leaders.union(to_twins).union(_links_between(blocks, pairs, scheme.percent)))
     named = _with_component(sets.select("doc_id", "size"), connected_components(links))
     components = settle(named.toDF("doc_id", "n_shingles", "component_id"))
     release(sets, trials, members, pairs, blocks)

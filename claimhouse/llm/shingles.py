@@ -40,7 +40,8 @@ def signed_sets(docs: DataFrame, shingle_words: int, scheme: PrefixScheme) -> Da
     """For each row with an id: ``doc_id``, the ``size`` of its set, its ``shared`` shingles and its ``prefix``.
 
     The prefix lists signatures, each with its ``reach``. Both arrays are empty for a document with so many shingles
-    of its own that it can be similar to no other.
+    of its own that it can be similar to no other. They are also empty if it has a ``twin`` in its chunk, a document
+    with the very same set, which then stands for it. So a large group of copies is signed only once per chunk.
     """
     spark = docs.sparkSession
     buckets = bucket_count(spark, text_bytes(docs) * ENTRY_BYTES_PER_TEXT_BYTE, task_bytes(spark))
@@ -63,7 +64,7 @@ def signed_sets(docs: DataFrame, shingle_words: int, scheme: PrefixScheme) -> Da
             for number in np.unique(chunk):
                 yield from _signed(entries.compress(chunk == number), scheme)
 
-    layout = "doc_id long, size long, shared array<long>, prefix array<struct<signature: long, reach: long>>"
+    layout = "doc_id long, size long, twin long, shared array<long>, prefix array<struct<signature: long, reach: long>>"
     return exchange(exchange(in_fixed_order(docs), ask, buckets), answer, buckets).mapInArrow(sign, layout)
 
 
@@ -102,6 +103,15 @@ def _pool_counts(entries: np.ndarray, chosen: np.ndarray, pool: np.ufunc) -> Non
     entries["count"][places] = np.repeat(np.minimum(pooled, np.iinfo(np.uint32).max), sizes)
 
 
+def _first_equal_set(shingles: np.ndarray, owner: np.ndarray, is_complete: np.ndarray) -> np.ndarray:
+    """For each document the first with the same set, by the sum of its hashes. An incomplete set equals no other."""
+    first, sums = np.arange(len(is_complete)), np.zeros(len(is_complete), np.uint64)
+    np.add.at(sums, owner, shingles)
+    _, earliest, kind = np.unique(sums[is_complete], return_index=True, return_inverse=True)
+    first[is_complete] = first[is_complete][earliest][kind]
+    return first
+
+
 def _signed(entries: np.ndarray, scheme: PrefixScheme) -> Batches:
     """The result rows for the answered entries of one chunk."""
     is_document = entries["kind"] == DOCUMENT
@@ -112,7 +122,9 @@ def _signed(entries: np.ndarray, scheme: PrefixScheme) -> Batches:
 
     owner = (shingles["row"] - documents["row"][0]).astype(np.int64)
     held = np.bincount(owner, minlength=len(documents))
-    held[held < scheme.least_overlap(sizes)] = 0
+    twin = _first_equal_set(shingles["value"], owner, (held == sizes) & (sizes > 0))
+    is_first = twin == np.arange(len(twin))
+    held[~is_first | (held < scheme.least_overlap(sizes))] = 0
     shingles = shingles.compress(held[owner] > 0)
     shingles = shingles.take(np.argsort(shingles["value"]))
     shingles = shingles.take(np.argsort((shingles["row"] % (1 << ROW_BITS)) << 32 | shingles["count"], kind="stable"))
@@ -128,6 +140,7 @@ def _signed(entries: np.ndarray, scheme: PrefixScheme) -> Batches:
             {
                 "doc_id": ids[part],
                 "size": sizes[part],
+                "twin": pa.array(ids[twin[part]], mask=is_first[part]),
                 "shared": pa.ListArray.from_arrays(bounds_of(held[part]), tokens.view(np.int64)),
                 "prefix": pa.ListArray.from_arrays(bounds_of(prefix_lengths), prefix),
             }
