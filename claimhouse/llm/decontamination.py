@@ -3,7 +3,8 @@ on the executors.
 
 Both sides are winnowed (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003): of the
 k-gram hashes in each window of words, the leftmost least one is kept. Equal windows keep the same k-gram, so joining
-the fingerprints hits every shared window. Each hit is then extended word by word, which also discards false ones.
+the fingerprints hits every shared window. Each hit is then extended to the windows around it, and confirmed if an item
+extends the same way. That is a test of equality, so a stock phrase of many items and many documents pairs none of them.
 """
 
 import string
@@ -22,6 +23,8 @@ from claimhouse.storage import materialise, release
 SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 # Java matches a list of single characters about twice as fast as the same set in ranges.
 PLAIN_WORD = "[^" + "".join(rf"\x{ord(separator):02X}" for separator in SEPARATORS) + "]+"
+# What a hit and an item must have in common for the hit to be confirmed.
+EXTENSION = ["fingerprint", "passage"]
 
 
 def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -30,25 +33,10 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     The spans count words from 0 and may overlap. Together they cover exactly the occurrences of any ``window``
     consecutive words of an item, or of a whole item that is shorter. ``gram`` changes the cost but not that cover.
     """
-    if not 0 < gram <= window:
-        raise ValueError("A k-gram needs at least one word, and no more than the window.")
-    items = benchmark.select("item_id", _plain_words())
-    short_items = items.where(F.size("words").between(1, window - 1))
-    short_lengths = sorted(length for (length,) in short_items.select(F.size("words")).distinct().collect())
-    whole = short_items.withColumns({"position": F.lit(0), "fingerprint": F.xxhash64(_word_hashes())})
-    wanted = materialise(_with_context(_winnow(items, window, gram).unionByName(whole), window, gram))
-
-    fingerprints = _winnow(docs.select("doc_id", _version(), _plain_words()), window, gram, short_lengths)
-    promising = possibly_among(fingerprints, wanted, F.col("fingerprint"))
-    seeds = materialise(_with_context(promising, window, gram).drop("needed"))
-
-    theirs = wanted.drop("position").withColumnsRenamed({"before": "their_before", "after": "their_after"})
-    hits = join_lookup(seeds, theirs, ["fingerprint"])
-    start = F.col("position") - _common_length("before", "their_before")
-    end = F.col("position") + _common_length("after", "their_after")
-    extended = hits.select("doc_id", "version", "item_id", start.alias("start"), end.alias("end"), "needed")
-    spans = materialise(extended.where(F.col("end") - F.col("start") >= F.col("needed")).drop("needed"))
-    release(wanted, seeds)
+    ours, theirs = _extended_hits(docs, benchmark, window, gram)
+    quoted = join_lookup(ours, theirs.select(*EXTENSION, "item_id").distinct(), EXTENSION)
+    spans = materialise(quoted.select("doc_id", "version", "item_id", "start", "end"))
+    release(ours, theirs)
     return spans
 
 
@@ -74,11 +62,32 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`contamination` finds no hit in."""
-    quoting = materialise(shared_spans(docs, benchmark, window, gram).select("doc_id", "version").distinct())
+    ours, theirs = _extended_hits(docs, benchmark, window, gram)
+    confirmed = join_lookup(ours, theirs.select(*EXTENSION).distinct(), EXTENSION, "semi")
+    quoting = materialise(confirmed.select("doc_id", "version").distinct())
+    release(ours, theirs)
     rows = wrapped(docs, doc_id=F.col("doc_id"), version=_version())
     return unwrapped(join_few(rows, quoting, quoting.columns, "anti"))
 
 
+def _extended_hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables of windows: around the documents' fingerprints that an item has too, and around the items'."""
+    if not 0 < gram <= window:
+        raise ValueError("A k-gram needs at least one word, and no more than the window.")
+    items, size = benchmark.select("item_id", _plain_words()), F.size("words")
+    short_items = items.where(size.between(1, window - 1))
+    short_lengths = sorted(length for (length,) in short_items.select(size).distinct().collect())
+    whole = short_items.select("*", F.inline(F.array(_kept(F.xxhash64(_word_hashes()), F.lit(0), F.lit(0), size))))
+    wanted = materialise(_extended(_with_context(_winnow(items, window, gram).union(whole))))
+
+    fingerprints = _winnow(docs.select("doc_id", _version(), _plain_words()), window, gram, short_lengths)
+    promising = materialise(_with_context(possibly_among(fingerprints, wanted, F.col("fingerprint"))))
+    hits = join_lookup(promising, wanted.select("fingerprint").distinct(), ["fingerprint"], "semi")
+    extended = materialise(_extended(hits))
+    release(promising)
+    return extended, wanted
+
+
 def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
@@ -95,39 +104,42 @@ def _word_hashes() -> Column:
 
 
 def _winnow(texts: DataFrame, window: int, gram: int, short_lengths: Sequence[int] = ()) -> DataFrame:
-    """Each row of ``texts`` once for every ``fingerprint`` of its ``words``, with that k-gram's ``position``.
+    """Each row of ``texts`` once for every ``fingerprint`` of its ``words``, as :func:`_kept` describes it.
 
     An item shorter than the window is its own k-gram, so every sequence of the ``short_lengths`` is kept as well.
     """
     grams = F.transform("hashes", lambda _, at: F.xxhash64(F.slice("hashes", at + 1, gram)))
     hashed = texts.withColumn("hashes", _word_hashes()).withColumn("grams", grams)
     # A plain explode would make Spark test for an empty array first, computing the hashes again inside the loop.
-    windows = hashed.select("*", F.posexplode_outer("grams").alias("start", "first"))
+    windows = hashed.select("*", F.posexplode_outer("grams").alias("start", "gram"))
 
     start, width = F.col("start"), window - gram + 1
     seen = windows.withColumn("seen", F.slice("grams", start + 1, width)).withColumn("least", F.array_min("seen"))
     placed = seen.withColumn("offset", F.array_position("seen", F.col("least")).cast("int") - 1)
     # The window before kept the same k-gram, unless that one has just entered or a lesser one has just left.
     is_new = (start == 0) | (F.col("offset") == width - 1) | (F.get("grams", start - 1) <= F.col("least"))
-    choices = [(start + F.col("offset"), F.when(is_new & (start + window <= F.size("words")), F.col("least")))]
-    choices += [(start, F.xxhash64(F.slice("hashes", start + 1, length))) for length in short_lengths]
-    kept = F.array(*[F.struct(at.alias("position"), value.alias("fingerprint")) for at, value in choices])
-    return placed.select(*texts.columns, F.inline(kept)).dropna(subset=["position", "fingerprint"])
-
-
-def _with_context(fingerprints: DataFrame, window: int, gram: int) -> DataFrame:
-    """Replace ``words`` by as many ``before`` (nearest first) and ``after`` the position as a window can hold."""
-    position = F.col("position")
-    reach = F.least(position, F.lit(window - gram))
-    context = {
-        "before": F.reverse(F.slice("words", position - reach + 1, reach)),
-        "after": F.slice("words", position + 1, window),
-        "needed": F.least(F.size("words"), F.lit(window)),
-    }
-    return fingerprints.withColumns(context).drop("words")
-
-
-def _common_length(ours: str, theirs: str) -> Column:
-    """How many leading words two arrays share."""
-    agreements = F.array_append(F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other)), False)
-    return F.array_position(agreements, False).cast("int") - 1
+    size = F.size("words")
+    choices = [_kept(F.when(is_new, F.col("least")), start, F.least(start + F.col("offset"), size - window), window)]
+    choices += [_kept(F.xxhash64(F.slice("hashes", start + 1, short)), start, start, short) for short in short_lengths]
+    kept = placed.select(*texts.columns, F.inline(F.array(*choices)))
+    return kept.where(F.col("fingerprint").isNotNull() & (F.col("first") + F.col("length") <= size))
+
+
+def _kept(fingerprint: Column, first: Column, last: Column, length: Column | int) -> Column:
+    """A fingerprint with the ``first`` and ``last`` start of the windows that can have chosen it, and their length."""
+    values = {"fingerprint": fingerprint, "first": first, "last": last, "length": F.lit(length)}
+    return F.struct(*[value.alias(name) for name, value in values.items()])
+
+
+def _with_context(fingerprints: DataFrame) -> DataFrame:
+    """Cut ``words`` down to those in the fingerprint's windows."""
+    first = F.col("first")
+    return fingerprints.withColumn("words", F.slice("words", first + 1, F.col("last") - first + F.col("length")))
+
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """Each fingerprint once for every one of its windows, with that window's ``start``, ``end`` and ``passage``."""
+    start, length = F.col("start"), F.col("length")
+    passage = F.array_join(F.slice("words", start - F.col("first") + 1, length), " ")
+    windows = hits.withColumn("start", F.explode(F.sequence("first", "last")))
+    return windows.withColumns({"end": start + length, "passage": passage}).drop("words", "first", "last", "length")

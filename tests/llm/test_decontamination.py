@@ -50,6 +50,12 @@ def test_odd_and_very_long_texts_against_odd_and_short_items(spark):
     assert_exact(spark, [" ".join(long), "so, what is\nTHE é x", "what is the É x", "what is the", *ODD_TEXTS], items)
 
 
+def test_a_stock_phrase_in_all_items_and_documents_is_no_hit(spark):
+    phrase = "which of the following is the best answer to"
+    items = [(number, f"{phrase} question{number}") for number in range(20_000)]
+    assert_exact(spark, [*(f"{phrase} riddle{number}" for number in range(20_000)), items[7][1]], items)
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id_and_columns(spark):
     rows = [(1, "a secret answer"), (1, "a secret answer"), (1, "fine"), (None, "Secret answer!"), (None, None)]
     schema = "doc_id long, text string, version string, words string"
