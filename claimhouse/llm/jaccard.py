@@ -14,11 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.bitmap import join_few, possibly_among
 from claimhouse.llm.exchange import Batches, settle
+from claimhouse.llm.link_counts import with_link_counts
+from claimhouse.llm.overlaps import are_similar
 from claimhouse.llm.rows import unwrapped, wrapped
 from claimhouse.llm.shingles import signed_sets
 from claimhouse.llm.signatures import PrefixScheme
@@ -30,7 +32,6 @@ from claimhouse.storage import release
 SIGNATURES_FOR_LEADER = 24
 SHINGLES_PER_BLOCK = 1 << 17
 DOCUMENTS_PER_BLOCK = 256
-SHINGLES_MULTIPLIED_AT_ONCE = 4096
 
 
 class Similarity(NamedTuple):
@@ -38,6 +39,7 @@ class Similarity(NamedTuple):
 
     Attributes:
         components: For every row, ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
+            If links were counted, also ``n_links``, the number of other rows that it is similar to.
         links: Verified pairs of ``doc_id`` and ``similar_id``, enough to connect every component.
     """
 
@@ -45,7 +47,9 @@ class Similarity(NamedTuple):
     links: DataFrame
 
 
-def similarity_join(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> Similarity:
+def similarity_join(
+    docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme(), count_links: bool = False
+) -> Similarity:
     """Join a corpus with itself on the Jaccard similarity of word shingles.
 
     Two documents link if their sets of shingles are as similar as ``scheme`` demands. Shingles ignore the case of A
@@ -53,6 +57,9 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, scheme: PrefixSchem
     or null, has none and links with nothing. Rows that share an id are each compared by their own text, and share a
     component. A row without an id is not compared, and is null throughout. Other columns are ignored, and an empty
     table gives an empty result.
+
+    ``count_links`` also verifies the links that change no component. Exact copies add nothing to that work, but it
+    grows with the square of the number of different texts in a group of near copies. Repeated rows link to each other.
     """
     if shingle_words < 1 or not 0 < scheme.percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
@@ -65,9 +72,14 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, scheme: PrefixSchem
     blocks = _loaded_blocks(candidates, members, pairs)
     to_twins = sets.select("doc_id", "twin").dropna()
     links = settle(to_leaders.union(to_twins).union(_links_between(blocks, pairs, scheme.percent)))
-    named = _with_component(sets.select("doc_id", "size"), connected_components(links))
-    components = settle(named.toDF("doc_id", "n_shingles", "component_id"))
-    release(sets, trials, members, pairs, blocks)
+    named = _with_component(sets.select("doc_id", "size", "fingerprint"), connected_components(links))
+    if count_links:
+        uncounted = settle(named)
+        named = with_link_counts(uncounted, candidates, _block_count(), scheme.percent)
+        release(uncounted)
+    result_names = {"size": "n_shingles", "component": "component_id"}
+    components = settle(named.drop("fingerprint").withColumnsRenamed(result_names))
+    release(sets, trials, members, pairs, blocks, named)
     unnamed = docs.select(F.col("doc_id").cast("long")).where(F.col("doc_id").isNull())
     return Similarity(components.unionByName(unnamed, allowMissingColumns=True), links)
 
@@ -86,6 +98,12 @@ def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _block_count() -> Column:
+    """The number of blocks that a group of sets needs, so that neither documents nor shingles overfill one."""
+    load = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // DOCUMENTS_PER_BLOCK))
+    return F.ceil(F.sum(load) / SHINGLES_PER_BLOCK)
+
+
 def _leader_trials(candidates: DataFrame, percent: int) -> DataFrame:
     """Each ``doc_id`` that has a ``leader`` other than itself, and whether the two are ``similar``.
 
@@ -123,10 +141,7 @@ def _in_blocks(candidates: DataFrame, trials: DataFrame, parents: DataFrame) ->
         .join(strays, "doc_id", "left")
         .withColumns({"stray": F.col("leader").isNotNull(), "home": F.coalesce("leader", "component")})
     )
-    load = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // DOCUMENTS_PER_BLOCK))
-    homes = placed.groupBy("home", "stray").agg(
-        F.ceil(F.sum(load) / SHINGLES_PER_BLOCK).alias("blocks"), F.count("*").alias("documents")
-    )
+    homes = placed.groupBy("home", "stray").agg(_block_count().alias("blocks"), F.count("*").alias("documents"))
     number = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     # Sides sort by their number of blocks, so the greatest side at a signature is the one that is costliest to pair.
     side = F.struct(
@@ -197,8 +212,7 @@ def _links_between(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFra
 
 def _new_links(ours: pa.StructArray, theirs: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
     """Of the similar pairs between two blocks, those that connect what no earlier one has."""
-    sizes = np.add.outer(ours.field("size").to_numpy(), theirs.field("size").to_numpy())
-    similar = np.nonzero(_overlaps(ours, theirs) * (100 + percent) >= sizes * percent)
+    similar = np.nonzero(are_similar(ours, theirs, percent))
     ids, components = (
         zip(*[block.field(name).to_numpy()[rows].tolist() for block, rows in zip((ours, theirs), similar)])
         for name in ("doc_id", "component")
@@ -209,21 +223,3 @@ def _new_links(ours: pa.StructArray, theirs: pa.StructArray, percent: int) -> It
             merged = connected[one] | connected.get(other, {other})
             connected.update(dict.fromkeys(merged, merged))
             yield link
-
-
-def _overlaps(ours: pa.StructArray, theirs: pa.StructArray) -> np.ndarray:
-    """The size of the intersection for each of our documents and each of theirs, as a product of incidence matrices."""
-    sets = [block.field("shared") for block in (ours, theirs)]
-    shingles = [one.flatten().to_numpy() for one in sets]
-    owners = [one.value_parent_indices().to_numpy() for one in sets]
-    common = np.intersect1d(*shingles)
-    overlaps = np.zeros((len(ours), len(theirs)), np.int64)
-    for start in range(0, len(common), SHINGLES_MULTIPLIED_AT_ONCE):
-        columns = common[start : start + SHINGLES_MULTIPLIED_AT_ONCE]
-        matrices = [np.zeros((len(one), len(columns)), np.float32) for one in sets]
-        for matrix, values, owner in zip(matrices, shingles, owners):
-            column = np.searchsorted(columns, values)
-            held = columns.take(column, mode="clip") == values
-            matrix[owner[held], column[held]] = 1
-        overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return overlaps

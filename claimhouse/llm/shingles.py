@@ -31,6 +31,11 @@ ROW_BITS = CHUNK_BITS = 20
 # The kinds of entry: a shingle that asks for its chunk, one that waits for that answer, and a document's id and size.
 ASKS, WAITS, DOCUMENT = range(3)
 
+SIGNED_SETS = (
+    "doc_id long, size long, fingerprint long, twin long, shared array<long>, "
+    "prefix array<struct<signature: long, reach: long>>"
+)
+
 CHUNK_BYTES = 2 << 20
 ENTRY_BYTES_PER_TEXT_BYTE = 3
 SHINGLES_SIGNED_AT_ONCE = 100_000
@@ -42,6 +47,7 @@ def signed_sets(docs: DataFrame, shingle_words: int, scheme: PrefixScheme) -> Da
     The prefix lists signatures, each with its ``reach``. Both arrays are empty for a document with so many shingles
     of its own that it can be similar to no other. They are also empty if it has a ``twin`` in its chunk, a document
     with the very same set, which then stands for it. So a large group of copies is signed only once per chunk.
+    Documents of one size with the same shared shingles have the same ``fingerprint``, in whatever chunk they lie.
     """
     spark = docs.sparkSession
     buckets = bucket_count(spark, text_bytes(docs) * ENTRY_BYTES_PER_TEXT_BYTE, task_bytes(spark))
@@ -64,8 +70,7 @@ def signed_sets(docs: DataFrame, shingle_words: int, scheme: PrefixScheme) -> Da
             for number in np.unique(chunk):
                 yield from _signed(entries.compress(chunk == number), scheme)
 
-    layout = "doc_id long, size long, twin long, shared array<long>, prefix array<struct<signature: long, reach: long>>"
-    return exchange(exchange(in_fixed_order(docs), ask, buckets), answer, buckets).mapInArrow(sign, layout)
+    return exchange(exchange(in_fixed_order(docs), ask, buckets), answer, buckets).mapInArrow(sign, SIGNED_SETS)
 
 
 def _entries(chunk: pa.RecordBatch, shingle_words: int, first_row: int) -> np.ndarray:
@@ -103,11 +108,10 @@ def _pool_counts(entries: np.ndarray, chosen: np.ndarray, pool: np.ufunc) -> Non
     entries["count"][places] = np.repeat(np.minimum(pooled, np.iinfo(np.uint32).max), sizes)
 
 
-def _first_equal_set(shingles: np.ndarray, owner: np.ndarray, is_complete: np.ndarray) -> np.ndarray:
-    """For each document the first with the same set, by the sum of its hashes. An incomplete set equals no other."""
-    first, sums = np.arange(len(is_complete)), np.zeros(len(is_complete), np.uint64)
-    np.add.at(sums, owner, shingles)
-    _, earliest, kind = np.unique(sums[is_complete], return_index=True, return_inverse=True)
+def _first_equal_set(fingerprints: np.ndarray, is_complete: np.ndarray) -> np.ndarray:
+    """For each document the first with the same set. An incomplete set equals no other."""
+    first = np.arange(len(is_complete))
+    _, earliest, kind = np.unique(fingerprints[is_complete], return_index=True, return_inverse=True)
     first[is_complete] = first[is_complete][earliest][kind]
     return first
 
@@ -122,7 +126,9 @@ def _signed(entries: np.ndarray, scheme: PrefixScheme) -> Batches:
 
     owner = (shingles["row"] - documents["row"][0]).astype(np.int64)
     held = np.bincount(owner, minlength=len(documents))
-    twin = _first_equal_set(shingles["value"], owner, (held == sizes) & (sizes > 0))
+    fingerprints = mix(sizes)
+    np.add.at(fingerprints, owner, shingles["value"])
+    twin = _first_equal_set(fingerprints, (held == sizes) & (sizes > 0))
     is_first = twin == np.arange(len(twin))
     held[~is_first | (held < scheme.least_overlap(sizes))] = 0
     shingles = shingles.compress(held[owner] > 0)
@@ -140,6 +146,7 @@ def _signed(entries: np.ndarray, scheme: PrefixScheme) -> Batches:
             {
                 "doc_id": ids[part],
                 "size": sizes[part],
+                "fingerprint": fingerprints[part].view(np.int64),
                 "twin": pa.array(ids[twin[part]], mask=is_first[part]),
                 "shared": pa.ListArray.from_arrays(bounds_of(held[part]), tokens.view(np.int64)),
                 "prefix": pa.ListArray.from_arrays(bounds_of(prefix_lengths), prefix),

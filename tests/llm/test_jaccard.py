@@ -35,6 +35,13 @@ def brute_force(rows, length=5, percent=75):
     return Counter((doc_id, len(shingles), min(groups[doc_id])) for doc_id, shingles in sets.items())
 
 
+def brute_force_link_counts(rows, length=5, percent=75):
+    sets = [(doc_id, shingles_of(text, length)) for doc_id, text in rows]
+    return Counter(
+        (doc_id, sum(similar(one, other, percent) for _, other in sets if other is not one)) for doc_id, one in sets
+    )
+
+
 def drifting_copies(seed, count, length):
     """Texts that each differ a little from an earlier one, so that many pairs lie near any threshold."""
     chance = random.Random(seed)
@@ -85,8 +92,21 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
     assert bag(drop_near_copies(docs)) == Counter((*row, "c", "n") for row in kept)
 
 
-def test_an_empty_table(spark):
-    assert similarity_join(documents(spark, [])).components.collect() == []
+def test_links_are_counted_across_blocks_copies_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "DOCUMENTS_PER_BLOCK", 8)
+    texts = [text for seed, length in enumerate([6, 40, 130]) for text in drifting_copies(seed, 70, length)]
+    # Each three of these differ only in words of their own: too many for a link in one case, few enough in the other.
+    for own in (2, 4):
+        texts += [" ".join(prose(own + 10, 20) + [f"{name}{own}-{n}" for n in range(own)]) for name in "abc"]
+    rows = [*enumerate(texts + texts[::3] + ODD_TEXTS * 2), (0, texts[0]), (1, texts[100])]
+    docs = table(spark, [(*row, "n") for row in (*rows, (None, texts[0]))], "doc_id long, text string, n_links string")
+    counted = similarity_join(docs, 2, PrefixScheme(80, (3, 20)), count_links=True).components
+    assert bag(counted, "doc_id", "n_links") == brute_force_link_counts(rows, 2, 80) + Counter([(None, None)])
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(spark, count_links):
+    assert similarity_join(documents(spark, []), count_links=count_links).components.collect() == []
 
 
 @pytest.mark.parametrize("percent", [49, 75, 90, 100])
