@@ -8,6 +8,7 @@ mask in exactly one window.
 import base64
 import hashlib
 import os
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, batched, groupby
@@ -28,7 +29,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The tokenizer's cost grows faster than the length of an unbroken run, so it is given a long text in pieces.
-CHARACTERS_PER_PIECE = 20_000
+# A piece ends where a word does, which changes no token. Only a run that is longer than a piece is cut elsewhere.
+PIECE = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{20000}", re.DOTALL)
 
 WINDOWS = (
     "conv_id long, segment long, window_no int, text string, n_repeated int, "
@@ -82,8 +84,7 @@ def format_chats(conversations: DataFrame, budget: Budget = Budget(), vocabulary
     )
 
     def encode(text: str) -> list[int]:
-        pieces = (text[start : start + CHARACTERS_PER_PIECE] for start in range(0, len(text), CHARACTERS_PER_PIECE))
-        return [token for piece in pieces for token in shared.value.encode_ordinary(piece)]
+        return [token for piece in PIECE.findall(text) for token in shared.value.encode_ordinary(piece)]
 
     def format_segments(rows: Iterator[tuple]) -> Iterator[tuple]:
         for segment, its_rows in groupby(rows, lambda row: row[:2]):

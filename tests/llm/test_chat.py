@@ -84,3 +84,13 @@ def test_nulls_ties_repeated_rows_oversized_turns_and_clashing_columns(spark, on
 
 def test_an_empty_table(spark, one_token_per_byte):
     assert not read_back(format_chats(table(spark, [], "conversations"), vocabulary=one_token_per_byte))
+
+
+def test_a_very_long_turn_has_the_tokens_of_its_whole_text(spark, tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"ab", b" ab"]
+    vocabulary = tmp_path / "words.tiktoken"
+    vocabulary.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    chat = table(spark, [(1, 0, "assistant", " ab" * 30_000)], "conversations")
+    (window,) = format_chats(chat, vocabulary=str(vocabulary)).collect()
+    targets = Counter(token for token, in_loss in zip(window.token_ids, window.loss_mask) if in_loss)
+    assert targets == {tokens.index(b" ab"): 30_000}
