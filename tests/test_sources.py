@@ -127,3 +127,11 @@ def test_a_published_file_reads_back_wherever_it_is_split(spark, tmp_path, split
         read_back = read_csv_file(spark, file, table.schema)
     assert bag(read_back) == Counter((text or None, number) for text, number in rows)
     assert "FileScan" not in physical_plan(read_back)
+
+
+def test_a_first_record_keeps_a_leading_zero_width_space_and_lines_are_counted_across_batches(spark, tmp_path):
+    rows = [("\ufeffx", 0), ("a\nb\nc\nd", 1), ("e", 2), ("f\ng", 3)]
+    table = spark.createDataFrame(rows, "text string, number long")
+    file = publish_csv(table.coalesce(1), str(tmp_path / "export"), "rows.csv")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert bag(read_csv_file(spark, file, table.schema)) == Counter(rows)
