@@ -31,7 +31,7 @@ from claimhouse.storage import release
 
 STRETCH = np.dtype([("anchor", "<u8"), ("span", SPAN), ("shared", "?")], align=True)
 SIEVE_CHUNK_BYTES = 3 << 20
-STRETCH_BYTES_PER_TEXT_BYTE = 0.7
+STRETCH_BYTES_PER_TEXT_BYTE = 1
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int | None = None) -> DataFrame:
@@ -103,7 +103,8 @@ def _sieve(docs: DataFrame, window: int) -> DataFrame:
 def _stretches(chunk: pa.RecordBatch, window: int) -> np.ndarray:
     """One record for each stretch of windows that have their anchor in the same place."""
     words = Words(chunk["text"])
-    anchor_words = max(window * 2 // 5, 1)
+    # Shorter anchors need fewer records, but the larger the corpus, the more of them recur by chance.
+    anchor_words = max(window * 3 // 5, 1)
     grams = gram_hashes(words.hashes(), anchor_words)
     # With its place in the lower half, the least value is the leftmost of the least hashes.
     least = _sliding_minimum(grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64), window - anchor_words + 1)
