@@ -43,7 +43,7 @@ def with_link_counts(rows: DataFrame, candidates: DataFrame, block_count: Column
 
 
 def _distinct_sets_in_blocks(rows: DataFrame, candidates: DataFrame, block_count: Column) -> DataFrame:
-    """One set per fingerprint, with its number of ``copies``, its ``block`` and its component's number of ``blocks``."""
+    """One set per fingerprint, with its ``copies``, its ``block`` and the number of ``blocks`` in its component."""
     # Documents of one fingerprint lie in different components only if none of them has a link.
     weights = rows.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("component").alias("component"))
     distinct = candidates.select("fingerprint", "size", "shared", "prefix").dropDuplicates(["fingerprint"])
