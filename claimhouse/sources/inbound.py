@@ -14,8 +14,10 @@ from claimhouse.sources.json_records import check_files
 from claimhouse.sources.listing import list_files, name_below
 from claimhouse.storage import GLOB_CHARACTER, arrow_location, glob_pattern
 
+# A Python worker holds several copies of a batch of whole files, and gzipped ones grow tenfold there.
+FILE_BATCH_OPTIONS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 # By default Spark counts each file as at least 4 MB, so 32 small files would make a task and an output file.
-SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k"}
+SMALL_FILE_OPTIONS = {"spark.sql.files.openCostInBytes": "8k", **FILE_BATCH_OPTIONS}
 
 # The names that mark markers and unfinished uploads, and those of compressed files.
 HIDDEN = r"(^|/)[._]|\._COPYING_$"
@@ -114,7 +116,9 @@ def write_files(named_contents: DataFrame, folder: str) -> None:
                     file.write(content.as_buffer())
             yield batch.select(["name"])
 
-    named_contents.toDF("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    written = named_contents.toDF("name", "content").mapInArrow(write, "name string")
+    with unless_configured(named_contents.sparkSession, FILE_BATCH_OPTIONS):
+        written.write.format("noop").mode("append").save()
 
 
 def _restored_name() -> Column:

@@ -6,13 +6,15 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from claimhouse.plans.layers import SavedBronze, run_bronze
 from claimhouse.quality.inbound import audit_fields
 from claimhouse.settings import Settings
 from claimhouse.sinks.csv_export import publish_csv
-from claimhouse.sources.inbound import InboundFolder
+from claimhouse.sources.inbound import InboundFolder, write_files
 from claimhouse.sources.json_records import check_files, parse_files, parse_lines
 from claimhouse.sources.published import read_csv_file
 from claimhouse.sources.streams import follow_table
@@ -107,6 +109,23 @@ def test_small_and_large_files_load_alike_from_any_hadoop_file_system_and_are_re
     assert bag(saved.rows("file_name"), "file_name") == {("small.json",): 1, ("large.json",): 1000}
 
 
+def test_whole_files_reach_python_in_small_batches_when_written_and_when_unpacked(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("binary")
+    def batch_size_as_claim(contents: pa.Array) -> pa.Array:
+        return pa.array([json.dumps({"claims": [contents.nbytes]}).encode()] * len(contents))
+
+    # Made-up filler, 12 MB for one task each way, which is replaced by the size of the batch that it came in.
+    filler = spark.range(10, 50, 1, 1).selectExpr("string(id) AS name", "repeat(string(id), 150000) AS content")
+    write_files(filler.select("name", batch_size_as_claim("content")), str(tmp_path / "inbound"))
+    land(tmp_path / "inbound", {f"{number}.gz": 300_000 * "x" for number in range(40)})
+    monkeypatch.setattr("claimhouse.sources.inbound.gunzipped", batch_size_as_claim)
+    saved = SavedBronze(spark, Settings(str(tmp_path)))
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        saved.save()
+    sizes = [row.claim_amount for row in saved.rows().collect()]
+    assert len(sizes) == 80 and max(sizes) < 2_000_000
+
+
 def test_all_files_are_listed_and_only_the_chosen_ones_opened(spark, tmp_path):
     folder = land(tmp_path / "in [box]", {"a b+%20.json": "{}", "it's *é.json": "[]", "nothing.json": ""})
     inbound = InboundFolder(spark, folder)
