@@ -15,7 +15,12 @@ MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_key: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one or a few rows per key. Null keys match each other.
 
@@ -23,9 +28,16 @@ def join_lookup(
     session's broadcast threshold, the join is left to Spark. Otherwise the rows of each hot key are spread over
     many tasks and its lookup row is copied to all of them. Finding the hot keys takes a pass over ``rows``, unless
     ``rows_per_key`` names a column of the lookup that has counted them already; no hot key may be missing from it.
+
+    A caller who knows the lookup to be large gives ``counts`` instead, the keys with the ``count`` of their rows. The
+    lookup is then never broadcast, however well its files are compressed.
     """
     matched = list(keys)
-    if not (is_small(lookup) or is_small(rows)):
+    if counts is not None:
+        rows, lookup = _salted(rows, lookup, keys, _hot_keys(counts, keys, "count"))
+        lookup = lookup.hint("merge")
+        matched.append("_salt")
+    elif not (is_small(lookup) or is_small(rows)):
         counts = lookup if rows_per_key else rows.groupBy(*keys).count()
         rows, lookup = _salted(rows, lookup, keys, _hot_keys(counts, keys, rows_per_key or "count"))
         matched.append("_salt")

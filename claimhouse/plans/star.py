@@ -1,5 +1,6 @@
 """A star schema for reporting: sale and claim facts around customer, policy and day dimensions."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from claimhouse.operators.skew import join_lookup
 from claimhouse.schema import ID, NUMBER, TEXT, struct_of
 from claimhouse.session import run_together
 from claimhouse.sinks.batches import BatchTable
-from claimhouse.storage import materialise, release
+from claimhouse.sizes import is_small
+from claimhouse.storage import DENSE_CODEC, materialise, release
 
 DIMENSION_VALUES = {
     "customer": struct_of(customer_code=ID, age_group=TEXT, city=TEXT, acquisition_channel=TEXT),
@@ -26,20 +28,36 @@ FACT_KEYS = struct_of(load_no=NUMBER, fact_no=ID, customer_key=ID, policy_key=ID
 SALE_FACT = StructType([*FACT_KEYS, *struct_of(sale_id=ID, final_premium_amt=NUMBER)])
 CLAIM_FACT = StructType([*FACT_KEYS, *struct_of(claim_no=NUMBER, claim_amount=NUMBER)])
 
+# A dimension row takes a few bytes in its file but about a hundred in a broadcast, so the file's size is no guide.
+MAX_BROADCAST_ROWS = 100_000
+
 
 class Dimension:
     """Each different combination of some values, nulls included, under a key that is issued once and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, values: StructType):
         self.key, self.values = f"{name}_key", values.names
-        self.table = BatchTable(spark, f"{folder}/dim_{name}", StructType([*struct_of(**{self.key: ID}), *values]))
+        schema = StructType([*struct_of(**{self.key: ID}), *values])
+        self.table = BatchTable(spark, f"{folder}/dim_{name}", schema, compression=DENSE_CODEC)
+
+    def extend(self, load_no: int, rows: DataFrame) -> DataFrame:
+        """Give the next keys to the combinations in ``rows`` that have none yet.
 
-    def extend(self, load_no: int, rows: DataFrame) -> None:
-        """Give the next keys to the combinations in ``rows`` that have none yet."""
-        known = self.table.read()
-        unseen = join_lookup(rows.select(*self.values).distinct(), known, self.values, "anti")
-        numbered = number_rows(unseen, self.key, *self.values)
+        The shuffle that finds them also takes the ``count`` of each combination, which is returned as a scratch table.
+        """
+        known, has_no_key = self.table.read(), F.col(self.key).isNull()
+        combinations = rows.select(*self.values).unionByName(known, allowMissingColumns=True).groupBy(*self.values)
+        counted = combinations.agg(F.count_if(has_no_key).alias("count"), F.bool_and(has_no_key).alias("unseen"))
+        uses = materialise(counted.where(F.col("count") > 0), DENSE_CODEC)
+        numbered = number_rows(uses.where("unseen").select(*self.values), self.key, *self.values)
         self.table.append(load_no, numbered.withColumn(self.key, F.col(self.key) + known.count()))
+        return uses
+
+    def attach(self, facts: DataFrame, on: Sequence[str], uses: DataFrame) -> DataFrame:
+        """Each fact with its dimension row, found by values or by key. ``uses`` has the facts' ``count`` of those."""
+        rows = self.table.read()
+        fits_broadcast = is_small(rows) and rows.count() <= MAX_BROADCAST_ROWS
+        return join_lookup(facts, rows, on, "left", counts=None if fits_broadcast else uses)
 
 
 class StarSchema:
@@ -51,23 +69,24 @@ class StarSchema:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.dimensions = [Dimension(spark, folder, name, values) for name, values in DIMENSION_VALUES.items()]
-        self.sales = BatchTable(spark, f"{folder}/fact_sale", SALE_FACT)
-        self.claims = BatchTable(spark, f"{folder}/fact_claim", CLAIM_FACT)
+        self.sales = BatchTable(spark, f"{folder}/fact_sale", SALE_FACT, compression=DENSE_CODEC)
+        self.claims = BatchTable(spark, f"{folder}/fact_claim", CLAIM_FACT, compression=DENSE_CODEC)
 
     def load(self, load_no: int, records: DataFrame) -> None:
         """Add a sale fact for every record and a claim fact for every claim, unless this load is in already."""
         if self.sales.has(load_no):
             return
         facts = records.select("*", sale_day(), "sale.sale_id", "sale.final_premium_amt")
-        run_together(records.sparkSession, [partial(dimension.extend, load_no, facts) for dimension in self.dimensions])
-        for dimension in self.dimensions:
-            facts = join_lookup(facts, dimension.table.read(), dimension.values, "left")
+        extensions = [partial(dimension.extend, load_no, facts) for dimension in self.dimensions]
+        counted = run_together(records.sparkSession, extensions)
+        for dimension, uses in zip(self.dimensions, counted):
+            facts = dimension.attach(facts, dimension.values, uses)
         # Stored once, so that both fact tables see the same numbers.
         numbered = facts.withColumns({"load_no": F.lit(load_no), "fact_no": F.monotonically_increasing_id()})
-        keyed = materialise(numbered.select(*SALE_FACT.names, "claims"))
+        keyed = materialise(numbered.select(*SALE_FACT.names, "claims"), DENSE_CODEC)
         self.claims.replace(load_no, explode_claims(keyed))
         self.sales.append(load_no, keyed)
-        release(keyed)
+        release(keyed, *counted)
 
     def sales_report(self) -> DataFrame:
         """Every sale fact with its three dimension rows, and the number and total of its claim facts."""
@@ -75,9 +94,7 @@ class StarSchema:
         claimed = claims.agg(F.count("*").alias("claim_count"), total("claim_amount").alias("claim_total"))
         rows = self.sales.read().join(claimed, ["load_no", "fact_no"], "left")
         for dimension in self.dimensions:
-            uses = self.sales.read().groupBy(dimension.key).count()
-            described = dimension.table.read().join(uses, dimension.key)
-            rows = join_lookup(rows, described, [dimension.key], rows_per_key="count").drop("count")
+            rows = dimension.attach(rows, [dimension.key], self.sales.read().groupBy(dimension.key).count())
         details = [name for dimension in self.dimensions for name in dimension.table.schema.names]
         figures = [F.zeroifnull(name).alias(name) for name in ("claim_count", "claim_total")]
         return rows.select("load_no", "sale_id", "final_premium_amt", *details, *figures)

@@ -31,8 +31,16 @@ BATCHES_PER_SNAPSHOT = 24
 class BatchTable:
     """Rows that are appended in batches with rising numbers. Within each file they are sorted by ``sorted_by``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, sorted_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        sorted_by: Sequence[str] = (),
+        compression: str | None = None,
+    ):
         self.spark, self.folder, self.schema, self.sorted_by = spark, folder, schema, sorted_by
+        self.compression = compression
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -55,7 +63,7 @@ class BatchTable:
         """Store ``rows`` as batch ``batch`` in place of whatever an earlier attempt left."""
         rows = rows.select(*self.schema.names)
         ordered = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
-        ordered.write.parquet(f"{self.folder}/batch-{batch}", mode="overwrite")
+        ordered.write.parquet(f"{self.folder}/batch-{batch}", mode="overwrite", compression=self.compression)
         mark_complete(self.spark, f"{self.folder}/batch-{batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

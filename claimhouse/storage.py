@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
+# For Parquet tables that are mostly keys and hex digests, which Spark's default codec hardly shrinks.
+DENSE_CODEC = "zstd"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -38,7 +40,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table, which lasts until it is released or the application ends.
 
     Like a checkpoint it survives the loss of executors. It is slower to write, but later steps read only the
@@ -46,7 +48,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder, mode="append")
+    rows.write.parquet(folder, mode="append", compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder)
     _scratch_tables[table] = folder
     return table

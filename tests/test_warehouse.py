@@ -1,5 +1,6 @@
 """The star schema, compaction and all-or-nothing loads, also when they are stopped and repeated."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -11,7 +12,7 @@ from claimhouse.plans.star import StarSchema
 from claimhouse.sinks import compaction
 from claimhouse.sinks.compaction import ArrivalBronze
 from claimhouse.sinks.database import Database
-from tests.support import assert_matches_sql, bag, delivery, frame, record, stopped_at, stored_text
+from tests.support import assert_matches_sql, bag, delivery, frame, physical_plan, record, stopped_at, stored_text
 
 
 def arrivals(spark, *days):
@@ -35,6 +36,25 @@ def test_dimension_keys_stay_as_they_were_issued(spark, tmp_path):
     assert "TAX-ONE" not in stored_text(tmp_path)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_star_is_stored_densely_and_reported_with_one_join_per_table(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    star.load(1, frame(spark, [record(city=None)] * 12 + [record(city="")]))
+    report = star.sales_report()
+    assert physical_plan(report).count("SortMergeJoin") == 4
+    assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
+    assert bag(report, "customer_key", "city", "claim_total") == {(1, None, 10): 12, (2, "", 10): 1}
+
+
+def test_a_dimension_of_many_rows_is_not_broadcast_however_small_its_files_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimhouse.plans.star.MAX_BROADCAST_ROWS", 2)
+    customers, policies, _ = StarSchema(spark, str(tmp_path)).dimensions
+    facts = frame(spark, [record(customer_code=code) for code in range(3)])
+    for dimension, join in ((customers, "SortMergeJoin"), (policies, "BroadcastHashJoin")):
+        keyed = dimension.attach(facts, dimension.values, dimension.extend(1, facts))
+        assert re.findall(r"\w+Join", physical_plan(keyed))[0] == join
+
+
 def test_compaction_keeps_every_row_once_and_removes_what_it_replaces(spark, tmp_path):
     store = ArrivalBronze(spark, str(tmp_path))
     store.append(1, arrivals(spark, "2024-01-01", "2024-01-02", "2024-01-31", "2024-02-01"))
