@@ -1,5 +1,6 @@
 """CSV exports, database loads and stored tables, also when they are stopped or repeated."""
 
+import bz2
 import csv
 import os
 from collections import Counter
@@ -203,3 +204,11 @@ def test_rebuilding_a_month_touches_no_other_file(spark, tmp_path):
     layer.rebuild_month(bronze("2023-04-01"), "2023-03", run=3)
     assert bag(layer.summary()) == Counter(others)
     assert other_files() == before
+
+
+@pytest.mark.parametrize("can_concat", [True, False])
+def test_a_file_named_bz2_is_published_compressed(spark, tmp_path, can_concat):
+    root = tmp_path if can_concat else mounted(spark, tmp_path)
+    publish_csv(spark.range(0, 40, 1, 4), f"{root}/export", "numbers.csv.bz2")
+    header, *lines = bz2.decompress((tmp_path / "export" / "numbers.csv.bz2").read_bytes()).split()
+    assert (header, sorted(map(int, lines))) == (b"id", list(range(40)))
