@@ -8,9 +8,11 @@ from claimhouse.operators import queries as layers
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.operators.gold import attach_claim_kpis, customer_distribution
 from claimhouse.operators.silver import build_silver
+from claimhouse.plans.layers import run_claim_policy
 from claimhouse.reports import queries as reports
+from claimhouse.settings import Settings
 from claimhouse.sources.tables import read_records
-from tests.support import physical_plan
+from tests.support import bag, frame, physical_plan, record
 
 
 @pytest.fixture
@@ -58,6 +60,25 @@ def test_large_policy_figures_are_attached_by_a_salted_join(bronze):
     assert all("_salt" in keys for keys in by_policy)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_delivered_claim_rows_are_not_shuffled_again_for_the_caller(spark, tmp_path):
+    gold = run_claim_policy(build_bronze(frame(spark, [record(claims=[10, 30])])), Settings(str(tmp_path)))
+    assert shuffle_keys(gold) == []
+    assert bag(gold, "claim_amount", "total_claims", "avg_claim_amount") == {(10, 2, 20.0): 1, (30, 2, 20.0): 1}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hashes_are_shuffled_as_bytes_and_any_other_text_comes_back_unchanged(spark):
+    # A made-up digest, and texts that are almost one.
+    digest = 16 * "0a9f"
+    texts = [digest, digest.upper(), digest[1:], f"{digest}\n", 64 * "g", "", None]
+    columns = "policy_id string, pan_number_encrypted string, claim_amount int"
+    claims = spark.createDataFrame([("P1", text, 1) for text in texts], columns)
+    gold = attach_claim_kpis(claims)
+    assert "unhex" in physical_plan(gold)
+    assert bag(gold) == {("P1", text, 1, 7, 7, 1.0): 1 for text in texts}
+
+
 @pytest.mark.parametrize("query", [reports.top_policies_by_city, reports.claim_audit_sample])
 def test_the_best_rows_of_a_group_are_picked_in_every_task_before_the_shuffle(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))
