@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from claimhouse.operators.bronze import build_bronze, flatten, protect_identifiers
 from claimhouse.operators.gold import attach_claim_kpis, claim_kpis, customer_base, monthly_figures, retention
 from claimhouse.operators.history import change_history
-from claimhouse.operators.silver import build_silver, scrub
+from claimhouse.operators.silver import build_silver, fill_nulls, scrub
+from claimhouse.operators.skew import split_hot
 from claimhouse.schema import IDENTIFIERS
 from claimhouse.settings import QUERY_RUN_DATE
+from claimhouse.sizes import is_small, shuffle_partitions
 from claimhouse.sources.json_records import check_files, parse_files
 from claimhouse.sources.tables import read_feed, read_files, read_records
 from claimhouse.storage import checkpointed
@@ -57,7 +59,18 @@ def claim_kpis_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_claim_policy_from_silver(spark: SparkSession, data_dir: str, run_date: date = QUERY_RUN_DATE) -> DataFrame:
     """Silver rows with their policy's claim figures, computed after cleaning rather than on bronze."""
-    return attach_claim_kpis(checkpointed(build_silver(build_bronze(read_records(spark, data_dir)), run_date)))
+    bronze = build_bronze(read_records(spark, data_dir))
+    if is_small(bronze):
+        return attach_claim_kpis(checkpointed(build_silver(bronze, run_date)))
+    # A task holds its rows three times, in the two aggregations that merge them and in a sort, so it gets a third.
+    partitions = 3 * shuffle_partitions(spark)
+    # Nulls are filled first, because in silver a null policy id and '' are one policy.
+    hot, by_policy = split_hot(fill_nulls(bronze), "policy_id", partitions)
+    # Hot policies are few, so their rows stay spread over all tasks and their figures come to them.
+    of_hot = attach_claim_kpis(checkpointed(build_silver(hot, run_date)))
+    # Equal rows share their policy, so the one shuffle by policy serves both the merging and the figures.
+    of_others = attach_claim_kpis(build_silver(by_policy, run_date), partitioned=True)
+    return of_hot.unionByName(of_others)
 
 
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,7 @@ def test_a_null_policy_has_figures_of_its_own_but_its_rows_get_none(spark):
     assert bag(figures) == Counter([("P1", 3, 11, 5.5), (None, 1, 7, 7.0), ("", 1, None, None)])
     expected = {("P1", 3, 11, 5.5): 3, (None, None, None, None): 1, ("", 1, None, None): 1}
     assert bag(attach_claim_kpis(claims), *figures.columns) == expected
+    assert bag(attach_claim_kpis(claims.repartition("policy_id"), partitioned=True)) == bag(attach_claim_kpis(claims))
 
 
 def test_gold_counts_claim_rows(spark):

@@ -14,7 +14,7 @@ from claimhouse.operators.components import connected_components
 from claimhouse.operators.history import change_history
 from claimhouse.operators.ordering import exact_percentiles, number_rows
 from claimhouse.operators.records import DELIVERY_ORDER, newest
-from claimhouse.operators.skew import join_lookup
+from claimhouse.operators.skew import join_lookup, split_hot
 from claimhouse.quality.records import merge_spellings
 from tests.awkward import CITIES, INT_MAX
 from tests.support import bag, configured, delivery, frame, record
@@ -46,6 +46,16 @@ def test_a_salted_join_spreads_identical_rows_of_one_key(spark):
     assert max(task["count"] for task in per_task) < 6400 / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_most_frequent_keys_are_split_off_and_the_others_lie_together(spark):
+    sizes = {1: 40, None: 30, 2: 20, 3: 10, 4: 2, 5: 1}
+    rows = spark.createDataFrame([(key,) for key in Counter(sizes).elements()], "key int")
+    hot, others = split_hot(rows, "key", 4)
+    assert bag(hot) == {(1,): 40, (None,): 30, (2,): 20}
+    assert bag(others) == {(3,): 10, (4,): 2, (5,): 1}
+    assert len(bag(others, "key", F.spark_partition_id())) == 3
+
+
 def test_the_newest_version_is_taken_whole(spark):
     feed = [
         delivery(9, changed=None, city="Undated"),

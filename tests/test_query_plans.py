@@ -5,6 +5,7 @@ import re
 import pytest
 
 from claimhouse.operators import queries as layers
+from claimhouse.operators import sql as layers_sql
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.operators.gold import attach_claim_kpis, customer_distribution
 from claimhouse.operators.silver import build_silver
@@ -12,7 +13,7 @@ from claimhouse.plans.layers import run_claim_policy
 from claimhouse.reports import queries as reports
 from claimhouse.settings import Settings
 from claimhouse.sources.tables import read_records
-from tests.support import bag, frame, physical_plan, record
+from tests.support import assert_matches_sql, bag, frame, physical_plan, record, write_tables
 
 
 @pytest.fixture
@@ -79,6 +80,20 @@ def test_hashes_are_shuffled_as_bytes_and_any_other_text_comes_back_unchanged(sp
     assert bag(gold) == {("P1", text, 1, 7, 7, 1.0): 1 for text in texts}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_silver_rows_are_merged_and_get_their_figures_in_one_shuffle(spark, tmp_path):
+    hot = [record(sale_id=number, claims=[number, None]) for number in range(9)] + 9 * [record()]
+    frequent = [record(policy_id=policy, claims=list(range(9))) for policy in ("P2", "P3")]
+    unnamed = [record(policy_id=None, claims=[None, 4]), record(policy_id="", claims=[0, 0, 5])]
+    odd = [record(policy_id="P4", sale=None, pii_fields=None, claims=claims) for claims in ([7], [7, 8], [], None)]
+    data_dir = write_tables(tmp_path, policy_records=hot + frequent + unnamed + odd)
+    gold = layers.gold_claim_policy_from_silver(spark, data_dir)
+    # No exchange may lie between the window, the two halves of the merging and the shuffle by policy.
+    steps = re.findall(r"Window|HashAggregate|Exchange \w+\(\w+#\d+, \d+\)|Exchange", physical_plan(gold))
+    assert re.search(r"Window HashAggregate HashAggregate Exchange hashpartitioning\(policy_id", " ".join(steps))
+    assert_matches_sql(gold, layers_sql.SILVER_WITH_CLAIM_FIGURES, data_dir)
+
+
 @pytest.mark.parametrize("query", [reports.top_policies_by_city, reports.claim_audit_sample])
 def test_the_best_rows_of_a_group_are_picked_in_every_task_before_the_shuffle(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))
