@@ -36,7 +36,10 @@ class Dimension:
     """Each different combination of some values, nulls included, under a key that is issued once and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, values: StructType):
-        self.key, self.values = f"{name}_key", values.names
+        self.key, self.hash, self.values = f"{name}_key", f"{name}_hash", values.names
+        # Spark's hashes depend on a value's type and skip nulls.
+        typed = [F.col(field.name).cast(field.dataType) for field in values]
+        self.hash_of_values = F.xxhash64(*typed, *[value.isNull() for value in typed])
         schema = StructType([*struct_of(**{self.key: ID}), *values])
         self.table = BatchTable(spark, f"{folder}/dim_{name}", schema, compression=DENSE_CODEC)
 
@@ -54,9 +57,15 @@ class Dimension:
         return uses
 
     def attach(self, facts: DataFrame, on: Sequence[str], uses: DataFrame) -> DataFrame:
-        """Each fact with its dimension row, found by values or by key. ``uses`` has the facts' ``count`` of those."""
+        """Each fact with its dimension row, found by values or by key. ``uses`` has the facts' ``count`` of those.
+
+        Joined on the hash of its values, a fact gets only the key, and comes once for each row that has this hash.
+        """
         rows = self.table.read()
         fits_broadcast = is_small(rows) and rows.count() <= MAX_BROADCAST_ROWS
+        if self.hash in on:
+            hashed = self.hash_of_values.alias(self.hash)
+            rows, uses = rows.select(hashed, self.key), uses.select(hashed, "count")
         return join_lookup(facts, rows, on, "left", counts=None if fits_broadcast else uses)
 
 
@@ -78,15 +87,19 @@ class StarSchema:
             return
         facts = records.select("*", sale_day(), "sale.sale_id", "sale.final_premium_amt")
         extensions = [partial(dimension.extend, load_no, facts) for dimension in self.dimensions]
-        counted = run_together(records.sparkSession, extensions)
-        for dimension, uses in zip(self.dimensions, counted):
-            facts = dimension.attach(facts, dimension.values, uses)
-        # Stored once, so that both fact tables see the same numbers.
-        numbered = facts.withColumns({"load_no": F.lit(load_no), "fact_no": F.monotonically_increasing_id()})
-        keyed = materialise(numbered.select(*SALE_FACT.names, "claims"), DENSE_CODEC)
+        counted = dict(zip(self.dimensions, run_together(records.sparkSession, extensions)))
+        _, _, per_day = counted.values()
+        (fact_count,) = per_day.select(total("count")).first()
+        # One hash per dimension crosses the shuffles in place of its values.
+        hashed = facts.withColumns({dimension.hash: dimension.hash_of_values for dimension in self.dimensions})
+        keyed = _keyed(load_no, hashed, counted, by_hash=True)
+        # Every fact finds its own row, so a hash that two rows share shows as extra facts. The values then decide.
+        if keyed.count() != fact_count:
+            release(keyed)
+            keyed = _keyed(load_no, facts, counted, by_hash=False)
         self.claims.replace(load_no, explode_claims(keyed))
         self.sales.append(load_no, keyed)
-        release(keyed, *counted)
+        release(keyed, *counted.values())
 
     def sales_report(self) -> DataFrame:
         """Every sale fact with its three dimension rows, and the number and total of its claim facts."""
@@ -98,3 +111,12 @@ class StarSchema:
         details = [name for dimension in self.dimensions for name in dimension.table.schema.names]
         figures = [F.zeroifnull(name).alias(name) for name in ("claim_count", "claim_total")]
         return rows.select("load_no", "sale_id", "final_premium_amt", *details, *figures)
+
+
+def _keyed(load_no: int, facts: DataFrame, counted: dict[Dimension, DataFrame], by_hash: bool) -> DataFrame:
+    """The facts with their numbers and keys, as a scratch table. The smallest dimension is joined first."""
+    for dimension, uses in reversed(counted.items()):
+        facts = dimension.attach(facts, [dimension.hash] if by_hash else dimension.values, uses)
+    # Stored once, so that both fact tables see the same numbers.
+    numbered = facts.withColumns({"load_no": F.lit(load_no), "fact_no": F.monotonically_increasing_id()})
+    return materialise(numbered.select(*SALE_FACT.names, "claims"), DENSE_CODEC)

@@ -1,6 +1,7 @@
 """Helpers to build small tables and compare results. All people and identifiers in the tests are made up."""
 
 import json
+import re
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -160,6 +161,13 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows):
+    """For each shuffle in the plan of a DataFrame, the names of the columns that cross it."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def rows_scanned(rows):
     """How many rows Spark takes out of files to compute a DataFrame."""
     with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimhouse.operators.bronze import build_bronze
 from claimhouse.plans import queries, sql
@@ -12,7 +13,18 @@ from claimhouse.plans.star import StarSchema
 from claimhouse.sinks import compaction
 from claimhouse.sinks.compaction import ArrivalBronze
 from claimhouse.sinks.database import Database
-from tests.support import assert_matches_sql, bag, delivery, frame, physical_plan, record, stopped_at, stored_text
+from claimhouse.storage import materialise
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    delivery,
+    frame,
+    physical_plan,
+    record,
+    shuffled_columns,
+    stopped_at,
+    stored_text,
+)
 
 
 def arrivals(spark, *days):
@@ -55,6 +67,39 @@ def test_a_dimension_of_many_rows_is_not_broadcast_however_small_its_files_are(s
         assert re.findall(r"\w+Join", physical_plan(keyed))[0] == join
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_facts_are_loaded_without_shuffling_their_dimension_values(spark, tmp_path, monkeypatch):
+    shuffles = []
+
+    def noting_shuffles(rows, compression):
+        shuffles.extend(shuffled_columns(rows))
+        return materialise(rows, compression)
+
+    monkeypatch.setattr("claimhouse.plans.star.materialise", noting_shuffles)
+    shifted_null = [record(city=None, acquisition_channel="Avon"), record(city="Avon", acquisition_channel=None)]
+    StarSchema(spark, str(tmp_path)).load(1, frame(spark, shifted_null))
+    of_facts = [columns for columns in shuffles if "sale_id" in columns]
+    assert len(of_facts) == 3
+    assert not any(columns & {"city", "policy_id", "sale_day"} for columns in of_facts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_repeated_and_odd_facts_get_the_keys_of_their_own_values(spark, tmp_path, hashes_collide):
+    star = StarSchema(spark, str(tmp_path))
+    if hashes_collide:
+        star.dimensions[0].hash_of_values = F.xxhash64("age_group")
+    star.load(1, frame(spark, 7 * [record(city=None)] + [{}]))
+    second = frame(spark, [record(city="", policy_id=None, sale=None, claims=[]), record(city=None, claims=[None])])
+    star.load(2, second.withColumn("customer_code", F.col("customer_code").cast("int")))
+    assert bag(star.sales_report(), "load_no", "customer_key", "city", "policy_key", "day_key", "claim_count") == {
+        (1, 1, None, 1, 1, 0): 1,
+        (1, 2, None, 2, 2, 1): 7,
+        (2, 2, None, 2, 2, 1): 1,
+        (2, 3, "", 3, 1, 0): 1,
+    }
+
+
 def test_compaction_keeps_every_row_once_and_removes_what_it_replaces(spark, tmp_path):
     store = ArrivalBronze(spark, str(tmp_path))
     store.append(1, arrivals(spark, "2024-01-01", "2024-01-02", "2024-01-31", "2024-02-01"))
