gold_claim_policy_from_silver: shuffle records, not hashed claim rows

Symptom: 1.2 million records (0.05 GB) wrote 212 MB of shuffle and read 215 MB.
Evidence: The shuffle by policy took 150 MB for 1.15 million claim rows, each with two 64-character hashes that do not compress.
Fix: The 0.57 million records behind those rows are shuffled instead, then hashed and exploded, so their identifiers cross that shuffle unhashed. Hot policies are still chosen by their claims and keep their own path.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 878 -> 872 s, shuffle 6.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.11 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 604 -> 243 MB; at 6 GB of input CPU 4733 -> 3153 s, shuffle 37.12 -> 10.04 GB, spill 8.27 -> 0.00 GB, read 3.25 -> 6.64 GB, longest task 52 -> 12 s, peak JVM execution memory of a task 1007 -> 419 MB; with hot keys, at 1 GB of input CPU 837 -> 956 s, shuffle 6.28 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.09 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 210 MB.

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimhouse.functions.amounts import claim_count, has_claim
 from claimhouse.operators.bronze import build_bronze, flatten, protect_identifiers
 from claimhouse.operators.gold import attach_claim_kpis, claim_kpis, customer_base, monthly_figures, retention
 from claimhouse.operators.history import change_history
@@ -59,13 +60,16 @@ def claim_kpis_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_claim_policy_from_silver(spark: SparkSession, data_dir: str, run_date: date = QUERY_RUN_DATE) -> DataFrame:
     """Silver rows with their policy's claim figures, computed after cleaning rather than on bronze."""
-    bronze = build_bronze(read_records(spark, data_dir))
+    records = read_records(spark, data_dir)
+    bronze = build_bronze(records)
     if is_small(bronze):
         return attach_claim_kpis(checkpointed(build_silver(bronze, run_date)))
     # A task holds its rows three times, in the two aggregations that merge them and in a sort, so it gets a third.
     partitions = 3 * shuffle_partitions(spark)
     # Nulls are filled first, because in silver a null policy id and '' are one policy.
-    hot, by_policy = split_hot(fill_nulls(bronze), "policy_id", partitions)
+    claiming = fill_nulls(records.where(has_claim()))
+    # Bronze is built behind the shuffle by policy: it repeats a record for each claim, and its hashes do not compress.
+    hot, by_policy = map(build_bronze, split_hot(claiming, "policy_id", partitions, weight=claim_count()))
     # Hot policies are few, so their rows stay spread over all tasks and their figures come to them.
     of_hot = attach_claim_kpis(checkpointed(build_silver(hot, run_date)))
     # Equal rows share their policy, so the one shuffle by policy serves both the merging and the figures.

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.sizes import is_small
@@ -48,13 +48,15 @@ def join_lookup(
     return joined.select(*keys, *[name for name in joined.columns if name not in (*matched, *theirs.values())])
 
 
-def split_hot(rows: DataFrame, key: str, partitions: int) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, key: str, partitions: int, weight: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows of the hot keys as they lie, and all other rows in ``partitions`` by key. No key is on both sides.
 
     A key is hot if it has more than a partition's even share of the rows, or more than ROWS_PER_SALT. Finding them
     takes a pass over ``rows``. Only the hashes of the MAX_HOT_KEYS most frequent are kept and broadcast.
+
+    For rows that are exploded afterwards, ``weight`` is the number of rows that each will become.
     """
-    counts = rows.groupBy(key).count()
+    counts = rows.groupBy(key).agg((F.count("*") if weight is None else F.sum(weight)).alias("count"))
     most = F.least(counts.select(F.sum("count") / partitions).scalar(), F.lit(ROWS_PER_SALT))
     frequent = counts.where(F.col("count") > most).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hot = F.broadcast(materialise(frequent.select(F.xxhash64(key).alias("_hot_key"))))

@@ -56,6 +56,13 @@ def test_only_the_most_frequent_keys_are_split_off_and_the_others_lie_together(s
     assert len(bag(others, "key", F.spark_partition_id())) == 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_with_few_heavy_rows_is_split_off_too(spark):
+    rows = spark.createDataFrame([(1, 50)] + 4 * [(2, 1)], "key int, size int")
+    hot, others = split_hot(rows, "key", 4, weight=F.col("size"))
+    assert (bag(hot), bag(others)) == ({(1, 50): 1}, {(2, 1): 4})
+
+
 def test_the_newest_version_is_taken_whole(spark):
     feed = [
         delivery(9, changed=None, city="Undated"),

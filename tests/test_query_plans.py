@@ -13,7 +13,7 @@ from claimhouse.plans.layers import run_claim_policy
 from claimhouse.reports import queries as reports
 from claimhouse.settings import Settings
 from claimhouse.sources.tables import read_records
-from tests.support import assert_matches_sql, bag, frame, physical_plan, record, write_tables
+from tests.support import assert_matches_sql, bag, frame, physical_plan, record, shuffled_columns, write_tables
 
 
 @pytest.fixture
@@ -94,6 +94,19 @@ def test_silver_rows_are_merged_and_get_their_figures_in_one_shuffle(spark, tmp_
     assert_matches_sql(gold, layers_sql.SILVER_WITH_CLAIM_FIGURES, data_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_records_are_shuffled_by_policy_before_they_are_hashed_and_exploded(spark, tmp_path):
+    # The identifiers are made up. A missing one stays apart from an empty one, whose hash is not empty.
+    missing = [record(policy_id="P2", pan_number=number) for number in (None, "", "TAX-TWO")]
+    filled = [record(policy_id=None, sale_id=None, city=None), record(policy_id="", sale_id=0, city="")]
+    claimless = [record(policy_id="P3", claims=[]), {}]
+    data_dir = write_tables(tmp_path, policy_records=90 * [record()] + missing + filled + claimless)
+    gold = layers.gold_claim_policy_from_silver(spark, data_dir)
+    (by_policy,) = [columns for columns in shuffled_columns(gold) if "claims" in columns]
+    assert not by_policy & {"claim_amount", "pan_number_encrypted", "aadhaar_number_encrypted"}
+    assert_matches_sql(gold, layers_sql.SILVER_WITH_CLAIM_FIGURES, data_dir)
+
+
 @pytest.mark.parametrize("query", [reports.top_policies_by_city, reports.claim_audit_sample])
 def test_the_best_rows_of_a_group_are_picked_in_every_task_before_the_shuffle(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))
