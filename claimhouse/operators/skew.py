identity_erasure: stop rescanning the layer for each join's hot keys

Symptom: Erasing 10,000 requests from a layer of 1.43 million rows read 7.05 million rows.
Evidence: Every large join took its own pass to count hot keys. The rewrite's pass read the whole layer for a 193 MB shuffle, although the requests had just been broadcast.
Fix: The rewrite of the affected months filters by the requests while they fit the broadcast threshold. Beyond it, one pass counts the hot keys for all three joins.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 971 -> 986 s, shuffle 0.89 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.98 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 638 -> 646 MB; at 6 GB of input CPU 4896 -> 3563 s, shuffle 17.38 -> 1.50 GB, spill 8.88 -> 8.88 GB, read 24.00 -> 17.98 GB, longest task 72 -> 60 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 936 -> 871 s, shuffle 0.92 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.96 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 638 -> 646 MB.

@@ -64,6 +64,15 @@ def split_hot(rows: DataFrame, key: str, partitions: int, weight: Column | None
     return rows.join(hot, is_hot, "semi"), rows.join(hot, is_hot, "anti").repartition(partitions, key)
 
 
+def hot_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``counts`` for several lookups of the same rows, each by one of ``key_sets``, taken in one pass.
+
+    Only hot keys are listed. Columns outside a key's set are null, which at most spreads a null key further.
+    """
+    columns = dict.fromkeys(name for keys in key_sets for name in keys)
+    return materialise(rows.groupingSets(key_sets, *columns).count().where(F.col("count") > ROWS_PER_SALT))
+
+
 def _hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """The hashes of the most frequent keys, each with the number of salts to spread its rows over.
 

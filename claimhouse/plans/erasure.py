@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.text import real_identifier
 from claimhouse.operators.bronze import protect_identifiers
-from claimhouse.operators.skew import join_lookup
+from claimhouse.operators.skew import hot_counts, join_lookup
 from claimhouse.schema import IDENTIFIERS
 from claimhouse.sinks.partitioned import MonthlyBronze
+from claimhouse.sizes import is_small
 from claimhouse.storage import materialise
 
 HASHES = [f"{name}_encrypted" for name in IDENTIFIERS]
@@ -20,11 +21,15 @@ def erase(layer: MonthlyBronze, requests: DataFrame, salt: str = "") -> DataFram
     A receipt gives the rows and customer codes that its request matched and the rows left in the layer. ``salt``
     is the one the layer was hashed with. Only the months that hold a matching row are rewritten.
     """
-    asked = _hashed(requests, salt)
-    found = _flagged(layer.read(), asked).where("is_asked")
+    asked, stored = _hashed(requests, salt), layer.read()
+    has_small_side = is_small(stored) or all(is_small(_wanted(asked, name)) for name in HASHES)
+    # Without one, the layer is shuffled by each hash and then by both. One pass finds the hot keys of all three.
+    counts = None if has_small_side else hot_counts(stored, [*[[name] for name in HASHES], HASHES])
+    found = _flagged(stored, asked, counts).where("is_asked")
     matched = materialise(found.groupBy(*HASHES, "customer_code", "sale_month").count())
     if months := [row.sale_month for row in matched.select("sale_month").distinct().collect()]:
-        layer.replace_months(join_lookup(layer.read(), matched.select(*HASHES).distinct(), HASHES, "anti"), months)
+        affected = stored.where(F.col("sale_month").isin(months))
+        layer.replace_months(_unmatched(affected, asked, matched, counts), months)
 
     receipts = join_lookup(asked, _count_matches(asked.select(*HASHES).distinct(), matched), HASHES, "left")
     rows_left = F.lit(layer.read().count()).cast("long").alias("rows_left")
@@ -41,14 +46,27 @@ def _hashed(requests: DataFrame, salt: str) -> DataFrame:
     return protect_identifiers(real, salt=salt)
 
 
-def _flagged(bronze: DataFrame, asked: DataFrame) -> DataFrame:
+def _wanted(asked: DataFrame, name: str) -> DataFrame:
+    return asked.select(name).dropna().distinct().withColumn(f"{name}_asked", F.lit(True))
+
+
+def _flagged(bronze: DataFrame, asked: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The rows with ``is_asked``, which tells whether either of their hashes is in a request."""
     for name in HASHES:
-        wanted = asked.select(name).dropna().distinct().withColumn(f"{name}_asked", F.lit(True))
-        bronze = join_lookup(bronze, wanted, [name], "left")
+        bronze = join_lookup(bronze, _wanted(asked, name), [name], "left", counts=counts)
     return bronze.withColumn("is_asked", F.coalesce(*[f"{name}_asked" for name in HASHES], F.lit(False)))
 
 
+def _unmatched(rows: DataFrame, asked: DataFrame, matched: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """The rows that stay. They are shuffled only if neither the matched pairs nor the requests can be broadcast."""
+    pairs = matched.select(*HASHES).distinct()
+    if is_small(pairs):
+        return join_lookup(rows, pairs, HASHES, "anti")
+    if counts is None:
+        return _flagged(rows, asked).where(~F.col("is_asked"))
+    return join_lookup(rows, pairs, HASHES, "anti", counts=counts)
+
+
 def _count_matches(people: DataFrame, matched: DataFrame) -> DataFrame:
     """Per requested pair of hashes, the rows and different customers that have either one.
 

@@ -14,7 +14,7 @@ from claimhouse.operators.components import connected_components
 from claimhouse.operators.history import change_history
 from claimhouse.operators.ordering import exact_percentiles, number_rows
 from claimhouse.operators.records import DELIVERY_ORDER, newest
-from claimhouse.operators.skew import join_lookup, split_hot
+from claimhouse.operators.skew import hot_counts, join_lookup, split_hot
 from claimhouse.quality.records import merge_spellings
 from tests.awkward import CITIES, INT_MAX
 from tests.support import bag, configured, delivery, frame, record
@@ -46,6 +46,13 @@ def test_a_salted_join_spreads_identical_rows_of_one_key(spark):
     assert max(task["count"] for task in per_task) < 6400 / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_are_counted_for_several_key_sets_at_once(spark):
+    rows = spark.createDataFrame(6 * [(1, 1)] + [(2, other) for other in range(7)], "one int, other int")
+    counts = hot_counts(rows, [["one"], ["other"], ["one", "other"]])
+    assert bag(counts) == Counter([(1, None, 6), (2, None, 7), (None, 1, 7), (1, 1, 6)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_the_most_frequent_keys_are_split_off_and_the_others_lie_together(spark):
     sizes = {1: 40, None: 30, 2: 20, 3: 10, 4: 2, 5: 1}
