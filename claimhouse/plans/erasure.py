identity_erasure: share one list of hash holders within the receipts

Symptom: The last step of the receipts ran three identical stages.
Evidence: Each scanned the 14,091 matched groups and shuffled the same 18,831 rows, because unpivot and dropna gave plans that Spark did not see as equal.
Fix: List the holders with explode and plain null filters, so that Spark reuses one shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 971 -> 986 s, shuffle 0.89 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.98 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 638 -> 646 MB; at 6 GB of input CPU 4896 -> 3563 s, shuffle 17.38 -> 1.50 GB, spill 8.88 -> 8.88 GB, read 24.00 -> 17.98 GB, longest task 72 -> 60 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 936 -> 871 s, shuffle 0.92 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.96 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 638 -> 646 MB.

@@ -73,14 +73,17 @@ def _count_matches(people: DataFrame, matched: DataFrame) -> DataFrame:
     A broker's tax number stands on many customers and in many requests, so joining the two would pair them all.
     Each hash is counted alone instead, and what the two of a pair have in common is taken off.
     """
-    holders = matched.unpivot(["customer_code", "count"], HASHES, *IDENTIFIER).dropna(subset="hash")
+    # Spark shares the holders' shuffle among their uses only if the plans are equal; unpivot or dropna would undo that.
+    by_kind = F.create_map(*[part for name in HASHES for part in (F.lit(name), name)])
+    holders = matched.select("customer_code", "count", F.explode(by_kind).alias(*IDENTIFIER)).where("hash IS NOT NULL")
     holders = holders.groupBy(*IDENTIFIER, "customer_code").agg(F.sum("count").alias("rows"))
     per_hash = holders.groupBy(*IDENTIFIER).agg(F.sum("rows").alias("rows"), F.count("customer_code").alias("codes"))
     own_hashes = people.withColumn("person", F.struct(*HASHES)).unpivot("person", HASHES, *IDENTIFIER)
     alone = materialise(join_lookup(own_hashes, per_hash, IDENTIFIER).select("person.*", *IDENTIFIER, "rows", "codes"))
 
     shared_rows = matched.dropna(subset=HASHES).select(*HASHES, (-F.col("count")).alias("rows"))
-    shared_codes = _holders_of_both(alone, holders.drop("rows").dropna()).select(*HASHES, F.lit(-1).alias("codes"))
+    customers = holders.drop("rows").where("customer_code IS NOT NULL")
+    shared_codes = _holders_of_both(alone, customers).select(*HASHES, F.lit(-1).alias("codes"))
     return (
         alone.unionByName(shared_rows, allowMissingColumns=True)
         .unionByName(shared_codes, allowMissingColumns=True)

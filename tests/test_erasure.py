@@ -1,5 +1,6 @@
 """How much an erasure reads, under each of its plans. All identifiers are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -76,3 +77,11 @@ def test_many_requests_with_few_matches_shuffle_no_whole_rows(spark, layer, requ
         erase(layer, requests.crossJoin(spark.range(1000)))
         assert not any("sale_id" in columns for rows in written for columns in shuffled_columns(rows))
     assert layer.read().count() == 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_receipts_list_the_holders_of_the_hashes_once(spark, layer, requests):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        receipts = erase(layer, requests)
+        assert len(re.findall(r"FileScan parquet \[[^]]*customer_code", physical_plan(receipts))) == 1
+        assert bag(receipts) == RECEIPTS
