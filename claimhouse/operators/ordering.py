@@ -45,9 +45,11 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     The rows are cut into ranges, each range is numbered by its own task, and the sizes of the ranges before it
     are added. The cut is stored first, because Spark may choose other bounds when it computes it again.
     """
-    ranges = materialise(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Within a task the ids rise by one, so each range only has to be shifted to where it belongs.
+    ranges = materialise(ordered.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     # One row per shuffle partition, whatever the size of the table.
-    sizes = ranges.groupBy("_range").count()
-    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_offset") + place).drop(*offsets.columns)
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("count"), F.max(name).alias("last"))
+    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("last")).alias("_offset"))
+    shifted = F.col(name) + F.col("_offset")
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(name, shifted).drop(*offsets.columns)

@@ -17,7 +17,7 @@ from claimhouse.operators.records import DELIVERY_ORDER, newest
 from claimhouse.operators.skew import hot_counts, join_lookup, split_hot
 from claimhouse.quality.records import merge_spellings
 from tests.awkward import CITIES, INT_MAX
-from tests.support import bag, configured, delivery, frame, record
+from tests.support import bag, configured, delivery, frame, record, shuffled_columns
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -100,6 +100,16 @@ def test_rows_are_numbered_across_tasks(spark):
     assert bag(numbered, "id", "place") == Counter((value, 500 - value) for value in range(500))
 
 
+@pytest.mark.parametrize("values", [[], [None, None, *3 * list(range(40))]], ids=["empty", "nulls_and_ties"])
+def test_rows_are_numbered_where_their_range_lies(spark, values):
+    rows = spark.createDataFrame([(value,) for value in values], "value int")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = number_rows(rows, "place", "value")
+    in_order = sorted(values, key=lambda value: (value is not None, value))
+    assert bag(numbered, "place", "value") == Counter(enumerate(in_order, 1))
+    assert not any("value" in columns for columns in shuffled_columns(numbered))
+
+
 def test_components_are_found_when_no_task_sees_a_whole_chain(spark, monkeypatch):
     monkeypatch.setattr(components, "BATCHES_PER_MERGE", 1)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
