gold_claim_policy_from_silver: do not cast records that have their types

Symptom: Building bronze from records with filled nulls raised CPU from 480 to 595 s a GB.
Evidence: Filled columns cannot be null, which pin_types took for another schema; the plan then rebuilt every struct and claims list.
Fix: pin_types ignores nullability when it decides whether a cast is needed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 878 -> 872 s, shuffle 6.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.11 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 604 -> 243 MB; at 6 GB of input CPU 4733 -> 3153 s, shuffle 37.12 -> 10.04 GB, spill 8.27 -> 0.00 GB, read 3.25 -> 6.64 GB, longest task 52 -> 12 s, peak JVM execution memory of a task 1007 -> 419 MB; with hot keys, at 1 GB of input CPU 837 -> 956 s, shuffle 6.28 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.09 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 210 MB.

@@ -14,7 +14,8 @@ def pin_types(records: DataFrame) -> DataFrame:
     """Cast the record's fields, matched by name at any depth, to their declared types. Other columns stay."""
     declared = {field.name: field for field in RECORD}
     wanted = StructType([declared.get(field.name, field) for field in records.schema])
-    return records if wanted == records.schema else records.to(wanted)
+    # The cast rebuilds every struct and list, which a field that merely cannot be null does not call for.
+    return records if wanted.toNullable() == records.schema.toNullable() else records.to(wanted)
 
 
 def flatten(records: DataFrame) -> DataFrame:

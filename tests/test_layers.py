@@ -16,7 +16,7 @@ from claimhouse.operators.gold import (
     monthly_figures,
     retention,
 )
-from claimhouse.operators.silver import build_silver, stamp_load_date
+from claimhouse.operators.silver import build_silver, fill_nulls, stamp_load_date
 from claimhouse.schema import BRONZE, SILVER_ORDER
 from tests.support import bag, frame, plan_of, record
 
@@ -55,6 +55,13 @@ def test_records_with_narrower_ids_get_the_declared_types(spark):
     assert bag(build_bronze(records)) == bag(bronze_of(spark, record()))
 
 
+def test_records_with_filled_nulls_are_not_cast_again(spark):
+    odd = {"sale": None, "claims": [None, 3, 3]}
+    bronze = build_bronze(fill_nulls(frame(spark, [record(age=None, city=None, **odd), {}])))
+    assert "named_struct" not in plan_of(bronze)
+    assert bag(bronze) == bag(bronze_of(spark, record(age=0, city="", **odd)))
+
+
 def test_any_column_can_be_protected_and_the_salt_stays_out_of_the_plan(spark):
     salt = "made-up-salt"
     protected = protect_identifiers(frame(spark, [record(customer_code=42)]), ["customer_code"], salt)
